@@ -1,0 +1,532 @@
+"""What the jobs without a SQL statement must return, by brute force in plain Python.
+
+Each function is named after its job and takes the data folder and the rows that the job returned.
+"""
+
+import math
+import string
+import uuid
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from datetime import timedelta, timezone
+from functools import cache
+
+from tests.support import wire
+from tests.support.compare import assert_same_rows, without
+from tests.support.folders import EPOCH, millis, read_rows, run_sql
+from wakeline.jobs.load import rate_schedule, validate_load_jobs
+from wakeline.jobs.plain_sql import plain_sql, with_views
+from wakeline.schemas import POSITION, RECORD, SERIES, SOURCE_METADATA
+
+SOURCE = ("source_db", "source_schema", "source_table")
+
+
+def pick(row, *names):
+    return {name: row[name] for name in names}
+
+
+def grouped(rows, *names):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[name] for name in names)].append(row)
+    return groups
+
+
+def summarise(rows, names, measures):
+    return [{**dict(zip(names, key)), **measures(group)} for key, group in grouped(rows, *names).items()]
+
+
+def known(rows, name):
+    return [row[name] for row in rows if row[name] is not None]
+
+
+def utc_day(moment):
+    return moment and moment.astimezone(timezone.utc).date()
+
+
+def or_default(text, default):
+    return text if text and text.strip() else default
+
+
+def read_value(value, version=1):
+    try:
+        return None if value is None else wire.decode(wire.unframe(value)[1], wire.envelope_fields(version))
+    except wire.Corrupt:
+        return None
+
+
+def flatten(envelope):
+    source, ts_ms = envelope.get("source") or {}, envelope.get("ts_ms")
+    try:
+        event_ts = None if ts_ms is None else EPOCH + timedelta(milliseconds=ts_ms)
+    except OverflowError:
+        event_ts = None
+    return {
+        "op": envelope.get("op"),
+        "transaction_id": envelope.get("transaction_id"),
+        **{f"source_{name}": source.get(name) for name in ("db", "schema", "table", "scn", "commit_scn")},
+        "ts_ms": ts_ms,
+        "event_ts": event_ts,
+        "before_json": wire.image_json(envelope.get("before")),
+        "after_json": wire.image_json(envelope.get("after")),
+    }
+
+
+@cache
+def decoded_log(folder):
+    return [(record, read_value(record["record_value"])) for record in read_rows(folder, "log_records")]
+
+
+@cache
+def landings(folder):
+    return [
+        {**dict(zip(POSITION, pick(record, *RECORD).values())), "kafka_timestamp": record["log_ts"], **flatten(envelope or {})}
+        for record, envelope in decoded_log(folder)
+    ]
+
+
+def dated(rows):
+    return [{**row, "event_date": utc_day(row["event_ts"])} for row in rows]
+
+
+def log_ends(folder):
+    partitions = grouped(read_rows(folder, "log_records"), "topic", "log_partition")
+    return {partition: max(known(records, "log_offset")) + 1 for partition, records in partitions.items()}
+
+
+def outbox(folder):
+    parts = {"before": "before_image", "after": "after_image", "source": "source_meta"}
+    return [{**row, **{part: row[column] for part, column in parts.items()}} for row in read_rows(folder, "outbox_envelopes")]
+
+
+def source_order(change):
+    return [(change[name] is not None, change[name]) for name in ("source_commit_scn", "ts_ms", *POSITION)]
+
+
+def effective_landings(folder):
+    changes = []
+    for row, (_, envelope) in zip(landings(folder), decoded_log(folder)):
+        before, after = ((envelope or {}).get(side) or {} for side in ("before", "after"))
+        customer = after.get("id") or before.get("id")
+        if customer and (row["op"] == "d" or row["after_json"]):
+            changes.append({**row, "customer_id": customer, "status": after.get("status")})
+    return changes
+
+
+def stream_ingest(folder, rows):
+    assert_same_rows(without(rows, "iceberg_written_at"), landings(folder))
+    assert len(known(rows, "iceberg_written_at")) == len(rows)
+
+
+def stamp_write_time(folder, rows):
+    stream_ingest(folder, rows)
+    assert len(set(known(rows, "iceberg_written_at"))) <= 1
+
+
+def stream_resume(folder, rows):
+    ends = log_ends(folder)
+    columns = (*POSITION, "op", "source_commit_scn", "event_ts", "after_json")
+    expected = [{**pick(row, *columns), "committed_offset": ends[row["kafka_topic"], row["kafka_partition"]]} for row in landings(folder)]
+    assert_same_rows(rows, expected)
+
+
+def stream_bounded(folder, rows):
+    def measures(group):
+        offsets = known(group, "kafka_offset")
+        return {
+            "landed_rows": len(group),
+            "first_offset": min(offsets),
+            "last_offset": max(offsets),
+            "last_event_ts": max(known(group, "event_ts"), default=None),
+            "committed_offset": max(offsets) + 1,
+        }
+
+    assert_same_rows(without(rows, "runs"), summarise(landings(folder), POSITION[:2], measures))
+    assert all(row["runs"] >= 1 for row in rows)
+    assert not rows or max(known(rows, "runs")) >= 2
+
+
+def stream_ingest_per_topic(folder, rows):
+    def measures(group):
+        partitions = set(known(group, "kafka_partition"))
+        return {"landed_rows": len(group), "partitions": len(partitions), "with_after_image": len(known(group, "after_json"))}
+
+    assert_same_rows(rows, summarise(dated(landings(folder)), ("kafka_topic", "event_date"), measures))
+
+
+def stream_progress_tracking(folder, rows):
+    expected = [
+        {"consumer_group": "lake-ingest", "topic": topic, "log_partition": partition, "next_offset": end, "consumer_lag": 0}
+        for (topic, partition), end in log_ends(folder).items()
+    ]
+    assert_same_rows(without(rows, "snapshots", "peak_lag"), expected)
+    assert all((row["snapshots"] > 1) == (row["peak_lag"] > 0) for row in rows)
+    assert not rows or max(known(rows, "snapshots")) >= 2
+
+
+def skip_empty_batch(folder, rows):
+    records = len(landings(folder))
+    earliest, latest = sorted(rows, key=lambda row: row["starting_offsets"])
+    assert latest == {"starting_offsets": "latest", "log_records": records, "landed_rows": 0, "commits": 0, "snapshots": 0}
+    assert earliest["landed_rows"] == earliest["log_records"] == records
+    assert earliest["commits"] >= len(log_ends(folder))
+    assert bool(earliest["snapshots"]) == bool(records)
+
+
+def stream_route_by_source(folder, rows):
+    def measures(group):
+        return {
+            "landed_rows": len(group),
+            "deletes": known(group, "op").count("d"),
+            "max_commit_scn": max(known(group, "source_commit_scn"), default=None),
+            "last_event_ts": max(known(group, "event_ts"), default=None),
+        }
+
+    routed = [{**row, **dict.fromkeys(SOURCE)} if None in pick(row, *SOURCE).values() else row for row in landings(folder)]
+    assert_same_rows(rows, summarise(routed, SOURCE, measures))
+
+
+def log_scan_capped(folder, rows):
+    records = read_rows(folder, "log_records")
+    assert_same_rows([pick(row, *RECORD) for row in rows], [pick(record, *RECORD) for record in records])
+    sizes = Counter(known(rows, "batch_no"))
+    assert sorted(sizes) == list(range(len(sizes)))
+    assert all(sizes[row["batch_no"]] == row["batch_rows"] <= row["batch_cap"] == math.ceil(len(records) / 4) for row in rows)
+    for partition in grouped(rows, "topic", "log_partition").values():
+        batches = known(sorted(partition, key=lambda row: row["log_offset"]), "batch_no")
+        assert batches == sorted(batches)
+
+
+def stream_current_state(folder, rows):
+    winners = [max(changes, key=source_order) for changes in grouped(effective_landings(folder), "customer_id").values()]
+    columns = ("customer_id", "status", "source_commit_scn", "event_ts")
+    assert_same_rows(rows, [{**pick(row, *columns), "image_json": row["after_json"]} for row in winners if row["op"] != "d"])
+
+
+def stream_window_counts(folder, rows):
+    def measures(group):
+        ops = Counter(row["op"] for row in group)
+        counts = {"creates": ops["c"] + ops["r"], "updates": ops["u"], "deletes": ops["d"]}
+        delay = max(millis(row["kafka_timestamp"]) - row["ts_ms"] for row in group)
+        return {"changes": len(group), **counts, "others": len(group) - sum(counts.values()), "max_delay_ms": delay}
+
+    windowed = [
+        {**row, "window_start": EPOCH + timedelta(minutes=row["ts_ms"] // 300_000 * 5)} for row in landings(folder) if row["event_ts"]
+    ]
+    assert_same_rows(rows, summarise(windowed, ("window_start", "source_table"), measures))
+
+
+def decode_changes(folder, rows):
+    expected = []
+    for record, envelope in decoded_log(folder):
+        source = (envelope or {}).get("source", {})
+        expected.append(
+            {
+                **pick(record, *RECORD),
+                "is_corrupt": envelope is None and record["record_value"] is not None,
+                **{f"source_{name}": source.get(name) for name in SOURCE_METADATA},
+                **pick(flatten(envelope or {}), "op", "ts_ms", "transaction_id", "before_json", "after_json"),
+            }
+        )
+    assert_same_rows(rows, expected)
+
+
+def frame_of(value):
+    """The schema id of a sound frame, None without a frame, and False for a bad one."""
+    try:
+        return wire.unframe(value or b"")[0]
+    except wire.Corrupt:
+        return False
+
+
+def decode_quarantine(folder, rows):
+    expected = [
+        {
+            **pick(record, *RECORD, "log_ts"),
+            "reason": "bad_frame" if frame_of(value) is False else "bad_payload",
+            "value_bytes": len(value),
+            "value_hex": value.hex().upper(),
+        }
+        for record, envelope in decoded_log(folder)
+        if envelope is None and (value := record["record_value"]) is not None
+    ]
+    assert_same_rows(rows, expected)
+
+
+def decode_by_registry(folder, rows):
+    versions = known(read_rows(folder, "schema_versions"), "schema_id")
+    expected = []
+    for record in read_rows(folder, "log_records"):
+        schema_id = frame_of(record["record_value"])
+        schema_id = None if schema_id is False else schema_id
+        used = schema_id if schema_id in versions else min(versions)
+        change = pick(flatten(read_value(record["record_value"], used) or {}), "op", "before_json", "after_json")
+        expected.append({**pick(record, *RECORD), "frame_schema_id": schema_id, "used_schema_id": used, **change})
+    assert_same_rows(rows, expected)
+
+
+def flatten_changes(folder, rows):
+    assert_same_rows(rows, [{"envelope_id": row["envelope_id"], **flatten(row)} for row in outbox(folder)])
+
+
+def images_to_json(folder, rows):
+    assert_same_rows(rows, [pick({**row, **flatten(row)}, "envelope_id", "before_json", "after_json") for row in outbox(folder)])
+
+
+def encode_changes(folder, rows):
+    expected = []
+    for row in outbox(folder):
+        value = wire.encode(row)
+        expected.append({**pick(row, "envelope_id", "topic", "record_key"), "value_hex": value.hex().upper(), "value_bytes": len(value)})
+    assert_same_rows(rows, expected)
+
+
+def pad_to_size(folder, rows):
+    expected = []
+    for row in outbox(folder):
+        size, after = len(wire.encode(row)), row["after"]
+        letters = 0 if after is None else max(1024 - size, 0)
+        if letters:
+            after = {**after, "payload_padding": (after["payload_padding"] or "") + (string.ascii_lowercase * 40)[:letters]}
+        expected.append(
+            {
+                "envelope_id": row["envelope_id"],
+                "bytes_before": size,
+                "letters_added": letters,
+                "payload_padding": after and after["payload_padding"],
+                "bytes_after": len(wire.encode({**row, "after": after})),
+            }
+        )
+    assert_same_rows(rows, expected)
+
+
+def log_publish(folder, rows):
+    once = {row["envelope_id"]: row for row in outbox(folder)}.values()
+    expected = [
+        {**pick(row, "envelope_id", "topic", "record_key"), "value_bytes": len(wire.encode(row)), "content_type": "application/x-protobuf"}
+        for row in once
+    ]
+    assert_same_rows(without(rows, "log_partition", "log_offset"), expected)
+    ends = log_ends(folder)
+    for (topic, partition), published in grouped(rows, "topic", "log_partition").items():
+        is_new_topic = all(topic != existing for existing, _ in ends)
+        assert partition == 0 if is_new_topic else (topic, partition) in ends
+        start = ends.get((topic, partition), 0)
+        offsets = known(sorted(published, key=lambda row: row["envelope_id"]), "log_offset")
+        assert offsets == list(range(start, start + len(published)))
+    for (_, key), published in grouped(rows, "topic", "record_key").items():
+        assert key is None or len(set(known(published, "log_partition"))) == 1
+
+
+def append_changes(folder, rows):
+    def measures(group):
+        times, new_rows = known(group, "event_ts"), sum("iceberg_written_at" not in row for row in group)
+        counts = {"old_rows": len(group) - new_rows, "new_rows": new_rows, "total_rows": len(group)}
+        return {**counts, "first_event_ts": min(times, default=None), "last_event_ts": max(times, default=None)}
+
+    assert_same_rows(rows, summarise(dated(read_rows(folder, "landed_changes") + landings(folder)), ["event_date"], measures))
+
+
+def merge_changes(folder, rows):
+    landed = set(grouped(read_rows(folder, "landed_changes"), *POSITION))
+    old = grouped(run_sql(folder, with_views("SELECT * EXCLUDE (event_ts) FROM effective_changes")).to_pylist(), "customer_id")
+    new = grouped([row for row in effective_landings(folder) if tuple(pick(row, *POSITION).values()) not in landed], "customer_id")
+    expected = []
+    for customer in {*old, *new}:
+        last_old = max(old[customer], key=source_order, default=None)
+        winner = max(old[customer] + new[customer], key=source_order)
+        is_live, was_live = winner["op"] != "d", last_old is not None and last_old["op"] != "d"
+        expected.append(
+            {
+                "customer_id": customer[0],
+                "action": "kept" if winner is last_old else "deleted" if not is_live else "updated" if was_live else "inserted",
+                "is_live": is_live,
+                "source_commit_scn": winner["source_commit_scn"],
+                "image_json": winner["after_json"] if is_live else None,
+                "new_changes": len(new[customer]),
+            }
+        )
+    assert_same_rows(rows, expected)
+
+
+def cyclic_records(folder):
+    records = []
+    for run in read_rows(folder, "load_runs"):
+        threads, rate, seconds = run["thread_count"], run["rate_per_thread"], run["duration_seconds"]
+        for n in range(1, threads * rate * seconds + 1 if min(threads, rate, seconds) > 0 else 0):
+            records.append(
+                {
+                    "run_id": run["run_id"],
+                    "event_no": n,
+                    "worker_no": (n - 1) % threads,
+                    "topic": run["topic"],
+                    "record_key": f"customer-{n}",
+                    "ts_ms": millis(run["started_at"]) + (n - 1) // threads * (10**9 // rate) // 10**6,
+                    "op": "u",
+                    "source_commit_scn": 20_000_000 + n,
+                    "customer_id": f"{n % 100_000:05d}",
+                    "status": "ACTIVE" if n % 17 else "SUSPENDED",
+                    "risk_score": n % 100 or None,
+                }
+            )
+    return records
+
+
+def generate_cyclic(folder, rows):
+    assert_same_rows(without(rows, "credit_limit", "transaction_id", "value_bytes"), cyclic_records(folder))
+    targets = {run["run_id"]: run["target_bytes"] for run in read_rows(folder, "load_runs")}
+    for row in rows:
+        assert row["credit_limit"] in range(5_000, 5_500)
+        assert str(uuid.UUID(row["transaction_id"], version=4)) == row["transaction_id"]
+        assert row["value_bytes"] >= (1024 if targets[row["run_id"]] is None else targets[row["run_id"]])
+    assert len(set(known(rows, "transaction_id"))) == len(rows)
+
+
+def sequential_records(folder):
+    jobs = {job["job_id"]: job for job in read_rows(folder, "load_jobs")}
+    records = []
+    for due in run_sql(folder, plain_sql(rate_schedule)).to_pylist():
+        job, seq = jobs[due["job_id"]], due["seq"]
+        worker, source = job["workers"][due["worker_no"]], job["source_config"] or {}
+        records.append(
+            {
+                **pick(due, "job_id", "worker_no", "seq", "topic"),
+                "record_key": f"{or_default(worker['key_prefix'], 'cust-')}{seq}",
+                "ts_ms": millis(job["submitted_at"]) + seq * 1000 // (worker["messages_per_second"] or 1),
+                "customer_id": str(seq),
+                "before_status": "inactive",
+                "after_status": "active",
+                "transaction_id": f"{or_default(source.get('transaction_prefix'), 'tx')}-{seq}",
+                "source_commit_scn": 1_000_000 + seq,
+                "source_scn": f"{or_default(source.get('scn_prefix'), 'scn')}-{1_000_000 + seq}",
+            }
+        )
+    return records
+
+
+def generate_sequential(folder, rows):
+    assert_same_rows(without(rows, "credit_limit"), sequential_records(folder))
+    assert all(500 <= row["credit_limit"] < 20_000 for row in rows)
+    assert len(set(known(rows, "credit_limit"))) > 0.99 * len(rows) - 1
+
+
+def load_round_trip(folder, rows):
+    def measures(group):
+        numbers = known(group, "source_commit_scn")
+        counts = {"published": len(group), "landed_rows": len(group), "customers": len(set(known(group, "customer_id")))}
+        return {**counts, "min_commit_scn": min(numbers), "max_commit_scn": max(numbers)}
+
+    records = [{**row, "kafka_topic": row["topic"]} for row in cyclic_records(folder) + sequential_records(folder)]
+    assert_same_rows(rows, summarise(records, ["kafka_topic"], measures))
+
+
+def paced_load_stream(folder, rows, seconds=3, burst=100):
+    """Paced senders send exactly their rate, unthrottled ones whole bursts, and every session counts from the start."""
+    sent = {tuple(pick(row, "session_no", "job_id", "run_id", "worker_no").values()): row for row in rows}
+    valid = {row["job_id"] for row in run_sql(folder, plain_sql(validate_load_jobs)).to_pylist() if row["is_valid"]}
+    for job in read_rows(folder, "load_jobs"):
+        for worker_no, worker in enumerate(job["workers"] if job["job_id"] in valid else []):
+            rate = worker["messages_per_second"] or 1
+            count = rate * min(job["duration_seconds"] or seconds, seconds)
+            for session in (1, 2):
+                row = sent.pop((session, job["job_id"], None, worker_no))
+                assert (row["topic"], row["records"]) == (worker["topic"], count)
+                assert (row["first_commit_scn"], row["last_commit_scn"]) == (1_000_000, 1_000_000 + count - 1)
+                assert millis(row["last_sent_at"]) - millis(row["first_sent_at"]) == (count - 1) * 1000 // rate
+    for run in read_rows(folder, "load_runs"):
+        for worker_no in range(run["thread_count"] if run["duration_seconds"] > 0 else 0):
+            row = sent.pop((1, None, run["run_id"], worker_no))
+            assert row["first_commit_scn"] == 20_000_001 + worker_no
+            assert row["last_commit_scn"] == row["first_commit_scn"] + (row["records"] - 1) * run["thread_count"]
+            if run["rate_per_thread"] > 0:
+                assert row["records"] == run["rate_per_thread"] * min(run["duration_seconds"], seconds)
+            else:
+                assert row["records"] % burst == 0
+    assert not sent
+
+
+def hot_keys_approx(folder, rows):
+    keyed = [record for record in read_rows(folder, "log_records") if record["record_key"] is not None]
+    totals = Counter(known(keyed, "topic"))
+    counts = Counter((record["topic"], record["record_key"].hex().upper()) for record in keyed)
+    reported = {(row["topic"], row["key_hex"]): row for row in rows}
+    assert len(reported) == len(rows)
+    assert {key for key, count in counts.items() if count >= 0.01 * totals[key[0]]} <= reported.keys()
+    for key, row in reported.items():
+        assert row["topic_records"] == totals[key[0]]
+        assert abs(row["estimated_records"] - counts[key]) <= 0.005 * row["topic_records"] <= counts[key]
+
+
+def latency_percentiles_approx(folder, rows):
+    groups = defaultdict(list)
+    for row in read_rows(folder, "landed_changes"):
+        if row["event_ts"]:
+            for key in ((row["kafka_topic"], utc_day(row["iceberg_written_at"])), (row["kafka_topic"], None), (None, None)):
+                groups[key].append(millis(row["iceberg_written_at"]) - millis(row["event_ts"]))
+    for row in rows:
+        latencies = sorted(groups.pop((row["kafka_topic"], row["write_date"])))
+        assert row["landed_rows"] == len(latencies)
+        for percent in (50, 95, 99):
+            value, rank, slack = row[f"p{percent}_ms"], percent / 100 * len(latencies), 0.001 * len(latencies) + 1
+            assert value in latencies
+            assert bisect_left(latencies, value) + 1 - slack <= rank <= bisect_right(latencies, value) + slack
+    assert not groups
+
+
+def distinct_customers_approx(folder, rows):
+    statement = with_views("SELECT source_table, write_date, customer_id FROM landed_images WHERE customer_id IS NOT NULL")
+    days = dict(grouped(run_sql(folder, statement).to_pylist(), "source_table", "write_date"))
+    assert len(rows) == len(days)
+    for row in rows:
+        table, day = row["source_table"], row["write_date"]
+        assert row["landed_rows"] == len(days[table, day])
+        for column, length in (("day_customers", 1), ("week_customers", 7)):
+            customers = {seen["customer_id"] for age in range(length) for seen in days.get((table, day - timedelta(age)), [])}
+            assert abs(row[column] - len(customers)) <= max(2, 0.05 * len(customers))
+
+
+def traffic_forecast(folder, rows):
+    counts = Counter((row["topic"], row["log_ts"].replace(second=0, microsecond=0)) for row in read_rows(folder, "log_records"))
+    minutes = sorted({minute for _, minute in counts})
+    expected = [
+        {"topic": topic, "minute_start": minute, "actual_records": counts[topic, minute]}
+        for topic in {topic for topic, _ in counts}
+        for minute in minutes[len(minutes) * 3 // 4 :]
+    ]
+    assert_same_rows(without(rows, "predicted_records"), expected)
+    assert all(0 <= row["predicted_records"] < math.inf for row in rows)
+
+
+def main_samples(folder, column):
+    samples = [row for row in read_rows(folder, "group_samples") if row["scrape_job"] == "kafka-exporter" and row[column] is not None]
+    return [copies[0] for copies in grouped(samples, *SERIES, "sample_ts").values()]
+
+
+def lag_breach_model(folder, rows):
+    samples = main_samples(folder, "consumer_lag")
+    times = sorted(set(known(samples, "sample_ts")))
+    test_times = set(times[len(times) * 3 // 4 :])
+    expected = []
+    for series in grouped([row for row in samples if row["sample_ts"] in test_times], *SERIES).values():
+        for row in series:
+            ahead = [later["consumer_lag"] for later in series if 0 < (later["sample_ts"] - row["sample_ts"]).total_seconds() <= 300]
+            if ahead and row["consumer_lag"] <= 10:
+                expected.append({**pick(row, *SERIES, "sample_ts"), "breached": max(ahead) > 10})
+    assert_same_rows(without(rows, "score"), expected)
+    assert all(0 <= row["score"] <= 1 for row in rows)
+
+
+def lag_anomaly_model(folder, rows):
+    def measures(group):
+        lags = known(group, "consumer_lag")
+        return {"mean_lag": sum(lags) / len(lags) if lags else None}
+
+    samples = [
+        {**row, "period_start": EPOCH + timedelta(minutes=millis(row["sample_ts"]) // 300_000 * 5)}
+        for row in main_samples(folder, "committed_offset")
+    ]
+    period = (*SERIES, "period_start")
+    assert_same_rows([pick(row, *period, "mean_lag") for row in rows], summarise(samples, period, measures))
+    assert all(row["is_unusual"] == (row["cause"] is not None) for row in rows)
+    training = [row for row in rows if row["is_training"]]
+    assert sum(known(training, "is_unusual")) <= 0.011 * len(training)

@@ -1,0 +1,44 @@
+"""Splitting time into a part to learn from and a part to test on."""
+
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from wakeline.functions.times import DAY, period_number
+from wakeline.plans.ordered import Ordering, Running
+from wakeline.plans.scratch import materialize
+
+TRAINING_SHARE = 0.75
+
+# Sums over tasks differ in their last bits from run to run; cutting the digits makes predictions repeat.
+_WEIGHT_DECIMALS = 6
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """The distinct times of a table.
+
+    Attributes:
+        steps: The time column and ``step``, which numbers the times from 0.
+        length: Number of steps.
+        training_steps: The steps below this are for training, the others for testing.
+    """
+
+    steps: DataFrame
+    length: int
+    training_steps: int
+
+
+def timeline(rows: DataFrame, ts: str, training_share: float = TRAINING_SHARE) -> Timeline:
+    """Number the distinct values of the column ``ts``, and give the first share of them to training."""
+    by_time = Ordering([], [ts], period_number(ts, DAY))
+    steps = materialize(by_time.scan(rows.select(ts).distinct(), step=Running("sum", "1", inclusive=False)), "timeline")
+    length = steps.count()
+    return Timeline(steps, length, math.floor(training_share * length))
+
+
+def weighted_sum(weights: Iterable[float], terms: Sequence[str]) -> str:
+    """A fitted linear model as an expression, so that predicting needs nothing but SQL."""
+    return " + ".join(f"{weight:.{_WEIGHT_DECIMALS}f}D * {term}" for weight, term in zip(weights, terms, strict=True))

@@ -1,0 +1,72 @@
+"""A table of daily change counts that is kept current from newly written rows only."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wakeline.functions.sql import named
+from wakeline.functions.times import instant
+from wakeline.operators.changes import first_written
+from wakeline.operators.ingest_health import EVENT_DATE
+from wakeline.plans.scratch import materialize
+from wakeline.schemas import ddl
+from wakeline.sources.files import Folder
+
+_GROUP = {"event_date": "date", "source_db": "string", "source_schema": "string", "source_table": "string", "op": "string"}
+_SUMMARY = ddl({**_GROUP, "changes": "bigint", "last_written_at": "timestamp"})
+
+# Counted positions are remembered as one bit each, in words of 64 consecutive offsets.
+_WORD = {"kafka_topic": "string", "kafka_partition": "int", "word": "bigint"}
+_BIT = "shiftleft(1L, int(kafka_offset & 63))"
+
+
+class DailyCounts:
+    """Changes per event day, source and op, stored in a folder.
+
+    Each update is one new version, named after the last write time that it covers and published in one
+    rename. It holds the whole summary and the positions that it added, by which later updates
+    recognise replays without reading old changes again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+
+    def applied_through(self) -> int | None:
+        """The last write time applied, in epoch microseconds; None before the first update."""
+        return max((int(name.partition("-")[2]) for name in self.folder.glob("through-*")), default=None)
+
+    def read(self) -> DataFrame:
+        """The current summary."""
+        through = self.applied_through()
+        if through is None:
+            return self.spark.createDataFrame([], _SUMMARY).limit(0)
+        return self.spark.read.schema(_SUMMARY).parquet(self.folder / f"through-{through}/summary")
+
+    def update(self, landed: DataFrame, before: datetime | None = None) -> None:
+        """Count the rows written since the last update, and before ``before``. Late rows correct old days."""
+        through = self.applied_through()
+        if through is not None:
+            landed = landed.where(f"iceberg_written_at > timestamp_micros({through}L)")
+        if before is not None:
+            landed = landed.where(f"iceberg_written_at < {instant(before)}")
+        newest = landed.selectExpr("unix_micros(max(iceberg_written_at))").first()[0]
+        if newest is None:
+            return
+
+        changes = first_written(landed).selectExpr("*", EVENT_DATE, "shiftright(kafka_offset, 6) AS word", f"{_BIT} AS bit")
+        if through is not None:
+            counted = self.spark.read.schema(ddl({**_WORD, "bits": "bigint"})).parquet(self.folder / "through-*/counted")
+            words = counted.groupBy(*_WORD).agg(*named(bits="bit_or(bits)"))
+            changes = changes.join(words, list(_WORD), "left").where("coalesce(bits & bit, 0) = 0")
+        fresh = materialize(changes.selectExpr(*_GROUP, "iceberg_written_at", *_WORD, "bit"), "increment")
+
+        summary = (
+            fresh.selectExpr(*_GROUP, "1L AS changes", "iceberg_written_at AS last_written_at")
+            .unionByName(self.read())
+            .groupBy(*_GROUP)
+            .agg(*named(changes="sum(changes)", last_written_at="max(last_written_at)"))
+        )
+        with self.folder.publishing(f"through-{newest}") as draft:
+            summary.write.parquet(self.folder / f"{draft}/summary")
+            fresh.groupBy(*_WORD).agg(*named(bits="bit_or(bit)")).write.parquet(self.folder / f"{draft}/counted")

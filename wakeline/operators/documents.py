@@ -1,0 +1,109 @@
+"""Offsets documents and lag reports: between rows and nested JSON.
+
+An offsets document is ``{topic: {partition: offset}}``. A lag report is
+``{"consumerGroup": name, "totalLag": sum, "partitions": {topic: {partition: lag}}}``.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from wakeline.functions.sql import is_blank, named, struct
+from wakeline.functions.strict_json import last_entries, parse_whole
+
+_NESTED_NUMBERS = "map<string, map<string, bigint>>"
+
+LAG_REPORT_JSON = "to_json({})".format(
+    struct({"consumerGroup": "consumer_group", "totalLag": "consumer_lag_total", "partitions": "consumer_lag_map"})
+)
+
+
+def nest_by_partition(rows: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
+    """Gather rows that are unique per key and partition into ``{topic: {partition: value}}`` maps.
+
+    Map keys are sorted as text at both levels. A map holds one entry per log partition, so its size
+    does not grow with traffic. Rows whose first value is null are left out, but their key stays.
+
+    Returns:
+        The keys, ``partitions``, and ``<value>_map`` and ``<value>_total`` for each value column.
+    """
+
+    def sorted_map(key: str, value: str, condition: str) -> str:
+        entries = f"collect_list({struct({'key': key, 'value': value})}) FILTER (WHERE {condition})"
+        return f"map_from_entries(array_sort({entries}, (a, b) -> int(a.key > b.key) - int(a.key < b.key)))"
+
+    known = f"{values[0]} IS NOT NULL"
+    inner, outer = {"entries": f"count_if({known})"}, {"partitions": "coalesce(sum(entries), 0)"}
+    for value in values:
+        inner[f"{value}_entries"] = sorted_map("string(log_partition)", value, known)
+        inner[f"{value}_sum"] = f"sum({value})"
+        outer[f"{value}_map"] = sorted_map("topic", f"{value}_entries", "entries > 0")
+        outer[f"{value}_total"] = f"coalesce(sum({value}_sum), 0)"
+    # Nothing can be combined before the shuffle, so one shuffle by key serves both levels.
+    together = rows.repartition(*keys) if keys else rows
+    return together.groupBy(*keys, "topic").agg(*named(**inner)).groupBy(*keys).agg(*named(**outer))
+
+
+def offsets_documents(offsets: DataFrame, keys: Sequence[str], offset: str) -> DataFrame:
+    """One offsets document per key, as ``offsets_json``, with its number of ``partitions``."""
+    nested = nest_by_partition(offsets, keys, offset)
+    return nested.selectExpr(*keys, f"to_json({offset}_map) AS offsets_json", "partitions")
+
+
+def lag_reports(lags: DataFrame) -> DataFrame:
+    """One lag report per consumer group. Partitions of unknown lag are left out of it."""
+    nested = nest_by_partition(lags, ["consumer_group"], "consumer_lag")
+    return nested.selectExpr("consumer_group", "consumer_lag_total AS total_lag", f"{LAG_REPORT_JSON} AS report_json")
+
+
+def with_offset_entries(rows: DataFrame, text: str) -> DataFrame:
+    """Add the ``entries`` of an offsets document; null if it is missing or not valid."""
+    return _with_entries(_with_json(rows, "_document", text, _NESTED_NUMBERS), "_document").drop("_document")
+
+
+def with_report_entries(rows: DataFrame, text: str) -> DataFrame:
+    """Add a lag report as the struct ``report``, and its lags as ``entries``; those are null if it is not valid."""
+    reports = _with_json(rows, "report", text, f"struct<totalLag bigint, partitions {_NESTED_NUMBERS}>")
+    return _with_entries(reports, "CASE WHEN report.totalLag IS NOT NULL THEN report.partitions END")
+
+
+def expand_offsets(rows: DataFrame, text: str, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
+    """Expand offsets documents to ``topic``, ``log_partition``, ``next_offset`` and ``is_valid``.
+
+    A blank document, or one without entries, gives no row. An invalid one gives a single row with
+    ``is_valid`` false, or fails the query if ``strict``.
+    """
+    if_invalid = f"raise_error(concat('invalid offsets document: ', {text}))" if strict else "array(NULL)"
+    return (
+        with_offset_entries(rows.where(f"NOT {is_blank(text)}"), text)
+        .selectExpr(*keep, f"explode(coalesce(entries, {if_invalid})) AS entry")
+        .selectExpr(
+            *keep, "entry.topic", "entry.log_partition", "entry.value AS next_offset", "entry IS NOT NULL AS is_valid"
+        )
+    )
+
+
+def _with_json(rows: DataFrame, name: str, text: str, data_type: str) -> DataFrame:
+    """Add the text parsed as ``data_type``; null unless it is one JSON value wholly of that type."""
+    return rows.selectExpr("*", f"{parse_whole(text, data_type)} AS _json").selectExpr(
+        "* EXCEPT (_json)", f"CASE WHEN _json.whole AND _json.fault IS NULL THEN _json.value END AS {name}"
+    )
+
+
+def _with_entries(rows: DataFrame, nested: str) -> DataFrame:
+    """Add ``entries``, the sorted ``(topic, log_partition, value)`` structs of a parsed document.
+
+    The last of a repeated key wins. ``entries`` is null if the document is, or if it has a null or a
+    partition that is no 32-bit decimal integer.
+    """
+    partition = r"CASE WHEN p.key RLIKE r'\A[+-]?[0-9]+\z' THEN try_cast(p.key AS int) END"
+    entry = struct({"key": struct({"topic": "t.key", "log_partition": partition}), "value": "p.value"})
+    flat = f"flatten(transform({last_entries('_topics')}, t -> transform(map_entries(t.value), p -> {entry})))"
+    unpacked = struct({"topic": "e.key.topic", "log_partition": "e.key.log_partition", "value": "e.value"})
+    is_sound = "forall(_unique, e -> e.log_partition IS NOT NULL AND e.value IS NOT NULL)"
+    return (
+        rows.selectExpr("*", f"map_entries({nested}) AS _topics")
+        .selectExpr("* EXCEPT (_topics)", f"{flat} AS _flat")
+        .selectExpr("* EXCEPT (_flat)", f"transform({last_entries('_flat')}, e -> {unpacked}) AS _unique")
+        .selectExpr("* EXCEPT (_unique)", f"CASE WHEN {is_sound} THEN sort_array(_unique) END AS entries")
+    )

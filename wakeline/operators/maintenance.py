@@ -1,0 +1,53 @@
+"""Rewrites of the change table. Each writes a new table, checks it, and leaves its input alone."""
+
+from pyspark.sql import DataFrame
+
+from wakeline.functions.images import with_image
+from wakeline.functions.sql import listed, named
+from wakeline.operators.customers import erase_images, newest_states, states_from_table
+from wakeline.plans.scratch import materialize
+from wakeline.schemas import CHANGE, POSITION
+from wakeline.sources.change_table import ParquetChangeTable
+
+
+class ReconciliationError(RuntimeError):
+    """What was written does not account for what was read."""
+
+
+def reconcile(what: str, expected: object, found: object) -> None:
+    """Fail unless a figure is the same after a write as before it."""
+    if expected != found:
+        raise ReconciliationError(f"{what}: expected {expected}, found {found}")
+
+
+def compact(landed: DataFrame, name: str, location: str) -> ParquetChangeTable:
+    """Write each position's earliest row, with the number of its ``copies``, in few files per day."""
+    earliest = landed.groupBy(*POSITION).agg(
+        *named(row=f"min_by(struct({listed(CHANGE)}), iceberg_written_at)", copies="count(*)")
+    )
+    table = ParquetChangeTable(landed.sparkSession, name, location, {"copies": "bigint"})
+    table.ensure()
+    table.append(earliest.selectExpr("row.*", "copies"), "compacted")
+
+    # Positions weighted by their copies must sum to the same; that needs no join and no shuffle.
+    def checksum(rows: DataFrame, weight: str) -> tuple:
+        fingerprint = f"cast(xxhash64({listed(POSITION)}) AS decimal(19, 0))"
+        return tuple(rows.selectExpr(f"sum({weight})", f"sum({fingerprint} * {weight})").first())
+
+    reconcile("rows and checksum of positions", checksum(landed, "1L"), checksum(table.read(), "copies"))
+    return table
+
+
+def erase_deleted(landed: DataFrame, name: str, location: str) -> ParquetChangeTable:
+    """Write all rows, but without the images of customers whose last change is a delete."""
+    gone = materialize(newest_states(states_from_table(landed)).where("NOT is_live").select("customer_id"), "gone")
+    table = ParquetChangeTable(landed.sparkSession, name, location, {"is_erased": "boolean"})
+    table.ensure()
+    table.append(erase_images(landed, gone), "erased")
+
+    reconcile("rows", landed.count(), table.read().count())
+    texts = table.read().selectExpr("explode(array(before_json, after_json)) AS text")
+    # Reading the id through a generator keeps the join's null filter from parsing every image twice.
+    remaining = with_image(texts, "image", "text").selectExpr("explode(array(image.id)) AS customer_id")
+    reconcile("images of deleted customers", 0, remaining.join(gone, "customer_id", "semi").count())
+    return table
