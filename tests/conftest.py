@@ -7,8 +7,6 @@ from tests.support.awkward import awkward_tables
 from tests.support.folders import write_folder
 from wakeline.session import build_session
 
-pytest.register_assert_rewrite("tests.support.compare", "tests.support.laws")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

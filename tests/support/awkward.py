@@ -38,9 +38,29 @@ BROKEN_VALUES = [
 ]
 UNUSUAL_VALUES = [
     bytes.fromhex(digits)
-    for digits in ("", "1200", "2201757801", "220175220164", "000000000100", "2005", "7B08017C220163", "12030A013712032A0178")
+    for digits in (
+        "",
+        "1200",
+        "2201757801",
+        "220175220164",
+        "000000000100",
+        "2005",
+        "7B08017C220163",
+        "12030A013712032A0178",
+    )
+]
+NOT_IMAGES = [
+    "",
+    " ",
+    "null",
+    "7",
+    '"x"',
+    '[{"id":"hot"}]',
+    '{"id":"hot"',
+    '{"id":"hot"} x',
+    '{"id":"hot"}}',
+    "{'id':'hot'}",
 ]
-NOT_IMAGES = ["", " ", "null", "7", '"x"', '[{"id":"hot"}]', '{"id":"hot"', '{"id":"hot"} x', '{"id":"hot"}}', "{'id':'hot'}"]
 ODD_IMAGES = [
     "{}",
     '{"id":7,"status":true,"credit_limit":"12"}',
@@ -115,7 +135,12 @@ def _positions(rng, count):
 def _image(rng, customer):
     return {
         "id": _maybe(rng, customer, 0.05),
-        "email": rng.choice([None, "", " \t", "É@X.test", "é@x.test", "T1"] + [None] * 30 + [f" {customer}@X.test", f"{customer}@x.test"] * 9),
+        "email": rng.choice(
+            [None, "", " \t", "É@X.test", "é@x.test", "T1"] + [None] * 30 + [
+                f" {customer}@X.test",
+                f"{customer}@x.test",
+            ] * 9
+        ),
         "status": rng.choice([None, "", "ACTIVE", "ACTIVE", "active", "CLOSED"]),
         "credit_limit": rng.choice([None, 0.0, 5000.0, 5000.0, 12.35, -0.5]),
         "payload_padding": rng.choice([None] * 9 + ["", "xy", "p" * 1_100]),
@@ -155,10 +180,16 @@ def _log_records(rng):
         moment = at((number // 8 - 40) * 30 + jitter)
         envelope, version = _envelope(rng, moment), rng.choice([1, 1, 2, 3])
         if envelope["after"]:
-            envelope["after"].update(sales_region="north", credit_days=30, credit_limit=rng.choice([1e7, 1e-4, 0.001, 7.0]))
+            envelope["after"].update(
+                sales_region="north", credit_days=30, credit_limit=rng.choice([1e7, 1e-4, 0.001, 7.0])
+            )
         plain = wire.encode(envelope, wire.envelope_fields(version))
-        framed = wire.frame(plain, rng.choice([version] * 5 + [99, -2]), rng.choice([(2,)] * 4 + [(), (300, 1), (0,) * 70]))
-        value = rng.choice([plain] * 9 + [framed] * 6 + [None, rng.choice(UNUSUAL_VALUES), plain[:-1], *rng.sample(BROKEN_VALUES, 2)])
+        framed = wire.frame(
+            plain, rng.choice([version] * 5 + [99, -2]), rng.choice([(2,)] * 4 + [(), (300, 1), (0,) * 70])
+        )
+        value = rng.choice(
+            [plain] * 9 + [framed] * 6 + [None, rng.choice(UNUSUAL_VALUES), plain[:-1], *rng.sample(BROKEN_VALUES, 2)]
+        )
         key = rng.choice([None, b"", b"\xff\x00"] + [customer.encode() for customer in CUSTOMERS])
         if (topic, partition) in last_sent and rng.random() < 0.15:
             key, value, first_moment = rng.choice(last_sent[topic, partition])
@@ -190,7 +221,11 @@ def _log_records(rng):
 
 
 def _offset_commits(rng, records):
-    followed = [row for row in records if row["topic"] in ("main", 'q"uo\\te') and row["log_partition"] != 10 or row["log_offset"] == 65_521]
+    followed = [
+        row
+        for row in records
+        if row["topic"] in ("main", 'q"uo\\te') and row["log_partition"] != 10 or row["log_offset"] == 65_521
+    ]
     rows = []
     for number in range(150):
         record = rng.choice(followed)
@@ -235,7 +270,9 @@ def _landed_changes(rng):
         position = {"kafka_topic": topic, "kafka_partition": partition, "kafka_offset": offset}
         rows.append({**position, "kafka_timestamp": moment, "iceberg_written_at": written_at, **change})
     replays = [{**row, "iceberg_written_at": at(3 * DAY + 7, row["iceberg_written_at"])} for row in rows[120:168]]
-    altered = [{**row, "op": "d", "after_json": None, "iceberg_written_at": at(12 * DAY, HISTORY)} for row in rows[::40]]
+    altered = [
+        {**row, "op": "d", "after_json": None, "iceberg_written_at": at(12 * DAY, HISTORY)} for row in rows[::40]
+    ]
     return rows + replays + altered
 
 
@@ -250,7 +287,9 @@ def _offset_snapshots(rng, landed):
     rows = []
     for number, document in enumerate(documents + ODD_DOCUMENTS):
         total = rng.choice(["0", "4", "4", "-1", "4.0", '"4"', "null"])
-        lags = rng.choice([document or "{}", '{"b":{"10":2,"2":2},"🙂":{"0":0}}', '{"🙂":{"1":3},"～":{"1":3,"0":-2}}', "{}"])
+        lags = rng.choice(
+            [document or "{}", '{"b":{"10":2,"2":2},"🙂":{"0":0}}', '{"🙂":{"1":3},"～":{"1":3,"0":-2}}', "{}"]
+        )
         report = f'{{"partitions": {lags}, "consumerGroup": 5, "totalLag": {total}}}'
         times = ["2025-03-09T02:30:00+00:00", "2025-03-09T02:30:00.25-05:30", "2025-03-09T02:30:00.000001Z"]
         rows.append(
@@ -361,7 +400,9 @@ def _send_attempts(rng, runs):
     return [
         {
             "attempt_id": attempt_id,
-            "run_id": rng.choice([paced] * 6 + [run["run_id"] for run in runs[:12]] + [999]) if attempt_id else runs[-1]["run_id"],
+            "run_id": rng.choice(
+                [paced] * 6 + [run["run_id"] for run in runs[:12]] + [999]
+            ) if attempt_id else runs[-1]["run_id"],
             "worker_no": rng.choice([0, 0, 1]),
             "attempted_at": at(rng.randrange(-5, 60) / 3 + rng.choice([0, 0.1, 0.100_001])),
             "answered_at": _maybe(rng, MIDNIGHT),

@@ -8,7 +8,9 @@ import pyarrow as pa
 def in_utc(table):
     """An Arrow table with its times shown in UTC."""
     utc = pa.timestamp("us", "UTC")
-    return table.cast(pa.schema((field.name, utc if pa.types.is_timestamp(field.type) else field.type) for field in table.schema))
+    return table.cast(
+        pa.schema((field.name, utc if pa.types.is_timestamp(field.type) else field.type) for field in table.schema)
+    )
 
 
 def rows_of(frame):

@@ -80,7 +80,11 @@ def decoded_log(folder):
 @cache
 def landings(folder):
     return [
-        {**dict(zip(POSITION, pick(record, *RECORD).values())), "kafka_timestamp": record["log_ts"], **flatten(envelope or {})}
+        {
+            **dict(zip(POSITION, pick(record, *RECORD).values())),
+            "kafka_timestamp": record["log_ts"],
+            **flatten(envelope or {}),
+        }
         for record, envelope in decoded_log(folder)
     ]
 
@@ -96,7 +100,10 @@ def log_ends(folder):
 
 def outbox(folder):
     parts = {"before": "before_image", "after": "after_image", "source": "source_meta"}
-    return [{**row, **{part: row[column] for part, column in parts.items()}} for row in read_rows(folder, "outbox_envelopes")]
+    return [
+        {**row, **{part: row[column] for part, column in parts.items()}}
+        for row in read_rows(folder, "outbox_envelopes")
+    ]
 
 
 def source_order(change):
@@ -126,7 +133,10 @@ def stamp_write_time(folder, rows):
 def stream_resume(folder, rows):
     ends = log_ends(folder)
     columns = (*POSITION, "op", "source_commit_scn", "event_ts", "after_json")
-    expected = [{**pick(row, *columns), "committed_offset": ends[row["kafka_topic"], row["kafka_partition"]]} for row in landings(folder)]
+    expected = [
+        {**pick(row, *columns), "committed_offset": ends[row["kafka_topic"], row["kafka_partition"]]}
+        for row in landings(folder)
+    ]
     assert_same_rows(rows, expected)
 
 
@@ -149,14 +159,24 @@ def stream_bounded(folder, rows):
 def stream_ingest_per_topic(folder, rows):
     def measures(group):
         partitions = set(known(group, "kafka_partition"))
-        return {"landed_rows": len(group), "partitions": len(partitions), "with_after_image": len(known(group, "after_json"))}
+        return {
+            "landed_rows": len(group),
+            "partitions": len(partitions),
+            "with_after_image": len(known(group, "after_json")),
+        }
 
     assert_same_rows(rows, summarise(dated(landings(folder)), ("kafka_topic", "event_date"), measures))
 
 
 def stream_progress_tracking(folder, rows):
     expected = [
-        {"consumer_group": "lake-ingest", "topic": topic, "log_partition": partition, "next_offset": end, "consumer_lag": 0}
+        {
+            "consumer_group": "lake-ingest",
+            "topic": topic,
+            "log_partition": partition,
+            "next_offset": end,
+            "consumer_lag": 0,
+        }
         for (topic, partition), end in log_ends(folder).items()
     ]
     assert_same_rows(without(rows, "snapshots", "peak_lag"), expected)
@@ -167,7 +187,13 @@ def stream_progress_tracking(folder, rows):
 def skip_empty_batch(folder, rows):
     records = len(landings(folder))
     earliest, latest = sorted(rows, key=lambda row: row["starting_offsets"])
-    assert latest == {"starting_offsets": "latest", "log_records": records, "landed_rows": 0, "commits": 0, "snapshots": 0}
+    assert latest == {
+        "starting_offsets": "latest",
+        "log_records": records,
+        "landed_rows": 0,
+        "commits": 0,
+        "snapshots": 0,
+    }
     assert earliest["landed_rows"] == earliest["log_records"] == records
     assert earliest["commits"] >= len(log_ends(folder))
     assert bool(earliest["snapshots"]) == bool(records)
@@ -182,7 +208,9 @@ def stream_route_by_source(folder, rows):
             "last_event_ts": max(known(group, "event_ts"), default=None),
         }
 
-    routed = [{**row, **dict.fromkeys(SOURCE)} if None in pick(row, *SOURCE).values() else row for row in landings(folder)]
+    routed = [
+        {**row, **dict.fromkeys(SOURCE)} if None in pick(row, *SOURCE).values() else row for row in landings(folder)
+    ]
     assert_same_rows(rows, summarise(routed, SOURCE, measures))
 
 
@@ -191,16 +219,22 @@ def log_scan_capped(folder, rows):
     assert_same_rows([pick(row, *RECORD) for row in rows], [pick(record, *RECORD) for record in records])
     sizes = Counter(known(rows, "batch_no"))
     assert sorted(sizes) == list(range(len(sizes)))
-    assert all(sizes[row["batch_no"]] == row["batch_rows"] <= row["batch_cap"] == math.ceil(len(records) / 4) for row in rows)
+    assert all(
+        sizes[row["batch_no"]] == row["batch_rows"] <= row["batch_cap"] == math.ceil(len(records) / 4) for row in rows
+    )
     for partition in grouped(rows, "topic", "log_partition").values():
         batches = known(sorted(partition, key=lambda row: row["log_offset"]), "batch_no")
         assert batches == sorted(batches)
 
 
 def stream_current_state(folder, rows):
-    winners = [max(changes, key=source_order) for changes in grouped(effective_landings(folder), "customer_id").values()]
+    winners = [
+        max(changes, key=source_order) for changes in grouped(effective_landings(folder), "customer_id").values()
+    ]
     columns = ("customer_id", "status", "source_commit_scn", "event_ts")
-    assert_same_rows(rows, [{**pick(row, *columns), "image_json": row["after_json"]} for row in winners if row["op"] != "d"])
+    assert_same_rows(
+        rows, [{**pick(row, *columns), "image_json": row["after_json"]} for row in winners if row["op"] != "d"]
+    )
 
 
 def stream_window_counts(folder, rows):
@@ -211,7 +245,10 @@ def stream_window_counts(folder, rows):
         return {"changes": len(group), **counts, "others": len(group) - sum(counts.values()), "max_delay_ms": delay}
 
     windowed = [
-        {**row, "window_start": EPOCH + timedelta(minutes=row["ts_ms"] // 300_000 * 5)} for row in landings(folder) if row["event_ts"]
+        {
+            **row,
+            "window_start": EPOCH + timedelta(minutes=row["ts_ms"] // 300_000 * 5),
+        } for row in landings(folder) if row["event_ts"]
     ]
     assert_same_rows(rows, summarise(windowed, ("window_start", "source_table"), measures))
 
@@ -270,14 +307,22 @@ def flatten_changes(folder, rows):
 
 
 def images_to_json(folder, rows):
-    assert_same_rows(rows, [pick({**row, **flatten(row)}, "envelope_id", "before_json", "after_json") for row in outbox(folder)])
+    assert_same_rows(
+        rows, [pick({**row, **flatten(row)}, "envelope_id", "before_json", "after_json") for row in outbox(folder)]
+    )
 
 
 def encode_changes(folder, rows):
     expected = []
     for row in outbox(folder):
         value = wire.encode(row)
-        expected.append({**pick(row, "envelope_id", "topic", "record_key"), "value_hex": value.hex().upper(), "value_bytes": len(value)})
+        expected.append(
+            {
+                **pick(row, "envelope_id", "topic", "record_key"),
+                "value_hex": value.hex().upper(),
+                "value_bytes": len(value),
+            }
+        )
     assert_same_rows(rows, expected)
 
 
@@ -287,7 +332,10 @@ def pad_to_size(folder, rows):
         size, after = len(wire.encode(row)), row["after"]
         letters = 0 if after is None else max(1024 - size, 0)
         if letters:
-            after = {**after, "payload_padding": (after["payload_padding"] or "") + (string.ascii_lowercase * 40)[:letters]}
+            after = {
+                **after,
+                "payload_padding": (after["payload_padding"] or "") + (string.ascii_lowercase * 40)[:letters],
+            }
         expected.append(
             {
                 "envelope_id": row["envelope_id"],
@@ -303,7 +351,11 @@ def pad_to_size(folder, rows):
 def log_publish(folder, rows):
     once = {row["envelope_id"]: row for row in outbox(folder)}.values()
     expected = [
-        {**pick(row, "envelope_id", "topic", "record_key"), "value_bytes": len(wire.encode(row)), "content_type": "application/x-protobuf"}
+        {
+            **pick(row, "envelope_id", "topic", "record_key"),
+            "value_bytes": len(wire.encode(row)),
+            "content_type": "application/x-protobuf",
+        }
         for row in once
     ]
     assert_same_rows(without(rows, "log_partition", "log_offset"), expected)
@@ -324,22 +376,29 @@ def append_changes(folder, rows):
         counts = {"old_rows": len(group) - new_rows, "new_rows": new_rows, "total_rows": len(group)}
         return {**counts, "first_event_ts": min(times, default=None), "last_event_ts": max(times, default=None)}
 
-    assert_same_rows(rows, summarise(dated(read_rows(folder, "landed_changes") + landings(folder)), ["event_date"], measures))
+    assert_same_rows(
+        rows, summarise(dated(read_rows(folder, "landed_changes") + landings(folder)), ["event_date"], measures)
+    )
 
 
 def merge_changes(folder, rows):
     landed = set(grouped(read_rows(folder, "landed_changes"), *POSITION))
-    old = grouped(run_sql(folder, with_views("SELECT * EXCLUDE (event_ts) FROM effective_changes")).to_pylist(), "customer_id")
-    new = grouped([row for row in effective_landings(folder) if tuple(pick(row, *POSITION).values()) not in landed], "customer_id")
+    old = grouped(
+        run_sql(folder, with_views("SELECT * EXCLUDE (event_ts) FROM effective_changes")).to_pylist(), "customer_id"
+    )
+    new = grouped(
+        [row for row in effective_landings(folder) if tuple(pick(row, *POSITION).values()) not in landed], "customer_id"
+    )
     expected = []
     for customer in {*old, *new}:
         last_old = max(old[customer], key=source_order, default=None)
         winner = max(old[customer] + new[customer], key=source_order)
         is_live, was_live = winner["op"] != "d", last_old is not None and last_old["op"] != "d"
+        action = "deleted" if not is_live else "updated" if was_live else "inserted"
         expected.append(
             {
                 "customer_id": customer[0],
-                "action": "kept" if winner is last_old else "deleted" if not is_live else "updated" if was_live else "inserted",
+                "action": "kept" if winner is last_old else action,
                 "is_live": is_live,
                 "source_commit_scn": winner["source_commit_scn"],
                 "image_json": winner["after_json"] if is_live else None,
@@ -413,7 +472,11 @@ def generate_sequential(folder, rows):
 def load_round_trip(folder, rows):
     def measures(group):
         numbers = known(group, "source_commit_scn")
-        counts = {"published": len(group), "landed_rows": len(group), "customers": len(set(known(group, "customer_id")))}
+        counts = {
+            "published": len(group),
+            "landed_rows": len(group),
+            "customers": len(set(known(group, "customer_id"))),
+        }
         return {**counts, "min_commit_scn": min(numbers), "max_commit_scn": max(numbers)}
 
     records = [{**row, "kafka_topic": row["topic"]} for row in cyclic_records(folder) + sequential_records(folder)]
@@ -461,7 +524,11 @@ def latency_percentiles_approx(folder, rows):
     groups = defaultdict(list)
     for row in read_rows(folder, "landed_changes"):
         if row["event_ts"]:
-            for key in ((row["kafka_topic"], utc_day(row["iceberg_written_at"])), (row["kafka_topic"], None), (None, None)):
+            for key in (
+                (row["kafka_topic"], utc_day(row["iceberg_written_at"])),
+                (row["kafka_topic"], None),
+                (None, None),
+            ):
                 groups[key].append(millis(row["iceberg_written_at"]) - millis(row["event_ts"]))
     for row in rows:
         latencies = sorted(groups.pop((row["kafka_topic"], row["write_date"])))
@@ -474,19 +541,25 @@ def latency_percentiles_approx(folder, rows):
 
 
 def distinct_customers_approx(folder, rows):
-    statement = with_views("SELECT source_table, write_date, customer_id FROM landed_images WHERE customer_id IS NOT NULL")
+    statement = with_views(
+        "SELECT source_table, write_date, customer_id FROM landed_images WHERE customer_id IS NOT NULL"
+    )
     days = dict(grouped(run_sql(folder, statement).to_pylist(), "source_table", "write_date"))
     assert len(rows) == len(days)
     for row in rows:
         table, day = row["source_table"], row["write_date"]
         assert row["landed_rows"] == len(days[table, day])
         for column, length in (("day_customers", 1), ("week_customers", 7)):
-            customers = {seen["customer_id"] for age in range(length) for seen in days.get((table, day - timedelta(age)), [])}
+            customers = {
+                seen["customer_id"] for age in range(length) for seen in days.get((table, day - timedelta(age)), [])
+            }
             assert abs(row[column] - len(customers)) <= max(2, 0.05 * len(customers))
 
 
 def traffic_forecast(folder, rows):
-    counts = Counter((row["topic"], row["log_ts"].replace(second=0, microsecond=0)) for row in read_rows(folder, "log_records"))
+    counts = Counter(
+        (row["topic"], row["log_ts"].replace(second=0, microsecond=0)) for row in read_rows(folder, "log_records")
+    )
     minutes = sorted({minute for _, minute in counts})
     expected = [
         {"topic": topic, "minute_start": minute, "actual_records": counts[topic, minute]}
@@ -498,7 +571,11 @@ def traffic_forecast(folder, rows):
 
 
 def main_samples(folder, column):
-    samples = [row for row in read_rows(folder, "group_samples") if row["scrape_job"] == "kafka-exporter" and row[column] is not None]
+    samples = [
+        row
+        for row in read_rows(folder, "group_samples")
+        if row["scrape_job"] == "kafka-exporter" and row[column] is not None
+    ]
     return [copies[0] for copies in grouped(samples, *SERIES, "sample_ts").values()]
 
 
@@ -509,7 +586,11 @@ def lag_breach_model(folder, rows):
     expected = []
     for series in grouped([row for row in samples if row["sample_ts"] in test_times], *SERIES).values():
         for row in series:
-            ahead = [later["consumer_lag"] for later in series if 0 < (later["sample_ts"] - row["sample_ts"]).total_seconds() <= 300]
+            ahead = [
+                later["consumer_lag"]
+                for later in series
+                if 0 < (later["sample_ts"] - row["sample_ts"]).total_seconds() <= 300
+            ]
             if ahead and row["consumer_lag"] <= 10:
                 expected.append({**pick(row, *SERIES, "sample_ts"), "breached": max(ahead) > 10})
     assert_same_rows(without(rows, "score"), expected)

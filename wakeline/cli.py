@@ -1,0 +1,205 @@
+"""The command line: run the ingest, produce load, or run a ready-made job."""
+
+import argparse
+import inspect
+import logging
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wakeline.functions.codec import Codec
+from wakeline.functions.descriptors import ENVELOPE_MESSAGE_NAME, ENVELOPE_SCHEMA_ID
+from wakeline.functions.times import utc_now
+from wakeline.jobs import all_jobs
+from wakeline.operators.generators import CYCLIC_SOURCE, Generator
+from wakeline.operators.landing import FRAMINGS, Decoding
+from wakeline.operators.wire import DEFAULT_TARGET_BYTES
+from wakeline.operators.workloads import job_workers, validate_jobs
+from wakeline.plans.scratch import scratch_path
+from wakeline.schemas import LOAD_RUN, ddl
+from wakeline.session import build_session, iceberg_settings
+from wakeline.sources.change_table import IcebergChangeTable, ParquetChangeTable
+from wakeline.sources.file_log import DEFAULT_SEGMENT_RECORDS, FileLog
+from wakeline.sources.kafka_log import KafkaLog
+from wakeline.sources.log import Log, Subscription
+from wakeline.sources.registry import schema_from_file
+from wakeline.sources.specs import read_job_spec
+from wakeline.streaming.ingest import Ingest
+from wakeline.streaming.live_load import LiveLoad
+from wakeline.streaming.progress import DEFAULT_GROUP, ProgressStore
+from wakeline.streaming.runner import DRAIN, TRIGGER_SECONDS
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command in the active Spark session, or in a new one."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("wakeline").setLevel(logging.INFO)
+    options.command(options)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The commands with their settings and defaults."""
+    parser = argparse.ArgumentParser(prog="wakeline", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, command, add_options in (
+        ("ingest", _ingest, _ingest_options),
+        ("cyclic-load", _cyclic_load, _cyclic_options),
+        ("sequential-load", _sequential_load, _sequential_options),
+        ("run", _run_job, _job_options),
+        ("jobs", _list_jobs, lambda parser: None),
+    ):
+        subparser = commands.add_parser(
+            name, help=command.__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter
+        )
+        subparser.set_defaults(command=command)
+        add_options(subparser)
+    return parser
+
+
+def _ingest(options: argparse.Namespace) -> None:
+    """Stream change events from a log into the change table."""
+    if options.iceberg_warehouse:
+        spark = _session(iceberg_settings(options.table.partition(".")[0], options.iceberg_warehouse))
+        table = IcebergChangeTable(spark, options.table)
+    else:
+        spark = _session()
+        table = ParquetChangeTable(spark, options.table, options.location)
+    ingest = Ingest(
+        _log(spark, options, options.bootstrap_servers),
+        table,
+        options.checkpoint,
+        ProgressStore(spark, options.progress or f"{options.checkpoint}/progress", options.group),
+        Subscription(options.topic, options.starting_offsets, options.max_records),
+        Decoding(_codec(spark, options), options.framing, options.strict),
+    )
+    ingest.start(DRAIN if options.drain else options.trigger_seconds).wait(options.run_seconds)
+
+
+def _cyclic_load(options: argparse.Namespace) -> None:
+    """Publish padded updates to a recurring set of customers."""
+    if options.rate_per_thread <= 0 and not options.live:
+        raise SystemExit("unthrottled load has no fixed size; add --live")
+    spark = _session()
+    run = {name: vars(options).get(name) for name in LOAD_RUN} | {"run_id": 1, "started_at": utc_now()}
+    source = {**CYCLIC_SOURCE, "name": options.connector_name}
+    generator = Generator(options.seed, _codec(spark, options), cyclic_source=source)
+    log, runs = _log(spark, options, options.bootstrap_servers), spark.createDataFrame([run], ddl(LOAD_RUN))
+    if options.live:
+        print(LiveLoad(log, scratch_path(spark, "live-load"), runs=runs, generator=generator).wait())
+    else:
+        print(generator.publish_runs(log, runs, uuid.uuid4().hex))
+
+
+def _sequential_load(options: argparse.Namespace) -> None:
+    """Publish framed updates to new customers, as a job specification says."""
+    spark = _session()
+    job = read_job_spec(spark, options.spec)
+    verdict = validate_jobs(job).first()
+    if not verdict.is_valid:
+        raise SystemExit(f"{options.spec} is invalid: {verdict.problem}")
+    if verdict.planned_records is None and not options.live:
+        raise SystemExit("an endless job has no fixed size; add --live")
+    generator = Generator(options.seed, _codec(spark, options), schema_id=options.schema_id)
+    log = _log(spark, options, options.bootstrap_servers or job.first().bootstrap_servers)
+    if options.live:
+        print(LiveLoad(log, scratch_path(spark, "live-load"), job_workers(job), generator=generator).wait())
+    else:
+        print(generator.publish_workers(log, job_workers(job), uuid.uuid4().hex))
+
+
+def _run_job(options: argparse.Namespace) -> None:
+    """Run a ready-made job over a data folder."""
+    result: DataFrame = all_jobs()[options.job](_session(), options.data_dir)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=60)
+
+
+def _list_jobs(options: argparse.Namespace) -> None:
+    """List the ready-made jobs."""
+    for name, job in all_jobs().items():
+        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _session(settings: dict[str, str] | None = None) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session("wakeline", settings)
+
+
+def _log(spark: SparkSession, options: argparse.Namespace, bootstrap_servers: str | None) -> Log:
+    if options.log:
+        return FileLog(spark, options.log, options.segment_records, options.partitions)
+    return KafkaLog(spark, bootstrap_servers, dict(setting.split("=", 1) for setting in options.kafka))
+
+
+def _codec(spark: SparkSession, options: argparse.Namespace) -> Codec:
+    if options.descriptor:
+        return Codec(schema_from_file(spark, options.descriptor, options.message), options.native_protobuf)
+    return Codec(native=options.native_protobuf)
+
+
+def _wire_options(parser: argparse.ArgumentParser, needs_log: bool = True) -> None:
+    log = parser.add_mutually_exclusive_group(required=needs_log)
+    log.add_argument("--bootstrap-servers", metavar="HOSTS", help="Kafka brokers")
+    log.add_argument("--log", metavar="PATH", help="folder of a file log, instead of Kafka")
+    add = parser.add_argument
+    add("--kafka", action="append", default=[], metavar="NAME=VALUE", help="Kafka client setting; repeatable")
+    add("--segment-records", type=int, default=DEFAULT_SEGMENT_RECORDS, help="file log: most records in one file")
+    add("--partitions", type=int, default=1, help="file log: partitions of a new topic")
+    add("--descriptor", metavar="PATH", help="compiled descriptor set, instead of the built-in envelope")
+    add("--message", default=ENVELOPE_MESSAGE_NAME, help="full name of the envelope in that descriptor set")
+    add("--native-protobuf", action="store_true", help="use the spark-protobuf package")
+
+
+def _ingest_options(parser: argparse.ArgumentParser) -> None:
+    _wire_options(parser)
+    storage = parser.add_mutually_exclusive_group(required=True)
+    storage.add_argument("--location", metavar="PATH", help="folder of a Parquet table")
+    storage.add_argument("--iceberg-warehouse", metavar="PATH", help="warehouse of an Iceberg table")
+    add = parser.add_argument
+    add("--table", required=True, help="namespace.table, or catalog.namespace.table for Iceberg")
+    add("--checkpoint", required=True, metavar="PATH", help="where the stream restarts from")
+    add("--progress", metavar="PATH", help="folder for commits and audit snapshots, if not inside the checkpoint")
+    add("--group", default=DEFAULT_GROUP, help="consumer group that progress is recorded for")
+    add("--topic", action="append", default=[], help="topic to read; repeatable; all topics if left out")
+    add("--starting-offsets", default=Subscription.starting_offsets, help="earliest, latest or an offsets document")
+    add("--max-records", type=int, default=Subscription.max_records_per_batch, help="most records in one batch")
+    add("--trigger-seconds", type=float, default=TRIGGER_SECONDS, help="time between batches")
+    add("--run-seconds", type=float, default=0, help="stop after this time without draining; 0 for no limit")
+    add("--drain", action="store_true", help="land what is there now without pausing, and then stop")
+    add("--framing", choices=FRAMINGS, default=Decoding.framing, help="how values are framed")
+    add("--strict", action="store_true", help="fail on a corrupt value instead of landing it with nulls")
+
+
+def _load_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--seed", type=int, default=0, help="decides the random values")
+    parser.add_argument("--live", action="store_true", help="send in real time instead of all at once")
+
+
+def _cyclic_options(parser: argparse.ArgumentParser) -> None:
+    _wire_options(parser)
+    _load_options(parser)
+    add = parser.add_argument
+    add("--topic", required=True, help="topic to publish to")
+    add("--thread-count", type=int, default=4, help="senders that share the event counter")
+    add("--rate-per-thread", type=int, default=100, help="messages per second; 0 for unthrottled")
+    add("--duration-seconds", type=int, default=300, help="length of the test")
+    add("--target-bytes", type=int, default=DEFAULT_TARGET_BYTES, help="size that messages are padded to")
+    add("--connector-name", default=CYCLIC_SOURCE["name"], help="name in the source metadata")
+    for name in ("db", "schema", "table"):
+        add(f"--source-{name}", default=CYCLIC_SOURCE[name], help=f"{name} in the source metadata")
+
+
+def _sequential_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("spec", help="job specification, a YAML or JSON file")
+    _wire_options(parser, needs_log=False)
+    _load_options(parser)
+    parser.add_argument("--schema-id", type=int, default=ENVELOPE_SCHEMA_ID, help="the envelope's id in the registry")
+
+
+def _job_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("job", choices=all_jobs(), metavar="job", help="a name that the command `jobs` lists")
+    parser.add_argument("data_dir", help="folder with the Parquet tables")
+    parser.add_argument("--output", metavar="PATH", help="new folder for the result, which is otherwise previewed")

@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from wakeline.functions.protobuf_batches import message_class, protobuf_module
 from wakeline.schemas import ROW_IMAGE, SOURCE_METADATA
 
+ENVELOPE_MESSAGE_NAME = "cdc.v1.Envelope"
+
 # Where the built-in envelope stands in a schema registry: its version, and its index in its file.
 ENVELOPE_SCHEMA_ID = 1
 ENVELOPE_MESSAGE_INDEXES = (2,)
@@ -49,7 +51,7 @@ def envelope_schema() -> MessageSchema:
             )
             if kind not in scalars:
                 field.type_name = f".{file.package}.{kind}"
-    return MessageSchema(descriptor_set.SerializeToString(), f"{file.package}.Envelope")
+    return MessageSchema(descriptor_set.SerializeToString(), ENVELOPE_MESSAGE_NAME)
 
 
 def _struct_type(descriptor, paths: Sequence[str] | None) -> T.StructType:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wakeline.functions.sql import struct
-from wakeline.functions.strict_json import last_entries, parse_whole
+from wakeline.functions.strict_json import last_entries, with_json
 from wakeline.schemas import ROW_IMAGE, struct_of
 
 # What `schema_of_variant` must say of a JSON value for it to be read as each Spark type.
@@ -33,15 +33,12 @@ _FRACTIONAL_MEMBER = rf"\G((?>{_SKIPPED}))(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+
 def with_image(rows: DataFrame, name: str, text: str, members: Sequence[str] = ("id",)) -> DataFrame:
     """Add the struct ``name`` with the given members of an image; it is null without an image."""
     typed = {
-        member: f"""CASE WHEN schema_of_variant(_json.value.{member}) {_ACCEPTED[ROW_IMAGE[member]]}
-                    THEN try_cast(_json.value.{member} AS {ROW_IMAGE[member]}) END"""
+        member: f"""CASE WHEN schema_of_variant(_members.{member}) {_ACCEPTED[ROW_IMAGE[member]]}
+                    THEN try_cast(_members.{member} AS {ROW_IMAGE[member]}) END"""
         for member in members
     }
-    parsed = parse_whole(text, struct_of(dict.fromkeys(members, "variant")))
-    return rows.selectExpr("*", f"{parsed} AS _json").selectExpr(
-        "* EXCEPT (_json)",
-        f"CASE WHEN _json.whole AND _json.value IS NOT NULL THEN {struct(typed)} END AS {name}",
-    )
+    parsed = with_json(rows, "_members", text, struct_of(dict.fromkeys(members, "variant")), partial=True)
+    return parsed.selectExpr("* EXCEPT (_members)", f"if(_members IS NULL, NULL, {struct(typed)}) AS {name}")
 
 
 def with_image_fields(rows: DataFrame, name: str, text: str) -> DataFrame:
@@ -52,8 +49,8 @@ def with_image_fields(rows: DataFrame, name: str, text: str) -> DataFrame:
     """
     as_written = f"""regexp_replace({text}, r'{_FRACTIONAL_MEMBER}', '$1"$2"')"""
     return (
-        rows.selectExpr("*", f"{parse_whole(as_written, 'map<string, string>')} AS _json")
-        .selectExpr("* EXCEPT (_json)", "CASE WHEN _json.whole THEN map_entries(_json.value) END AS _entries")
+        with_json(rows, "_fields", as_written, "map<string, string>")
+        .selectExpr("* EXCEPT (_fields)", "map_entries(_fields) AS _entries")
         .selectExpr("* EXCEPT (_entries)", f"map_from_entries({last_entries('_entries')}) AS {name}")
     )
 

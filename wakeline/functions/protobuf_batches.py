@@ -15,8 +15,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Messages are converted field by field; this many of them stay in the processor's cache meanwhile.
-_SLICE_ROWS = 1_024
+# So many messages are converted at a time, which lets them stay in the processor's cache.
+_SLICE_ROWS = 2_500
 
 
 def protobuf_module(name: str):
@@ -66,25 +66,35 @@ def serialize_batch(structs: pa.StructArray, message_type: type) -> pa.Array:
 
 
 def _read_messages(messages: list, descriptor, struct: pa.StructType, emit_defaults: bool) -> pa.Array:
+    fields = descriptor.fields_by_name
+    scalars = [slot for slot in struct if not (pa.types.is_nested(slot.type) or fields[slot.name].enum_type)]
+    ready = {}
+    if len(scalars) > 1:
+        # Fetching all scalars of a message in one call takes half as long as one pass for each field.
+        rows = pa.array(list(map(attrgetter(*(slot.name for slot in scalars)), messages)), pa.struct(scalars))
+        ready = dict(zip(rows.type.names, rows.flatten()))
     columns = []
     for slot in struct:
-        field = descriptor.fields_by_name[slot.name]
-        values = list(map(attrgetter(field.name), messages))
-        if field.is_repeated:
-            elements = _read_values(list(chain(*values)), field, slot.type.value_type, emit_defaults)
-            column = pa.ListArray.from_arrays([0, *accumulate(map(len, values))], elements, slot.type)
-        else:
-            column = _read_values(values, field, slot.type, emit_defaults)
-            if field.has_presence:
-                name = field.name
-                column = pc.if_else(pa.array([m.HasField(name) for m in messages], pa.bool_()), column, None)
-            elif not emit_defaults:
-                zero = _read_values([field.default_value], field, slot.type, emit_defaults)[0]
-                column = pc.if_else(pc.equal(column, zero), None, column)
+        name, field = slot.name, fields[slot.name]
+        column = ready[name] if name in ready else _read_field(messages, field, slot.type, emit_defaults)
+        if field.has_presence:
+            is_set = pa.array([message.HasField(name) for message in messages], pa.bool_())
+            column = pc.if_else(is_set, column, pa.scalar(None, slot.type))
+        elif not (emit_defaults or field.is_repeated):
+            zero = _read_values([field.default_value], field, slot.type, emit_defaults)[0]
+            column = pc.if_else(pc.equal(column, zero), pa.scalar(None, slot.type), column)
         columns.append(column)
     return pa.StructArray.from_arrays(columns, fields=list(struct))
 
 
+def _read_field(messages: list, field, data_type: pa.DataType, emit_defaults: bool) -> pa.Array:
+    values = list(map(attrgetter(field.name), messages))
+    if not field.is_repeated:
+        return _read_values(values, field, data_type, emit_defaults)
+    elements = _read_values(list(chain(*values)), field, data_type.value_type, emit_defaults)
+    return pa.ListArray.from_arrays([0, *accumulate(map(len, values))], elements, data_type)
+
+
 def _read_values(values: list, field, data_type: pa.DataType, emit_defaults: bool) -> pa.Array:
     if field.message_type:
         return _read_messages(values, field.message_type, data_type, emit_defaults)

@@ -1,23 +1,25 @@
-"""JSON parsing that accepts one well-formed value and nothing else.
+"""JSON parsing that accepts one well-formed value and nothing else."""
 
-On its own, ``from_json`` stops reading after the first value, unwraps one-element arrays and
-allows single quotes. Parsing the text as a member of an enclosing object, followed by a marker,
-makes the parser read it to the end.
-"""
+from pyspark.sql import DataFrame
 
-_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
-)
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
 
-def parse_whole(text: str, data_type: str) -> str:
-    """A struct of the parsed ``value`` and two marks.
+def with_json(rows: DataFrame, name: str, text: str, data_type: str, partial: bool = False) -> DataFrame:
+    """Add the text parsed as ``data_type``; null unless it is a single JSON value of that type.
 
-    ``whole`` is true only if the text is a single JSON value. ``fault`` is not null if some part of
-    it does not have the type asked for.
+    On its own, ``from_json`` stops reading after the first value and unwraps one-element arrays. So the text
+    is parsed as the only element of a list, followed by a marker that shows that all of it was read.
+
+    Args:
+        partial: Let struct fields that do not fit their type be null, instead of the whole value.
     """
-    enclosed = f"""concat('{{"value":', {text}, ',"whole":true}}')"""
-    return f"from_json({enclosed}, 'value {data_type}, whole boolean, fault string', {_OPTIONS})"
+    enclosed = f"""concat('{{"found":[', {text}, '],"whole":true}}')"""
+    parsed = f"from_json({enclosed}, 'found array<{data_type}>, whole boolean, fault string', {_OPTIONS})"
+    is_sound = "_json.whole AND size(_json.found) = 1" + ("" if partial else " AND _json.fault IS NULL")
+    return rows.selectExpr("*", f"{parsed} AS _json").selectExpr(
+        "* EXCEPT (_json)", f"CASE WHEN {is_sound} THEN get(_json.found, 0) END AS {name}"
+    )
 
 
 def last_entries(entries: str) -> str:

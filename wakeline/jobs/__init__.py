@@ -12,7 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("ingest", "live", "wire", "offsets", "audit", "monitoring", "traffic", "table", "quality", "customers", "load", "learning")
+AREAS = (
+    "ingest",
+    "live",
+    "wire",
+    "offsets",
+    "audit",
+    "monitoring",
+    "traffic",
+    "table",
+    "quality",
+    "customers",
+    "load",
+    "learning",
+)
 
 
 def all_jobs() -> dict[str, Job]:

@@ -6,7 +6,8 @@ WITH calls AS (
     SELECT *,
            greatest(0, (
                SELECT max(log_offset) + 1 FROM log_records record
-               WHERE record.topic = calls.topic AND record.log_partition = calls.log_partition AND log_ts <= committed_at
+               WHERE record.topic = calls.topic AND record.log_partition = calls.log_partition
+                 AND log_ts <= committed_at
            ) - next_offset) AS lag
     FROM calls
 ), topics AS (

@@ -2,7 +2,8 @@ WITH batches AS (
     SELECT iceberg_written_at, sum(landed)::BIGINT AS landed_rows, count(*) AS partitions,
            list_sort(list([kafka_topic, kafka_partition::VARCHAR, next_offset::VARCHAR])) AS entries
     FROM (
-        SELECT iceberg_written_at, kafka_topic, kafka_partition, max(kafka_offset) + 1 AS next_offset, count(*) AS landed
+        SELECT iceberg_written_at, kafka_topic, kafka_partition,
+               max(kafka_offset) + 1 AS next_offset, count(*) AS landed
         FROM landed_changes
         GROUP BY ALL
     )

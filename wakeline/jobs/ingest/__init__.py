@@ -1,5 +1,6 @@
 """Jobs that stream the retained log: into change tables, into progress records, or as it is."""
 
+import hashlib
 import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -18,9 +19,7 @@ from wakeline.operators.maintenance import reconcile
 from wakeline.operators.offsets import current_positions
 from wakeline.plans.groups import with_group_totals
 from wakeline.schemas import LOG_RECORD, PARTITION, POSITION, RECORD, ddl
-from wakeline.sources.file_log import FileLog
 from wakeline.sources.files import Folder
-from wakeline.sources.log import Subscription
 from wakeline.sources.registry import base_schema
 from wakeline.sources.routed_tables import FALLBACK_ROUTE, RoutedChangeTables
 from wakeline.sources.tables import collect_settings, read_table, write_partitions
@@ -49,7 +48,8 @@ def log_scan_capped(spark: SparkSession, data_dir: str, cap: int | None = None)
     work = Workspace(spark, "capped-scan")
     records = read_table(spark, data_dir, "log_records")
     cap = cap or max(1, math.ceil(records.count() / 4))
-    log, subscription = FileLog.from_dump(records, work / "log", cap=cap)
+    log, subscription = work.new_log(cap)
+    log.restore(records)
     stream = log.stream(subscription, work.checkpoint)
     delivered = _deliver(work, stream).select(*RECORD, "batch_no")
     return with_group_totals(delivered, ["batch_no"], batch_rows="count(*)").selectExpr("*", f"{cap}L AS batch_cap")
@@ -98,7 +98,7 @@ def stream_ingest_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def land_topic(topic: str) -> None:
         progress = ProgressStore(spark, work / "progress", f"{DEFAULT_GROUP}-{topic}")
-        checkpoint = f"{work.checkpoint}/topic-{topics.index(topic)}"
+        checkpoint = f"{work.checkpoint}/{hashlib.sha256(topic.encode()).hexdigest()}"
         Ingest(log, table, checkpoint, progress, replace(subscription, topics=[topic])).start(DRAIN).wait()
 
     topics = [row.topic for row in collect_settings(log.end_offsets().select("topic").distinct(), "topics")]
@@ -107,7 +107,13 @@ def stream_ingest_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         table.stored()
         .groupBy("kafka_topic", "event_date")
-        .agg(*named(landed_rows="count(*)", partitions="count(DISTINCT kafka_partition)", with_after_image="count(after_json)"))
+        .agg(
+            *named(
+                landed_rows="count(*)",
+                partitions="count(DISTINCT kafka_partition)",
+                with_after_image="count(after_json)",
+            )
+        )
     )
 
 
@@ -115,7 +121,7 @@ def stream_progress_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the log as a monitoring group, and tell from its snapshots how each partition's lag went."""
     work = Workspace(spark, "progress-tracking")
     progress = ProgressStore(spark, work / "progress")
-    start_tracking(*work.retained_log(data_dir), progress, work.checkpoint, DRAIN).wait()
+    start_tracking(*work.retained_log(data_dir, columns=RECORD), progress, work.checkpoint, DRAIN).wait()
     return tracked_partitions(progress.snapshots())
 
 
@@ -129,7 +135,9 @@ def skip_empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def written_from(start: str) -> DataFrame:
         table, progress = work.change_table(start), ProgressStore(spark, work / f"progress-{start}")
-        ingest = Ingest(log, table, f"{work.checkpoint}/{start}", progress, replace(subscription, starting_offsets=start))
+        ingest = Ingest(
+            log, table, f"{work.checkpoint}/{start}", progress, replace(subscription, starting_offsets=start)
+        )
         ingest.start(DRAIN).wait()
         outputs = {"landed_rows": table.read(), "commits": progress.commits(), "snapshots": progress.snapshots()}
         counts = {name: rows.selectExpr("count(*)").scalar() for name, rows in outputs.items()}
@@ -144,7 +152,10 @@ def stream_route_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     log, subscription = work.retained_log(data_dir)
     tables = RoutedChangeTables(spark, work.namespace, work / "warehouse")
     run_with_restart(Ingest(log, tables, work.checkpoint, subscription=subscription).start)
-    source = {name: f"max({name}) FILTER (WHERE route != '{FALLBACK_ROUTE}')" for name in ("source_db", "source_schema", "source_table")}
+    source = {
+        name: f"max({name}) FILTER (WHERE route != '{FALLBACK_ROUTE}')"
+        for name in ("source_db", "source_schema", "source_table")
+    }
     totals = named(
         **source,
         landed_rows="count(*)",
@@ -180,7 +191,9 @@ def _scan(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     work = Workspace(spark, "scan")
     log, subscription = work.retained_log(data_dir, batches=1)
     delivered = _deliver(work, log.stream(replace(subscription, **settings), work.checkpoint))
-    return delivered.selectExpr(*RECORD, "log_ts", "hex(record_key) AS key_hex", "octet_length(record_value) AS value_bytes")
+    return delivered.selectExpr(
+        *RECORD, "log_ts", "hex(record_key) AS key_hex", "octet_length(record_value) AS value_bytes"
+    )
 
 
 def _deliver(work: Workspace, records: DataFrame) -> DataFrame:

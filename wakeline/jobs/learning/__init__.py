@@ -15,7 +15,9 @@ logger = logging.getLogger(__name__)
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each topic's records in the coming minute, to scale the ingest ahead of the load."""
     forecast = forecast_traffic(read_table(spark, data_dir, "log_records"))
-    logger.info("mean absolute test error: model %s, repeating the last count %s", forecast.error, forecast.baseline_error)
+    logger.info(
+        "mean absolute test error: model %s, repeating the last count %s", forecast.error, forecast.baseline_error
+    )
     return forecast.predictions
 
 

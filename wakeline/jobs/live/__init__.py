@@ -10,7 +10,7 @@ from wakeline.operators.traffic import bursts
 from wakeline.schemas import RECORD
 from wakeline.sources.file_log import FileLog
 from wakeline.streaming.activity import key_activity_table, start_key_activity, start_window_counts, window_counts_table
-from wakeline.streaming.alerts import lag_notices, notices_table, start_alerts
+from wakeline.streaming.alerts import MAX_BATCH_SAMPLES, lag_notices, notices_table, start_alerts
 from wakeline.streaming.lag import lag_table, start_lag_table
 from wakeline.streaming.replica import customer_table, start_replica
 from wakeline.streaming.resends import seen_table, start_dropping_resends
@@ -30,7 +30,9 @@ def stream_dedupe_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     log, subscription = work.retained_log(data_dir)
     output = FileLog(spark, work / "output", log.segment_records)
     records = log.stream(subscription, work.checkpoint)
-    run_with_restart(partial(start_dropping_resends, records, output, seen_table(spark, work / "seen"), work.checkpoint))
+    run_with_restart(
+        partial(start_dropping_resends, records, output, seen_table(spark, work / "seen"), work.checkpoint)
+    )
     return output.read().selectExpr(*RECORD, "log_ts", "octet_length(record_value) AS value_bytes")
 
 
@@ -47,7 +49,7 @@ def stream_partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "live-lag")
     lags = lag_table(spark, work / "lags")
     commits = work.table_stream(data_dir, "offset_commits", ["committed_at", "commit_seq"])
-    run_with_restart(partial(start_lag_table, work.log_stream(data_dir), commits, lags, work.checkpoint))
+    run_with_restart(partial(start_lag_table, work.log_stream(data_dir, RECORD), commits, lags, work.checkpoint))
     return lags.read()
 
 
@@ -55,7 +57,7 @@ def stream_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fire an alert when a series' lag passes 10 and resolve it at 2 or less; return all notices."""
     work = Workspace(spark, "live-alerts")
     table = notices_table(spark, work / "notices")
-    notices = lag_notices(work.table_stream(data_dir, "group_samples", ["sample_ts"]))
+    notices = lag_notices(work.table_stream(data_dir, "group_samples", ["sample_ts"], MAX_BATCH_SAMPLES))
     run_with_restart(partial(start_alerts, notices, table, work.checkpoint))
     return table.read()
 

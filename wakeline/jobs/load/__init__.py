@@ -11,7 +11,6 @@ from wakeline.operators.generators import JOB_HEADER, RUN_HEADER, WORKER_HEADER,
 from wakeline.operators.landing import decode_records
 from wakeline.sources.file_log import FileLog
 from wakeline.sources.log import Subscription
-from wakeline.sources.segments import batch_layout
 from wakeline.sources.tables import read_table
 from wakeline.streaming.ingest import Ingest
 from wakeline.streaming.live_load import LiveLoad
@@ -48,12 +47,16 @@ def worker_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sent, failed, seconds and throughput for every load-test run."""
-    return workloads.summarise_runs(read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "send_attempts"))
+    return workloads.summarise_runs(
+        read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "send_attempts")
+    )
 
 
 def pacing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each load-test thread kept its pace, so that a slow producer is not taken for a healthy consumer."""
-    return workloads.thread_drift(read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "send_attempts"))
+    return workloads.thread_drift(
+        read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "send_attempts")
+    )
 
 
 def generate_cyclic(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -61,7 +64,16 @@ def generate_cyclic(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFr
     runs = read_table(spark, data_dir, "load_runs")
     log, _ = _new_log(Workspace(spark, "cyclic-load"), workloads.records_of_runs(runs))
     Generator(seed).publish_runs(log, runs)
-    paths = ["ts_ms", "op", "transaction_id", "source.commit_scn", "after.id", "after.status", "after.risk_score", "after.credit_limit"]
+    paths = [
+        "ts_ms",
+        "op",
+        "transaction_id",
+        "source.commit_scn",
+        "after.id",
+        "after.status",
+        "after.risk_score",
+        "after.credit_limit",
+    ]
     return decode_records(log.read(), paths=paths).selectExpr(
         _RUN_ID,
         "bigint(substring_index(string(record_key), '-', -1)) AS event_no",
@@ -81,11 +93,20 @@ def generate_cyclic(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFr
 
 
 def generate_sequential(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Publish the sequential load of every valid job with a duration to a new log, and decode the records from there."""
+    """Publish the sequential load of every valid job with a duration to a new log, and decode it from there."""
     workers = _workers(spark, data_dir)
     log, _ = _new_log(Workspace(spark, "sequential-load"), workloads.records_of_workers(workers))
     Generator(seed).publish_workers(log, workers)
-    paths = ["ts_ms", "transaction_id", "source.scn", "source.commit_scn", "before.status", "after.id", "after.status", "after.credit_limit"]
+    paths = [
+        "ts_ms",
+        "transaction_id",
+        "source.scn",
+        "source.commit_scn",
+        "before.status",
+        "after.id",
+        "after.status",
+        "after.credit_limit",
+    ]
     return decode_records(log.read(), paths=paths).selectExpr(
         _JOB_ID,
         _WORKER_NO,
@@ -160,5 +181,4 @@ def _workers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_log(work: Workspace, records: int) -> tuple[FileLog, Subscription]:
-    segment_records, cap = batch_layout(work.spark, records, batches=1)
-    return FileLog(work.spark, work / "log", segment_records, _TOPIC_PARTITIONS), Subscription(max_records_per_batch=cap)
+    return work.new_log(work.cap_for(records, batches=1), _TOPIC_PARTITIONS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import incidents, monitoring
 from wakeline.plans.scratch import scratch_path
-from wakeline.sources.tables import read_table, replace_hours
+from wakeline.sources.tables import read_table, replace_periods
 
 
 def offset_samples(
@@ -21,7 +21,9 @@ def offset_samples(
 
 def lag_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six monitoring panels for every group, topic and scrape."""
-    return monitoring.dashboard(read_table(spark, data_dir, "group_samples"), read_table(spark, data_dir, "topic_samples"))
+    return monitoring.dashboard(
+        read_table(spark, data_dir, "group_samples"), read_table(spark, data_dir, "topic_samples")
+    )
 
 
 def group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,9 @@ def committed_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-check reported lag against a topic's summed ends minus a group's summed commits."""
-    return monitoring.check_lag(read_table(spark, data_dir, "group_samples"), read_table(spark, data_dir, "topic_samples"))
+    return monitoring.check_lag(
+        read_table(spark, data_dir, "group_samples"), read_table(spark, data_dir, "topic_samples")
+    )
 
 
 def commit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +86,4 @@ def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag_hourly_rollup(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Downsample lag into the hourly table at ``path``, a new one by default. A rerun replaces its hours."""
     hours = monitoring.hourly_lag(read_table(spark, data_dir, "group_samples"))
-    return replace_hours(hours, path or scratch_path(spark, "hourly-lag"), "hour_start")
+    return replace_periods(hours, path or scratch_path(spark, "hourly-lag"), "hour_start")

@@ -12,5 +12,6 @@ WITH totals AS (
      AND base.micros >= now.micros - 600000000 AND base.micros < now.micros
     GROUP BY ALL
 )
-SELECT *, CASE WHEN total_lag = 0 THEN 0 WHEN drain_per_sec > 0 THEN total_lag / drain_per_sec END AS seconds_to_catch_up
+SELECT *,
+       CASE WHEN total_lag = 0 THEN 0 WHEN drain_per_sec > 0 THEN total_lag / drain_per_sec END AS seconds_to_catch_up
 FROM drains

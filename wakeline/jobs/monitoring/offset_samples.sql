@@ -3,7 +3,9 @@ WITH times AS (
     FROM (SELECT log_ts AS ts FROM log_records UNION ALL SELECT committed_at FROM offset_commits)
 ), grid AS (
     SELECT unnest((
-               SELECT generate_series(greatest(min(tick), max(tick) - INTERVAL 168 HOURS), max(tick), INTERVAL 30 SECONDS)
+               SELECT generate_series(
+                   greatest(min(tick), max(tick) - INTERVAL 168 HOURS), max(tick), INTERVAL 30 SECONDS
+               )
                FROM times
            )) AS sample_ts,
            consumer_group, topic, log_partition

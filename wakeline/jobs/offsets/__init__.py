@@ -52,9 +52,13 @@ def backlog_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consume_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long records wait in the log until each group commits past them, by hour."""
-    return offsets.consume_delays(read_table(spark, data_dir, "log_records"), read_table(spark, data_dir, "offset_commits"))
+    return offsets.consume_delays(
+        read_table(spark, data_dir, "log_records"), read_table(spark, data_dir, "offset_commits")
+    )
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silent data loss: offset ranges that are neither in the change table nor still in the log."""
-    return offsets.missing_offsets(read_table(spark, data_dir, "landed_changes"), read_table(spark, data_dir, "log_records"))
+    return offsets.missing_offsets(
+        read_table(spark, data_dir, "landed_changes"), read_table(spark, data_dir, "log_records")
+    )

@@ -1,6 +1,7 @@
 SELECT *,
-       date_diff('millisecond', timezone('UTC', oldest_pending_ts), (SELECT timezone('UTC', max(log_ts)) FROM log_records))
-           AS age_ms,
+       date_diff(
+           'millisecond', timezone('UTC', oldest_pending_ts), (SELECT timezone('UTC', max(log_ts)) FROM log_records)
+       ) AS age_ms,
        oldest_pending_ts + INTERVAL 168 HOURS AS expires_at
 FROM (
     SELECT consumer_group, reader.topic, reader.log_partition,

@@ -9,7 +9,9 @@ SELECT source_table, member.key AS field_name, count(*) AS images, count(*) / an
            'external_reference', 'notes'
        ) AS in_base_schema
 FROM (
-    SELECT *, count(*) OVER (PARTITION BY source_table) AS table_images FROM unique_changes WHERE after_image IS NOT NULL
+    SELECT *, count(*) OVER (PARTITION BY source_table) AS table_images
+    FROM unique_changes
+    WHERE after_image IS NOT NULL
 ), json_each(after_image) member
 WHERE member.type != 'NULL'
 GROUP BY source_table, member.key

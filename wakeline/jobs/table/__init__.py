@@ -40,7 +40,9 @@ def append_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _stored_history(spark, data_dir)
     table.append(stamp_write_time(land(read_table(spark, data_dir, "log_records")), utc_now()), "backfill")
     is_old = f"load_id = '{_HISTORY}'"
-    counts = named(old_rows=f"count_if({is_old})", new_rows=f"count_if(NOT {is_old})", total_rows="count(*)", **_EVENT_SPAN)
+    counts = named(
+        old_rows=f"count_if({is_old})", new_rows=f"count_if(NOT {is_old})", total_rows="count(*)", **_EVENT_SPAN
+    )
     return table.stored().groupBy("event_date").agg(*counts)
 
 

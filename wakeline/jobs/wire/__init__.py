@@ -22,9 +22,11 @@ from wakeline.operators.wire import (
     outbox_records,
     pad_envelopes,
 )
-from wakeline.plans.scratch import materialize, scratch_path
+from wakeline.plans.scratch import scratch_path
 from wakeline.schemas import RECORD
+from wakeline.sources.file_log import FileLog
 from wakeline.sources.registry import base_schema, registered_schemas
+from wakeline.sources.segments import LARGE_SEGMENT_ROWS
 from wakeline.sources.tables import read_table, write_table
 
 _VALUE_HEX = "hex(record_value) AS value_hex"
@@ -54,17 +56,13 @@ def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the sound records, skip tombstones, and store corrupt ones whole for repair; return those."""
     work = Workspace(spark, "quarantine")
     records = read_table(spark, data_dir, "log_records")
-    triaged = materialize(landing.triage(records), "triaged")
-
     table = work.change_table()
-    table.append(landing.stamp_write_time(triaged.where("outcome = 'landed'"), utc_now()), "sound")
-    position = [f"{name} AS {source}" for name, source in landing.LINEAGE.items()]
-    corrupt = triaged.where("outcome IN ('bad_frame', 'bad_payload')")
-    quarantine = write_table(
-        corrupt.selectExpr(*position, "outcome AS reason", "record_key", "record_value", "headers"), work / "quarantine"
+    table.append(landing.stamp_write_time(landing.land_sound(records), utc_now()), "sound")
+    quarantine = write_table(landing.corrupt_records(records), work / "quarantine")
+    skipped = records.where("record_value IS NULL").count()
+    reconcile(
+        "skipped, quarantined and landed records", records.count(), skipped + quarantine.count() + table.read().count()
     )
-    skipped = triaged.where("outcome = 'tombstone'").count()
-    reconcile("skipped, quarantined and landed records", records.count(), skipped + quarantine.count() + table.read().count())
     return quarantine.selectExpr(*RECORD, "log_ts", "reason", _VALUE_BYTES, _VALUE_HEX)
 
 
@@ -124,7 +122,8 @@ def frame_records(
 
 def log_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each waiting envelope once at the end of a copy of the log, and list the new records."""
-    log, _ = Workspace(spark, "publish").retained_log(data_dir, batches=1)
+    log = FileLog(spark, scratch_path(spark, "published-log"), LARGE_SEGMENT_ROWS)
+    log.restore(read_table(spark, data_dir, "log_records"))
     log.publish(outbox_records(read_table(spark, data_dir, "outbox_envelopes"), Codec()), "outbox")
     return log.read("outbox").selectExpr(
         f"bigint({header_text('headers', ENVELOPE_ID_HEADER)}) AS envelope_id",

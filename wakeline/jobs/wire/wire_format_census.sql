@@ -5,7 +5,8 @@ WITH split AS (
 ), counted AS (
     SELECT *,
            list_sum(list_transform(
-               regexp_extract_all(varints[1], '..'), lambda byte, place: ('0x' || byte)::INTEGER % 128 * 128 ** (place - 1)
+               regexp_extract_all(varints[1], '..'),
+               lambda byte, place: ('0x' || byte)::INTEGER % 128 * 128 ** (place - 1)
            )) AS zigzag
     FROM split
 ), described AS (

@@ -1,18 +1,23 @@
 """Where one run of a job keeps its logs, checkpoints and tables."""
 
+import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.plans.scratch import scratch_path
+from wakeline.schemas import LOG_RECORD, TABLES, ddl
 from wakeline.sources.change_table import ParquetChangeTable
 from wakeline.sources.file_log import FileLog
 from wakeline.sources.log import Subscription
-from wakeline.sources.segments import SegmentFolder, batch_layout
+from wakeline.sources.segments import SegmentFolder, batch_cap, segment_size
 from wakeline.sources.tables import read_table
 from wakeline.streaming.runner import DRAIN, TRIGGER_SECONDS, BatchStream
 
+# A failed batch is done again from its start, so a replay gives each core only some minutes of work at a time.
+_BATCH_ROWS_PER_CORE = 2_000_000
+
 
 class Workspace:
     """A new folder on shared storage, with a catalog namespace to match."""
@@ -36,21 +41,38 @@ class Workspace:
         table.ensure()
         return table
 
-    def retained_log(self, data_dir: str, batches: int = 2) -> tuple[FileLog, Subscription]:
-        """The data folder's log, restored so that it can be streamed in ``batches`` micro-batches or more."""
-        return FileLog.from_dump(read_table(self.spark, data_dir, "log_records"), self / "log", batches)
+    def new_log(self, cap: int, new_topic_partitions: int = 1) -> tuple[FileLog, Subscription]:
+        """An empty log, and a subscription to it that takes at most ``cap`` records per micro-batch."""
+        log = FileLog(self.spark, self / "log", segment_size(self.spark, cap), new_topic_partitions)
+        return log, Subscription(max_records_per_batch=cap)
+
+    def retained_log(
+        self, data_dir: str, batches: int = 2, columns: Iterable[str] = LOG_RECORD
+    ) -> tuple[FileLog, Subscription]:
+        """The data folder's log, restored so that it streams in ``batches`` micro-batches or more.
+
+        A job that reads only some ``columns`` names them, and the others are not copied.
+        """
+        records = read_table(self.spark, data_dir, "log_records").selectExpr(*columns)
+        log, subscription = self.new_log(self.cap_for(records.count(), batches))
+        log.restore(records)
+        return log, subscription
+
+    def cap_for(self, rows: int, batches: int) -> int:
+        """A cap that gives so many batches, or more where these would be too large for the cluster."""
+        return min(batch_cap(rows, batches), _BATCH_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism)
 
-    def log_stream(self, data_dir: str) -> DataFrame:
-        """The data folder's log as a stream."""
-        log, subscription = self.retained_log(data_dir)
+    def log_stream(self, data_dir: str, columns: Iterable[str] = LOG_RECORD) -> DataFrame:
+        """The data folder's log as a stream of two batches or more."""
+        log, subscription = self.retained_log(data_dir, columns=columns)
         return log.stream(subscription, self.checkpoint)
 
-    def table_stream(self, data_dir: str, name: str, order: Sequence[str], batches: int = 2) -> DataFrame:
-        """Any table of the data folder as a stream in the given order."""
+    def table_stream(self, data_dir: str, name: str, order: Sequence[str], max_rows: float = math.inf) -> DataFrame:
+        """Any table of the data folder as an ordered stream of two batches or more, none above ``max_rows``."""
         rows = read_table(self.spark, data_dir, name)
         count = rows.count()
-        segment_rows, cap = batch_layout(self.spark, count, batches)
-        segments = SegmentFolder(self.spark, self / name, rows.schema.toDDL(), segment_rows)
+        cap = min(self.cap_for(count, batches=2), max_rows)
+        segments = SegmentFolder(self.spark, self / name, ddl(TABLES[name]), segment_size(self.spark, cap))
         segments.append(rows, order, count)
         return segments.stream(cap)
 

@@ -47,7 +47,9 @@ def score_periods(
         distance = f"({logs[name]} - {name}[1]) / greatest(({name}[2] - {name}[0]) / {_DECILE_SPAN}, {_LEAST_SPREAD})"
         return f"struct(abs({distance}) AS score, if({distance} < 0, 'low_{name}', 'high_{name}') AS cause)"
 
-    scored = join_totals(periods, normal, SERIES, "left").selectExpr("*", f"greatest({listed(map(deviation, SIGNALS))}) AS worst")
+    scored = join_totals(periods, normal, SERIES, "left").selectExpr(
+        "*", f"greatest({listed(map(deviation, SIGNALS))}) AS worst"
+    )
     threshold = scored.where("is_training").selectExpr(f"percentile_approx(worst.score, {1 - false_alarm_share})")
     return scored.withColumn("threshold", threshold.scalar()).selectExpr(
         *SERIES,

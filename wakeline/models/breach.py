@@ -68,7 +68,9 @@ def areas_under_roc(rows: DataFrame, label: str, **rankings: str) -> dict[str, f
         .groupBy("ranking", "value")
         .agg(*named(hits=f"count_if({label})", misses=f"count_if(NOT {label})"))
     )
-    ranked = Ordering(["ranking"], ["value"], number_chunk("value")).scan(ties, below=Running("sum", "misses", inclusive=False))
+    ranked = Ordering(["ranking"], ["value"], number_chunk("value")).scan(
+        ties, below=Running("sum", "misses", inclusive=False)
+    )
     area = "try_divide(sum(hits * (below + misses / 2)), double(sum(hits)) * sum(misses))"
     return dict(ranked.groupBy("ranking").agg(*named(area=area)).collect())
 
@@ -77,7 +79,9 @@ def _cases(samples: DataFrame, threshold: int, horizon: int) -> DataFrame:
     sliding = Sliding(SERIES, "micros", back=_USUAL, ahead=horizon)
     recent, usual = sliding.between(-_RECENT, 0), sliding.between(-_USUAL, 0)
     level = f"least(greatest(consumer_lag, 0) / {max(threshold, 1)}, 2)"
-    windows = sliding.spread(samples.selectExpr("*", "unix_micros(sample_ts) AS micros", f"{level} AS level")).selectExpr(
+    windows = sliding.spread(
+        samples.selectExpr("*", "unix_micros(sample_ts) AS micros", f"{level} AS level")
+    ).selectExpr(
         "*",
         "double(consumer_lag > 0) AS has_lag",
         f"avg(level) OVER ({recent}) AS recent_level",
@@ -93,7 +97,9 @@ def _fit(training: DataFrame) -> str:
     """The probability as an expression. Without examples of both outcomes, it rises with the current lag."""
     if min(training.selectExpr("count_if(breached)", "count_if(NOT breached)").first()) < _MIN_EXAMPLES_PER_LABEL:
         return "1 / (1 + exp(3 - 4 * level))"
-    vectors = training.select(array_to_vector(F.expr(f"array({listed(FEATURES)})")).alias("features"), *named(label="double(breached)"))
+    vectors = training.select(
+        array_to_vector(F.expr(f"array({listed(FEATURES)})")).alias("features"), *named(label="double(breached)")
+    )
     # Newton steps need a handful of passes over the data where gradient steps would need dozens.
     model = GeneralizedLinearRegression(family="binomial", regParam=0.001, maxIter=8, tol=0.01).fit(vectors)
     return f"1 / (1 + exp(-({weighted_sum([model.intercept, *model.coefficients], ['1', *FEATURES])})))"

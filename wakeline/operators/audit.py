@@ -38,7 +38,9 @@ def snapshots_in_hindsight(commits: DataFrame, records: DataFrame) -> DataFrame:
     calls = commits.groupBy(*SERIES, "committed_at").agg(*named(next_offset="max_by(next_offset, commit_seq)"))
     arrivals = records.groupBy(*PARTITION, *named(committed_at="log_ts")).agg(*named(reached="max(log_offset) + 1"))
     chunk = period_number("committed_at", MINUTE)
-    return snapshots_of(look_up(calls, arrivals, PARTITION, "committed_at", chunk, end_offset=Running("max", "reached")))
+    return snapshots_of(
+        look_up(calls, arrivals, PARTITION, "committed_at", chunk, end_offset=Running("max", "reached"))
+    )
 
 
 def lag_history(snapshots: DataFrame) -> DataFrame:

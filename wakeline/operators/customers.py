@@ -83,7 +83,12 @@ def merge_outcomes(before: DataFrame, after: DataFrame, incoming: DataFrame) ->
         after.join(earlier, "customer_id", "left")
         .join(incoming.select("customer_id", "changes"), "customer_id", "left")
         .selectExpr(
-            "customer_id", f"{action} AS action", "is_live", "source_commit_scn", "image_json", "coalesce(changes, 0) AS new_changes"
+            "customer_id",
+            f"{action} AS action",
+            "is_live",
+            "source_commit_scn",
+            "image_json",
+            "coalesce(changes, 0) AS new_changes",
         )
     )
 
@@ -115,7 +120,9 @@ def versions(landed: DataFrame) -> DataFrame:
         "earlier IS NULL OR NOT content <=> earlier.content"
     )
     return (
-        by_source.scan(altered, version_no=Running("sum", "int(is_live)"), later=by_source.following("event_ts", "is_live"))
+        by_source.scan(
+            altered, version_no=Running("sum", "int(is_live)"), later=by_source.following("event_ts", "is_live")
+        )
         .where("is_live")
         .selectExpr(
             "customer_id",
@@ -150,7 +157,9 @@ def daily_totals(landed: DataFrame) -> DataFrame:
     spans = (
         views.groupBy("customer_id", "in_hindsight", "since")
         .agg(*named(change="max(change)"))
-        .selectExpr("in_hindsight", "since", f"lead(since) OVER ({by_day}) AS until", f"max(change) OVER ({by_day}) AS state")
+        .selectExpr(
+            "in_hindsight", "since", f"lead(since) OVER ({by_day}) AS until", f"max(change) OVER ({by_day}) AS state"
+        )
         .where("NOT state.is_delete")
         .groupBy(*named(status="state.status"), "since", "until")
         .agg(
@@ -192,7 +201,9 @@ def erase_images(landed: DataFrame, customers: DataFrame) -> DataFrame:
         with_id = with_image(marked, "image", f"{side}_json").selectExpr("* EXCEPT (image)", f"image.id AS {side}_id")
         marked = with_id.join(listed_ids, f"{side}_id", "left")
     is_erased = "coalesce(before_listed, after_listed, false)"
-    columns = (f"CASE WHEN NOT {is_erased} THEN {name} END AS {name}" if name.endswith("_json") else name for name in CHANGE)
+    columns = (
+        f"CASE WHEN NOT {is_erased} THEN {name} END AS {name}" if name.endswith("_json") else name for name in CHANGE
+    )
     return marked.selectExpr(*columns, f"{is_erased} AS is_erased")
 
 

@@ -11,8 +11,15 @@ from wakeline.operators.ingest_health import EVENT_DATE
 from wakeline.plans.scratch import materialize
 from wakeline.schemas import ddl
 from wakeline.sources.files import Folder
+from wakeline.sources.tables import read_paths
 
-_GROUP = {"event_date": "date", "source_db": "string", "source_schema": "string", "source_table": "string", "op": "string"}
+_GROUP = {
+    "event_date": "date",
+    "source_db": "string",
+    "source_schema": "string",
+    "source_table": "string",
+    "op": "string",
+}
 _SUMMARY = ddl({**_GROUP, "changes": "bigint", "last_written_at": "timestamp"})
 
 # Counted positions are remembered as one bit each, in words of 64 consecutive offsets.
@@ -39,9 +46,8 @@ class DailyCounts:
     def read(self) -> DataFrame:
         """The current summary."""
         through = self.applied_through()
-        if through is None:
-            return self.spark.createDataFrame([], _SUMMARY).limit(0)
-        return self.spark.read.schema(_SUMMARY).parquet(self.folder / f"through-{through}/summary")
+        paths = [] if through is None else [self.folder / f"through-{through}/summary"]
+        return read_paths(self.spark, _SUMMARY, paths)
 
     def update(self, landed: DataFrame, before: datetime | None = None) -> None:
         """Count the rows written since the last update, and before ``before``. Late rows correct old days."""
@@ -54,9 +60,13 @@ class DailyCounts:
         if newest is None:
             return
 
-        changes = first_written(landed).selectExpr("*", EVENT_DATE, "shiftright(kafka_offset, 6) AS word", f"{_BIT} AS bit")
+        changes = first_written(landed).selectExpr(
+            "*", EVENT_DATE, "shiftright(kafka_offset, 6) AS word", f"{_BIT} AS bit"
+        )
         if through is not None:
-            counted = self.spark.read.schema(ddl({**_WORD, "bits": "bigint"})).parquet(self.folder / "through-*/counted")
+            counted = self.spark.read.schema(ddl({**_WORD, "bits": "bigint"})).parquet(
+                self.folder / "through-*/counted"
+            )
             words = counted.groupBy(*_WORD).agg(*named(bits="bit_or(bits)"))
             changes = changes.join(words, list(_WORD), "left").where("coalesce(bits & bit, 0) = 0")
         fresh = materialize(changes.selectExpr(*_GROUP, "iceberg_written_at", *_WORD, "bit"), "increment")

@@ -6,10 +6,10 @@ An offsets document is ``{topic: {partition: offset}}``. A lag report is
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.sql import is_blank, named, struct
-from wakeline.functions.strict_json import last_entries, parse_whole
+from wakeline.functions.strict_json import last_entries, with_json
 
 _NESTED_NUMBERS = "map<string, map<string, bigint>>"
 
@@ -58,12 +58,12 @@ def lag_reports(lags: DataFrame) -> DataFrame:
 
 def with_offset_entries(rows: DataFrame, text: str) -> DataFrame:
     """Add the ``entries`` of an offsets document; null if it is missing or not valid."""
-    return _with_entries(_with_json(rows, "_document", text, _NESTED_NUMBERS), "_document").drop("_document")
+    return _with_entries(with_json(rows, "_document", text, _NESTED_NUMBERS), "_document").drop("_document")
 
 
 def with_report_entries(rows: DataFrame, text: str) -> DataFrame:
     """Add a lag report as the struct ``report``, and its lags as ``entries``; those are null if it is not valid."""
-    reports = _with_json(rows, "report", text, f"struct<totalLag bigint, partitions {_NESTED_NUMBERS}>")
+    reports = with_json(rows, "report", text, f"struct<totalLag bigint, partitions {_NESTED_NUMBERS}>")
     return _with_entries(reports, "CASE WHEN report.totalLag IS NOT NULL THEN report.partitions END")
 
 
@@ -83,11 +83,9 @@ def expand_offsets(rows: DataFrame, text: str, keep: Sequence[str] = (), strict:
     )
 
 
-def _with_json(rows: DataFrame, name: str, text: str, data_type: str) -> DataFrame:
-    """Add the text parsed as ``data_type``; null unless it is one JSON value wholly of that type."""
-    return rows.selectExpr("*", f"{parse_whole(text, data_type)} AS _json").selectExpr(
-        "* EXCEPT (_json)", f"CASE WHEN _json.whole AND _json.fault IS NULL THEN _json.value END AS {name}"
-    )
+def read_offsets(spark: SparkSession, document: str) -> DataFrame:
+    """The rows of ``expand_offsets`` for one document."""
+    return expand_offsets(spark.sql("SELECT string(:text) AS document", {"text": document}), "document")
 
 
 def _with_entries(rows: DataFrame, nested: str) -> DataFrame:

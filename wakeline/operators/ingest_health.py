@@ -23,7 +23,9 @@ def latencies(landed: DataFrame) -> DataFrame:
     legs = (
         first_written(landed)
         .where("event_ts IS NOT NULL")
-        .selectExpr("kafka_topic", WRITE_DATE, f"stack(3, 'all', {_LATENCY}, 'log', {to_log}, 'table', {to_table}) AS (leg, ms)")
+        .selectExpr(
+            "kafka_topic", WRITE_DATE, f"stack(3, 'all', {_LATENCY}, 'log', {to_log}, 'table', {to_table}) AS (leg, ms)"
+        )
     )
 
     def of(leg: str, measure: str) -> str:

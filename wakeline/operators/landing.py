@@ -44,6 +44,7 @@ _MESSAGE_BY_FRAMING = {
     "plain": "record_value",
     "registry": f"CASE WHEN {is_framed('record_value')} THEN {_BEHIND_FRAME} END",
 }
+FRAMINGS = tuple(_MESSAGE_BY_FRAMING)
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,8 @@ class Decoding:
     strict: bool = False
 
     def __post_init__(self) -> None:
-        if self.framing not in _MESSAGE_BY_FRAMING:
-            raise ValueError(f"framing must be one of {listed(_MESSAGE_BY_FRAMING)}, not {self.framing}")
+        if self.framing not in FRAMINGS:
+            raise ValueError(f"framing must be one of {listed(FRAMINGS)}, not {self.framing}")
 
 
 def decode_records(
@@ -107,20 +108,20 @@ def stamp_write_time(changes: DataFrame, written_at: datetime) -> DataFrame:
     return changes.selectExpr(*(stamp if name == "iceberg_written_at" else name for name in CHANGE))
 
 
-def triage(records: DataFrame, codec: Codec | None = None) -> DataFrame:
-    """Land records and give each an ``outcome``: landed, tombstone, bad_frame or bad_payload.
+def land_sound(records: DataFrame, decoding: Decoding | None = None) -> DataFrame:
+    """Like ``land``, but without tombstones and corrupt records."""
+    decoded = decode_records(records, decoding, envelope_paths())
+    return flatten_envelopes(decoded.where("envelope IS NOT NULL"), lineage_columns())
 
-    Corrupt records also keep their ``record_key``, ``record_value`` and ``headers``, for repair.
+
+def corrupt_records(records: DataFrame, decoding: Decoding | None = None) -> DataFrame:
+    """The records whose value cannot be decoded, unchanged, with the ``reason`` bad_frame or bad_payload.
+
+    Values are validated but hardly converted, which costs a fraction of landing them.
     """
-    outcome = f"""CASE
-        WHEN record_value IS NULL THEN 'tombstone'
-        WHEN envelope IS NOT NULL THEN 'landed'
-        WHEN {frame_length("record_value")} IS NULL THEN 'bad_frame'
-        ELSE 'bad_payload'
-    END AS outcome"""
-    raw = [f"CASE WHEN envelope IS NULL THEN {name} END AS {name}" for name in ("record_key", "record_value", "headers")]
-    decoded = decode_records(records, Decoding(codec or Codec()), envelope_paths())
-    return flatten_envelopes(decoded, [*lineage_columns(), outcome, *raw])
+    checked = decode_records(records.where("record_value IS NOT NULL"), decoding, envelope_paths(["op"]))
+    reason = f"if({frame_length('record_value')} IS NULL, 'bad_frame', 'bad_payload') AS reason"
+    return checked.where("envelope IS NULL").selectExpr(*records.columns, reason)
 
 
 def decode_by_version(records: DataFrame, schemas: Mapping[int, MessageSchema], native: bool = False) -> DataFrame:

@@ -107,7 +107,11 @@ def check_lag(group_samples: DataFrame, topic_samples: DataFrame, exporter: str
     groups = (
         scraped(group_samples, "committed_offset", exporter=exporter)
         .groupBy("consumer_group", "sample_ts")
-        .agg(*named(topics="collect_set(topic)", committed_total="sum(committed_offset)", reported_lag="sum(consumer_lag)"))
+        .agg(
+            *named(
+                topics="collect_set(topic)", committed_total="sum(committed_offset)", reported_lag="sum(consumer_lag)"
+            )
+        )
         .selectExpr("*", "explode(topics) AS topic")
     )
     ends = (
@@ -128,7 +132,9 @@ def check_lag(group_samples: DataFrame, topic_samples: DataFrame, exporter: str
     )
 
 
-def with_rate(samples: DataFrame, keys: Sequence[str], counter: str, window_seconds: int = RATE_WINDOW_SECONDS) -> DataFrame:
+def with_rate(
+    samples: DataFrame, keys: Sequence[str], counter: str, window_seconds: int = RATE_WINDOW_SECONDS
+) -> DataFrame:
     """Add ``rate``, the growth per second of a counter over the samples in ``(t - window, t]``.
 
     A drop counts as a restart from zero. Nothing is extrapolated: the increases are divided by the time
@@ -139,7 +145,7 @@ def with_rate(samples: DataFrame, keys: Sequence[str], counter: str, window_seco
     increases = sliding.spread(samples.selectExpr("*", "unix_micros(sample_ts) AS _micros")).selectExpr(
         "*", f"lag({counter}) OVER ({sliding.ordered}) AS _earlier"
     )
-    increase = f"CASE WHEN {counter} >= _earlier THEN {counter} - _earlier WHEN _earlier IS NULL THEN 0 ELSE {counter} END"
+    increase = f"if({counter} < _earlier, {counter}, coalesce({counter} - _earlier, 0))"
     # The first sample's own increase happened before the window opened.
     growth = f"sum({increase}) OVER ({window}) - first({increase}) OVER ({window})"
     seconds = f"(_micros - first(_micros) OVER ({window})) / {MICROS}"
@@ -208,9 +214,10 @@ def estimate_catch_up(group_samples: DataFrame, window_seconds: int = 600, expor
     sliding = Sliding(keys, "micros", back=window_seconds * MICROS)
     before = sliding.between(-sliding.back, -1)
     drain = f"(first(total_lag) OVER ({before}) - total_lag) / ((micros - first(micros) OVER ({before})) / {MICROS})"
+    remaining = "CASE WHEN total_lag = 0 THEN 0D WHEN drain_per_sec > 0 THEN total_lag / drain_per_sec END"
     return sliding.gather(sliding.spread(totals).selectExpr("*", f"{drain} AS drain_per_sec")).selectExpr(
         "* EXCEPT (micros)",
-        "CASE WHEN total_lag = 0 THEN 0D WHEN drain_per_sec > 0 THEN total_lag / drain_per_sec END AS seconds_to_catch_up",
+        f"{remaining} AS seconds_to_catch_up",
     )
 
 

@@ -125,7 +125,9 @@ def consume_delays(records: DataFrame, commits: DataFrame) -> DataFrame:
         *named(commit_seq="min(commit_seq)", committed_at="min_by(committed_at, commit_seq)")
     )
     first_commit = Running("min", "if(commit_seq IS NULL, NULL, struct(commit_seq, committed_at))", ahead=True)
-    delays = look_up(waiting, covering, SERIES, "log_offset", number_chunk("log_offset"), commit=first_commit).selectExpr(
+    delays = look_up(
+        waiting, covering, SERIES, "log_offset", number_chunk("log_offset"), commit=first_commit
+    ).selectExpr(
         "consumer_group",
         "topic",
         f"{period_start('log_ts', HOUR)} AS hour_start",

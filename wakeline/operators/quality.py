@@ -30,7 +30,9 @@ def with_broken_rules(landed: DataFrame) -> DataFrame:
     """Each change once, with the names of the rules it breaks in ``broken_rules``."""
     parsed = with_image(with_image(landed, "before", "before_json"), "after", "after_json")
     verdicts = listed(f"CASE WHEN {condition} THEN '{name}' END" for name, condition in RULES.items())
-    return first_written(parsed.selectExpr("* EXCEPT (before, after)", f"array_compact(array({verdicts})) AS broken_rules"))
+    return first_written(
+        parsed.selectExpr("* EXCEPT (before, after)", f"array_compact(array({verdicts})) AS broken_rules")
+    )
 
 
 def resent_changes(landed: DataFrame) -> DataFrame:
@@ -38,7 +40,9 @@ def resent_changes(landed: DataFrame) -> DataFrame:
     content = digest(f"to_json(struct(kafka_topic, {listed(name for name in ENVELOPE_COLUMNS if name != 'event_ts')}))")
     changes = (
         first_written(
-            landed.selectExpr("*", f"{content} AS content", "coalesce(before_json, after_json) IS NOT NULL AS has_image")
+            landed.selectExpr(
+                "*", f"{content} AS content", "coalesce(before_json, after_json) IS NOT NULL AS has_image"
+            )
         )
         .where("has_image")
         .selectExpr("kafka_topic", "content", "struct(kafka_timestamp, kafka_partition, kafka_offset) AS sent")
@@ -61,7 +65,9 @@ def resent_changes(landed: DataFrame) -> DataFrame:
 def chain_breaks(landed: DataFrame) -> DataFrame:
     """Changes that do not follow from the customer's previous one, which points to a lost change."""
     compared = ("op", "before_image", "after_image")
-    digested = landed.selectExpr("*", f"{digest('before_json')} AS before_image", f"{digest('after_json')} AS after_image")
+    digested = landed.selectExpr(
+        "*", f"{digest('before_json')} AS before_image", f"{digest('after_json')} AS after_image"
+    )
     changes, by_source = range_chunks(
         effective_changes(digested).selectExpr("customer_id", *SOURCE_ORDER, *compared), ["customer_id"], SOURCE_ORDER
     )
@@ -75,7 +81,11 @@ def chain_breaks(landed: DataFrame) -> DataFrame:
     return (
         by_source.scan(changes, earlier=by_source.previous(*compared))
         .selectExpr(
-            *POSITION, "customer_id", f"{kind} AS kind", "source_commit_scn", "earlier.source_commit_scn AS previous_commit_scn"
+            *POSITION,
+            "customer_id",
+            f"{kind} AS kind",
+            "source_commit_scn",
+            "earlier.source_commit_scn AS previous_commit_scn",
         )
         .where("kind IS NOT NULL")
     )
@@ -85,7 +95,9 @@ def overtaken_changes(landed: DataFrame) -> DataFrame:
     """Changes that arrived after a change to the same customer with a higher commit number."""
     arrival = ("iceberg_written_at", *POSITION)
     known = first_written(with_customer(landed)).where("customer_id IS NOT NULL AND source_commit_scn IS NOT NULL")
-    changes, by_arrival = range_chunks(known.selectExpr("customer_id", *arrival, "source_commit_scn"), ["customer_id"], arrival)
+    changes, by_arrival = range_chunks(
+        known.selectExpr("customer_id", *arrival, "source_commit_scn"), ["customer_id"], arrival
+    )
     seen = by_arrival.scan(
         changes,
         newest_seen_scn=Running("max", "source_commit_scn", inclusive=False),
@@ -117,7 +129,12 @@ def field_drift(landed: DataFrame) -> DataFrame:
         .agg(*named(uses="count(*)", earliest="min(iceberg_written_at)", latest="max(iceberg_written_at)"))
         .groupBy("source_table", "field_name")
         .agg(
-            *named(images="sum(uses)", distinct_values="count(*)", first_written_at="min(earliest)", last_written_at="max(latest)")
+            *named(
+                images="sum(uses)",
+                distinct_values="count(*)",
+                first_written_at="min(earliest)",
+                last_written_at="max(latest)",
+            )
         )
     )
     return fields.selectExpr(

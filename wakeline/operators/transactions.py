@@ -36,23 +36,30 @@ def summarise_transactions(landed: DataFrame) -> DataFrame:
 
 
 def apply_groups(landed: DataFrame) -> DataFrame:
-    """Split each write day's transactions into groups that share no customer, named by their first."""
-    transaction = ("write_date", "transaction_id", "source_commit_scn")
+    """Split each write day's transactions into groups that share no customer, named by their first.
+
+    The graph is one of customers, linked by the transactions that change several. That is far smaller than
+    the graph of transactions: one that changes a single customer, however busy, adds no edge.
+    """
+    transaction = ["write_date", "transaction_id", "source_commit_scn"]
     touches = materialize(
         first_written(with_customer(landed))
         .where("transaction_id IS NOT NULL AND source_commit_scn IS NOT NULL AND customer_id IS NOT NULL")
-        .selectExpr(WRITE_DATE, "transaction_id", "source_commit_scn", "customer_id"),
+        .selectExpr("*", WRITE_DATE)
+        .selectExpr(*transaction, "unix_date(write_date) || ' ' || customer_id AS daily_customer"),
         "touches",
-    ).selectExpr("*", "concat_ws(' ', string(unix_date(write_date)), string(source_commit_scn), transaction_id) AS node")
-    members = (
-        touches.select(*transaction, "node")
-        .distinct()
-        .join(linked_groups(touches, "node", ["write_date", "customer_id"]), "node", "left")
-        .selectExpr(*transaction, "coalesce(component, node) AS component")
     )
+    one_customer_each = touches.groupBy(*transaction).agg(*named(daily_customer="min(daily_customer)"))
+    members = one_customer_each.join(linked_groups(touches, "daily_customer", transaction), "daily_customer", "left")
     grouped = with_group_totals(
-        members, ["component"], leader="min(struct(source_commit_scn, transaction_id))", group_size="count(*)"
+        members.selectExpr(*transaction, "coalesce(component, daily_customer) AS component"),
+        ["component"],
+        leader="min(struct(source_commit_scn, transaction_id))",
+        group_size="count(*)",
     )
     return grouped.selectExpr(
-        *transaction, "leader.source_commit_scn AS leader_commit_scn", "leader.transaction_id AS leader_transaction_id", "group_size"
+        *transaction,
+        "leader.source_commit_scn AS leader_commit_scn",
+        "leader.transaction_id AS leader_transaction_id",
+        "group_size",
     )

@@ -42,13 +42,13 @@ class Ordering:
         keys: Columns that form the groups; none for a single global order.
         order: Columns that sort a group ascending, nulls first.
         chunk: Expression that never falls along that order, with a bounded number of rows per value.
-        is_split: Condition that is false for groups known to lie in one chunk, which need no carry.
+        is_split: Set by ``range_chunks``: a column that is true for the few groups that may span chunks.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     chunk: str
-    is_split: str = "true"
+    is_split: str | None = None
 
     def previous(self, *columns: str) -> Running:
         """A struct of the order columns and the given columns of the row just before."""
@@ -62,24 +62,25 @@ class Ordering:
         """Add the named running aggregates to every row."""
         part = f"struct({listed([*self.keys, '_chunk'])}) AS _part"
         chunked = rows.selectExpr("*", f"{self.chunk} AS _chunk")
+        # With the flag among the window's keys, a later scan's filter on it passes through this one.
+        parts = ["_part", self.is_split] if self.is_split else ["_part"]
 
         totals, carried, local, combined = {}, [], [], []
         for name, running in columns.items():
             total, carry, own = f"_total_{name}", f"_carry_{name}", f"_own_{name}"
             totals[total] = f"{running.function}({running.value})"
             across = _frame(self.keys, ["_chunk"], running.ahead, inclusive=False)
-            within = _frame(["_part"], self.order, running.ahead, running.inclusive)
+            within = _frame(parts, self.order, running.ahead, running.inclusive)
             carried.append(f"{running.function}({total}) OVER ({across}) AS {carry}")
             local.append(f"{totals[total]} OVER ({within}) AS {own}")
             combined.append(f"{_COMBINE[running.function].format(carry, own)} AS {name}")
 
-        carries = (
-            chunked.where(self.is_split)
-            .groupBy(*self.keys, "_chunk")
-            .agg(*named(**totals))
-            .selectExpr(part, *carried)
-        )
-        # The window and the join both partition by `_part`, so the rows are shuffled once.
+        spanning = chunked.where(self.is_split) if self.is_split else chunked
+        carries = spanning.groupBy(*self.keys, "_chunk").agg(*named(**totals)).selectExpr(part, *carried)
+        if self.is_split:
+            # A range has at most two split groups, its first and its last.
+            carries = carries.hint("broadcast")
+        # Otherwise the join partitions by `_part` as the window does, so the rows are shuffled once either way.
         return (
             chunked.selectExpr("*", part)
             .selectExpr("*", *local)

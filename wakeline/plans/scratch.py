@@ -17,8 +17,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wakeline-"))
-        root = context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="wakeline-")
+        context.setCheckpointDir(root)
     return f"{root.rstrip('/')}/wakeline-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 

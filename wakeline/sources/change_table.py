@@ -69,9 +69,8 @@ class ParquetChangeTable:
         partitions = []
         for name in self.folder.glob(f"event_date=*/load_id={load_id}"):
             day, load = (level.partition("=")[2] for level in name.split("/"))
-            partitions.append(
-                f"PARTITION (event_date = {'NULL' if day == _NULL_PARTITION else quoted(day)}, load_id = {quoted(load)})"
-            )
+            date = "NULL" if day == _NULL_PARTITION else quoted(day)
+            partitions.append(f"PARTITION (event_date = {date}, load_id = {quoted(load)})")
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")
 

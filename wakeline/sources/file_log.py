@@ -1,22 +1,24 @@
 """A partitioned log kept as Parquet segments, for replays, backfills and load tests without a broker."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.sql import listed, named
-from wakeline.operators.documents import expand_offsets, offsets_documents
+from wakeline.operators.documents import offsets_documents, read_offsets
 from wakeline.plans.ordered import Ordering, Running
 from wakeline.schemas import LOG_RECORD, PARTITION, RECORD, ddl
 from wakeline.sources.files import Folder
 from wakeline.sources.log import Outgoing, Subscription
-from wakeline.sources.segments import SegmentFolder, batch_layout
-from wakeline.sources.tables import write_table
+from wakeline.sources.segments import SegmentFolder
+from wakeline.sources.tables import read_paths, write_table
+
+# Eight such segments fill a batch of the default size.
+DEFAULT_SEGMENT_RECORDS = 6_250
 
-# Each append lists the offsets that it covers, so that finding the log's ends reads no records.
-_EXTENTS = "topic string, log_partition int, start_offset bigint, end_offset bigint, records bigint"
+# Every append lists all partitions with their ends, and what it added to each, so that finding the log's
+# ends reads one small file and no records.
+_EXTENTS = "topic string, log_partition int, end_offset bigint, start_offset bigint, records bigint"
 
 _PRODUCER_TIME = 0
 
@@ -31,33 +33,33 @@ class FileLog:
 
     is_columnar = True
 
-    def __init__(self, spark: SparkSession, path: str, segment_records: int = 6_250, new_topic_partitions: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        segment_records: int = DEFAULT_SEGMENT_RECORDS,
+        new_topic_partitions: int = 1,
+    ):
         self.spark = spark
         self.segment_records, self.new_topic_partitions = segment_records, new_topic_partitions
         self._segments = SegmentFolder(spark, path, ddl(LOG_RECORD), segment_records)
 
-    @classmethod
-    def from_dump(
-        cls, records: DataFrame, path: str, batches: int = 2, cap: int | None = None
-    ) -> tuple["FileLog", Subscription]:
-        """Restore a table of records to a new log, with a subscription that takes ``batches`` or keeps to ``cap``."""
-        count = records.count()
-        segment_records, batch_records = batch_layout(records.sparkSession, count, batches, cap)
-        log = cls(records.sparkSession, path, segment_records)
-        log.restore(records, count)
-        return log, Subscription(max_records_per_batch=cap or batch_records)
-
     def has(self, label: str) -> bool:
         """Tell whether an append with this label has finished."""
-        return any(name.split("-", 2)[2] == label for name in self._segments.appends())
-
-    def restore(self, records: DataFrame, count: int, label: str = "restored") -> None:
-        """Append ``count`` records that already have positions, all past the log's present ends."""
-        extents = records.groupBy(*PARTITION).agg(
-            *named(start_offset="min(log_offset)", end_offset="max(log_offset) + 1", records="count(*)")
+        return bool(self._segments.appends(label))
+
+    def restore(self, records: DataFrame, label: str = "restored") -> None:
+        """Append records that already have positions, all past the log's present ends."""
+        extents = (
+            records.selectExpr(*RECORD, "log_offset + 1 AS end_offset")
+            .unionByName(self.end_offsets(), allowMissingColumns=True)
+            .groupBy(*PARTITION)
+            .agg(*named(end_offset="max(end_offset)", start_offset="min(log_offset)", records="count(log_offset)"))
         )
         with self._segments.appending(label) as draft:
-            self._write(draft, records.join(self._store(draft, "extents", extents), list(PARTITION)), count)
+            extents = self._store_extents(draft, extents)
+            arranged = self._arrange(records.join(extents, list(PARTITION)), *_size(extents))
+            self._segments.write(draft, arranged.selectExpr(*records.columns))
 
     def publish(self, outgoing: Outgoing, label: str) -> int:
         """Append records at the ends of their topics' partitions, and return their number.
@@ -65,19 +67,30 @@ class FileLog:
         Equal keys go to the same partition and null keys are spread. Publishing under a label that
         the log already has adds nothing, so a retried delivery is not doubled.
         """
-        if not self.has(label):
-            with self._segments.appending(label) as draft:
-                return self._place_and_write(draft, outgoing)
-        return _record_count(self._segments.read_part("extents", _EXTENTS, label))
+        if self.has(label):
+            return _size(self._last_extents(label))[0]
+        assigned = self._assign_partitions(outgoing)
+        with self._segments.appending(label) as draft:
+            extents = self._store_extents(draft, self._extents_after(assigned))
+            placed = (
+                Ordering(PARTITION, outgoing.order, outgoing.chunk)
+                .scan(assigned, _earlier=Running("sum", "1", inclusive=False))
+                .join(extents, list(PARTITION))
+                .selectExpr("*", "start_offset + _earlier AS log_offset", f"{_PRODUCER_TIME} AS timestamp_type")
+            )
+            count, span = _size(extents)
+            encoded = outgoing.encode(self._arrange(placed, count, span))
+            columns = [f"cast({name} AS {kind}) AS {name}" for name, kind in LOG_RECORD.items()]
+            self._segments.write(draft, encoded.selectExpr(*columns))
+        return count
 
     def read(self, label: str = "*") -> DataFrame:
-        """All records as a table, or those appended under one label."""
+        """All records as a table, or those of the appends whose label matches a glob pattern."""
         return self._segments.read(label)
 
     def end_offsets(self, query: StreamingQuery | None = None) -> DataFrame:
         """The position after the last record of every partition."""
-        extents = self._segments.read_part("extents", _EXTENTS)
-        return extents.groupBy(*PARTITION).agg(*named(end_offset="max(end_offset)"))
+        return self._last_extents().selectExpr(*PARTITION, "end_offset")
 
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
         """The subscribed records as a stream. Start offsets that the log does not have are no error."""
@@ -87,8 +100,9 @@ class FileLog:
         document = self._start_document(subscription.starting_offsets, Folder(self.spark, checkpoint))
         if document is None:
             return records
+        # The start positions come from one setting, so they are as small as that.
         return (
-            records.join(self._starts(document), list(PARTITION), "left")
+            records.join(F.broadcast(read_offsets(self.spark, document)), list(PARTITION), "left")
             .where("next_offset IS NULL OR log_offset >= next_offset")
             .selectExpr(*LOG_RECORD)
         )
@@ -99,63 +113,58 @@ class FileLog:
         if is_new and starting_offsets != "earliest":
             document = starting_offsets
             if starting_offsets == "latest":
-                ends = offsets_documents(self.end_offsets(), [], "end_offset").first()
-                document = ends.offsets_json
-            if not self._starts(document).where("NOT is_valid").isEmpty():
+                document = offsets_documents(self.end_offsets(), [], "end_offset").first().offsets_json
+            elif not read_offsets(self.spark, document).where("NOT is_valid").isEmpty():
                 raise ValueError(f"not earliest, latest or an offsets document: {starting_offsets}")
             with checkpoint.publishing("start") as draft:
                 checkpoint.write_bytes(f"{draft}/offsets.json", document.encode())
         return checkpoint.read_bytes("start/offsets.json").decode() if checkpoint.exists("start") else None
 
-    def _starts(self, document: str) -> DataFrame:
-        return expand_offsets(self.spark.sql("SELECT :document AS document", {"document": document}), "document")
-
-    def _place_and_write(self, draft: str, outgoing: Outgoing) -> int:
-        ends = self.end_offsets()
-        known = ends.groupBy("topic").agg(*named(_partitions="array_sort(collect_list(log_partition))"))
-        known = self._store(draft, "topics", known) if self._segments.appends() else known
-        partitions = f"coalesce(_partitions, sequence(0, {self.new_topic_partitions - 1}))"
+    def _assign_partitions(self, outgoing: Outgoing) -> DataFrame:
+        existing = self.end_offsets().groupBy("topic").agg(*named(_existing="sort_array(collect_list(log_partition))"))
+        partitions = f"coalesce(_existing, sequence(0, {self.new_topic_partitions - 1}))"
         spread = f"if(record_key IS NULL, xxhash64({listed(outgoing.order)}), xxhash64(binary(record_key)))"
-        assigned = outgoing.rows.join(known, "topic", "left").selectExpr(
-            "* EXCEPT (_partitions)", f"{partitions}[int(pmod({spread}, size({partitions})))] AS log_partition"
+        return outgoing.rows.join(existing, "topic", "left").selectExpr(
+            "* EXCEPT (_existing)",
+            "_existing IS NULL AS _is_new",
+            f"{partitions}[int(pmod({spread}, size({partitions})))] AS log_partition",
         )
-        extents = self._store(
-            draft,
-            "extents",
-            assigned.groupBy(*PARTITION)
-            .agg(*named(records="count(*)"))
-            .join(ends, list(PARTITION), "left")
-            .selectExpr(
-                *PARTITION,
-                "coalesce(end_offset, 0) AS start_offset",
-                "coalesce(end_offset, 0) + records AS end_offset",
-                "records",
-            ),
-        )
-        placed = (
-            Ordering(PARTITION, outgoing.order, outgoing.chunk)
-            .scan(assigned, _earlier=Running("sum", "1", inclusive=False))
-            .join(extents, list(PARTITION))
-            .selectExpr("*", "start_offset + _earlier AS log_offset", f"{_PRODUCER_TIME} AS timestamp_type")
-        )
-        count = _record_count(extents)
-        self._write(draft, placed, count, outgoing.encode)
-        return count
 
-    def _write(
-        self, draft: str, rows: DataFrame, count: int, encode: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> None:
-        # Sorting by relative position interleaves the partitions, so each batch takes a like share of all.
-        progress = F.expr("(double(log_offset) - start_offset) / (double(end_offset) - start_offset + 1)")
-        columns = [f"cast({name} AS {kind}) AS {name}" for name, kind in LOG_RECORD.items()]
-        self._segments.write_sorted(
-            draft, rows, [progress, *RECORD], count, lambda ordered: encode(ordered).selectExpr(*columns)
+    def _extents_after(self, assigned: DataFrame) -> DataFrame:
+        # A new topic gets all its partitions at once, also empty ones, so that its keys never move.
+        touched = f"if(_is_new, sequence(0, {self.new_topic_partitions - 1}), array(filled))"
+        return (
+            assigned.groupBy("topic", "_is_new", *named(filled="log_partition"))
+            .agg(*named(added="count(*)"))
+            .selectExpr("*", f"explode({touched}) AS log_partition")
+            .unionByName(self.end_offsets(), allowMissingColumns=True)
+            .groupBy(*PARTITION)
+            .agg(
+                *named(start_offset="coalesce(max(end_offset), 0)", records="sum(if(filled = log_partition, added, 0))")
+            )
+            .selectExpr("*", "start_offset + records AS end_offset")
         )
 
-    def _store(self, draft: str, part: str, rows: DataFrame) -> DataFrame:
-        """Read back from a file, these few rows have a known size, by which a join may broadcast them."""
-        return write_table(rows, self._segments.folder / f"{draft}/{part}")
-
-
-def _record_count(extents: DataFrame) -> int:
-    return extents.selectExpr("coalesce(sum(records), 0)").first()[0]
+    def _arrange(self, rows: DataFrame, count: int, span: float) -> DataFrame:
+        """Deal records out by relative position, so that each batch takes a like share of every partition."""
+        tasks = self._segments.tasks_for(count)
+        progress = "(double(log_offset) - start_offset) / greatest(double(end_offset) - start_offset, 1)"
+        if span <= 1.25 * count:
+            # With few gaps in the offsets, positions are evenly spread and need no sampling pass.
+            dealt = rows.repartitionById(tasks, F.expr(f"least(int({progress} * {tasks}), {tasks - 1})"))
+        else:
+            dealt = rows.repartitionByRange(tasks, F.expr(progress), *RECORD)
+        return dealt.sortWithinPartitions(*RECORD)
+
+    def _store_extents(self, draft: str, extents: DataFrame) -> DataFrame:
+        return write_table(extents, self._segments.folder / f"{draft}/extents")
+
+    def _last_extents(self, label: str = "*") -> DataFrame:
+        paths = [self._segments.folder / f"{name}/extents" for name in self._segments.appends(label)[-1:]]
+        return read_paths(self.spark, _EXTENTS, paths)
+
+
+def _size(extents: DataFrame) -> tuple[int, float]:
+    """How many records an append added, and how many offsets they span."""
+    totals = extents.selectExpr("coalesce(sum(records), 0)", "coalesce(sum(double(end_offset) - start_offset), 0)")
+    return tuple(totals.first())

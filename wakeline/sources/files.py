@@ -70,3 +70,9 @@ class Folder:
 
     def _resolve(self, name: str):
         return self._path_type(self / name)
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file, such as a descriptor set or a job specification."""
+    folder, separator, name = path.rpartition("/")
+    return Folder(spark, folder + separator or ".").read_bytes(name)

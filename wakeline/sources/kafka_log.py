@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.sql import named
-from wakeline.operators.documents import expand_offsets
+from wakeline.operators.documents import read_offsets
 from wakeline.schemas import PARTITION
 from wakeline.sources.log import Outgoing, Subscription
 
@@ -53,8 +53,7 @@ class KafkaLog:
         """The log ends that the query saw at its last finished trigger; none before the first."""
         progress = query.lastProgress if query else None
         document = progress.sources[0].latestOffset if progress else "{}"
-        documents = self.spark.sql("SELECT string(:document) AS document", {"document": document})
-        ends = expand_offsets(documents, "document").where("is_valid")
+        ends = read_offsets(self.spark, document).where("is_valid")
         return ends.selectExpr(*PARTITION, "next_offset AS end_offset")
 
     def publish(self, outgoing: Outgoing, label: str) -> int:

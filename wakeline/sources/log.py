@@ -72,20 +72,25 @@ class Delivery:
     Attributes:
         sent: Records handed to the log.
         failed: Those of them that it did not confirm. Spark retries failed tasks, so anything but 0 is a fault.
-        throughput: Records sent per second.
     """
 
     sent: int
     failed: int
     seconds: float
-    throughput: float
+
+    @property
+    def throughput(self) -> float:
+        """Records sent per second; 0 if no time has passed."""
+        return self.sent / self.seconds if self.seconds else 0.0
+
+    def __str__(self) -> str:
+        return f"{self.sent} sent, {self.failed} failed in {self.seconds:.2f} s ({self.throughput:.2f} per second)"
 
 
 def deliver(log: Log, outgoing: Outgoing, label: str, planned: int) -> Delivery:
     """Publish the ``planned`` number of records, and log and return how it went."""
     started = time.monotonic()
     confirmed = log.publish(outgoing, label)
-    seconds = time.monotonic() - started
-    delivery = Delivery(planned, planned - confirmed, seconds, planned / seconds if seconds else 0.0)
+    delivery = Delivery(planned, planned - confirmed, time.monotonic() - started)
     logger.info("published %s: %s", label, delivery)
     return delivery

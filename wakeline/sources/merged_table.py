@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.sources.files import Folder
+from wakeline.sources.tables import read_paths
 
 
 class MergedTable:
@@ -55,10 +56,7 @@ class MergedTable:
 
     def read_uncombined(self) -> DataFrame:
         """The stored rows, possibly several per key, for readers that filter before they combine."""
-        paths = [self.folder / version for version in self._live_versions()]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return read_paths(self.spark, self.schema, [self.folder / version for version in self._live_versions()])
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         versions = self._versions()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.descriptors import MessageSchema
-from wakeline.sources.files import Folder
+from wakeline.sources.files import read_file
 from wakeline.sources.tables import collect_settings
 
 # Every version becomes a decoder in the query plan.
@@ -12,8 +12,7 @@ MAX_VERSIONS = 500
 
 def schema_from_file(spark: SparkSession, path: str, message_name: str) -> MessageSchema:
     """Load a compiled descriptor set from a local path, a shared file system or an object store."""
-    folder, separator, name = path.rpartition("/")
-    return MessageSchema(Folder(spark, folder + separator or ".").read_bytes(name), message_name)
+    return MessageSchema(read_file(spark, path), message_name)
 
 
 def registered_schemas(schema_versions: DataFrame) -> dict[int, MessageSchema]:

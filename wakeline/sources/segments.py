@@ -1,42 +1,42 @@
 """Parquet folders that Spark's file source streams in a known order and in batches of known size.
 
 The file source takes files in the order of their modification times and limits a batch by their
-number. So rows are written sorted, in files of bounded size, and the files get rising times. That
+number. So rows are written in order, in files of bounded size, and the files get rising times. That
 needs a file system with renames and settable times, such as HDFS or a shared mount.
 """
 
 import math
 import re
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.session import parallelism
 from wakeline.sources.files import Folder
+from wakeline.sources.tables import read_paths
 
-# Range partitions differ in size. Planning them this full keeps most of them within one file.
-_PLANNED_FILL = 0.75
+# Tasks get unequal shares of the rows. Planning segments this full keeps most shares within one file.
+_PLANNED_FILL = 0.8
 _MAX_TASK_WAVES = 8
 
-_SMALL_SEGMENT_ROWS = 4_000
-_LARGE_SEGMENT_ROWS = 250_000
+# Fewer rows than the first are not worth a task; more than the second make a file unwieldy.
+SMALL_SEGMENT_ROWS = 4_000
+LARGE_SEGMENT_ROWS = 250_000
 
 _FILE_NUMBERS = re.compile(r"/part-(\d+)-.*[-.]c(\d+)\.")
 
 
-def batch_layout(spark: SparkSession, rows: int, batches: int, cap: int | None = None) -> tuple[int, int]:
-    """Segment size and batch cap for streaming so many rows in at least so many batches, or under a given cap.
+def batch_cap(rows: int, batches: int) -> int:
+    """A cap on rows per batch under which so many rows take so many batches."""
+    return max(1, math.floor(rows / (batches * _PLANNED_FILL)))
 
-    A batch has up to one segment for each core, and larger inputs take more batches.
-    """
-    cap = cap or max(1, math.floor(rows / (batches * _PLANNED_FILL)))
-    if batches == 1:
-        cap = max(cap, _SMALL_SEGMENT_ROWS)
-    files = max(1, min(cap // _SMALL_SEGMENT_ROWS, spark.sparkContext.defaultParallelism))
-    segment_rows = min(cap // files, _LARGE_SEGMENT_ROWS)
-    return segment_rows, segment_rows * files
+
+def segment_size(spark: SparkSession, cap: int) -> int:
+    """Rows per segment such that a batch under that cap gives every core some work."""
+    files = max(1, min(cap // SMALL_SEGMENT_ROWS, spark.sparkContext.defaultParallelism))
+    return min(cap // files, LARGE_SEGMENT_ROWS)
 
 
 class SegmentFolder:
@@ -48,20 +48,21 @@ class SegmentFolder:
         self.spark, self.schema, self.segment_rows = spark, schema, segment_rows
         self.folder = Folder(spark, path)
 
-    def appends(self) -> list[str]:
-        """Names of the finished appends, oldest first."""
-        return self.folder.glob("append-*")
+    def appends(self, label: str = "*") -> list[str]:
+        """Names of the finished appends whose label matches a glob pattern, oldest first."""
+        return self.folder.glob(f"append-{'[0-9]' * 9}-{label}")
 
     def append(self, rows: DataFrame, order: Sequence[str], row_count: int, label: str = "rows") -> None:
         """Add ``row_count`` rows behind the existing ones, sorted by ``order``."""
         with self.appending(label) as draft:
-            self.write_sorted(draft, rows, order, row_count)
+            self.write(draft, rows.repartitionByRange(self.tasks_for(row_count), *order).sortWithinPartitions(*order))
 
     @contextmanager
     def appending(self, label: str) -> Iterator[str]:
         """Yield the name of a draft to fill. Readers see all of it at once, after everything earlier."""
         earlier = self.appends()
-        with self.folder.publishing(f"append-{len(earlier):09d}-{label}") as draft:
+        number = int(earlier[-1].split("-")[1]) + 1 if earlier else 0
+        with self.folder.publishing(f"append-{number:09d}-{label}") as draft:
             yield draft
             stamp = max(int(time.time() * 1000), self.folder.modified_millis(earlier[-1]) if earlier else 0)
             files = self.folder.glob(f"{draft}/segments/part-*")
@@ -69,38 +70,25 @@ class SegmentFolder:
                 stamp += 1
                 self.folder.set_modified_millis(name, stamp)
 
-    def write_sorted(
-        self,
-        draft: str,
-        rows: DataFrame,
-        order: Sequence[Column | str],
-        row_count: int,
-        finish: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Write a draft's segments. ``finish`` is a row-wise step that runs after the sort's shuffle."""
-        planned = max(round(row_count / (self.segment_rows * _PLANNED_FILL)), math.ceil(row_count / self.segment_rows))
-        tasks = max(1, min(planned, _MAX_TASK_WAVES * parallelism(self.spark)))
-        ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        finished = finish(ordered) if finish else ordered
-        finished.write.option("maxRecordsPerFile", self.segment_rows).parquet(self.folder / f"{draft}/segments")
+    def tasks_for(self, row_count: int) -> int:
+        """How many tasks should write so many rows: one per segment, within what the cluster has use for."""
+        segments = round(row_count / (self.segment_rows * _PLANNED_FILL))
+        busy_cores = min(row_count // SMALL_SEGMENT_ROWS, self.spark.sparkContext.defaultParallelism)
+        return max(1, busy_cores, min(segments, _MAX_TASK_WAVES * parallelism(self.spark)))
 
-    def read(self, label: str = "*") -> DataFrame:
-        """All rows as a table, or those appended under one label."""
-        return self.read_part("segments", self.schema, label)
+    def write(self, draft: str, rows: DataFrame) -> None:
+        """Write a draft's segments, which will be streamed in the order of the rows' partitions."""
+        rows.write.option("maxRecordsPerFile", self.segment_rows).parquet(self.folder / f"{draft}/segments")
 
-    def read_part(self, part: str, schema: str, label: str = "*") -> DataFrame:
-        """One subfolder of every append, as a table."""
-        pattern = f"append-{'[0-9]' * 9}-{label}/{part}"
-        if not self.folder.glob(pattern):
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(self.folder / pattern)
+    def read(self, label: str = "*") -> DataFrame:
+        """All rows as a table, or those of the appends whose label matches a glob pattern."""
+        return read_paths(self.spark, self.schema, [self.folder / f"{name}/segments" for name in self.appends(label)])
 
     def stream(self, max_rows: int) -> DataFrame:
         """All rows, present and future, in order and at most ``max_rows`` per micro-batch."""
         if max_rows < self.segment_rows:
             raise ValueError(f"a batch of {max_rows} rows cannot hold a segment of {self.segment_rows}")
-        reader = self.spark.readStream.schema(self.schema)
-        reader = reader.option("maxFilesPerTrigger", max_rows // self.segment_rows)
+        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", max_rows // self.segment_rows)
         return reader.parquet(self.folder / "append-*/segments")
 
 

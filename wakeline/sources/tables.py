@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from wakeline.functions.times import to_iso
+from wakeline.functions.times import utc_date
 from wakeline.schemas import TABLES, ddl
+from wakeline.sources.files import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,6 +14,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_paths(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    """Parquet files or folders as one table, which is empty if there are none."""
+    if not paths:
+        # The limit shows the optimizer that nothing is here, so that it drops joins and unions with it.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
@@ -29,11 +38,20 @@ def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], fi
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
 
 
-def replace_hours(rows: DataFrame, path: str, ts: str) -> DataFrame:
-    """Replace the UTC hours that the rows cover in a table with one partition per hour; return the whole table."""
-    by_hour = rows.selectExpr("*", f"left({to_iso(ts)}, 13) AS utc_hour")
-    write_partitions(by_hour.hint("rebalance", "utc_hour"), path, ["utc_hour"])
-    return rows.sparkSession.read.schema(by_hour.schema).parquet(path).drop("utc_hour")
+def replace_periods(rows: DataFrame, path: str, period: str) -> DataFrame:
+    """Replace the stored rows that share a value of the time column ``period`` with the new ones.
+
+    The table is partitioned by UTC day, and only the days concerned are rewritten. Returns the whole table.
+    """
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
+    days = rows.selectExpr("*", f"{utc_date(period)} AS utc_day")
+    reader = spark.read.schema(days.schema)
+    if folder.glob("utc_day=*"):
+        periods = days.select("utc_day", period).distinct()
+        same_days = reader.parquet(folder.path).join(periods, "utc_day", "semi")
+        days = days.unionByName(same_days.join(periods, period, "anti"))
+    write_partitions(days.hint("rebalance", "utc_day"), folder.path, ["utc_day"])
+    return reader.parquet(folder.path).drop("utc_day")
 
 
 def collect_settings(rows: DataFrame, what: str, limit: int = 10_000) -> list[Row]:

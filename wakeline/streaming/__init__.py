@@ -1 +1 @@
-"""Checkpointed Structured Streaming jobs. All of them can be stopped, crashed and restarted without loss or doubling."""
+"""Checkpointed Structured Streaming jobs, which lose and double nothing across stops, crashes and restarts."""

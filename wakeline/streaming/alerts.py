@@ -18,6 +18,10 @@ from wakeline.streaming.sinks import merging_into
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# One task sorts a series' share of a micro-batch, so the source has to cap its batches. Should one series
+# fill a batch of this size by itself, that is still only some tens of megabytes.
+MAX_BATCH_SAMPLES = 2_000_000
+
 _SERIES = "consumer_group string, topic string, log_partition int"
 
 
@@ -32,14 +36,16 @@ def lag_notices(
 ) -> DataFrame:
     """From a stream of samples in time order, a stream of ``firing`` and ``resolved`` notices.
 
-    A lag between the two thresholds changes nothing, so such samples are dropped before the shuffle. A
-    task sees one series' share of one micro-batch at a time, and the state is two times per series.
+    A lag between the two thresholds changes nothing, so such samples are dropped before the shuffle. The
+    state is a flag and two times per series. Batches should not exceed ``MAX_BATCH_SAMPLES``.
     """
     if resolve_at > fire_above:
         raise ValueError("an alert must resolve at a lower lag than it fires at")
 
     def switch(series: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        samples = pd.concat(chunk.drop_duplicates("micros") for chunk in chunks).sort_values("micros")
+        samples = pd.concat(chunk.drop(columns=list(SERIES)) for chunk in chunks).sort_values(
+            "micros", ignore_index=True
+        )
         was_firing, firing_since = False, 0
         if state.exists:
             seen_through, was_firing, firing_since = state.get
@@ -51,12 +57,14 @@ def lag_notices(
         since = np.where(switches.is_firing, switches.micros, switches.micros.shift(fill_value=firing_since))
         last = samples.iloc[-1]
         state.update((int(last.micros), bool(last.is_firing), int(since[-1]) if len(since) else firing_since))
-        yield switches.assign(since=since)
+        yield switches.assign(since=since, **dict(zip(SERIES, series)))
 
     return (
         from_exporter(group_samples, exporter)
         .where(f"consumer_lag > {fire_above} OR consumer_lag <= {resolve_at}")
-        .selectExpr(*SERIES, "unix_micros(sample_ts) AS micros", "consumer_lag", f"consumer_lag > {fire_above} AS is_firing")
+        .selectExpr(
+            *SERIES, "unix_micros(sample_ts) AS micros", "consumer_lag", f"consumer_lag > {fire_above} AS is_firing"
+        )
         .groupBy(*SERIES)
         .applyInPandasWithState(
             switch,

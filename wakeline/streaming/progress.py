@@ -56,7 +56,9 @@ class ProgressStore:
         stored = self.spark.read.schema(_COMMIT).parquet(self.folder / f"commits/load_id={batch.label}")
         file_name = f"{epoch_micros(at) // 1000}-{uuid.uuid4().hex}.json"
         snapshot = snapshots_of(stored.join(ends, list(PARTITION), "left"))
-        append_snapshots(snapshot.selectExpr(f"'{file_name}' AS file_name", "*"), self.folder / "snapshots", batch.label)
+        append_snapshots(
+            snapshot.selectExpr(f"'{file_name}' AS file_name", "*"), self.folder / "snapshots", batch.label
+        )
         logger.info("%s committed batch %d: %s", self.consumer_group, batch.number, totals.get)
 
     def commits(self) -> DataFrame:

@@ -15,7 +15,7 @@ from wakeline.schemas import PARTITION, RECORD
 from wakeline.sources.file_log import FileLog
 from wakeline.sources.merged_table import MergedTable
 from wakeline.streaming.runner import TRIGGER_SECONDS, Batch, BatchStream
-from wakeline.streaming.sinks import cached
+from wakeline.streaming.sinks import cached, evaluate
 
 _CONTENT = (*PARTITION, "content")
 
@@ -58,12 +58,13 @@ def start_dropping_resends(
     """Copy a stream, which has each partition in offset order, to another log without its re-sends."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows), cached(fingerprints(rows)) as prints:
+        with cached(fingerprints(rows)) as prints:
             # The output goes first: a batch that is already in `seen` would look re-sent throughout.
             if not output.has(batch.label):
                 with cached(resent_positions(prints, seen.read_uncombined(), retention_seconds)) as resent:
-                    kept = rows.count() - resent.count()
-                    output.restore(rows.join(resent, list(RECORD), "anti"), kept, batch.label)
+                    # Once computed, their size is known, and the join broadcasts them if they are few.
+                    evaluate(resent)
+                    output.restore(rows.join(resent, list(RECORD), "anti"), batch.label)
             seen.merge(prints.drop("log_offset"), batch.label)
 
     return BatchStream(records, checkpoint, handle, trigger_seconds)

@@ -15,7 +15,7 @@ TRIGGER_SECONDS = 30
 # In place of a trigger interval: work off what is there now, batch after batch, and then end.
 DRAIN = None
 
-_POLL_SECONDS = 0.05
+_POLL_SECONDS = 0.01
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,7 @@ class BatchStream:
         self.batches = 0
         self._handle = handle
         self._is_stopping = False
+        self._last_offered: int | None = None
         self._error: Exception | None = None
         self._started: Future[StreamingQuery] = Future()
         writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
@@ -75,24 +76,31 @@ class BatchStream:
     def stop(self) -> int:
         """Let the batch in progress finish, start no other, and raise whatever failed. Returns ``batches``.
 
-        Waiting records are not drained. A run's first batch is always let through, so that runs make
-        progress however short their limit is.
+        Spark's own stop would interrupt the batch in mid-write. Waiting records are not drained. A run's first
+        batch is always let through, so that runs make progress however short their limit is.
         """
         self._is_stopping = True
         while self.query.isActive and self._is_busy():
             time.sleep(_POLL_SECONDS)
-        self.query.stop()
         failure = self._error or self.query.exception()
-        if failure and not isinstance(failure, _Stopping):
+        self.query.stop()
+        if failure and not isinstance(self._error, _Stopping):
             raise failure
         return self.batches
 
     def _is_busy(self) -> bool:
+        """False between triggers, and as soon as the checkpoint has the last batch that Spark has offered."""
         status = self.query.status
-        return status["isTriggerActive"] or status["message"].startswith("Initializing")
+        if not status["isTriggerActive"]:
+            return status["message"].startswith("Initializing")
+        if not self.batches:
+            return True
+        progress = self.query.lastProgress
+        return not (progress and progress.batchId == self._last_offered and "addBatch" in progress.durationMs)
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         try:
+            self._last_offered = number
             if self._is_stopping and self.batches:
                 raise _Stopping("the stream was told to stop; this batch is left for its next run")
             self._handle(rows, Batch(self._started.result(), number))
