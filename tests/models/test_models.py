@@ -40,6 +40,21 @@ def test_a_forecast_does_not_see_its_own_minute_or_later_ones(spark, folders):
     assert sorted(after.drop("actual_records").where(known).collect()) == sorted(before.where(known).collect())
 
 
+def test_bulk_loads_do_not_spoil_the_forecast(spark, data_root):
+    records = read_table(spark, str(data_root / "sf0.1"), "log_records").select("topic", "log_ts")
+    early, late = records.selectExpr("percentile_approx(unix_seconds(log_ts), array(0.3, 0.9))").first()[0]
+    bulk = spark.range(30_000).selectExpr("'cdc-low'", f"timestamp_seconds(if(id % 2 = 0, {early}, {late}))")
+    forecast = forecast_traffic(records.union(bulk))
+    assert forecast.error < forecast.baseline_error
+
+
+def test_steady_traffic_is_forecast_exactly(spark):
+    forecast = forecast_traffic(
+        spark.range(1_200).selectExpr("'main' AS topic", "timestamp_seconds(id * 10) AS log_ts")
+    )
+    assert forecast.error == 0
+
+
 def test_breach_scores_rank_at_least_as_well_as_current_lag(spark, data_root):
     result = predict_breaches(read_table(spark, str(data_root / "sf0.1"), "group_samples"))
     scores = result.scores.toArrow()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from wakeline.functions.sql import at_least_zero, listed, named
 from wakeline.functions.times import period_start
-from wakeline.models.timeline import TRAINING_SHARE, timeline
+from wakeline.models.fitting import TRAINING_SHARE, timeline
 from wakeline.operators.monitoring import MAIN_EXPORTER, scraped, with_rate
 from wakeline.plans.groups import join_totals
 from wakeline.plans.scratch import materialize

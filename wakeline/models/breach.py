@@ -2,14 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wakeline.functions.sql import listed, named
 from wakeline.functions.times import MICROS, MINUTE
-from wakeline.models.timeline import TRAINING_SHARE, timeline, weighted_sum
+from wakeline.models.fitting import TRAINING_SHARE, timeline, weighted_sum, with_features
 from wakeline.operators.incidents import ALERT_LAG
 from wakeline.operators.monitoring import MAIN_EXPORTER, scraped
 from wakeline.plans.ordered import Ordering, Running, number_chunk
@@ -97,9 +95,7 @@ def _fit(training: DataFrame) -> str:
     """The probability as an expression. Without examples of both outcomes, it rises with the current lag."""
     if min(training.selectExpr("count_if(breached)", "count_if(NOT breached)").first()) < _MIN_EXAMPLES_PER_LABEL:
         return "1 / (1 + exp(3 - 4 * level))"
-    vectors = training.select(
-        array_to_vector(F.expr(f"array({listed(FEATURES)})")).alias("features"), *named(label="double(breached)")
-    )
+    vectors = with_features(training, FEATURES).selectExpr("features", "double(breached) AS label")
     # Newton steps need a handful of passes over the data where gradient steps would need dozens.
     model = GeneralizedLinearRegression(family="binomial", regParam=0.001, maxIter=8, tol=0.01).fit(vectors)
     return f"1 / (1 + exp(-({weighted_sum([model.intercept, *model.coefficients], ['1', *FEATURES])})))"

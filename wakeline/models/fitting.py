@@ -1,10 +1,12 @@
-"""Splitting time into a part to learn from and a part to test on."""
+"""What the models share: the split into training and test times, and the way into and out of Spark ML."""
 
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.functions.times import DAY, period_number
 from wakeline.plans.ordered import Ordering, Running
@@ -39,6 +41,11 @@ def timeline(rows: DataFrame, ts: str, training_share: float = TRAINING_SHARE) -
     return Timeline(steps, length, math.floor(training_share * length))
 
 
+def with_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the vector ``features`` of the given double columns."""
+    return rows.withColumn("features", array_to_vector(F.array(*columns)))
+
+
 def weighted_sum(weights: Iterable[float], terms: Sequence[str]) -> str:
     """A fitted linear model as an expression, so that predicting needs nothing but SQL."""
     return " + ".join(f"{weight:.{_WEIGHT_DECIMALS}f}D * {term}" for weight, term in zip(weights, terms, strict=True))

@@ -7,24 +7,26 @@ with far less noise than a small topic does.
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wakeline.functions.sql import listed, named
+from wakeline.functions.sql import named
 from wakeline.functions.times import MINUTE, period_start
-from wakeline.models.timeline import TRAINING_SHARE, Timeline, timeline, weighted_sum
+from wakeline.models.fitting import TRAINING_SHARE, Timeline, timeline, weighted_sum, with_features
 from wakeline.plans.expand import explode_range
 from wakeline.plans.scratch import materialize
 from wakeline.plans.sliding import Sliding
 
 FEATURES = ("own_last", "own_recent", "own_usual", "share_of_last", "share_of_recent")
+BASELINE = "own_last"
 
 _RECENT_MINUTES = 4
 _USUAL_MINUTES = 30
 _MIN_EXAMPLES = 10 * len(FEATURES)
 
+# A minute with this many times the traffic of those around it is a bulk load, which says nothing about the next.
+_SPIKE_FACTOR = 20
+
 
 @dataclass(frozen=True)
 class Forecast:
@@ -37,20 +39,21 @@ class Forecast:
 
 
 def forecast_traffic(records: DataFrame, training_share: float = TRAINING_SHARE) -> Forecast:
-    """Fit on the first share of the log's active minutes, and forecast each later one from those before it."""
-    counts = materialize(
-        records.groupBy("topic", *named(minute_start=period_start("log_ts", MINUTE))).agg(*named(records="count(*)")),
-        "traffic",
-    )
+    """Fit on the first share of the log's active minutes, and forecast each later one from those before it.
+
+    The last count is repeated instead while a spike distorts the averages.
+    """
+    by_minute = records.groupBy("topic", *named(minute_start=period_start("log_ts", MINUTE)))
+    counts = materialize(by_minute.agg(*named(records="count(*)")), "traffic")
     minutes = timeline(counts, "minute_start", training_share)
     examples = materialize(_examples(counts, minutes), "examples")
-    formula = _fit(examples.where(f"step < {minutes.training_steps} AND own_usual > 0"))
-    tested = examples.where(f"step >= {minutes.training_steps}").selectExpr(
-        "*", f"greatest({formula}, 0D) AS predicted_records"
-    )
-    errors = tested.selectExpr(*(f"avg(abs({guess} - actual_records))" for guess in ("predicted_records", "own_last")))
-    predictions = tested.select("topic", "minute_start", "actual_records", "predicted_records")
-    return Forecast(predictions, formula, *errors.first())
+    is_ordinary = "own_usual > 0 AND NOT is_spike AND NOT follows_spike"
+    formula = _fit(examples.where(f"step < {minutes.training_steps} AND {is_ordinary}"))
+
+    forecast = f"if(follows_spike, {BASELINE}, greatest({formula}, 0D))"
+    tested = examples.where(f"step >= {minutes.training_steps}")
+    predictions = tested.selectExpr("topic", "minute_start", "actual_records", f"{forecast} AS predicted_records")
+    return Forecast(predictions, formula, *_errors(tested, forecast))
 
 
 def _examples(counts: DataFrame, minutes: Timeline) -> DataFrame:
@@ -63,27 +66,31 @@ def _examples(counts: DataFrame, minutes: Timeline) -> DataFrame:
         .selectExpr("topic", "minute_start", "step", "total", "coalesce(records, 0) AS actual_records")
     )
     sliding = Sliding(["topic"], "step", back=_USUAL_MINUTES)
-
-    def mean(column: str, length: int) -> str:
-        return f"avg({column}) OVER ({sliding.between(-length, -1)})"
-
-    share = f"{mean('actual_records', _USUAL_MINUTES)} / {mean('total', _USUAL_MINUTES)}"
-    values = (
-        mean("actual_records", 1),
-        mean("actual_records", _RECENT_MINUTES),
-        mean("actual_records", _USUAL_MINUTES),
-        f"{share} * {mean('total', 1)}",
-        f"{share} * {mean('total', _RECENT_MINUTES)}",
+    last, recent, usual = (f"OVER ({sliding.between(-length, -1)})" for length in (1, _RECENT_MINUTES, _USUAL_MINUTES))
+    share = f"sum(actual_records) {usual} / sum(total) {usual}"
+    features = {
+        "own_last": f"avg(actual_records) {last}",
+        "own_recent": f"avg(actual_records) {recent}",
+        "own_usual": f"avg(actual_records) {usual}",
+        "share_of_last": f"{share} * avg(total) {last}",
+        "share_of_recent": f"{share} * avg(total) {recent}",
+    }
+    without_peak = f"try_divide(sum(total) {usual} - max(total) {usual}, count(*) {usual} - 1)"
+    windows = sliding.spread(filled).selectExpr(
+        "*",
+        *(f"coalesce({features[name]}, 0D) AS {name}" for name in FEATURES),
+        f"coalesce(total > {_SPIKE_FACTOR} * avg(total) {usual}, false) AS is_spike",
+        f"coalesce(max(total) {usual} > {_SPIKE_FACTOR} * {without_peak}, false) AS follows_spike",
     )
-    features = (f"coalesce({value}, 0D) AS {name}" for name, value in zip(FEATURES, values, strict=True))
-    return sliding.gather(sliding.spread(filled).selectExpr("*", *features))
+    return sliding.gather(windows)
 
 
 def _fit(training: DataFrame) -> str:
-    """The forecast as an expression. With too little to learn from, it repeats the last count."""
-    if training.count() < _MIN_EXAMPLES:
-        return "own_last"
-    vectors = training.withColumn("features", array_to_vector(F.expr(f"array({listed(FEATURES)})")))
+    """The forecast as an expression; the baseline if there is too little to learn from, or nothing to gain."""
+    examples, varies = training.selectExpr("count(*)", "min(actual_records) < max(actual_records)").first()
+    if examples < _MIN_EXAMPLES or not varies:
+        return BASELINE
+    vectors = with_features(training, FEATURES)
     regression = LinearRegression(
         labelCol="actual_records", weightCol="weight", fitIntercept=False, regParam=0.01, solver="normal"
     )
@@ -93,4 +100,12 @@ def _fit(training: DataFrame) -> str:
     for _ in range(2):
         formula = weighted_sum(regression.fit(vectors.selectExpr("*", f"{weight} AS weight")).coefficients, FEATURES)
         weight = f"1 / greatest(abs({formula} - actual_records), 1)"
-    return formula
+    error, baseline_error = _errors(training, formula)
+    return formula if error < baseline_error else BASELINE
+
+
+def _errors(examples: DataFrame, forecast: str) -> tuple[float | None, float | None]:
+    """Mean absolute error of the forecast and of the baseline."""
+    return tuple(
+        examples.selectExpr(*(f"avg(abs({guess} - actual_records))" for guess in (forecast, BASELINE))).first()
+    )

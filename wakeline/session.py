@@ -1,10 +1,12 @@
-"""Spark sessions for the command line.
+"""Spark sessions and their parallelism.
 
-The library itself works in any session: it changes no setting, and no result depends on the
-session's time zone.
+The library works in any session: it leaves the settings as it finds them, and no result depends on
+the session's time zone. ``build_session`` is what the command line uses.
 """
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_FEWEST_STATE_PARTITIONS = 8
+_SETTINGS_LOCK = threading.Lock()
+
 
 def iceberg_settings(catalog: str, warehouse: str) -> dict[str, str]:
     """Settings for a file-based Iceberg catalog; its runtime must be on the classpath."""
@@ -38,4 +44,21 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 def parallelism(spark: SparkSession) -> int:
     """Number of tasks for a stage whose cost the size of its input does not show."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+
+
+@contextmanager
+def few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in no more partitions than the cluster has cores.
+
+    A stream fixes that number from ``spark.sql.shuffle.partitions`` when it first starts, adaptive execution
+    cannot lower it, and every partition writes files on every trigger, however little state it holds.
+    """
+    with _SETTINGS_LOCK:
+        configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+        cores = max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), cores))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, configured)

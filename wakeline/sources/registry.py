@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.functions.descriptors import MessageSchema
+from wakeline.functions.descriptors import ENVELOPE_SCHEMA_ID, MessageSchema
 from wakeline.sources.files import read_file
 from wakeline.sources.tables import collect_settings
 
@@ -24,6 +24,6 @@ def registered_schemas(schema_versions: DataFrame) -> dict[int, MessageSchema]:
 
 
 def base_schema(schema_versions: DataFrame) -> MessageSchema:
-    """The registry's first version, which every later one extends."""
+    """Version 1, which every later one extends, or else the registry's lowest."""
     schemas = registered_schemas(schema_versions)
-    return schemas[min(schemas)]
+    return schemas.get(ENVELOPE_SCHEMA_ID) or schemas[min(schemas)]

@@ -10,6 +10,7 @@ from wakeline.functions.times import millis_between, period_start
 from wakeline.operators.landing import Decoding, land
 from wakeline.operators.traffic import BURST_PAUSE_SECONDS, KEY_ACTIVITY, combine_activity, key_activity
 from wakeline.schemas import ddl
+from wakeline.session import few_state_partitions
 from wakeline.sources.merged_table import MergedTable
 from wakeline.streaming.runner import TRIGGER_SECONDS, BatchStream
 from wakeline.streaming.sinks import merging_into
@@ -52,7 +53,8 @@ def start_window_counts(
         .groupBy(*named(window_start=period_start("event_ts", window_seconds)), "source_table")
         .agg(*named(**_WINDOW_MEASURES))
     )
-    return BatchStream(totals, checkpoint, merging_into(counts), trigger_seconds, "update")
+    with few_state_partitions(records.sparkSession):
+        return BatchStream(totals, checkpoint, merging_into(counts), trigger_seconds, "update")
 
 
 def key_activity_table(spark: SparkSession, path: str) -> MergedTable:

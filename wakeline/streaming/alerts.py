@@ -12,6 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from wakeline.operators.incidents import ALERT_LAG
 from wakeline.operators.monitoring import MAIN_EXPORTER, from_exporter
 from wakeline.schemas import SERIES
+from wakeline.session import few_state_partitions
 from wakeline.sources.merged_table import MergedTable
 from wakeline.streaming.runner import TRIGGER_SECONDS, BatchStream
 from wakeline.streaming.sinks import merging_into
@@ -87,4 +88,5 @@ def start_alerts(
     notices: DataFrame, table: MergedTable, checkpoint: str, trigger_seconds: float | None = TRIGGER_SECONDS
 ) -> BatchStream:
     """Append each of a stream of ``lag_notices`` once to a ``notices_table``."""
-    return BatchStream(notices, checkpoint, merging_into(table), trigger_seconds)
+    with few_state_partitions(notices.sparkSession):
+        return BatchStream(notices, checkpoint, merging_into(table), trigger_seconds)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.functions.sql import named
 from wakeline.operators.offsets import partition_lags
 from wakeline.schemas import PARTITION, SERIES
+from wakeline.session import few_state_partitions
 from wakeline.sources.merged_table import MergedTable
 from wakeline.streaming.runner import TRIGGER_SECONDS, Batch, BatchStream
 from wakeline.streaming.sinks import cached, evaluate
@@ -46,4 +47,5 @@ def start_lag_table(
             log_ends = rows.where("consumer_group IS NULL").withColumnRenamed("committed_offset", "end_offset")
             lags.replace(partition_lags(rows.where("consumer_group IS NOT NULL"), log_ends), batch.label)
 
-    return BatchStream(positions, checkpoint, handle, trigger_seconds, "complete")
+    with few_state_partitions(records.sparkSession):
+        return BatchStream(positions, checkpoint, handle, trigger_seconds, "complete")

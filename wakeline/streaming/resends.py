@@ -37,12 +37,16 @@ def fingerprints(records: DataFrame) -> DataFrame:
 
 def resent_positions(prints: DataFrame, seen: DataFrame, retention_seconds: int = RETENTION_SECONDS) -> DataFrame:
     """Positions whose content an earlier offset had, here or in ``seen``, no longer than the retention before."""
-    earlier_batches = _latest(seen.join(prints, list(_CONTENT), "semi")).withColumnRenamed("micros", "seen_at")
+    retention = retention_seconds * MICROS
+    oldest = prints.selectExpr("coalesce(min(micros), 0)").first()[0]
+    contents = prints.select(*_CONTENT).distinct()
+    in_reach = seen.where(f"micros >= {oldest - retention}L").join(contents, list(_CONTENT), "semi")
+    earlier_batches = _latest(in_reach).withColumnRenamed("micros", "seen_at")
     by_offset = Ordering(_CONTENT, ["log_offset"], number_chunk("log_offset"))
     this_batch = by_offset.scan(prints, sent_at=Running("max", "micros", inclusive=False))
     return (
         join_totals(this_batch, earlier_batches, _CONTENT, "left")
-        .where(f"greatest(sent_at, seen_at) >= micros - {retention_seconds * MICROS}")
+        .where(f"greatest(sent_at, seen_at) >= micros - {retention}")
         .select(*RECORD)
     )
 
