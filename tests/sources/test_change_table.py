@@ -59,7 +59,7 @@ def test_existing_tables_and_files_are_kept(spark, table, namespace):
 def test_a_range_opens_only_its_days(spark, table, tmp_path):
     table.append(changes(spark, -1, 0, 10, DAY - 1, DAY, None), "first")
     # The other days' files are overwritten with made-up bytes, so opening one would fail.
-    for path in (tmp_path / "my changes").glob("*/*/*.parquet"):
+    for path in (tmp_path / "my changes").glob("event_date=*/*/*.parquet"):
         if "2025-03-14" not in str(path):
             path.write_bytes(b"not parquet")
     in_range = table.read(at(10), at(DAY))

@@ -9,10 +9,10 @@ from tests.support.folders import at
 from wakeline.functions.sql import named
 from wakeline.operators.workloads import job_workers
 from wakeline.sources.files import Folder
-from wakeline.sources.merged_table import MergedTable
+from wakeline.sources.merged_table import MergedTable, replace_periods
 from wakeline.sources.snapshots import read_snapshots
 from wakeline.sources.specs import read_job_spec
-from wakeline.sources.tables import collect_settings, replace_periods
+from wakeline.sources.tables import append_once, collect_settings
 
 COUNTS = "key string, total bigint"
 
@@ -47,6 +47,27 @@ def test_publishing_never_replaces_a_folder(spark, tmp_path):
     assert folder.read_bytes("taken/file") == b"first"
 
 
+def test_a_load_that_broke_off_between_two_partitions_is_finished_by_its_retry(spark, tmp_path, monkeypatch):
+    folder, move = Folder(spark, str(tmp_path)), Folder.move
+
+    def move_then_fail(*arguments):
+        move(*arguments)
+        raise ConnectionError("made up for the test")
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(Folder, "move", move_then_fail)
+        append_once(frame(spark, COUNTS, [("a", 1), ("b", 1)]), folder, "load", ["key"])
+    assert column(spark.read.parquet(str(tmp_path)), "key") == ["a"]
+    append_once(frame(spark, COUNTS, [("a", 2), ("b", 2)]), folder, "load", ["key"])
+    assert dict(spark.read.parquet(str(tmp_path)).select("key", "total").collect()) == {"a": 1, "b": 1}
+
+
+def test_a_load_id_cannot_be_a_path_or_a_pattern(spark, tmp_path):
+    for load_id in ("../up", "*", ""):
+        with pytest.raises(ValueError, match="a load id may hold"):
+            append_once(spark.range(1), Folder(spark, str(tmp_path)), load_id)
+
+
 def test_a_rerun_replaces_its_periods_and_keeps_the_others(spark, tmp_path):
     def store(*rows):
         hours = frame(spark, "hour timestamp, text string", [(at(hour * 3_600), text) for hour, text in rows])

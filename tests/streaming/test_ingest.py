@@ -42,7 +42,8 @@ def assert_landed_once(ingest):
 
 
 @pytest.mark.parametrize("is_columnar", [True, False])
-def test_each_batch_is_stamped_appended_committed_and_audited(ingest, is_columnar):
+def test_each_batch_is_stamped_appended_committed_and_audited(ingest, caplog, is_columnar):
+    caplog.set_level("INFO", "wakeline")
     ingest.log.is_columnar = is_columnar
     assert ingest.start(DRAIN).wait() == 2
     assert column(ingest.table.read().sort("kafka_offset"), "iceberg_written_at") == [at(100)] * 2 + [at(102)] * 2
@@ -56,9 +57,11 @@ def test_each_batch_is_stamped_appended_committed_and_audited(ingest, is_columna
         "2025-03-14T00:01:41.000000+00:00",
     )
     assert json.loads(second.commit_result_json)["totalLag"] == 0
+    assert [(row.records, row.partitions) for row in ingest.progress.batches().collect()] == [(2, 1), (2, 1)]
+    assert "g committed batch 0: 2 rows in 1 partitions, lag 2" in caplog.messages
 
 
-@pytest.mark.parametrize("step", ["write_partitions", "append_snapshots"], ids=["before commit", "before snapshot"])
+@pytest.mark.parametrize("step", ["append_once", "append_snapshots"], ids=["before commit", "before snapshot"])
 def test_a_crash_within_a_batch_doubles_nothing(ingest, monkeypatch, step):
     def crash(*arguments):
         raise ConnectionError("made up for the test")

@@ -26,7 +26,7 @@ def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     records = not_yet_landed(read_table(spark, data_dir, "log_records"), landed)
     incoming = materialize(customers.newest_with_count(customers.states_from_log(records)), "incoming")
-    table.merge(incoming.drop("changes"), "log")
+    table.merge(incoming.drop("changes"), "log", is_combined=True)
     return customers.merge_outcomes(before, table.read(), incoming)
 
 

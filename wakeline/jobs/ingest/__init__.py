@@ -17,12 +17,12 @@ from wakeline.operators.documents import offsets_documents
 from wakeline.operators.landing import Decoding
 from wakeline.operators.maintenance import reconcile
 from wakeline.operators.offsets import current_positions
-from wakeline.plans.groups import with_group_totals
+from wakeline.plans.groups import join_totals, with_group_totals
 from wakeline.schemas import LOG_RECORD, PARTITION, POSITION, RECORD, ddl
 from wakeline.sources.files import Folder
 from wakeline.sources.registry import base_schema
 from wakeline.sources.routed_tables import FALLBACK_ROUTE, RoutedChangeTables
-from wakeline.sources.tables import collect_settings, read_table, write_partitions
+from wakeline.sources.tables import append_once, collect_settings, read_table
 from wakeline.streaming.ingest import Ingest
 from wakeline.streaming.progress import DEFAULT_GROUP, ProgressStore, start_tracking
 from wakeline.streaming.runner import DRAIN, Batch, BatchStream
@@ -67,11 +67,11 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: crash the ingest between an append and its commit, restart it twice, and list what landed."""
     ingest = _ingest(Workspace(spark, "recovery-drill"), data_dir)
     with suppress(_DrillFailure):
-        replace(ingest, progress=_UnreachableProgress(spark, ingest.progress.folder.path)).start(DRAIN).wait()
+        replace(ingest, progress=_UnreachableProgress(spark, ingest.progress.path)).start(DRAIN).wait()
     ingest.start(DRAIN).wait()
     reconcile("batches of a restart without new records", 0, ingest.start(DRAIN).wait())
     landed = ingest.table.read().select(*POSITION, "op", "source_commit_scn", "event_ts", "after_json")
-    return landed.join(_committed(ingest.progress).drop("runs"), _LANDED_PARTITION, "left")
+    return join_totals(landed, _committed(ingest.progress).drop("runs"), _LANDED_PARTITION, "left")
 
 
 def stream_bounded(spark: SparkSession, data_dir: str, run_seconds: float = 0.5) -> DataFrame:
@@ -79,15 +79,14 @@ def stream_bounded(spark: SparkSession, data_dir: str, run_seconds: float = 0.5)
     ingest = _ingest(Workspace(spark, "bounded-ingest"), data_dir)
     while ingest.start().wait(run_seconds):
         pass
-    landed = ingest.table.read().groupBy(*_LANDED_PARTITION)
-    return landed.agg(
-        *named(
-            landed_rows="count(*)",
-            first_offset="min(kafka_offset)",
-            last_offset="max(kafka_offset)",
-            last_event_ts="max(event_ts)",
-        )
-    ).join(_committed(ingest.progress), _LANDED_PARTITION, "left")
+    totals = named(
+        landed_rows="count(*)",
+        first_offset="min(kafka_offset)",
+        last_offset="max(kafka_offset)",
+        last_event_ts="max(event_ts)",
+    )
+    partitions = ingest.table.read().groupBy(*_LANDED_PARTITION).agg(*totals)
+    return partitions.join(_committed(ingest.progress), _LANDED_PARTITION, "left")
 
 
 def stream_ingest_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,17 +103,10 @@ def stream_ingest_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = [row.topic for row in collect_settings(log.end_offsets().select("topic").distinct(), "topics")]
     with ThreadPoolExecutor(_CONCURRENT_STREAMS) as pool:
         list(pool.map(land_topic, topics))
-    return (
-        table.stored()
-        .groupBy("kafka_topic", "event_date")
-        .agg(
-            *named(
-                landed_rows="count(*)",
-                partitions="count(DISTINCT kafka_partition)",
-                with_after_image="count(after_json)",
-            )
-        )
+    totals = named(
+        landed_rows="count(*)", partitions="count(DISTINCT kafka_partition)", with_after_image="count(after_json)"
     )
+    return table.stored().groupBy("kafka_topic", "event_date").agg(*totals)
 
 
 def stream_progress_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,10 +127,8 @@ def skip_empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def written_from(start: str) -> DataFrame:
         table, progress = work.change_table(start), ProgressStore(spark, work / f"progress-{start}")
-        ingest = Ingest(
-            log, table, f"{work.checkpoint}/{start}", progress, replace(subscription, starting_offsets=start)
-        )
-        ingest.start(DRAIN).wait()
+        from_start = replace(subscription, starting_offsets=start)
+        Ingest(log, table, f"{work.checkpoint}/{start}", progress, from_start).start(DRAIN).wait()
         outputs = {"landed_rows": table.read(), "commits": progress.commits(), "snapshots": progress.snapshots()}
         counts = {name: rows.selectExpr("count(*)").scalar() for name, rows in outputs.items()}
         return log.read().selectExpr(f"'{start}' AS starting_offsets", "count(*) AS log_records").withColumns(counts)
@@ -202,7 +192,7 @@ def _deliver(work: Workspace, records: DataFrame) -> DataFrame:
     folder.create()
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        write_partitions(rows.selectExpr("*", f"{batch.number}L AS batch_no"), folder.path, ["batch_no"])
+        append_once(rows.selectExpr("*", f"{batch.number}L AS batch_no"), folder, batch.label)
 
     BatchStream(records, work.checkpoint, store, DRAIN).wait()
     return work.spark.read.schema(ddl({**LOG_RECORD, "batch_no": "bigint"})).parquet(folder.path)

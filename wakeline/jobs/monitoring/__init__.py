@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import incidents, monitoring
 from wakeline.plans.scratch import scratch_path
-from wakeline.sources.tables import read_table, replace_periods
+from wakeline.sources.merged_table import replace_periods
+from wakeline.sources.tables import read_table
 
 
 def offset_samples(

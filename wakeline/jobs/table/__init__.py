@@ -14,6 +14,7 @@ from wakeline.operators.landing import land, stamp_write_time
 from wakeline.operators.maintenance import compact, erase_deleted
 from wakeline.plans.scratch import scratch_path
 from wakeline.sources.change_table import ParquetChangeTable, write_by_event_day
+from wakeline.sources.files import Folder
 from wakeline.sources.tables import read_table
 
 _HISTORY = "history"
@@ -24,7 +25,7 @@ def ensure_change_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create namespace and table over change files that no catalog knows, and count each topic through the catalog."""
     work = Workspace(spark, "adopted-table")
     name, location = work.table_address("changes")
-    write_by_event_day(read_table(spark, data_dir, "landed_changes"), location, _HISTORY)
+    write_by_event_day(read_table(spark, data_dir, "landed_changes"), Folder(spark, location), _HISTORY)
     ParquetChangeTable(spark, name, location).ensure()
     return spark.table(name).groupBy("kafka_topic").agg(*named(landed_rows="count(*)", **_EVENT_SPAN))
 

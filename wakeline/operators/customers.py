@@ -140,42 +140,25 @@ def versions(landed: DataFrame) -> DataFrame:
 def daily_totals(landed: DataFrame) -> DataFrame:
     """End-of-day customers and credit by status on every write day, in hindsight and as known then.
 
-    Customers are never multiplied by days. Each is reduced to one change per day and then to spans of
-    days, and only the totals of equal spans are laid out over the calendar.
+    Customers are never multiplied by days: they are reduced to totals per span of days first. Those are
+    only ever added, because taking large amounts away again would leave floating-point residue.
     """
-    known_from = utc_date("greatest(event_ts, iceberg_written_at)")
-    views = (
-        effective_changes(landed, ["status", "credit_limit"])
-        .where("event_ts IS NOT NULL")
-        .selectExpr(
-            "customer_id",
-            f"struct({_VERSION}, is_delete, after.status, after.credit_limit) AS change",
-            f"stack(2, true, {utc_date('event_ts')}, false, {known_from}) AS (in_hindsight, since)",
-        )
-    )
-    by_day = "PARTITION BY customer_id, in_hindsight ORDER BY since"
-    spans = (
-        views.groupBy("customer_id", "in_hindsight", "since")
-        .agg(*named(change="max(change)"))
-        .selectExpr(
-            "in_hindsight", "since", f"lead(since) OVER ({by_day}) AS until", f"max(change) OVER ({by_day}) AS state"
-        )
-        .where("NOT state.is_delete")
-        .groupBy(*named(status="state.status"), "since", "until")
-        .agg(
-            *named(
-                customers="count_if(in_hindsight)",
-                credit_total="sum(if(in_hindsight, coalesce(state.credit_limit, 0D), 0D))",
-                known_customers="count_if(NOT in_hindsight)",
-            )
-        )
+    measures = ("customers", "credit_total", "known_customers")
+    # Spans with the same start overlap. Summing from the longest down turns them into adjoining ones.
+    longest_first = "OVER (PARTITION BY status, since ORDER BY until DESC NULLS FIRST)"
+    adjoining = _status_spans(landed).selectExpr(
+        "status",
+        f"coalesce(lead(until) {longest_first}, since) AS first_day",
+        "until",
+        *(f"sum({name}) {longest_first} AS {name}" for name in measures),
     )
     calendar = landed.selectExpr(f"collect_set({utc_date('iceberg_written_at')})").scalar()
+    covered = "filter(calendar, day -> day >= first_day AND coalesce(day < until, true))"
     return (
-        spans.withColumn("calendar", calendar)
-        .selectExpr("*", "explode(filter(calendar, day -> day >= since AND coalesce(day < until, true))) AS state_date")
+        adjoining.withColumn("calendar", calendar)
+        .selectExpr("*", f"explode({covered}) AS state_date")
         .groupBy("state_date", "status")
-        .agg(*named(**{name: f"sum({name})" for name in ("customers", "credit_total", "known_customers")}))
+        .agg(*named(**{name: f"sum({name})" for name in measures}))
     )
 
 
@@ -226,3 +209,33 @@ def identity_clusters(landed: DataFrame) -> DataFrame:
         .selectExpr("customer_id", "coalesce(component, customer_id) AS cluster_id")
     )
     return with_group_totals(members, ["cluster_id"], cluster_size="count(*)")
+
+
+def _status_spans(landed: DataFrame) -> DataFrame:
+    """Totals of the customers who held a status from the day ``since`` to the day before ``until``.
+
+    A change counts from its event day in hindsight, and otherwise from when it was also written. Only
+    each day's last change is kept, so a customer's window holds one row per day however busy they are.
+    """
+    known_from = utc_date("greatest(event_ts, iceberg_written_at)")
+    by_day = "OVER (PARTITION BY customer_id, in_hindsight ORDER BY since)"
+    totals = named(
+        customers="count_if(in_hindsight)",
+        credit_total="sum(if(in_hindsight, coalesce(state.credit_limit, 0D), 0D))",
+        known_customers="count_if(NOT in_hindsight)",
+    )
+    return (
+        effective_changes(landed, ["status", "credit_limit"])
+        .where("event_ts IS NOT NULL")
+        .selectExpr(
+            "customer_id",
+            f"struct({_VERSION}, is_delete, after.status, after.credit_limit) AS change",
+            f"stack(2, true, {utc_date('event_ts')}, false, {known_from}) AS (in_hindsight, since)",
+        )
+        .groupBy("customer_id", "in_hindsight", "since")
+        .agg(*named(change="max(change)"))
+        .selectExpr("in_hindsight", "since", f"lead(since) {by_day} AS until", f"max(change) {by_day} AS state")
+        .where("NOT state.is_delete")
+        .groupBy(*named(status="state.status"), "since", "until")
+        .agg(*totals)
+    )

@@ -38,12 +38,9 @@ def with_broken_rules(landed: DataFrame) -> DataFrame:
 def resent_changes(landed: DataFrame) -> DataFrame:
     """Copies of one change that landed under different offsets, each pointing to the earliest."""
     content = digest(f"to_json(struct(kafka_topic, {listed(name for name in ENVELOPE_COLUMNS if name != 'event_ts')}))")
+    has_image = "before_json IS NOT NULL OR after_json IS NOT NULL"
     changes = (
-        first_written(
-            landed.selectExpr(
-                "*", f"{content} AS content", "coalesce(before_json, after_json) IS NOT NULL AS has_image"
-            )
-        )
+        first_written(landed.selectExpr("*", f"{content} AS content", f"{has_image} AS has_image"))
         .where("has_image")
         .selectExpr("kafka_topic", "content", "struct(kafka_timestamp, kafka_partition, kafka_offset) AS sent")
     )

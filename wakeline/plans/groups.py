@@ -17,7 +17,7 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate with one row per key. Null keys match each other.
+    """Join rows to a table with one row per key, usually an aggregate. Null keys match each other.
 
     Adaptive execution splits a hot join key only if both inputs come straight from a shuffle,
     which an aggregate on the join key does not. Joining on a struct of the keys gives the aggregate

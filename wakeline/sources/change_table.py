@@ -10,7 +10,7 @@ from wakeline.functions.sql import quoted
 from wakeline.functions.times import instant, utc_date
 from wakeline.schemas import CHANGE, ddl
 from wakeline.sources.files import Folder
-from wakeline.sources.tables import write_partitions
+from wakeline.sources.tables import append_once
 
 LAYOUT = {"event_date": "date", "load_id": "string"}
 
@@ -33,8 +33,8 @@ class ChangeTable(Protocol):
 class ParquetChangeTable:
     """A change table of plain Parquet files, partitioned by event day and, below that, by load.
 
-    Plain Parquet has no transactions. Giving each load its own partitions makes a retry replace
-    the earlier attempt, and lets several streams write at once.
+    Plain Parquet has no transactions. Giving each load its own partitions lets a retry finish what an
+    earlier attempt began, and lets several streams write at once.
 
     Args:
         name: ``namespace.table`` in the session's catalog.
@@ -61,7 +61,7 @@ class ParquetChangeTable:
 
     def append(self, changes: DataFrame, load_id: str) -> None:
         """Append rows by column name. Repeating a load id leaves that load's rows there once."""
-        write_by_event_day(changes.selectExpr(*self.columns), self.folder.path, load_id)
+        write_by_event_day(changes.selectExpr(*self.columns), self.folder, load_id)
         self.register(load_id)
 
     def register(self, load_id: str) -> None:
@@ -111,13 +111,13 @@ class IcebergChangeTable:
         return _event_range(self.spark.table(self.name), start, end)
 
 
-def write_by_event_day(changes: DataFrame, path: str, load_id: str, tables_by: Sequence[str] = ()) -> None:
+def write_by_event_day(changes: DataFrame, folder: Folder, load_id: str, tables_by: Sequence[str] = ()) -> None:
     """Write one load in the layout of ``ParquetChangeTable``, to one table for each value of ``tables_by``.
 
     The rebalance gives a quiet day one file and splits a busy day over as many tasks as it needs.
     """
-    laid_out = changes.selectExpr("*", f"{utc_date('event_ts')} AS event_date", f"{quoted(load_id)} AS load_id")
-    write_partitions(laid_out.hint("rebalance", *tables_by, "event_date"), path, [*tables_by, *LAYOUT])
+    dated = changes.selectExpr("*", f"{utc_date('event_ts')} AS event_date")
+    append_once(dated.hint("rebalance", *tables_by, "event_date"), folder, load_id, [*tables_by, "event_date"])
 
 
 def event_days(stored: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:

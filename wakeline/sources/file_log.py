@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.sql import listed, named
 from wakeline.operators.documents import offsets_documents, read_offsets
+from wakeline.plans.groups import join_totals
 from wakeline.plans.ordered import Ordering, Running
 from wakeline.schemas import LOG_RECORD, PARTITION, RECORD, ddl
 from wakeline.sources.files import Folder
@@ -22,6 +23,9 @@ _EXTENTS = "topic string, log_partition int, end_offset bigint, start_offset big
 
 _PRODUCER_TIME = 0
 
+# Records that use this share of the offsets they span are evenly spread, and can be split without sampling.
+_DENSE_SHARE = 0.8
+
 
 class FileLog:
     """A log in a folder. It takes one writer at a time and any number of readers.
@@ -124,7 +128,7 @@ class FileLog:
         existing = self.end_offsets().groupBy("topic").agg(*named(_existing="sort_array(collect_list(log_partition))"))
         partitions = f"coalesce(_existing, sequence(0, {self.new_topic_partitions - 1}))"
         spread = f"if(record_key IS NULL, xxhash64({listed(outgoing.order)}), xxhash64(binary(record_key)))"
-        return outgoing.rows.join(existing, "topic", "left").selectExpr(
+        return join_totals(outgoing.rows, existing, ["topic"], "left").selectExpr(
             "* EXCEPT (_existing)",
             "_existing IS NULL AS _is_new",
             f"{partitions}[int(pmod({spread}, size({partitions})))] AS log_partition",
@@ -149,8 +153,7 @@ class FileLog:
         """Deal records out by relative position, so that each batch takes a like share of every partition."""
         tasks = self._segments.tasks_for(count)
         progress = "(double(log_offset) - start_offset) / greatest(double(end_offset) - start_offset, 1)"
-        if span <= 1.25 * count:
-            # With few gaps in the offsets, positions are evenly spread and need no sampling pass.
+        if count >= _DENSE_SHARE * span:
             dealt = rows.repartitionById(tasks, F.expr(f"least(int({progress} * {tasks}), {tasks - 1})"))
         else:
             dealt = rows.repartitionByRange(tasks, F.expr(progress), *RECORD)

@@ -60,13 +60,18 @@ class Folder:
         """Set the modification time."""
         self._files.setTimes(self._resolve(name), millis, -1)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder to a name that is not taken."""
+        self.create(new_name.rpartition("/")[0])
+        if self.exists(new_name) or not self._files.rename(self._resolve(name), self._resolve(new_name)):
+            raise FileExistsError(f"could not publish {self / new_name}; is another writer at work?")
+
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
         """Yield the name of a draft folder, which becomes ``name`` in one rename if all goes well."""
         draft = f"draft-{uuid.uuid4().hex}"
         yield draft
-        if self.exists(name) or not self._files.rename(self._resolve(draft), self._resolve(name)):
-            raise FileExistsError(f"could not publish {self / name}; is another writer at work?")
+        self.move(draft, name)
 
     def _resolve(self, name: str):
         return self._path_type(self / name)

@@ -1,9 +1,13 @@
 """A keyed Parquet table that takes upserts at a cost that depends on their size, not on its own."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.functions.times import instant, utc_now
+from wakeline.plans.groups import with_group_totals
+from wakeline.schemas import ddl
 from wakeline.sources.files import Folder
 from wakeline.sources.tables import read_paths
 
@@ -35,14 +39,18 @@ class MergedTable:
         """Tell whether a merge or replacement with this label has finished."""
         return any(_label(version) == label for version in self._versions())
 
-    def merge(self, rows: DataFrame, label: str) -> None:
-        """Upsert the rows, unless that has been done under this label already."""
+    def merge(self, rows: DataFrame, label: str, is_combined: bool = False) -> None:
+        """Upsert the rows, unless that has been done under this label already.
+
+        Args:
+            is_combined: The rows are already one per key, which saves a shuffle.
+        """
         if self.has(label):
             return
         if len(self._live_versions()) >= self.max_increments:
             self._write(self.combine(self.read_uncombined().unionByName(rows)), "base", label)
         else:
-            self._write(self.combine(rows), "increment", label)
+            self._write(rows if is_combined else self.combine(rows), "increment", label)
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make the rows the table's whole content, unless that has been done under this label already."""
@@ -73,5 +81,17 @@ class MergedTable:
         return versions[max(bases, default=0) :]
 
 
+def replace_periods(rows: DataFrame, path: str, period: str) -> DataFrame:
+    """Replace the stored rows that share a value of the column ``period`` with the new ones; return the table."""
+
+    def newest(stored: DataFrame) -> DataFrame:
+        return with_group_totals(stored, [period], last="max(stored_at)").where("stored_at = last").drop("last")
+
+    stamped = rows.selectExpr("*", f"{instant(utc_now())} AS stored_at")
+    table = MergedTable(rows.sparkSession, path, ddl(dict(stamped.dtypes)), newest)
+    table.merge(stamped, uuid.uuid4().hex, is_combined=True)
+    return table.read().drop("stored_at")
+
+
 def _label(version: str) -> str:
     return version.split("-", 2)[2]

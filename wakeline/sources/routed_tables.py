@@ -45,7 +45,7 @@ class RoutedChangeTables:
 
     def append(self, changes: DataFrame, load_id: str) -> None:
         """Append each row to its source's table, in one pass however many tables there are."""
-        write_by_event_day(changes.selectExpr(*CHANGE, f"{_ROUTE} AS route"), self.folder.path, load_id, ["route"])
+        write_by_event_day(changes.selectExpr(*CHANGE, f"{_ROUTE} AS route"), self.folder, load_id, ["route"])
         written = self.folder.glob(f"route=*/event_date=*/load_id={load_id}")
         for route in {name.split("/")[0].removeprefix("route=") for name in written}:
             self.table(route).register(load_id)

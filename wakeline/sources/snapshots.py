@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.functions.sql import quoted
 from wakeline.schemas import OFFSET_SNAPSHOT, ddl
-from wakeline.sources.tables import write_partitions
+from wakeline.sources.files import Folder
+from wakeline.sources.tables import append_once
 
 
 def append_snapshots(snapshots: DataFrame, path: str, load_id: str) -> None:
     """Add snapshots as compact JSON lines. Repeating a load id leaves its snapshots there once."""
-    write_partitions(snapshots.selectExpr("*", f"{quoted(load_id)} AS load_id"), path, ["load_id"], "json")
+    append_once(snapshots, Folder(snapshots.sparkSession, path), load_id, file_format="json")
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:

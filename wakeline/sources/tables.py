@@ -1,13 +1,16 @@
 """Reading the tables of a data folder, and writing results."""
 
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from wakeline.functions.times import utc_date
 from wakeline.schemas import TABLES, ddl
 from wakeline.sources.files import Folder
 
+_LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its fixed schema."""
@@ -28,30 +31,26 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet") -> None:
-    """Store rows in a partitioned folder so that doing it again gives the same folder.
-
-    Only the partitions that the rows fall into are replaced. Each write stages its files apart, so
-    writers of different partitions can run at the same time.
-    """
-    writer = rows.write.format(file_format).partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
-
-
-def replace_periods(rows: DataFrame, path: str, period: str) -> DataFrame:
-    """Replace the stored rows that share a value of the time column ``period`` with the new ones.
+def append_once(
+    rows: DataFrame, folder: Folder, load_id: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> None:
+    """Add rows to a folder, in partitions ``<partition_by>/load_id=<load_id>``, unless it has that load already.
 
-    The table is partitioned by UTC day, and only the days concerned are rewritten. Returns the whole table.
+    The rows are written to a hidden folder, marked complete, and then moved into place. A retry after any
+    failure therefore either starts afresh or finishes the moves; no visible file is ever replaced. Different
+    loads can be written at the same time.
     """
-    spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
-    days = rows.selectExpr("*", f"{utc_date(period)} AS utc_day")
-    reader = spark.read.schema(days.schema)
-    if folder.glob("utc_day=*"):
-        periods = days.select("utc_day", period).distinct()
-        same_days = reader.parquet(folder.path).join(periods, "utc_day", "semi")
-        days = days.unionByName(same_days.join(periods, period, "anti"))
-    write_partitions(days.hint("rebalance", "utc_day"), folder.path, ["utc_day"])
-    return reader.parquet(folder.path).drop("utc_day")
+    if not _LOAD_ID.fullmatch(load_id):
+        raise ValueError(f"a load id may hold letters, digits, hyphens and underscores only: {load_id}")
+    levels = [*partition_by, "load_id"]
+    finished = folder.glob(f"_loads/{load_id}/*/_complete")
+    attempt = finished[0].removesuffix("/_complete") if finished else f"_loads/{load_id}/{uuid.uuid4().hex}"
+    if not finished:
+        writer = rows.selectExpr("*", f"'{load_id}' AS load_id").write.format(file_format)
+        writer.partitionBy(*levels).save(folder / attempt)
+        folder.create(f"{attempt}/_complete")
+    for partition in folder.glob("/".join([attempt, *(f"{level}=*" for level in levels)])):
+        folder.move(partition, partition.removeprefix(f"{attempt}/"))
 
 
 def collect_settings(rows: DataFrame, what: str, limit: int = 10_000) -> list[Row]:

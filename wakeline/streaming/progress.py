@@ -7,7 +7,7 @@ import logging
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.sql import named, quoted
 from wakeline.functions.times import epoch_micros, instant, utc_now
@@ -17,7 +17,7 @@ from wakeline.schemas import OFFSET_COMMIT, PARTITION, ddl
 from wakeline.sources.files import Folder
 from wakeline.sources.log import Log, Subscription
 from wakeline.sources.snapshots import append_snapshots, read_snapshots
-from wakeline.sources.tables import write_partitions
+from wakeline.sources.tables import append_once
 from wakeline.streaming.runner import TRIGGER_SECONDS, Batch, BatchStream
 
 DEFAULT_GROUP = "lake-ingest"
@@ -31,43 +31,48 @@ class ProgressStore:
     """A folder with the ``commits`` and ``snapshots`` of a consumer group; groups may share one."""
 
     def __init__(self, spark: SparkSession, path: str, consumer_group: str = DEFAULT_GROUP):
-        self.spark, self.consumer_group = spark, consumer_group
-        self.folder = Folder(spark, path)
-        for name in ("commits", "snapshots"):
-            self.folder.create(name)
+        self.spark, self.path, self.consumer_group = spark, path, consumer_group
+        self._commits, self._snapshots = Folder(spark, f"{path}/commits"), Folder(spark, f"{path}/snapshots")
+        self._commits.create()
+        self._snapshots.create()
 
     def record(self, records: DataFrame, ends: DataFrame, batch: Batch, at: datetime) -> None:
-        """Commit a batch's next offsets, then store a snapshot of them and their lag behind ``ends``.
+        """Commit a batch's next offsets, store a snapshot of them and their lag behind ``ends``, and log both.
 
-        A replayed batch replaces what its earlier attempt recorded.
+        A replayed batch adds only what its earlier attempt did not get to.
         """
-        totals = Observation()
         commits = next_offsets(records).selectExpr(
             "*",
             f"{epoch_micros(at)}L AS commit_seq",
             f"{quoted(self.consumer_group)} AS consumer_group",
             f"{instant(at)} AS committed_at",
             f"{quoted(batch.query.runId)} AS run_id",
-            f"{quoted(batch.label)} AS load_id",
         )
-        observed = commits.observe(totals, *named(rows="sum(records)", partitions="count(*)"))
-        write_partitions(observed, self.folder / "commits", ["load_id"])
+        append_once(commits, self._commits, batch.label)
 
-        stored = self.spark.read.schema(_COMMIT).parquet(self.folder / f"commits/load_id={batch.label}")
+        stored = self.spark.read.schema(_COMMIT).parquet(self._commits / f"load_id={batch.label}")
+        with_ends = stored.join(ends, list(PARTITION), "left")
         file_name = f"{epoch_micros(at) // 1000}-{uuid.uuid4().hex}.json"
-        snapshot = snapshots_of(stored.join(ends, list(PARTITION), "left"))
-        append_snapshots(
-            snapshot.selectExpr(f"'{file_name}' AS file_name", "*"), self.folder / "snapshots", batch.label
-        )
-        logger.info("%s committed batch %d: %s", self.consumer_group, batch.number, totals.get)
+        snapshot = snapshots_of(with_ends).selectExpr(f"'{file_name}' AS file_name", "*")
+        append_snapshots(snapshot, self._snapshots.path, batch.label)
+
+        if logger.isEnabledFor(logging.INFO):
+            totals = with_ends.selectExpr("sum(records)", "count(*)", "sum(greatest(end_offset - next_offset, 0))")
+            message = "%s committed batch %d: %d rows in %d partitions, lag %d"
+            logger.info(message, self.consumer_group, batch.number, *totals.first())
 
     def commits(self) -> DataFrame:
         """All commits, with the ``records`` that each covers and the ``run_id`` of the run that made it."""
-        return self.spark.read.schema(_COMMIT).option("recursiveFileLookup", True).parquet(self.folder / "commits")
+        return self.spark.read.schema(_COMMIT).option("recursiveFileLookup", True).parquet(self._commits.path)
+
+    def batches(self) -> DataFrame:
+        """The rows and the number of partitions of every committed batch."""
+        calls = self.commits().groupBy("consumer_group", "run_id", "committed_at")
+        return calls.agg(*named(records="sum(records)", partitions="count(*)"))
 
     def snapshots(self) -> DataFrame:
         """All audit snapshots."""
-        return read_snapshots(self.spark, self.folder / "snapshots")
+        return read_snapshots(self.spark, self._snapshots.path)
 
 
 def start_tracking(
