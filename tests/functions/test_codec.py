@@ -17,8 +17,10 @@ from wakeline.functions.descriptors import MessageSchema, envelope_schema
 from wakeline.functions.frames import frame_length, frame_schema_id, framed
 from wakeline.functions.protobuf_batches import message_class, parse_batch, serialize_batch
 from wakeline.operators.landing import Decoding, land
+from wakeline.operators.wire import encode_envelopes, outbox_envelopes
 from wakeline.sources.registry import base_schema, schema_from_file
 from wakeline.sources.tables import read_table
+from wakeline.streaming.runner import DRAIN, BatchStream
 
 ENVELOPE = message_class(envelope_schema().descriptor_set, envelope_schema().message_name)
 ENVELOPE_TYPE = to_arrow_type(envelope_schema().struct_type())
@@ -136,6 +138,17 @@ def test_other_message_types_survive_encoding_and_decoding(spark, tmp_path):
     assert column(rows.withColumn("received", codec.decode(codec.encode("sent"))), "received") == orders
 
 
+def test_a_stream_is_encoded_and_decoded_like_a_table(spark, folders, tmp_path):
+    def there_and_back(outbox):
+        return encode_envelopes(outbox_envelopes(outbox), Codec()).withColumn("read", Codec().decode("record_value"))
+
+    table = read_table(spark, folders["awkward"], "outbox_envelopes")
+    stream = spark.readStream.schema(table.schema).parquet(f"{folders['awkward']}/outbox*")
+    streamed = []
+    BatchStream(there_and_back(stream), str(tmp_path), lambda rows, _: streamed.extend(rows.collect()), DRAIN).wait()
+    assert streamed == there_and_back(table).collect()
+
+
 def test_only_the_requested_fields_are_decoded():
     pruned = envelope_schema().struct_type(["op", "after.id", "source.table", "source.db"])
     assert pruned.simpleString() == "struct<after:struct<id:string>,source:struct<db:string,table:string>,op:string>"

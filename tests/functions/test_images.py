@@ -1,5 +1,7 @@
 """Reading JSON row images. The malformed ones are made up for the tests."""
 
+import random
+
 from tests.support.awkward import NOT_IMAGES
 from tests.support.builders import column, frame
 from wakeline.functions.images import with_customer, with_image, with_image_fields
@@ -38,6 +40,14 @@ def test_fields_keep_numbers_as_written_and_unescape_strings(spark):
     assert fields(spark, image) == [{**expected, "g": '[1.5,{"x":2.5}]'}]
 
 
+def test_any_single_number_stays_as_written(spark):
+    rng = random.Random(9)
+    wholes = [str(rng.randrange(10**digits)) for digits in range(12) for _ in range(20)]
+    tails = ["", ".0", ".00", ".5", ".50", ".001", ".002", ".0001", ".35", ".123456789012345678", "e2", ".0E7"]
+    numbers = [f"{sign}{whole}{tail}" for sign in ("", "-") for whole in wholes for tail in tails]
+    assert [image["n"] for image in fields(spark, *(f'{{"n":{number}}}' for number in numbers))] == numbers
+
+
 def test_the_last_of_a_repeated_key_wins(spark):
     assert fields(spark, '{"id":"a","x":1,"id":"b"}') == [{"x": "1", "id": "b"}]
 

@@ -3,6 +3,8 @@
 from unittest.mock import MagicMock, Mock
 
 from tests.support.builders import frame
+from wakeline.functions.codec import Codec
+from wakeline.operators.wire import outbox_records
 from wakeline.schemas import LOG_RECORD
 from wakeline.sources.change_table import IcebergChangeTable
 from wakeline.sources.kafka_log import KafkaLog
@@ -32,6 +34,23 @@ def test_kafka_subscription_and_columns(spark):
     }
 
 
+def test_kafka_publishing_sends_keyed_values_with_the_producer_defaults(spark, monkeypatch):
+    sent, writer = [], Mock()
+    outbox = frame(spark, "outbox_envelopes", [{"envelope_id": 1, "topic": "a", "record_key": "k", "op": "u"}] * 2)
+    monkeypatch.setattr(type(outbox), "write", property(lambda rows: sent.extend(rows.collect()) or writer))
+
+    assert KafkaLog(spark, "broker.test:9092", {"acks": "1"}).publish(outbox_records(outbox, Codec()), "unused") == 1
+    assert [(row.topic, row.key, row.value, row.headers[0].key) for row in sent] == [
+        ("a", b"k", b"\x22\x01u", "content-type")
+    ]
+    assert writer.format.return_value.options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "broker.test:9092",
+        "kafka.acks": "1",
+        "kafka.compression.type": "lz4",
+        "kafka.linger.ms": "20",
+    }
+
+
 def test_kafka_ends_come_from_the_querys_progress(spark):
     log = KafkaLog(spark, "broker.test:9092")
     query = Mock(lastProgress=Mock(sources=[Mock(latestOffset='{"a":{"1":7,"0":4294967296}}')]))

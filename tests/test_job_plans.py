@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support.builders import plan_of
-from tests.test_jobs import JOBS, check_result
+from tests.support.jobs import JOBS, check_result
 
 # Jobs whose work is one plan, which they return without running it.
 RELATIONAL = (

@@ -20,14 +20,16 @@ _ACCEPTED = {
     "double": "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
 }
 
-# Finds the top-level members that are numbers with a fraction or an exponent. Each match starts
-# where the last one ended and steps over strings, integers and nested values, so that digits
-# inside those are left alone.
+# Finds any number that the parser might reformat. The likes of 5000.0 and 12.35 are safe from that.
+_UNUSUAL_NUMBER = r":\s*+(?:-0|-?(?!\d{1,7}\.(?:0|\d{0,2}[1-9])[,}])\d++[.eE])"
+
+# Finds the top-level members that are numbers. Each match starts where the last one ended and steps
+# over strings and nested values, so that digits inside those are left alone.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FLAT = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++)*+[\]}}]'
 _NESTED = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{_FLAT})*+[\]}}]'
-_SKIPPED = rf'(?:\A\s*+\{{)?(?:{_STRING}|[^"\d\[{{-]++|-?\d++(?![.eE])|{_NESTED})*+'
-_FRACTIONAL_MEMBER = rf"\G((?>{_SKIPPED}))(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}}])"
+_SKIPPED = rf'(?:\A\s*+\{{)?(?:{_STRING}|[^"\d\[{{-]++|{_NESTED})*+'
+_NUMBER_MEMBER = rf"\G((?>{_SKIPPED}))(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}}])"
 
 
 def with_image(rows: DataFrame, name: str, text: str, members: Sequence[str] = ("id",)) -> DataFrame:
@@ -47,7 +49,8 @@ def with_image_fields(rows: DataFrame, name: str, text: str) -> DataFrame:
     Strings are unescaped; numbers and booleans stay as written. The parser would reformat ``1.50``
     to ``1.5``, so such numbers are put in quotes first. The map is null without an image.
     """
-    as_written = f"""regexp_replace({text}, r'{_FRACTIONAL_MEMBER}', '$1"$2"')"""
+    protected = f"""regexp_replace({text}, r'{_NUMBER_MEMBER}', '$1"$2"')"""
+    as_written = f"if({text} RLIKE r'{_UNUSUAL_NUMBER}', {protected}, {text})"
     return (
         with_json(rows, "_fields", as_written, "map<string, string>")
         .selectExpr("* EXCEPT (_fields)", "map_entries(_fields) AS _entries")

@@ -18,7 +18,7 @@ from wakeline.operators.landing import Decoding
 from wakeline.operators.maintenance import reconcile
 from wakeline.operators.offsets import current_positions
 from wakeline.plans.groups import join_totals, with_group_totals
-from wakeline.schemas import LOG_RECORD, PARTITION, POSITION, RECORD, ddl
+from wakeline.schemas import PARTITION, POSITION, RECORD, ddl
 from wakeline.sources.files import Folder
 from wakeline.sources.registry import base_schema
 from wakeline.sources.routed_tables import FALLBACK_ROUTE, RoutedChangeTables
@@ -74,11 +74,13 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_totals(landed, _committed(ingest.progress).drop("runs"), _LANDED_PARTITION, "left")
 
 
-def stream_bounded(spark: SparkSession, data_dir: str, run_seconds: float = 0.5) -> DataFrame:
+def stream_bounded(spark: SparkSession, data_dir: str, run_seconds: float = 0.5, min_runs: int = 2) -> DataFrame:
     """Land the log in successive time-limited runs that share a checkpoint; sum up each partition."""
     ingest = _ingest(Workspace(spark, "bounded-ingest"), data_dir)
-    while ingest.start().wait(run_seconds):
-        pass
+    runs = 0
+    while runs < min_runs or not ingest.progress.has_reached(ingest.log.end_offsets()):
+        ingest.start().wait(run_seconds)
+        runs += 1
     totals = named(
         landed_rows="count(*)",
         first_offset="min(kafka_offset)",
@@ -180,14 +182,13 @@ def _committed(progress: ProgressStore) -> DataFrame:
 def _scan(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     work = Workspace(spark, "scan")
     log, subscription = work.retained_log(data_dir, batches=1)
-    delivered = _deliver(work, log.stream(replace(subscription, **settings), work.checkpoint))
-    return delivered.selectExpr(
-        *RECORD, "log_ts", "hex(record_key) AS key_hex", "octet_length(record_value) AS value_bytes"
-    )
+    records = log.stream(replace(subscription, **settings), work.checkpoint)
+    described = ("log_ts", "hex(record_key) AS key_hex", "octet_length(record_value) AS value_bytes")
+    return _deliver(work, records.selectExpr(*RECORD, *described)).drop("batch_no", "load_id")
 
 
 def _deliver(work: Workspace, records: DataFrame) -> DataFrame:
-    """Drain a stream of log records into a folder, and read them back with the ``batch_no`` that brought each."""
+    """Drain a stream into a folder, and read its rows back with the ``batch_no`` that brought each."""
     folder = Folder(work.spark, work / "delivered")
     folder.create()
 
@@ -195,4 +196,4 @@ def _deliver(work: Workspace, records: DataFrame) -> DataFrame:
         append_once(rows.selectExpr("*", f"{batch.number}L AS batch_no"), folder, batch.label)
 
     BatchStream(records, work.checkpoint, store, DRAIN).wait()
-    return work.spark.read.schema(ddl({**LOG_RECORD, "batch_no": "bigint"})).parquet(folder.path)
+    return work.spark.read.schema(ddl({**dict(records.dtypes), "batch_no": "bigint"})).parquet(folder.path)

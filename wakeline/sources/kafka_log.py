@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.functions.sql import named
 from wakeline.operators.documents import read_offsets
 from wakeline.schemas import PARTITION
 from wakeline.sources.log import Outgoing, Subscription
@@ -61,13 +61,12 @@ class KafkaLog:
 
         All tasks send at the same time, so the order of sending holds only within each task.
         """
-        sent = Observation()
-        records = outgoing.encode(outgoing.rows.sortWithinPartitions(*outgoing.order)).selectExpr(
+        records = outgoing.encode(outgoing.rows.sortWithinPartitions(*map(F.expr, outgoing.order))).selectExpr(
             "topic", "binary(record_key) AS key", "record_value AS value", "headers"
         )
-        writer = records.observe(sent, *named(records="count(*)")).write.format("kafka").mode("append")
-        writer.options(**_prefixed({**PRODUCER_DEFAULTS, **self._client_settings})).save()
-        return sent.get["records"]
+        settings = _prefixed({**PRODUCER_DEFAULTS, **self._client_settings})
+        records.write.format("kafka").options(**settings).mode("append").save()
+        return outgoing.rows.count()
 
 
 def _prefixed(settings: Mapping[str, str]) -> dict[str, str]:

@@ -35,7 +35,7 @@ class Outgoing:
     Attributes:
         rows: One row per record, with ``topic``, ``record_key``, ``log_ts`` and whatever ``encode``
             reads. A log shuffles only these narrow rows.
-        order: Columns that give the order of sending and identify a row.
+        order: Expressions that give the order of sending and identify a row.
         chunk: Expression that never falls along that order, with a bounded number of rows per value.
         encode: Row-wise step that adds ``record_value`` and ``headers``.
     """

@@ -59,12 +59,15 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later merges do not change the result."""
-        stored = self.read_uncombined()
-        return self.combine(stored) if len(self._live_versions()) > 1 else stored
+        versions = self._live_versions()
+        return self.combine(self._read(versions)) if len(versions) > 1 else self._read(versions)
 
     def read_uncombined(self) -> DataFrame:
         """The stored rows, possibly several per key, for readers that filter before they combine."""
-        return read_paths(self.spark, self.schema, [self.folder / version for version in self._live_versions()])
+        return self._read(self._live_versions())
+
+    def _read(self, versions: list[str]) -> DataFrame:
+        return read_paths(self.spark, self.schema, [self.folder / version for version in versions])
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         versions = self._versions()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.functions.sql import named, quoted
 from wakeline.functions.times import epoch_micros, instant, utc_now
 from wakeline.operators.audit import snapshots_of
-from wakeline.operators.offsets import next_offsets
+from wakeline.operators.offsets import current_positions, next_offsets
 from wakeline.schemas import OFFSET_COMMIT, PARTITION, ddl
 from wakeline.sources.files import Folder
 from wakeline.sources.log import Log, Subscription
@@ -65,6 +65,12 @@ class ProgressStore:
         """All commits, with the ``records`` that each covers and the ``run_id`` of the run that made it."""
         return self.spark.read.schema(_COMMIT).option("recursiveFileLookup", True).parquet(self._commits.path)
 
+    def has_reached(self, ends: DataFrame) -> bool:
+        """Tell whether the group has committed up to the ``end_offset`` of every partition in ``ends``."""
+        positions = current_positions(self.commits().where(f"consumer_group = {quoted(self.consumer_group)}"))
+        compared = ends.join(positions, list(PARTITION), "left")
+        return compared.where("committed_offset IS NULL OR committed_offset < end_offset").isEmpty()
+
     def batches(self) -> DataFrame:
         """The rows and the number of partitions of every committed batch."""
         calls = self.commits().groupBy("consumer_group", "run_id", "committed_at")
