@@ -7,9 +7,9 @@ from tests.support.builders import change, frame
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.folders import at
 from wakeline.jobs.workspace import Workspace
-from wakeline.operators import maintenance
-from wakeline.operators.daily_counts import DailyCounts
-from wakeline.operators.ingest_health import changing_customers
+from wakeline.maintenance import rewrites
+from wakeline.maintenance.daily_counts import DailyCounts
+from wakeline.maintenance.reconciliation import ReconciliationError
 from wakeline.schemas import CHANGE
 from wakeline.sources.change_table import ParquetChangeTable
 from wakeline.sources.tables import read_table
@@ -31,8 +31,8 @@ def test_daily_counts_do_not_depend_on_cuts_or_repeats(spark, landed, tmp_path):
 
 def test_compaction_leaves_one_file_per_quiet_day_and_nothing_more_to_remove(spark, landed):
     work = Workspace(spark, "test")
-    once = maintenance.compact(landed.repartition(8), *work.table_address("once"))
-    twice = maintenance.compact(once.read().drop("copies"), *work.table_address("twice"))
+    once = rewrites.compact(landed.repartition(8), *work.table_address("once"))
+    twice = rewrites.compact(once.read().drop("copies"), *work.table_address("twice"))
     assert len(once.folder.glob("*/*/*.parquet")) == len(once.folder.glob("event_date=*"))
     assert_same_rows(rows_of(twice.read()), rows_of(once.read().selectExpr(*CHANGE, "1L AS copies")))
 
@@ -41,31 +41,13 @@ def test_a_rewrite_that_loses_rows_fails(spark, monkeypatch):
     append = ParquetChangeTable.append
     monkeypatch.setattr(ParquetChangeTable, "append", lambda table, rows, load: append(table, rows.limit(1), load))
     landed = frame(spark, "landed_changes", [change(1), change(2)])
-    for rewrite in (maintenance.compact, maintenance.erase_deleted):
-        with pytest.raises(maintenance.ReconciliationError):
+    for rewrite in (rewrites.compact, rewrites.erase_deleted):
+        with pytest.raises(ReconciliationError):
             rewrite(landed, *Workspace(spark, "test").table_address("changes"))
 
 
 def test_an_erasure_that_leaves_an_image_fails(spark, monkeypatch):
-    monkeypatch.setattr(maintenance, "erase_images", lambda rows, gone: rows.selectExpr("*", "false AS is_erased"))
+    monkeypatch.setattr(rewrites, "erase_images", lambda rows, gone: rows.selectExpr("*", "false AS is_erased"))
     landed = frame(spark, "landed_changes", [change(1, op="d", before_json='{"id":"7"}')])
-    with pytest.raises(maintenance.ReconciliationError, match="images of deleted customers"):
-        maintenance.erase_deleted(landed, *Workspace(spark, "test").table_address("changes"))
-
-
-def test_customer_estimates_are_close_and_ignore_repeats(spark):
-    landed = spark.range(0, 120_000, 1, 3).selectExpr(
-        "'CUSTOMERS' AS source_table",
-        "timestamp_seconds(id div 60000 * 86400) AS iceberg_written_at",
-        "string(NULL) AS before_json",
-        "to_json(named_struct('id', string(id % 80000))) AS after_json",
-    )
-
-    def estimates(rows):
-        return [
-            (day.day_customers, day.week_customers) for day in changing_customers(rows).sort("write_date").collect()
-        ]
-
-    found = estimates(landed)
-    assert found == [pytest.approx((60_000, 60_000), rel=0.03), pytest.approx((60_000, 80_000), rel=0.03)]
-    assert estimates(landed.union(landed).repartition(7)) == found
+    with pytest.raises(ReconciliationError, match="images of deleted customers"):
+        rewrites.erase_deleted(landed, *Workspace(spark, "test").table_address("changes"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support.builders import column, commit, frame, record
-from wakeline.operators.documents import expand_offsets, lag_reports, offsets_documents
+from wakeline.functions.documents import expand_offsets, lag_reports, offsets_documents
 from wakeline.operators.offsets import current_positions, log_extents, next_offsets, partition_lags
 
 

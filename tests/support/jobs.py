@@ -1,6 +1,6 @@
 """Holding a job's result to its SQL statement or its brute-force version."""
 
-from tests.support import laws
+from tests.support import brute_force
 from tests.support.compare import assert_same_rows, in_utc
 from tests.support.folders import run_sql
 from wakeline.jobs import all_jobs
@@ -12,7 +12,7 @@ JOBS = all_jobs()
 def check_result(name, folder, result):
     statement = plain_sql(JOBS[name])
     if statement is None:
-        getattr(laws, name)(folder, in_utc(result).to_pylist())
+        getattr(brute_force, name)(folder, in_utc(result).to_pylist())
         return
     actual, expected = in_utc(result), in_utc(run_sql(folder, statement))
     assert [(field.name, field.type) for field in actual.schema] == [

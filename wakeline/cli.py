@@ -2,16 +2,19 @@
 
 import argparse
 import inspect
+import json
 import logging
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from wakeline.functions.codec import Codec
 from wakeline.functions.descriptors import ENVELOPE_MESSAGE_NAME, ENVELOPE_SCHEMA_ID
 from wakeline.functions.times import utc_now
-from wakeline.jobs import all_jobs
+from wakeline.jobs import Job, all_jobs
 from wakeline.operators.generators import CYCLIC_SOURCE, Generator
 from wakeline.operators.landing import FRAMINGS, Decoding
 from wakeline.operators.wire import DEFAULT_TARGET_BYTES
@@ -111,7 +114,11 @@ def _sequential_load(options: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     """Run a ready-made job over a data folder."""
-    result: DataFrame = all_jobs()[options.job](_session(), options.data_dir)
+    job, settings = all_jobs()[options.job], dict(options.set)
+    unknown = settings.keys() - _settings_of(job)
+    if unknown:
+        raise SystemExit(f"{options.job} has no setting {', '.join(sorted(unknown))}")
+    result = job(_session(), options.data_dir, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -119,9 +126,30 @@ def _run_job(options: argparse.Namespace) -> None:
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
-    """List the ready-made jobs."""
+    """List the ready-made jobs and their settings."""
     for name, job in all_jobs().items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        settings = "".join(f" [{setting}]" for setting in _settings_of(job))
+        print(f"{name}{settings}\n    {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _settings_of(job: Job) -> list[str]:
+    return list(inspect.signature(job).parameters)[2:]
+
+
+def _setting(text: str) -> tuple[str, object]:
+    """``name=value``, where the value is JSON or plain text, and text that is an ISO time stands for that time."""
+
+    def typed(value: object) -> object:
+        if isinstance(value, list):
+            return [typed(element) for element in value]
+        with suppress(TypeError, ValueError):
+            return datetime.fromisoformat(value)
+        return value
+
+    name, value = text.split("=", 1)
+    with suppress(ValueError):
+        value = json.loads(value)
+    return name, typed(value)
 
 
 def _session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -200,6 +228,8 @@ def _sequential_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _job_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("job", choices=all_jobs(), metavar="job", help="a name that the command `jobs` lists")
-    parser.add_argument("data_dir", help="folder with the Parquet tables")
-    parser.add_argument("--output", metavar="PATH", help="new folder for the result, which is otherwise previewed")
+    add = parser.add_argument
+    add("job", choices=all_jobs(), metavar="job", help="a name that the command `jobs` lists")
+    add("data_dir", help="folder with the Parquet tables")
+    add("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="job setting; repeatable")
+    add("--output", metavar="PATH", help="new folder for the result, which is otherwise previewed")

@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.functions.documents import expand_offsets, offsets_documents
 from wakeline.operators.audit import audit_batches, lag_history, restart_positions, snapshots_in_hindsight
-from wakeline.operators.documents import expand_offsets, offsets_documents
 from wakeline.plans.scratch import scratch_path
 from wakeline.sources.snapshots import append_snapshots, read_snapshots
 from wakeline.sources.tables import read_table, write_table
 
 
 def offset_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the audit record of every commit call to a JSON folder, and read the folder back."""
+    """Write the audit record of every commit call to a JSON folder, and read the folder back.
+
+    This rebuilds an audit trail for groups that kept none. A record holds the call's offsets document and its lag
+    report against the log as it stood at that moment.
+    """
     path = scratch_path(spark, "snapshots")
     commits, records = read_table(spark, data_dir, "offset_commits"), read_table(spark, data_dir, "log_records")
     append_snapshots(snapshots_in_hindsight(commits, records), path, "backfill")
@@ -18,25 +22,41 @@ def offset_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offsets_from_json(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """All snapshots' offsets as rows. An invalid document is flagged, or fails the job if ``strict``."""
+    """All snapshots' offsets as rows. An invalid document is flagged, or fails the job if ``strict``.
+
+    One row per entry. A document that cannot be read keeps none of its entries and gives one row with ``is_valid``
+    false; a blank one gives nothing.
+    """
     snapshots = read_table(spark, data_dir, "offset_snapshots")
     return expand_offsets(snapshots, "offsets_json", ["file_name", "consumer_group"], strict)
 
 
 def snapshot_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the snapshots to a JSON folder and read it back as a lag history, checking each report's total."""
+    """Export the snapshots to a JSON folder and read it back as a lag history, checking each report's total.
+
+    One row per snapshot: the total it reports, the sum of its parts, whether they agree, and its worst partition.
+    These are null where the report cannot be read.
+    """
     path = scratch_path(spark, "snapshots")
     append_snapshots(read_table(spark, data_dir, "offset_snapshots"), path, "export")
     return lag_history(read_snapshots(spark, path))
 
 
 def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find landed batches whose offsets reached no snapshot, or several."""
+    """Find landed batches whose offsets reached no snapshot, or several.
+
+    Append, commit and snapshot are separate steps, and a crash can part them. One row per batch, whose ``verdict``
+    is ``ok``, ``missing`` or ``repeated`` by the snapshots that hold exactly its offsets.
+    """
     return audit_batches(read_table(spark, data_dir, "landed_changes"), read_table(spark, data_dir, "offset_snapshots"))
 
 
 def restart_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After a lost checkpoint: where each group restarts and what has expired. Also writes its offsets document."""
+    """After a lost checkpoint: where each group restarts and what has expired. Also writes its offsets document.
+
+    A partition's position comes from the newest readable snapshot that names it, and moves up to the first record
+    that the log still has. The documents can be given to the ingest as its starting offsets.
+    """
     path = scratch_path(spark, "restart")
     snapshots, records = read_table(spark, data_dir, "offset_snapshots"), read_table(spark, data_dir, "log_records")
     positions = write_table(restart_positions(snapshots, records), f"{path}/positions")

@@ -12,13 +12,21 @@ from wakeline.streaming.replica import customer_table
 
 
 def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a table of the customers as they are now."""
+    """Write a table of the customers as they are now.
+
+    One row per customer whose last change in source order is no delete, with that change's image and its main
+    members.
+    """
     states = customers.newest_states(customers.states_from_table(read_table(spark, data_dir, "landed_changes")))
     return write_table(customers.live_customers(states), scratch_path(spark, "current-state"))
 
 
 def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the customers of the landed changes, merge the log into them, and tell what happened to each."""
+    """Store the customers of the landed changes, merge the log into them, and tell what happened to each.
+
+    ``action`` is ``inserted``, ``updated`` or ``deleted``, or ``kept`` if nothing in the log was newer. Deleted
+    customers stay as markers, so merging again, or merging older changes, alters nothing.
+    """
     landed = read_table(spark, data_dir, "landed_changes")
     table = customer_table(spark, scratch_path(spark, "customers"))
     table.merge(customers.states_from_table(landed), "history")
@@ -31,7 +39,11 @@ def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each customer's full version history with validity ranges, for audits and point-in-time reads."""
+    """Write each customer's full version history with validity ranges, for audits and point-in-time reads.
+
+    One row per version, valid from its own change to the next that altered or deleted the customer. The current
+    version has no end.
+    """
     history = customers.versions(read_table(spark, data_dir, "landed_changes"))
     return write_table(history, scratch_path(spark, "customer-history"))
 
@@ -39,30 +51,54 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 3, 6, tzinfo=timezone.utc)
 ) -> DataFrame:
-    """The customer table as it stood at a past moment, including changes that landed only later."""
+    """The customer table as it stood at a past moment, including changes that landed only later.
+
+    Event time decides what had happened by then. ``landed_later`` marks the customers whose state nobody could have
+    read at that moment.
+    """
     return customers.customers_as_of(read_table(spark, data_dir, "landed_changes"), moment)
 
 
 def daily_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End-of-day customer counts and credit by status, as true in hindsight and as known on the day."""
+    """End-of-day customer counts and credit by status, as true in hindsight and as known on the day.
+
+    One row per write day and status. The distance between ``customers`` and ``known_customers`` is how wrong a
+    report on that day was because of late changes.
+    """
     return customers.daily_totals(read_table(spark, data_dir, "landed_changes"))
 
 
 def field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A field-level audit trail: which fields each update altered, from what to what."""
+    """A field-level audit trail: which fields each update altered, from what to what.
+
+    One row per update and field, with both values as text. Fields are found in the images themselves, so those of
+    newer schemas count too.
+    """
     return customers.altered_fields(read_table(spark, data_dir, "landed_changes"))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer ids that belong to one person, through any email or tax id they ever shared."""
+    """Customer ids that belong to one person, through any email or tax id they ever shared.
+
+    One row per id, with the lowest id of its cluster and the cluster's size. Links chain, however far. Emails are
+    compared without outer spaces and ASCII case, and blank values link nothing.
+    """
     return customers.identity_clusters(read_table(spark, data_dir, "landed_changes"))
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Source transactions put back together, showing which ones readers could see half-written."""
+    """Source transactions put back together, showing which ones readers could see half-written.
+
+    One row per transaction. ``partial_ms`` is the time between its first batch and its last, during which the table
+    held only part of it.
+    """
     return transactions.summarise_transactions(read_table(spark, data_dir, "landed_changes"))
 
 
 def transaction_apply_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's transactions in groups that share no customer, and so can be replayed in parallel."""
+    """Each day's transactions in groups that share no customer, and so can be replayed in parallel.
+
+    One row per write day and transaction. A group is named after its transaction with the lowest commit number, and
+    must be applied in order within itself.
+    """
     return transactions.apply_groups(read_table(spark, data_dir, "landed_changes"))

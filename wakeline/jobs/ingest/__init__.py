@@ -10,12 +10,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.codec import Codec
+from wakeline.functions.documents import offsets_documents
 from wakeline.functions.sql import named, quoted
 from wakeline.jobs.workspace import Workspace, run_with_restart
+from wakeline.maintenance.reconciliation import reconcile
 from wakeline.operators.audit import tracked_partitions
-from wakeline.operators.documents import offsets_documents
 from wakeline.operators.landing import Decoding
-from wakeline.operators.maintenance import reconcile
 from wakeline.operators.offsets import current_positions
 from wakeline.plans.groups import join_totals, with_group_totals
 from wakeline.schemas import PARTITION, POSITION, RECORD, ddl
@@ -32,19 +32,31 @@ _CONCURRENT_STREAMS = 8
 
 
 def log_scan(spark: SparkSession, data_dir: str, topics: tuple[str, ...] = ()) -> DataFrame:
-    """Subscribe to topics, all by default, and list every record that the stream delivers."""
+    """Subscribe to topics, all by default, and list every record that the stream delivers.
+
+    One row per record, with its key in hex and the length of its value. Nothing is decoded, which makes this the
+    first thing to try against an unfamiliar log.
+    """
     return _scan(spark, data_dir, topics=topics)
 
 
 def log_scan_from(spark: SparkSession, data_dir: str, consumer_group: str = "risk-scoring") -> DataFrame:
-    """Stream the log from where a consumer group stopped; partitions it never committed start at their earliest."""
+    """Stream the log from where a consumer group stopped; partitions it never committed start at their earliest.
+
+    Use it to see what that group has still to read. Its last commit counts even if an earlier one was higher, and a
+    start that has expired or lies past the end is no error. Rows are those of ``log_scan``.
+    """
     commits = read_table(spark, data_dir, "offset_commits").where(f"consumer_group = {quoted(consumer_group)}")
     start = offsets_documents(current_positions(commits), [], "committed_offset").first()
     return _scan(spark, data_dir, starting_offsets=start.offsets_json)
 
 
 def log_scan_capped(spark: SparkSession, data_dir: str, cap: int | None = None) -> DataFrame:
-    """Work off the log in batches of at most ``cap`` records, a quarter of it by default; list what each took."""
+    """Work off the log in batches of at most ``cap`` records, a quarter of it by default; list what each took.
+
+    One row per record, with the number and size of the batch that delivered it. Every record comes once, and within
+    a partition in offset order, so a large backlog cannot swamp a small cluster.
+    """
     work = Workspace(spark, "capped-scan")
     records = read_table(spark, data_dir, "log_records")
     cap = cap or max(1, math.ceil(records.count() / 4))
@@ -56,7 +68,12 @@ def log_scan_capped(spark: SparkSession, data_dir: str, cap: int | None = None)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Land the whole log in a new change table, committing offsets and writing a snapshot per batch; read it back."""
+    """Land the whole log in a new change table, committing offsets and writing a snapshot per batch; read it back.
+
+    Every record gives one row, plain or framed, late or re-sent. A null or corrupt value gives nulls in the
+    envelope's columns, unless ``strict`` makes a corrupt one fail the job. To run the same ingest on a live log,
+    use the command ``ingest``.
+    """
     codec = Codec(base_schema(read_table(spark, data_dir, "schema_versions")))
     ingest = replace(_ingest(Workspace(spark, "ingest"), data_dir), decoding=Decoding(codec, strict=strict))
     ingest.start(DRAIN).wait()
@@ -64,7 +81,12 @@ def stream_ingest(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovery drill: crash the ingest between an append and its commit, restart it twice, and list what landed."""
+    """Recovery drill: crash the ingest between an append and its commit, restart it twice, and list what landed.
+
+    The second run replays the broken batch from the checkpoint and the third finds nothing to do. The table is read
+    as it is, so a row that was lost or doubled would show. ``committed_offset`` is the last commit on the row's
+    partition.
+    """
     ingest = _ingest(Workspace(spark, "recovery-drill"), data_dir)
     with suppress(_DrillFailure):
         replace(ingest, progress=_UnreachableProgress(spark, ingest.progress.path)).start(DRAIN).wait()
@@ -75,7 +97,11 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bounded(spark: SparkSession, data_dir: str, run_seconds: float = 0.5, min_runs: int = 2) -> DataFrame:
-    """Land the log in successive time-limited runs that share a checkpoint; sum up each partition."""
+    """Land the log in successive time-limited runs that share a checkpoint; sum up each partition.
+
+    This is how a scheduler runs the ingest in slots. A run ends at its limit even if records wait, and runs follow
+    until all is committed. ``runs`` counts those that wrote to a partition.
+    """
     ingest = _ingest(Workspace(spark, "bounded-ingest"), data_dir)
     runs = 0
     while runs < min_runs or not ingest.progress.has_reached(ingest.log.end_offsets()):
@@ -92,7 +118,11 @@ def stream_bounded(spark: SparkSession, data_dir: str, run_seconds: float = 0.5,
 
 
 def stream_ingest_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each topic by a stream, checkpoint and group of its own, side by side, in one table; count it by day."""
+    """Land each topic by a stream, checkpoint and group of its own, side by side, in one table; count it by day.
+
+    A stuck topic then holds up no other. The streams' batch numbers and event days coincide, yet none touches
+    another's rows. Rows without event time are counted under a null day.
+    """
     work = Workspace(spark, "ingest-per-topic")
     log, subscription = work.retained_log(data_dir, batches=1)
     table = work.change_table()
@@ -112,7 +142,11 @@ def stream_ingest_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_progress_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the log as a monitoring group, and tell from its snapshots how each partition's lag went."""
+    """Follow the log as a monitoring group, and tell from its snapshots how each partition's lag went.
+
+    Each batch commits its next offsets and reports lag for the partitions it touched. One row per partition: its
+    newest offset and lag, the snapshots that name it, and the greatest lag among them.
+    """
     work = Workspace(spark, "progress-tracking")
     progress = ProgressStore(spark, work / "progress")
     start_tracking(*work.retained_log(data_dir, columns=RECORD), progress, work.checkpoint, DRAIN).wait()
@@ -139,7 +173,11 @@ def skip_empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_route_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the log in one table per source table, and sum up each table."""
+    """Land the log in one table per source table, and sum up each table.
+
+    Consumers of one source table then need not read the others. Names are told apart exactly, and records that lack
+    a part of theirs share a fallback table, listed with a null source.
+    """
     work = Workspace(spark, "routing")
     log, subscription = work.retained_log(data_dir)
     tables = RoutedChangeTables(spark, work.namespace, work / "warehouse")

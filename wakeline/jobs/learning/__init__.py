@@ -13,7 +13,11 @@ logger = logging.getLogger(__name__)
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each topic's records in the coming minute, to scale the ingest ahead of the load."""
+    """Forecast each topic's records in the coming minute, to scale the ingest ahead of the load.
+
+    One row per topic and test minute, with the actual count beside the forecast. The test error is logged beside
+    that of repeating the last count.
+    """
     forecast = forecast_traffic(read_table(spark, data_dir, "log_records"))
     logger.info(
         "mean absolute test error: model %s, repeating the last count %s", forecast.error, forecast.baseline_error
@@ -22,12 +26,20 @@ def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_breach_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the probability that a partition's lag will cross the alert threshold within five minutes."""
+    """Give the probability that a partition's lag will cross the alert threshold within five minutes.
+
+    One row per test sample that is still at or below the threshold, with what really happened. The test quality is
+    logged beside that of ranking by current lag.
+    """
     warnings = predict_breaches(read_table(spark, data_dir, "group_samples"))
     logger.info("area under the test ROC curve: model %s, current lag %s", warnings.auc, warnings.baseline_auc)
     return warnings.scores
 
 
 def lag_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each series' normal lag and throughput, and flag its unusual five-minute periods."""
+    """Learn each series' normal lag and throughput, and flag its unusual five-minute periods.
+
+    One row per series and period, with its values, the series' normal ones, a score, and the ``cause`` if it is
+    unusual.
+    """
     return score_periods(read_table(spark, data_dir, "group_samples"), read_table(spark, data_dir, "topic_samples"))

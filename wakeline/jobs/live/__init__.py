@@ -17,7 +17,11 @@ from wakeline.streaming.resends import seen_table, start_dropping_resends
 
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replicate the customer table from the log by upserts and deletes, and return the customers who exist."""
+    """Replicate the customer table from the log by upserts and deletes, and return the customers who exist.
+
+    The change that is last in source order wins whenever it arrives, so a late one can neither overwrite a newer
+    one nor undo a delete. Customers are known by the id in their image, not by the record key.
+    """
     work = Workspace(spark, "replica")
     customers = customer_table(spark, work / "customers")
     run_with_restart(partial(start_replica, work.log_stream(data_dir), customers, work.checkpoint))
@@ -25,7 +29,11 @@ def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedupe_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the log to another one without the values that a producer sent again, and list what is kept."""
+    """Copy the log to another one without the values that a producer sent again, and list what is kept.
+
+    A record is dropped if a lower offset of its partition had the same key and value, at most seven days of log
+    time earlier. Null and empty values always pass.
+    """
     work = Workspace(spark, "resends")
     log, subscription = work.retained_log(data_dir)
     output = FileLog(spark, work / "output", log.segment_records)
@@ -37,7 +45,11 @@ def stream_dedupe_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count changes per source table in five-minute windows of event time; late changes correct old windows."""
+    """Count changes per source table in five-minute windows of event time; late changes correct old windows.
+
+    One row per window and source table, split into creates, updates, deletes and others, with the longest delay
+    from event to log. Only records without an event time are left out.
+    """
     work = Workspace(spark, "window-counts")
     counts = window_counts_table(spark, work / "counts")
     run_with_restart(partial(start_window_counts, work.log_stream(data_dir), counts, work.checkpoint))
@@ -45,7 +57,11 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every group's lag per partition current from the log and the commits, both read as streams."""
+    """Keep every group's lag per partition current from the log and the commits, both read as streams.
+
+    The columns are those of ``partition_lag``. New records raise the lag of a group that has stopped committing,
+    which the group's own reports would never show.
+    """
     work = Workspace(spark, "live-lag")
     lags = lag_table(spark, work / "lags")
     commits = work.table_stream(data_dir, "offset_commits", ["committed_at", "commit_seq"])
@@ -54,7 +70,11 @@ def stream_partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fire an alert when a series' lag passes 10 and resolve it at 2 or less; return all notices."""
+    """Fire an alert when a series' lag passes 10 and resolve it at 2 or less; return all notices.
+
+    The distance between the two thresholds keeps an alert from flapping. A series' notices alternate between
+    ``firing`` and ``resolved``, and each says since when its alert has been firing.
+    """
     work = Workspace(spark, "live-alerts")
     table = notices_table(spark, work / "notices")
     notices = lag_notices(work.table_stream(data_dir, "group_samples", ["sample_ts"], MAX_BATCH_SAMPLES))
@@ -63,7 +83,11 @@ def stream_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find keys with three or more records that each came less than a minute after the one before."""
+    """Find keys with three or more records that each came less than a minute after the one before.
+
+    Such bursts point to update loops or bulk jobs. One row per burst, over all partitions of the key's topic,
+    including those that are still going on.
+    """
     work = Workspace(spark, "bursts")
     activity = key_activity_table(spark, work / "activity")
     run_with_restart(partial(start_key_activity, work.log_stream(data_dir), activity, work.checkpoint))

@@ -24,7 +24,11 @@ _JOB_ID = f"bigint({header_text('headers', JOB_HEADER)}) AS job_id"
 
 
 def validate_load_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply defaults to load-test specifications, reject invalid ones with the first reason, and size the rest."""
+    """Apply defaults to load-test specifications, reject invalid ones with the first reason, and size the rest.
+
+    A job needs servers, a duration that is not negative, and workers that each have a topic and a rate of 1 or
+    more. An endless job has no ``planned_records``.
+    """
     return workloads.validate_jobs(read_table(spark, data_dir, "load_jobs"))
 
 
@@ -41,26 +45,42 @@ def rate_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worker_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load that all workers together offer to each topic, minute by minute."""
+    """The load that all workers together offer to each topic, minute by minute.
+
+    Overlapping jobs add up, so this shows what a topic has to withstand, including the busiest second of each
+    minute. Endless and invalid jobs are left out.
+    """
     return workloads.offered_load(_workers(spark, data_dir))
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sent, failed, seconds and throughput for every load-test run."""
+    """Sent, failed, seconds and throughput for every load-test run.
+
+    Seconds run from a run's first attempt to its last. With fewer than two attempts there is no time, and
+    throughput is 0.
+    """
     return workloads.summarise_runs(
         read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "send_attempts")
     )
 
 
 def pacing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each load-test thread kept its pace, so that a slow producer is not taken for a healthy consumer."""
+    """Whether each load-test thread kept its pace, so that a slow producer is not taken for a healthy consumer.
+
+    One row per thread of a throttled run. An attempt's drift is how long after its due time it was made, and more
+    than 100 ms counts as late.
+    """
     return workloads.thread_drift(
         read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "send_attempts")
     )
 
 
 def generate_cyclic(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Publish the cyclic load of every throttled run to a new log, and decode the records from there."""
+    """Publish the cyclic load of every throttled run to a new log, and decode the records from there.
+
+    One row per record: an update to one of 100,000 recurring customers, padded to the run's target size. The same
+    seed gives the same rows. The delivery's figures go to the log output.
+    """
     runs = read_table(spark, data_dir, "load_runs")
     log, _ = _new_log(Workspace(spark, "cyclic-load"), workloads.records_of_runs(runs))
     Generator(seed).publish_runs(log, runs)
@@ -93,7 +113,11 @@ def generate_cyclic(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFr
 
 
 def generate_sequential(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Publish the sequential load of every valid job with a duration to a new log, and decode it from there."""
+    """Publish the sequential load of every valid job with a duration to a new log, and decode it from there.
+
+    One row per record: each worker activates customers 0, 1, 2 and so on at its own rate, in registry-framed
+    messages. The same seed gives the same rows.
+    """
     workers = _workers(spark, data_dir)
     log, _ = _new_log(Workspace(spark, "sequential-load"), workloads.records_of_workers(workers))
     Generator(seed).publish_workers(log, workers)
@@ -125,7 +149,11 @@ def generate_sequential(spark: SparkSession, data_dir: str, seed: int = 0) -> Da
 
 
 def load_round_trip(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Publish both kinds of load to one log, ingest it as a stream, and account for every record per topic."""
+    """Publish both kinds of load to one log, ingest it as a stream, and account for every record per topic.
+
+    ``published`` is counted in the log and ``landed_rows`` in the table; they must be equal. Ids collide between
+    workloads on purpose, so there are fewer ``customers`` than rows.
+    """
     work = Workspace(spark, "load-test")
     runs, workers, generator = read_table(spark, data_dir, "load_runs"), _workers(spark, data_dir), Generator(seed)
     log, subscription = _new_log(work, workloads.records_of_runs(runs) + workloads.records_of_workers(workers))

@@ -15,20 +15,32 @@ def offset_samples(
     topic_pattern: str | None = None,
     group_pattern: str | None = None,
 ) -> DataFrame:
-    """Rebuild the series of log end, committed offset and lag from the log and its commits."""
+    """Rebuild the series of log end, committed offset and lag from the log and its commits.
+
+    One row per tick, group and partition, quiet ticks included, for at most the seven days of retention. A value is
+    null until the first record or commit. The patterns are regular expressions.
+    """
     records, commits = read_table(spark, data_dir, "log_records"), read_table(spark, data_dir, "offset_commits")
     return monitoring.sample_offsets(records, commits, step_seconds, topic_pattern, group_pattern)
 
 
 def lag_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All six monitoring panels for every group, topic and scrape."""
+    """All six monitoring panels for every group, topic and scrape.
+
+    These are reported lag, committed offset, commit rate per second and per minute, producer load, and lag worked
+    out anew from the summed ends and commits. Rates cover a trailing two minutes.
+    """
     return monitoring.dashboard(
         read_table(spark, data_dir, "group_samples"), read_table(spark, data_dir, "topic_samples")
     )
 
 
 def group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's total lag and total committed offset over time."""
+    """Each group's total lag and total committed offset over time.
+
+    One row per group and scrape, over the partitions on which it has committed. Lags are summed as the exporter
+    reported them, negative ones included.
+    """
     return monitoring.group_totals(read_table(spark, data_dir, "group_samples"))
 
 
@@ -38,14 +50,22 @@ def committed_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-check reported lag against a topic's summed ends minus a group's summed commits."""
+    """Cross-check reported lag against a topic's summed ends minus a group's summed commits.
+
+    One row per group, topic and scrape. They disagree when the exporter is wrong, but also when the group reads
+    several topics or lacks a partition.
+    """
     return monitoring.check_lag(
         read_table(spark, data_dir, "group_samples"), read_table(spark, data_dir, "topic_samples")
     )
 
 
 def commit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's commit throughput, per second and per minute, over a trailing two minutes."""
+    """Each group's commit throughput, per second and per minute, over a trailing two minutes.
+
+    Rates are taken per partition and then summed. An offset that falls counts as a restart from zero, and a
+    partition needs two samples to have a rate.
+    """
     return monitoring.commit_rates(read_table(spark, data_dir, "group_samples"))
 
 
@@ -60,31 +80,54 @@ def commit_rate_per_min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def produce_rate_per_min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The producer load on each topic, in messages per minute over a trailing two minutes."""
+    """The producer load on each topic, in messages per minute over a trailing two minutes.
+
+    It is the rate of ``commit_rate``, taken of the partitions' end offsets.
+    """
     return monitoring.produce_rates(read_table(spark, data_dir, "topic_samples")).drop("per_sec")
 
 
 def lag_alerts(spark: SparkSession, data_dir: str, threshold: int = incidents.ALERT_LAG) -> DataFrame:
-    """The episodes in which a group's lag on a partition stayed above a threshold for two minutes or more."""
+    """The episodes in which a group's lag on a partition stayed above a threshold for two minutes or more.
+
+    One row per episode, with its peak and whether it is still open. A sample at or below the threshold ends it, as
+    do more than two minutes without samples.
+    """
     return incidents.lag_episodes(read_table(spark, data_dir, "group_samples"), threshold)
 
 
 def stalled_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times when a group's position stood still for two minutes or more although records were waiting."""
+    """The times when a group's position stood still for two minutes or more although records were waiting.
+
+    This tells a stuck consumer from a slow one. An idle partition without lag is no stall, and ``lag_growth`` says
+    how much piled up meanwhile.
+    """
     return incidents.stalls(read_table(spark, data_dir, "group_samples"))
 
 
 def catch_up_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At every scrape, whether a group is gaining on its backlog and when it will have caught up."""
+    """At every scrape, whether a group is gaining on its backlog and when it will have caught up.
+
+    The pace is that of the last ten minutes, per group and topic. There is no estimate while the lag is not
+    shrinking.
+    """
     return monitoring.estimate_catch_up(read_table(spark, data_dir, "group_samples"))
 
 
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in monitoring, and how much traffic passed unseen in each."""
+    """The holes in monitoring, and how much traffic passed unseen in each.
+
+    One row for every two samples of an exporter's series that are more than 45 seconds apart. A quiet chart over
+    such a hole means nothing.
+    """
     return monitoring.missed_scrapes(read_table(spark, data_dir, "topic_samples"))
 
 
 def lag_hourly_rollup(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Downsample lag into the hourly table at ``path``, a new one by default. A rerun replaces its hours."""
+    """Downsample lag into the hourly table at ``path``, a new one by default. A rerun replaces its hours.
+
+    One row per series and UTC hour, with the range, mean and 95th percentile of its lag and its last values. It is
+    about a hundredth of the samples, and cheap to keep for years.
+    """
     hours = monitoring.hourly_lag(read_table(spark, data_dir, "group_samples"))
     return replace_periods(hours, path or scratch_path(spark, "hourly-lag"), "hour_start")

@@ -2,36 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.functions.documents import lag_reports, offsets_documents
 from wakeline.functions.times import period_start
 from wakeline.operators import offsets
-from wakeline.operators.documents import lag_reports, offsets_documents
 from wakeline.sources.tables import read_table
 
 
 def next_offsets(spark: SparkSession, data_dir: str, trigger_seconds: int = 30) -> DataFrame:
-    """The offsets that a reader has to commit after each trigger interval of log time."""
+    """The offsets that a reader has to commit after each trigger interval of log time.
+
+    One row per interval and partition with records: the highest offset plus 1. Each interval stands alone, so the
+    offset can fall where log times are out of order.
+    """
     records = read_table(spark, data_dir, "log_records")
     batched = records.selectExpr("*", f"{period_start('log_ts', trigger_seconds)} AS batch_start")
     return offsets.next_offsets(batched, by=["batch_start"])
 
 
 def log_end_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each partition of the retained log starts and ends."""
+    """Where each partition of the retained log starts and ends.
+
+    ``unused_offsets`` counts those in between that hold no record, as transaction markers and compaction leave
+    them.
+    """
     return offsets.log_extents(read_table(spark, data_dir, "log_records"))
 
 
 def committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer group's current position per partition; the last commit wins."""
+    """Each consumer group's current position per partition; the last commit wins.
+
+    Commits are ordered by their sequence number, because clients' clocks are not to be trusted and a group may move
+    backwards on purpose.
+    """
     return offsets.current_positions(read_table(spark, data_dir, "offset_commits"))
 
 
 def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far behind each consumer group is on each partition that it has committed on."""
+    """How far behind each consumer group is on each partition that it has committed on.
+
+    Lag counts offsets and is never negative. On a partition without records it is null, not 0.
+    """
     return offsets.partition_lags(committed_offsets(spark, data_dir), log_end_offsets(spark, data_dir))
 
 
 def lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's total lag, and a JSON report of its lags by topic and partition."""
+    """Each group's total lag, and a JSON report of its lags by topic and partition.
+
+    Partitions without records are left out, and a group that has no other gets an empty report.
+    """
     return lag_reports(partition_lag(spark, data_dir))
 
 
@@ -41,24 +59,40 @@ def offsets_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commits that moved a group backwards, and how many retained records each makes it read again."""
+    """The commits that moved a group backwards, and how many retained records each makes it read again.
+
+    A rewind explains duplicates downstream. Gaps and expiry can make ``replayed_records`` smaller than the distance
+    between the two offsets.
+    """
     return offsets.rewinds(read_table(spark, data_dir, "offset_commits"), read_table(spark, data_dir, "log_records"))
 
 
 def backlog_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's backlog in records, bytes and age, and when retention starts to destroy it."""
+    """Each group's backlog in records, bytes and age, and when retention starts to destroy it.
+
+    Age runs from the oldest pending record to the newest record of the whole log, and retention is seven days. With
+    nothing pending, the counts are 0 and the times null.
+    """
     return offsets.backlogs(read_table(spark, data_dir, "offset_commits"), read_table(spark, data_dir, "log_records"))
 
 
 def consume_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long records wait in the log until each group commits past them, by hour."""
+    """How long records wait in the log until each group commits past them, by hour.
+
+    This is lag in time instead of offsets. A record counts as consumed by the first commit past it, whatever
+    rewinds follow. The percentiles are exact and cover the consumed records.
+    """
     return offsets.consume_delays(
         read_table(spark, data_dir, "log_records"), read_table(spark, data_dir, "offset_commits")
     )
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silent data loss: offset ranges that are neither in the change table nor still in the log."""
+    """Silent data loss: offset ranges that are neither in the change table nor still in the log.
+
+    One row per range. Its ``place`` is ``table`` or ``log`` if both neighbours are there, and ``between`` where
+    records expired before they were landed.
+    """
     return offsets.missing_offsets(
         read_table(spark, data_dir, "landed_changes"), read_table(spark, data_dir, "log_records")
     )

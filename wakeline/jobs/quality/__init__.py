@@ -9,7 +9,11 @@ from wakeline.sources.tables import read_table, write_table
 
 
 def validate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write sound and offending changes to separate folders, and list each offender's broken rules."""
+    """Write sound and offending changes to separate folders, and list each offender's broken rules.
+
+    One row per change and rule. ``operators.quality.RULES`` states them: a known op, a plausible event time, a full
+    source, and the images and ids that the op calls for.
+    """
     checked = quality.with_broken_rules(read_table(spark, data_dir, "landed_changes"))
     judged = checked.selectExpr("*", "if(size(broken_rules) = 0, 'sound', 'quarantined') AS verdict")
     stored = write_table(judged, scratch_path(spark, "validated"), partition_by=["verdict"])
@@ -17,20 +21,37 @@ def validate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def producer_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes that a producer sent more than once and that landed under different offsets."""
+    """Changes that a producer sent more than once and that landed under different offsets.
+
+    One row per copy, pointing to the original, which is the one logged first. Replayed batches repeat positions,
+    not changes, and are not reported.
+    """
     return quality.resent_changes(read_table(spark, data_dir, "landed_changes"))
 
 
 def image_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signs of lost changes: a change that does not follow from what the customer's previous one left."""
+    """Signs of lost changes: a change that does not follow from what the customer's previous one left.
+
+    ``kind`` is ``after_delete`` for an update or delete of a deleted customer, ``created_twice`` for a create of a
+    living one, and ``image_differs`` if the before image is not the last after image. Re-sent changes are no
+    breaks.
+    """
     return quality.chain_breaks(read_table(spark, data_dir, "landed_changes"))
 
 
 def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes that landed after a newer one to the same customer, and would corrupt a merge in arrival order."""
+    """Changes that landed after a newer one to the same customer, and would corrupt a merge in arrival order.
+
+    Each comes with the highest commit number that had arrived before it. ``crosses_batches`` marks those that
+    sorting within a batch would not cure.
+    """
     return quality.overtaken_changes(read_table(spark, data_dir, "landed_changes"))
 
 
 def image_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields the row images of each source table carry, and when each appeared or vanished."""
+    """Which fields the row images of each source table carry, and when each appeared or vanished.
+
+    One row per source table and key found in its after images, with how often it is filled and with how many
+    values. ``in_base_schema`` is false for fields that the first schema version lacks.
+    """
     return quality.field_drift(read_table(spark, data_dir, "landed_changes"))

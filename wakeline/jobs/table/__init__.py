@@ -6,12 +6,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.sql import named
-from wakeline.functions.times import utc_now
 from wakeline.jobs.workspace import Workspace
+from wakeline.maintenance.backfill import backfill
+from wakeline.maintenance.daily_counts import DailyCounts
+from wakeline.maintenance.rewrites import compact, erase_deleted
 from wakeline.operators import ingest_health
-from wakeline.operators.daily_counts import DailyCounts
-from wakeline.operators.landing import land, stamp_write_time
-from wakeline.operators.maintenance import compact, erase_deleted
 from wakeline.plans.scratch import scratch_path
 from wakeline.sources.change_table import ParquetChangeTable, write_by_event_day
 from wakeline.sources.files import Folder
@@ -37,9 +36,13 @@ def partition_by_event_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill: append the whole log as one batch to a table of the landed changes, and count both by event day."""
+    """Backfill: append the whole log as one batch to a table of the landed changes, and count both by event day.
+
+    Nothing is merged or replaced, and late rows join their old days. Rows without event time are counted under a
+    null day.
+    """
     table = _stored_history(spark, data_dir)
-    table.append(stamp_write_time(land(read_table(spark, data_dir, "log_records")), utc_now()), "backfill")
+    backfill(read_table(spark, data_dir, "log_records"), table, "backfill")
     is_old = f"load_id = '{_HISTORY}'"
     counts = named(
         old_rows=f"count_if({is_old})", new_rows=f"count_if(NOT {is_old})", total_rows="count(*)", **_EVENT_SPAN
@@ -53,18 +56,29 @@ def event_range_read(
     start: datetime = datetime(2025, 3, 3, 12, tzinfo=timezone.utc),
     end: datetime = datetime(2025, 3, 7, 12, tzinfo=timezone.utc),
 ) -> DataFrame:
-    """Store the changes by event day, and read a range of event time without touching other days."""
+    """Store the changes by event day, and read a range of event time without touching other days.
+
+    The range includes ``start`` but not ``end``. When a row was written does not matter.
+    """
     return _stored_history(spark, data_dir).read(start, end)
 
 
 def compact_replays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the change table without the copies that replayed batches left."""
+    """Rewrite the change table without the copies that replayed batches left.
+
+    Each position keeps its earliest-written row, and ``copies`` says how many it had. Small batches end up in few
+    files per day. The job fails if a position is lost.
+    """
     landed = read_table(spark, data_dir, "landed_changes")
     return compact(landed, *Workspace(spark, "compaction").table_address("changes")).read()
 
 
 def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the change table without the personal data of customers deleted at the source."""
+    """Rewrite the change table without the personal data of customers deleted at the source.
+
+    All rows stay, for their lineage, but those with an image of such a customer lose both images. A customer who
+    was created again is not erased. The job fails if an image remains.
+    """
     landed = read_table(spark, data_dir, "landed_changes")
     return erase_deleted(landed, *Workspace(spark, "erasure").table_address("changes")).read()
 
@@ -74,7 +88,11 @@ def daily_change_counts(
     data_dir: str,
     cuts: Sequence[datetime] = (datetime(2025, 3, 4, tzinfo=timezone.utc), datetime(2025, 3, 8, tzinfo=timezone.utc)),
 ) -> DataFrame:
-    """Build the table of daily change counts in increments of write time, cut at the given moments."""
+    """Build the table of daily change counts in increments of write time, cut at the given moments.
+
+    One row per event day, source and op. Each increment reads only its own rows; late ones correct old days, and
+    replays of earlier positions are not counted again.
+    """
     landed = read_table(spark, data_dir, "landed_changes")
     counts = DailyCounts(spark, scratch_path(spark, "daily-counts"))
     for before in (*cuts, None):
@@ -83,27 +101,46 @@ def daily_change_counts(
 
 
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latency from source event to table write, and on which side of the log the time goes."""
+    """Latency from source event to table write, and on which side of the log the time goes.
+
+    One row per topic and write day, with exact percentiles over its changes. Replays do not count, while negative
+    and huge values, which betray bad clocks, do.
+    """
     return ingest_health.latencies(read_table(spark, data_dir, "landed_changes"))
 
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated latency percentiles per day, per topic and overall, without sorting the table."""
+    """Estimated latency percentiles per day, per topic and overall, without sorting the table.
+
+    A null day stands for all days of a topic, and a null topic for everything. Every stored row with an event time
+    counts, replays too.
+    """
     return ingest_health.approximate_latencies(read_table(spark, data_dir, "landed_changes"))
 
 
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics for every micro-batch that wrote to the change table."""
+    """Statistics for every micro-batch that wrote to the change table.
+
+    A batch is the rows with one write time. Besides its size and spread, each has the number of its rows that an
+    earlier batch had written, and the time since the batch before.
+    """
     return ingest_health.batch_statistics(read_table(spark, data_dir, "landed_changes"))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each event day filled up over the following write days, to judge when a day is complete."""
+    """How each event day filled up over the following write days, to judge when a day is complete.
+
+    One row per event day and write day. ``complete_share`` is the part of the event day's changes that had landed
+    by then.
+    """
     return ingest_health.day_completeness(read_table(spark, data_dir, "landed_changes"))
 
 
 def distinct_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of different customers who change per day and per trailing week, to size merges."""
+    """Estimated number of different customers who change per day and per trailing week, to size merges.
+
+    One row per source table and write day. A customer who changes on several days counts once in the week.
+    """
     return ingest_health.changing_customers(read_table(spark, data_dir, "landed_changes"))
 
 

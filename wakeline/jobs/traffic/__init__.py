@@ -9,15 +9,26 @@ from wakeline.sources.tables import read_table
 
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unevenly each topic's load falls on its partitions, and which key is to blame."""
+    """How unevenly each topic's load falls on its partitions, and which key is to blame.
+
+    One row per partition. ``skew`` is its records over the mean of its topic's partitions, so 1 is even.
+    """
     return partition_loads(read_table(spark, data_dir, "log_records"))
 
 
 def hot_keys_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The keys that hold a given share of their topic or more, found without counting every key."""
+    """The keys that hold a given share of their topic or more, found without counting every key.
+
+    No such key is missed, and none with less than half that share is listed. Counts are estimates; the topic's
+    total is exact.
+    """
     return hot_keys(read_table(spark, data_dir, "log_records"), share)
 
 
 def capped_backlog(spark: SparkSession, data_dir: str, caps: Sequence[int] = (50, 500, 5_000, 50_000)) -> DataFrame:
-    """The backlog that the log's arrivals would leave after each 30-second trigger, under several batch caps."""
+    """The backlog that the log's arrivals would leave after each 30-second trigger, under several batch caps.
+
+    Use it to choose the ingest's cap. One row per cap and trigger with arrivals: what it takes, what it leaves, and
+    how many triggers that would need.
+    """
     return backlog_under_caps(read_table(spark, data_dir, "log_records"), caps)

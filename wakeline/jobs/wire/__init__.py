@@ -10,8 +10,8 @@ from wakeline.functions.descriptors import ENVELOPE_MESSAGE_INDEXES, ENVELOPE_SC
 from wakeline.functions.frames import CONTENT_TYPE, header_text
 from wakeline.functions.times import utc_now
 from wakeline.jobs.workspace import Workspace
+from wakeline.maintenance.backfill import backfill_with_quarantine
 from wakeline.operators import landing
-from wakeline.operators.maintenance import reconcile
 from wakeline.operators.wire import (
     DEFAULT_TARGET_BYTES,
     ENVELOPE_ID_HEADER,
@@ -53,32 +53,41 @@ def stamp_write_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the sound records, skip tombstones, and store corrupt ones whole for repair; return those."""
+    """Land the sound records, skip tombstones, and store corrupt ones whole for repair; return those.
+
+    ``reason`` is ``bad_frame`` if the registry frame is broken, and ``bad_payload`` if the envelope is. The job
+    fails unless landed, skipped and quarantined records add up to the log.
+    """
     work = Workspace(spark, "quarantine")
     records = read_table(spark, data_dir, "log_records")
-    table = work.change_table()
-    table.append(landing.stamp_write_time(landing.land_sound(records), utc_now()), "sound")
-    quarantine = write_table(landing.corrupt_records(records), work / "quarantine")
-    skipped = records.where("record_value IS NULL").count()
-    reconcile(
-        "skipped, quarantined and landed records", records.count(), skipped + quarantine.count() + table.read().count()
-    )
+    quarantine = backfill_with_quarantine(records, work.change_table(), "backfill", work / "quarantine")
     return quarantine.selectExpr(*RECORD, "log_ts", "reason", _VALUE_BYTES, _VALUE_HEX)
 
 
 def decode_by_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode each record with the schema version it was written in, so that newer row fields reach the images."""
+    """Decode each record with the schema version it was written in, so that newer row fields reach the images.
+
+    Plain values and unregistered ids are read with the lowest version. One row per record, with the id in its
+    frame, the id used, its op and both images.
+    """
     schemas = registered_schemas(read_table(spark, data_dir, "schema_versions"))
     return landing.decode_by_version(read_table(spark, data_dir, "log_records"), schemas)
 
 
 def wire_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which framings, schema ids and content types each topic carries, and whether the ids are registered."""
+    """Which framings, schema ids and content types each topic carries, and whether the ids are registered.
+
+    Check this before pointing a reader that knows only one framing at a topic. ``framing`` is ``plain``,
+    ``registry``, ``bad_frame``, or ``none`` for tombstones; each group has its records and bytes.
+    """
     return format_census(read_table(spark, data_dir, "log_records"), read_table(spark, data_dir, "schema_versions"))
 
 
 def flatten_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outbox's typed envelopes in the change table's columns."""
+    """The outbox's typed envelopes in the change table's columns.
+
+    Nothing passes through the wire format here, so empty strings, zeros and false are kept.
+    """
     return landing.flatten_envelopes(_outbox(spark, data_dir), ["envelope_id"])
 
 
@@ -93,14 +102,22 @@ def images_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outbox's envelopes as plain protobuf values."""
+    """The outbox's envelopes as plain protobuf values.
+
+    One row per envelope, with its bytes in hex. Nulls and zero values are left out, as proto3 prescribes, so they
+    decode to null.
+    """
     codec = Codec(base_schema(read_table(spark, data_dir, "schema_versions")))
     encoded = encode_envelopes(_outbox(spark, data_dir), codec)
     return encoded.selectExpr("envelope_id", "topic", "record_key", _VALUE_HEX, _VALUE_BYTES)
 
 
 def pad_to_size(spark: SparkSession, data_dir: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
-    """Pad the outbox's envelopes up to a message size, and give their sizes before and after."""
+    """Pad the outbox's envelopes up to a message size, and give their sizes before and after.
+
+    Load tests need realistic volumes. The letters go into the after image, so an envelope without one stays as it
+    is, and nothing is ever cut.
+    """
     codec = Codec()
     padded = pad_envelopes(_outbox(spark, data_dir), codec, target_bytes)
     return padded.withColumn("bytes_after", F.octet_length(codec.encode("envelope"))).selectExpr(
@@ -114,14 +131,22 @@ def frame_records(
     schema_id: int = ENVELOPE_SCHEMA_ID,
     message_indexes: Sequence[int] = ENVELOPE_MESSAGE_INDEXES,
 ) -> DataFrame:
-    """Write a copy of the log in which plain values have a registry frame, and list its values."""
+    """Write a copy of the log in which plain values have a registry frame, and list its values.
+
+    Consumers that insist on frames can then read all of it. Envelopes are not checked, and keys, times and headers
+    stay as they are.
+    """
     framed = frame_plain_values(read_table(spark, data_dir, "log_records"), schema_id, message_indexes)
     stored = write_table(framed, scratch_path(spark, "framed-log"))
     return stored.selectExpr(*RECORD, "was_changed", _VALUE_HEX, _VALUE_BYTES)
 
 
 def log_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each waiting envelope once at the end of a copy of the log, and list the new records."""
+    """Publish each waiting envelope once at the end of a copy of the log, and list the new records.
+
+    Equal keys share one of the topic's partitions, and within a partition offsets follow ``envelope_id`` without
+    gaps. A topic that is new gets a single partition.
+    """
     log = FileLog(spark, scratch_path(spark, "published-log"), LARGE_SEGMENT_ROWS)
     log.restore(read_table(spark, data_dir, "log_records"))
     log.publish(outbox_records(read_table(spark, data_dir, "outbox_envelopes"), Codec()), "outbox")

@@ -2,24 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from wakeline.functions.images import with_image
 from wakeline.functions.sql import listed, named
-from wakeline.operators.customers import erase_images, newest_states, states_from_table
+from wakeline.maintenance.reconciliation import reconcile
+from wakeline.operators.customers import erase_images, newest_states, rows_with_images_of, states_from_table
 from wakeline.plans.scratch import materialize
 from wakeline.schemas import CHANGE, POSITION
 from wakeline.sources.change_table import ParquetChangeTable
 
 
-class ReconciliationError(RuntimeError):
-    """What was written does not account for what was read."""
-
-
-def reconcile(what: str, expected: object, found: object) -> None:
-    """Fail unless a figure is the same after a write as before it."""
-    if expected != found:
-        raise ReconciliationError(f"{what}: expected {expected}, found {found}")
-
-
 def compact(landed: DataFrame, name: str, location: str) -> ParquetChangeTable:
     """Write each position's earliest row, with the number of its ``copies``, in few files per day."""
     earliest = landed.groupBy(*POSITION).agg(
@@ -46,8 +36,5 @@ def erase_deleted(landed: DataFrame, name: str, location: str) -> ParquetChangeT
     table.append(erase_images(landed, gone), "erased")
 
     reconcile("rows", landed.count(), table.read().count())
-    texts = table.read().selectExpr("explode(array(before_json, after_json)) AS text")
-    # Reading the id through a generator keeps the join's null filter from parsing every image twice.
-    remaining = with_image(texts, "image", "text").selectExpr("explode(array(image.id)) AS customer_id")
-    reconcile("images of deleted customers", 0, remaining.join(gone, "customer_id", "semi").count())
+    reconcile("rows with images of deleted customers", 0, rows_with_images_of(table.read(), gone).count())
     return table

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from wakeline.functions.sql import at_least_zero, digest, named, struct
-from wakeline.functions.times import MINUTE, from_iso, period_number, to_iso
-from wakeline.operators.documents import (
+from wakeline.functions.documents import (
     LAG_REPORT_JSON,
     expand_offsets,
     nest_by_partition,
     with_offset_entries,
     with_report_entries,
 )
+from wakeline.functions.sql import at_least_zero, digest, named, struct
+from wakeline.functions.times import MINUTE, from_iso, period_number, to_iso
 from wakeline.operators.offsets import log_extents, records_from
 from wakeline.plans.groups import join_totals
 from wakeline.plans.ordered import Running, look_up

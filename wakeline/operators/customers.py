@@ -33,6 +33,7 @@ _STATE_COLUMNS = (
     f"NOT {IS_DELETE} AS is_live",
     f"CASE WHEN NOT {IS_DELETE} THEN after_json END AS image_json",
 )
+_ROW = (*POSITION, "iceberg_written_at")
 _NEWEST_FIRST = [f"{name} DESC" for name in SOURCE_ORDER]
 _VERSION = f"struct({listed(SOURCE_ORDER)})"
 
@@ -176,18 +177,22 @@ def altered_fields(landed: DataFrame) -> DataFrame:
     )
 
 
+def rows_with_images_of(landed: DataFrame, customers: DataFrame) -> DataFrame:
+    """Position and write time of the rows whose before or after image has one of the given ``customer_id``s."""
+    texts = landed.selectExpr(*_ROW, "explode(array(before_json, after_json)) AS text")
+    # As a struct the key is never null, so the join adds no filter that would parse every image a second time.
+    owners = with_image(texts, "image", "text").selectExpr(*_ROW, "struct(image.id AS customer_id) AS owner")
+    return owners.join(customers.selectExpr("struct(customer_id) AS owner"), "owner", "semi").select(*_ROW).distinct()
+
+
 def erase_images(landed: DataFrame, customers: DataFrame) -> DataFrame:
-    """Blank both images of every row that has an image of one of the customers; mark it ``is_erased``."""
-    marked = landed
-    for side in ("before", "after"):
-        listed_ids = customers.selectExpr(f"customer_id AS {side}_id", f"true AS {side}_listed")
-        with_id = with_image(marked, "image", f"{side}_json").selectExpr("* EXCEPT (image)", f"image.id AS {side}_id")
-        marked = with_id.join(listed_ids, f"{side}_id", "left")
-    is_erased = "coalesce(before_listed, after_listed, false)"
-    columns = (
-        f"CASE WHEN NOT {is_erased} THEN {name} END AS {name}" if name.endswith("_json") else name for name in CHANGE
-    )
-    return marked.selectExpr(*columns, f"{is_erased} AS is_erased")
+    """Blank both images of every row that has an image of one of the customers; mark it ``is_erased``.
+
+    Customers are matched on ids alone, so the full rows meet only one join, on a key without hot values.
+    """
+    erased = materialize(rows_with_images_of(landed, customers), "erased").selectExpr("*", "true AS found")
+    columns = (f"if(found, NULL, {name}) AS {name}" if name.endswith("_json") else name for name in CHANGE)
+    return landed.join(erased, list(_ROW), "left").selectExpr(*columns, "found IS NOT NULL AS is_erased")
 
 
 def identity_clusters(landed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wakeline.functions.sql import at_least_zero, listed, named
+from wakeline.functions.sql import at_least_zero, named
 from wakeline.functions.times import DAY, HOUR, MICROS, millis_between, period_start
 from wakeline.plans.ordered import Ordering, Running, look_up, number_chunk
 from wakeline.plans.percentiles import distribution
@@ -48,14 +48,13 @@ def current_positions(commits: DataFrame) -> DataFrame:
     )
 
 
-def partition_lags(positions: DataFrame, ends: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def partition_lags(positions: DataFrame, ends: DataFrame) -> DataFrame:
     """How far each ``committed_offset`` is behind its ``end_offset``: never negative, null if unknown."""
     return positions.join(ends.selectExpr(*PARTITION, "end_offset"), list(PARTITION), "left").selectExpr(
         *SERIES,
         "committed_offset",
         "end_offset",
         f"{at_least_zero('end_offset - committed_offset')} AS consumer_lag",
-        *keep,
     )
 
 
@@ -125,9 +124,8 @@ def consume_delays(records: DataFrame, commits: DataFrame) -> DataFrame:
         *named(commit_seq="min(commit_seq)", committed_at="min_by(committed_at, commit_seq)")
     )
     first_commit = Running("min", "if(commit_seq IS NULL, NULL, struct(commit_seq, committed_at))", ahead=True)
-    delays = look_up(
-        waiting, covering, SERIES, "log_offset", number_chunk("log_offset"), commit=first_commit
-    ).selectExpr(
+    consumed = look_up(waiting, covering, SERIES, "log_offset", number_chunk("log_offset"), commit=first_commit)
+    delays = consumed.selectExpr(
         "consumer_group",
         "topic",
         f"{period_start('log_ts', HOUR)} AS hour_start",
@@ -152,13 +150,10 @@ def missing_offsets(landed: DataFrame, records: DataFrame) -> DataFrame:
     words = offsets.groupBy(*PARTITION, *named(base="log_offset & ~63L")).agg(
         *named(present=f"bit_or({bit})", landed=f"bit_or(if(is_landed, {bit}, 0L))")
     )
-
-    def run_ends(shift: str) -> str:
-        return f"filter(sequence(0, 63), place -> getbit(present & ~{shift}(present, 1), place) = 1)"
-
-    runs = words.selectExpr(
-        "*", f"inline(arrays_zip({listed(map(run_ends, ['shiftleft', 'shiftrightunsigned']))})) AS (low, high)"
-    ).selectExpr(
+    # A run starts at a set bit whose lower neighbour is clear, and ends at one whose upper neighbour is.
+    starts = "filter(sequence(0, 63), place -> getbit(present & ~shiftleft(present, 1), place) = 1)"
+    ends = "filter(sequence(0, 63), place -> getbit(present & ~shiftrightunsigned(present, 1), place) = 1)"
+    runs = words.selectExpr("*", f"inline(arrays_zip({starts}, {ends})) AS (low, high)").selectExpr(
         *PARTITION,
         "base + low AS run_start",
         "base + high AS run_end",

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wakeline.functions.documents import offsets_documents, read_offsets
 from wakeline.functions.sql import listed, named
-from wakeline.operators.documents import offsets_documents, read_offsets
 from wakeline.plans.groups import join_totals
 from wakeline.plans.ordered import Ordering, Running
 from wakeline.schemas import LOG_RECORD, PARTITION, RECORD, ddl

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.operators.documents import read_offsets
+from wakeline.functions.documents import read_offsets
 from wakeline.schemas import PARTITION
 from wakeline.sources.log import Outgoing, Subscription
 
