@@ -1,7 +1,9 @@
 """Properties of the jobs' plans that decide whether they scale."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.builders import plan_of
@@ -61,3 +63,15 @@ def test_images_stay_out_of_shuffles_that_do_not_need_them(spark, folders, name)
 )
 def test_results_hold_when_hot_keys_span_many_partitions(spark, folders, as_if_large, name):
     check_result(name, folders["awkward"], JOBS[name](spark, folders["awkward"]).toArrow())
+
+
+@pytest.mark.parametrize("name", ["log_scan_from", "stream_current_state", "stream_partition_lag"])
+def test_tables_of_many_files_are_streamed_without_a_copy(spark, folders, tmp_path, name):
+    for table in ("log_records", "offset_commits"):
+        rows = pq.read_table(f"{folders['awkward']}/{table}.parquet")
+        pq.write_to_dataset(rows, tmp_path / f"{table}.parquet", max_rows_per_file=70, row_group_size=70)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*/*"))
+    check_result(name, folders["awkward"], JOBS[name](spark, str(tmp_path)).toArrow())
+    written = {path.name for path in set(scratch.glob("*/*/*")) - before}
+    assert "checkpoint" in written and not written & {"log", "log_records", "offset_commits"}

@@ -25,7 +25,7 @@ from wakeline.session import build_session, iceberg_settings
 from wakeline.sources.change_table import IcebergChangeTable, ParquetChangeTable
 from wakeline.sources.file_log import DEFAULT_SEGMENT_RECORDS, FileLog
 from wakeline.sources.kafka_log import KafkaLog
-from wakeline.sources.log import Log, Subscription
+from wakeline.sources.log import Subscription, WritableLog
 from wakeline.sources.registry import schema_from_file
 from wakeline.sources.specs import read_job_spec
 from wakeline.streaming.ingest import Ingest
@@ -156,7 +156,7 @@ def _session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.getActiveSession() or build_session("wakeline", settings)
 
 
-def _log(spark: SparkSession, options: argparse.Namespace, bootstrap_servers: str | None) -> Log:
+def _log(spark: SparkSession, options: argparse.Namespace, bootstrap_servers: str | None) -> WritableLog:
     if options.log:
         return FileLog(spark, options.log, options.segment_records, options.partitions)
     return KafkaLog(spark, bootstrap_servers, dict(setting.split("=", 1) for setting in options.kafka))

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import replace
@@ -20,9 +21,11 @@ from wakeline.operators.offsets import current_positions
 from wakeline.plans.groups import join_totals, with_group_totals
 from wakeline.schemas import PARTITION, POSITION, RECORD, ddl
 from wakeline.sources.files import Folder
+from wakeline.sources.log import Subscription
+from wakeline.sources.log_dump import LogDump
 from wakeline.sources.registry import base_schema
 from wakeline.sources.routed_tables import FALLBACK_ROUTE, RoutedChangeTables
-from wakeline.sources.tables import append_once, collect_settings, read_table
+from wakeline.sources.tables import append_once, collect_settings, read_table, table_path
 from wakeline.streaming.ingest import Ingest
 from wakeline.streaming.progress import DEFAULT_GROUP, ProgressStore, start_tracking
 from wakeline.streaming.runner import DRAIN, Batch, BatchStream
@@ -31,13 +34,13 @@ _LANDED_PARTITION = ["kafka_topic", "kafka_partition"]
 _CONCURRENT_STREAMS = 8
 
 
-def log_scan(spark: SparkSession, data_dir: str, topics: tuple[str, ...] = ()) -> DataFrame:
+def log_scan(spark: SparkSession, data_dir: str, topics: Sequence[str] = ()) -> DataFrame:
     """Subscribe to topics, all by default, and list every record that the stream delivers.
 
     One row per record, with its key in hex and the length of its value. Nothing is decoded, which makes this the
     first thing to try against an unfamiliar log.
     """
-    return _scan(spark, data_dir, topics=topics)
+    return _scan(spark, data_dir, Subscription(topics))
 
 
 def log_scan_from(spark: SparkSession, data_dir: str, consumer_group: str = "risk-scoring") -> DataFrame:
@@ -48,7 +51,7 @@ def log_scan_from(spark: SparkSession, data_dir: str, consumer_group: str = "ris
     """
     commits = read_table(spark, data_dir, "offset_commits").where(f"consumer_group = {quoted(consumer_group)}")
     start = offsets_documents(current_positions(commits), [], "committed_offset").first()
-    return _scan(spark, data_dir, starting_offsets=start.offsets_json)
+    return _scan(spark, data_dir, Subscription(starting_offsets=start.offsets_json))
 
 
 def log_scan_capped(spark: SparkSession, data_dir: str, cap: int | None = None) -> DataFrame:
@@ -124,13 +127,12 @@ def stream_ingest_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     another's rows. Rows without event time are counted under a null day.
     """
     work = Workspace(spark, "ingest-per-topic")
-    log, subscription = work.retained_log(data_dir, batches=1)
-    table = work.change_table()
+    log, table = _log_in_place(spark, data_dir), work.change_table()
 
     def land_topic(topic: str) -> None:
         progress = ProgressStore(spark, work / "progress", f"{DEFAULT_GROUP}-{topic}")
         checkpoint = f"{work.checkpoint}/{hashlib.sha256(topic.encode()).hexdigest()}"
-        Ingest(log, table, checkpoint, progress, replace(subscription, topics=[topic])).start(DRAIN).wait()
+        Ingest(log, table, checkpoint, progress, Subscription([topic])).start(DRAIN).wait()
 
     topics = [row.topic for row in collect_settings(log.end_offsets().select("topic").distinct(), "topics")]
     with ThreadPoolExecutor(_CONCURRENT_STREAMS) as pool:
@@ -149,25 +151,26 @@ def stream_progress_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "progress-tracking")
     progress = ProgressStore(spark, work / "progress")
-    start_tracking(*work.retained_log(data_dir, columns=RECORD), progress, work.checkpoint, DRAIN).wait()
+    start_tracking(*work.ordered_log(data_dir, columns=RECORD), progress, work.checkpoint, DRAIN).wait()
     return tracked_partitions(progress.snapshots())
 
 
 def skip_empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the log once from its start and once from its end, and count what each run wrote.
 
-    From the end, the log's segments still make batches, but empty ones: these leave no rows, commit or snapshot.
+    From the end, the log's files still make a batch, but an empty one, which leaves no rows, commit or snapshot.
     """
     work = Workspace(spark, "empty-batches")
-    log, subscription = work.retained_log(data_dir, batches=1)
+    log = _log_in_place(spark, data_dir)
 
     def written_from(start: str) -> DataFrame:
         table, progress = work.change_table(start), ProgressStore(spark, work / f"progress-{start}")
-        from_start = replace(subscription, starting_offsets=start)
+        from_start = Subscription(starting_offsets=start)
         Ingest(log, table, f"{work.checkpoint}/{start}", progress, from_start).start(DRAIN).wait()
         outputs = {"landed_rows": table.read(), "commits": progress.commits(), "snapshots": progress.snapshots()}
         counts = {name: rows.selectExpr("count(*)").scalar() for name, rows in outputs.items()}
-        return log.read().selectExpr(f"'{start}' AS starting_offsets", "count(*) AS log_records").withColumns(counts)
+        records = read_table(spark, data_dir, "log_records")
+        return records.selectExpr(f"'{start}' AS starting_offsets", "count(*) AS log_records").withColumns(counts)
 
     return written_from("earliest").union(written_from("latest"))
 
@@ -179,9 +182,9 @@ def stream_route_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     a part of theirs share a fallback table, listed with a null source.
     """
     work = Workspace(spark, "routing")
-    log, subscription = work.retained_log(data_dir)
+    log = LogDump(spark, *work.divisible_table(data_dir, "log_records"))
     tables = RoutedChangeTables(spark, work.namespace, work / "warehouse")
-    run_with_restart(Ingest(log, tables, work.checkpoint, subscription=subscription).start)
+    run_with_restart(Ingest(log, tables, work.checkpoint).start)
     source = {
         name: f"max({name}) FILTER (WHERE route != '{FALLBACK_ROUTE}')"
         for name in ("source_db", "source_schema", "source_table")
@@ -205,8 +208,12 @@ class _UnreachableProgress(ProgressStore):
         raise _DrillFailure(f"recovery drill: batch {batch.number} is appended but not committed")
 
 
+def _log_in_place(spark: SparkSession, data_dir: str) -> LogDump:
+    return LogDump(spark, table_path(data_dir, "log_records"))
+
+
 def _ingest(work: Workspace, data_dir: str) -> Ingest:
-    log, subscription = work.retained_log(data_dir)
+    log, subscription = work.ordered_log(data_dir)
     return Ingest(log, work.change_table(), work.checkpoint, ProgressStore(work.spark, work / "progress"), subscription)
 
 
@@ -217,10 +224,9 @@ def _committed(progress: ProgressStore) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+def _scan(spark: SparkSession, data_dir: str, subscription: Subscription) -> DataFrame:
     work = Workspace(spark, "scan")
-    log, subscription = work.retained_log(data_dir, batches=1)
-    records = log.stream(replace(subscription, **settings), work.checkpoint)
+    records = _log_in_place(spark, data_dir).stream(subscription, work.checkpoint)
     described = ("log_ts", "hex(record_key) AS key_hex", "octet_length(record_value) AS value_bytes")
     return _deliver(work, records.selectExpr(*RECORD, *described)).drop("batch_no", "load_id")
 

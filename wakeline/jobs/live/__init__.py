@@ -24,7 +24,8 @@ def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "replica")
     customers = customer_table(spark, work / "customers")
-    run_with_restart(partial(start_replica, work.log_stream(data_dir), customers, work.checkpoint))
+    records = work.unordered_stream(data_dir, "log_records")
+    run_with_restart(partial(start_replica, records, customers, work.checkpoint))
     return live_customers(customers.read()).drop("email", "credit_limit")
 
 
@@ -35,7 +36,7 @@ def stream_dedupe_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     time earlier. Null and empty values always pass.
     """
     work = Workspace(spark, "resends")
-    log, subscription = work.retained_log(data_dir)
+    log, subscription = work.ordered_log(data_dir)
     output = FileLog(spark, work / "output", log.segment_records)
     records = log.stream(subscription, work.checkpoint)
     run_with_restart(
@@ -52,7 +53,8 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "window-counts")
     counts = window_counts_table(spark, work / "counts")
-    run_with_restart(partial(start_window_counts, work.log_stream(data_dir), counts, work.checkpoint))
+    records = work.unordered_stream(data_dir, "log_records")
+    run_with_restart(partial(start_window_counts, records, counts, work.checkpoint))
     return counts.read()
 
 
@@ -64,8 +66,9 @@ def stream_partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "live-lag")
     lags = lag_table(spark, work / "lags")
-    commits = work.table_stream(data_dir, "offset_commits", ["committed_at", "commit_seq"])
-    run_with_restart(partial(start_lag_table, work.log_stream(data_dir, RECORD), commits, lags, work.checkpoint))
+    commits = work.unordered_stream(data_dir, "offset_commits")
+    records = work.unordered_stream(data_dir, "log_records", RECORD)
+    run_with_restart(partial(start_lag_table, records, commits, lags, work.checkpoint))
     return lags.read()
 
 
@@ -77,7 +80,7 @@ def stream_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "live-alerts")
     table = notices_table(spark, work / "notices")
-    notices = lag_notices(work.table_stream(data_dir, "group_samples", ["sample_ts"], MAX_BATCH_SAMPLES))
+    notices = lag_notices(work.ordered_stream(data_dir, "group_samples", ["sample_ts"], MAX_BATCH_SAMPLES))
     run_with_restart(partial(start_alerts, notices, table, work.checkpoint))
     return table.read()
 
@@ -90,5 +93,6 @@ def stream_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "bursts")
     activity = key_activity_table(spark, work / "activity")
-    run_with_restart(partial(start_key_activity, work.log_stream(data_dir), activity, work.checkpoint))
+    records = work.unordered_stream(data_dir, "log_records")
+    run_with_restart(partial(start_key_activity, records, activity, work.checkpoint))
     return bursts(activity.read())

@@ -1,4 +1,4 @@
-"""Where one run of a job keeps its logs, checkpoints and tables."""
+"""Where one run of a job keeps its logs, checkpoints and tables, and how it gets tables as streams."""
 
 import math
 import uuid
@@ -12,11 +12,12 @@ from wakeline.sources.change_table import ParquetChangeTable
 from wakeline.sources.file_log import FileLog
 from wakeline.sources.log import Subscription
 from wakeline.sources.segments import SegmentFolder, batch_cap, segment_size
-from wakeline.sources.tables import read_table
+from wakeline.sources.tables import read_table, stream_files, table_path
 from wakeline.streaming.runner import DRAIN, TRIGGER_SECONDS, BatchStream
 
 # A failed batch is done again from its start, so a replay gives each core only some minutes of work at a time.
 _BATCH_ROWS_PER_CORE = 2_000_000
+_BATCH_FILES_PER_CORE = 8
 
 
 class Workspace:
@@ -27,6 +28,7 @@ class Workspace:
         self.path = scratch_path(spark, purpose)
         self.namespace = f"wakeline_{uuid.uuid4().hex}"
         self.checkpoint = self / "checkpoint"
+        self._cores = spark.sparkContext.defaultParallelism
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -41,34 +43,27 @@ class Workspace:
         table.ensure()
         return table
 
+    def cap_for(self, rows: int, batches: int) -> int:
+        """A cap on rows that gives so many batches, or more where these would be too large for the cluster."""
+        return min(batch_cap(rows, batches), _BATCH_ROWS_PER_CORE * self._cores)
+
     def new_log(self, cap: int, new_topic_partitions: int = 1) -> tuple[FileLog, Subscription]:
         """An empty log, and a subscription to it that takes at most ``cap`` records per micro-batch."""
         log = FileLog(self.spark, self / "log", segment_size(self.spark, cap), new_topic_partitions)
         return log, Subscription(max_records_per_batch=cap)
 
-    def retained_log(
-        self, data_dir: str, batches: int = 2, columns: Iterable[str] = LOG_RECORD
-    ) -> tuple[FileLog, Subscription]:
-        """The data folder's log, restored so that it streams in ``batches`` micro-batches or more.
+    def ordered_log(self, data_dir: str, columns: Iterable[str] = LOG_RECORD) -> tuple[FileLog, Subscription]:
+        """The data folder's log, restored so that it streams in offset order and in two batches or more.
 
-        A job that reads only some ``columns`` names them, and the others are not copied.
+        That costs one shuffle of the log. A job that reads only some ``columns`` names them.
         """
         records = read_table(self.spark, data_dir, "log_records").selectExpr(*columns)
-        log, subscription = self.new_log(self.cap_for(records.count(), batches))
+        log, subscription = self.new_log(self.cap_for(records.count(), batches=2))
         log.restore(records)
         return log, subscription
 
-    def cap_for(self, rows: int, batches: int) -> int:
-        """A cap that gives so many batches, or more where these would be too large for the cluster."""
-        return min(batch_cap(rows, batches), _BATCH_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism)
-
-    def log_stream(self, data_dir: str, columns: Iterable[str] = LOG_RECORD) -> DataFrame:
-        """The data folder's log as a stream of two batches or more."""
-        log, subscription = self.retained_log(data_dir, columns=columns)
-        return log.stream(subscription, self.checkpoint)
-
-    def table_stream(self, data_dir: str, name: str, order: Sequence[str], max_rows: float = math.inf) -> DataFrame:
-        """Any table of the data folder as an ordered stream of two batches or more, none above ``max_rows``."""
+    def ordered_stream(self, data_dir: str, name: str, order: Sequence[str], max_rows: int) -> DataFrame:
+        """A sorted copy of a table as a stream of two batches or more, none above ``max_rows``."""
         rows = read_table(self.spark, data_dir, name)
         count = rows.count()
         cap = min(self.cap_for(count, batches=2), max_rows)
@@ -76,6 +71,23 @@ class Workspace:
         segments.append(rows, order, count)
         return segments.stream(cap)
 
+    def unordered_stream(self, data_dir: str, name: str, columns: Iterable[str] = ("*",)) -> DataFrame:
+        """A table as a stream of two batches or more, for jobs that take its rows in any order."""
+        path, files_per_batch = self.divisible_table(data_dir, name, columns)
+        return stream_files(self.spark, path, ddl(TABLES[name]), files_per_batch).selectExpr(*columns)
+
+    def divisible_table(self, data_dir: str, name: str, columns: Iterable[str] = ("*",)) -> tuple[str, int]:
+        """A path with a table's rows, and how many of its files to take at a time to get two batches or more.
+
+        A table of several files is used where it lies. A single file is split up first, without a shuffle.
+        """
+        path, rows = table_path(data_dir, name), read_table(self.spark, data_dir, name).selectExpr(*columns)
+        if len(rows.inputFiles()) == 1:
+            path, file_rows = self / name, segment_size(self.spark, self.cap_for(rows.count(), batches=2))
+            rows.write.option("maxRecordsPerFile", file_rows).parquet(path)
+            rows = self.spark.read.schema(rows.schema).parquet(path)
+        return path, max(1, min(math.ceil(len(rows.inputFiles()) / 2), _BATCH_FILES_PER_CORE * self._cores))
+
 
 def run_with_restart(start: Callable[[float | None], BatchStream]) -> None:
     """Run a stream's first batch, stop, and drain the rest in a second run that resumes from the checkpoint."""

@@ -113,18 +113,21 @@ def customers_as_of(landed: DataFrame, moment: datetime) -> DataFrame:
 def versions(landed: DataFrame) -> DataFrame:
     """Every version of every customer with its validity range (a type 2 dimension).
 
-    Re-sent changes, and updates that alter nothing, open no version.
+    Re-sent changes, and updates that alter nothing, open no version. The versions are worked out on digests,
+    and the images, which are most of the data, join them only at the end.
     """
-    states, by_source = range_chunks(states_from_table(landed), ["customer_id"], SOURCE_ORDER)
-    digested = states.selectExpr("*", f"{digest('image_json')} AS content")
-    altered = by_source.scan(digested, earlier=by_source.previous("content")).where(
-        "earlier IS NULL OR NOT content <=> earlier.content"
+    digested = landed.selectExpr("*", f"CASE WHEN NOT {IS_DELETE} THEN {digest('after_json')} END AS content")
+    narrow = effective_changes(digested).selectExpr("customer_id", *SOURCE_ORDER, "event_ts", "is_delete", "content")
+    changes, by_source = range_chunks(narrow, ["customer_id"], SOURCE_ORDER)
+    compared = by_source.scan(changes, earlier=by_source.previous("content"))
+    numbered = by_source.scan(
+        compared.where("earlier IS NULL OR NOT content <=> earlier.content"),
+        version_no=Running("sum", "int(NOT is_delete)"),
+        later=by_source.following("event_ts", "is_delete"),
     )
     return (
-        by_source.scan(
-            altered, version_no=Running("sum", "int(is_live)"), later=by_source.following("event_ts", "is_live")
-        )
-        .where("is_live")
+        numbered.where("NOT is_delete")
+        .join(first_written(landed).select(*POSITION, "after_json"), list(POSITION))
         .selectExpr(
             "customer_id",
             "version_no",
@@ -132,8 +135,8 @@ def versions(landed: DataFrame) -> DataFrame:
             "later.source_commit_scn AS to_scn",
             "event_ts AS valid_from",
             "later.event_ts AS valid_to",
-            "CASE later.is_live WHEN true THEN 'change' WHEN false THEN 'delete' END AS ended_by",
-            "image_json",
+            "CASE later.is_delete WHEN true THEN 'delete' WHEN false THEN 'change' END AS ended_by",
+            "after_json AS image_json",
         )
     )
 

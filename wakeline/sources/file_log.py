@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.functions.documents import offsets_documents, read_offsets
 from wakeline.functions.sql import listed, named
 from wakeline.plans.groups import join_totals
 from wakeline.plans.ordered import Ordering, Running
 from wakeline.schemas import LOG_RECORD, PARTITION, RECORD, ddl
-from wakeline.sources.files import Folder
 from wakeline.sources.log import Outgoing, Subscription
 from wakeline.sources.segments import SegmentFolder
+from wakeline.sources.subscriptions import subscribe
 from wakeline.sources.tables import read_paths, write_table
 
 # Eight such segments fill a batch of the default size.
@@ -97,32 +96,8 @@ class FileLog:
         return self._last_extents().selectExpr(*PARTITION, "end_offset")
 
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
-        """The subscribed records as a stream. Start offsets that the log does not have are no error."""
-        records = self._segments.stream(subscription.max_records_per_batch)
-        if subscription.topics:
-            records = records.where(F.col("topic").isin(list(subscription.topics)))
-        document = self._start_document(subscription.starting_offsets, Folder(self.spark, checkpoint))
-        if document is None:
-            return records
-        # The start positions come from one setting, so they are as small as that.
-        return (
-            records.join(F.broadcast(read_offsets(self.spark, document)), list(PARTITION), "left")
-            .where("next_offset IS NULL OR log_offset >= next_offset")
-            .selectExpr(*LOG_RECORD)
-        )
-
-    def _start_document(self, starting_offsets: str, checkpoint: Folder) -> str | None:
-        """Fix the start in a new checkpoint, so that a restart goes on whatever the setting says then."""
-        is_new = not checkpoint.exists("metadata") and not checkpoint.exists("start")
-        if is_new and starting_offsets != "earliest":
-            document = starting_offsets
-            if starting_offsets == "latest":
-                document = offsets_documents(self.end_offsets(), [], "end_offset").first().offsets_json
-            elif not read_offsets(self.spark, document).where("NOT is_valid").isEmpty():
-                raise ValueError(f"not earliest, latest or an offsets document: {starting_offsets}")
-            with checkpoint.publishing("start") as draft:
-                checkpoint.write_bytes(f"{draft}/offsets.json", document.encode())
-        return checkpoint.read_bytes("start/offsets.json").decode() if checkpoint.exists("start") else None
+        """The subscribed records, present and future, as a stream."""
+        return subscribe(self._segments.stream(subscription.max_records_per_batch), self, subscription, checkpoint)
 
     def _assign_partitions(self, outgoing: Outgoing) -> DataFrame:
         existing = self.end_offsets().groupBy("topic").agg(*named(_existing="sort_array(collect_list(log_partition))"))

@@ -61,6 +61,10 @@ class Log(Protocol):
     def end_offsets(self, query: StreamingQuery | None = None) -> DataFrame:
         """``topic``, ``log_partition`` and ``end_offset``, for at least the partitions ``query`` reads."""
 
+
+class WritableLog(Log, Protocol):
+    """A log that takes new records."""
+
     def publish(self, outgoing: Outgoing, label: str) -> int:
         """Append records under a label that names this one delivery, and return their number."""
 
@@ -87,7 +91,7 @@ class Delivery:
         return f"{self.sent} sent, {self.failed} failed in {self.seconds:.2f} s ({self.throughput:.2f} per second)"
 
 
-def deliver(log: Log, outgoing: Outgoing, label: str, planned: int) -> Delivery:
+def deliver(log: WritableLog, outgoing: Outgoing, label: str, planned: int) -> Delivery:
     """Publish the ``planned`` number of records, and log and return how it went."""
     started = time.monotonic()
     confirmed = log.publish(outgoing, label)

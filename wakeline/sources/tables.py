@@ -12,9 +12,24 @@ from wakeline.sources.files import Folder
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table, as a file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its fixed schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table of a data folder with its fixed schema."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+
+
+def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file or folder as a stream, in one batch or so many files at a time."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # The file source takes a single file only as the match of a pattern.
+    folder, separator, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}{separator}{{{name}}}")
 
 
 def read_paths(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
