@@ -18,6 +18,7 @@ def fields(spark, *values):
 
 def test_only_one_whole_json_object_is_an_image(spark):
     broken = [None, *NOT_IMAGES, '{"id":"a",}', '{"id":NaN}', '{"a":01.5}', '{"a":1.5.0}', '{"a":1},"b":2', "{1.5:1}"]
+    broken.append('{"id":"unclosed\t,"status":"x"}')
     assert column(with_image(texts(spark, broken), "image", "text"), "image") == [None] * len(broken)
     assert fields(spark, *broken) == [None] * len(broken)
 

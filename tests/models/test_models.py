@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.support.builders import frame, sample
+from tests.support.builders import column, frame, sample
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.folders import at, read_rows
 from wakeline.functions.times import instant
@@ -74,13 +74,20 @@ def test_a_breach_score_does_not_see_later_samples(spark, folders):
     assert_same_rows(rows_of(after), rows_of(before.where(f"sample_ts <= {cut}")))
 
 
+@pytest.mark.parametrize("cycle", [[10, 11], [1] * 30 + [99], list(range(25))], ids=["always", "blind", "certain"])
+def test_degenerate_histories_still_give_probabilities(spark, cycle):
+    samples = [sample(30 * step, consumer_lag=cycle[step % len(cycle)]) for step in range(800)]
+    scores = column(predict_breaches(frame(spark, "group_samples", samples)).scores, "score")
+    assert scores and all(0 <= score <= 1 for score in scores)
+
+
 def test_ties_count_half_in_the_area_under_the_curve(spark):
     rows = frame(spark, "hit boolean, value int", [(True, 200_000), (True, 1), (False, 1), (False, -70_000)])
     assert areas_under_roc(rows, "hit", up="value", flat="0") == {"up": 0.875, "flat": 0.5}
     assert areas_under_roc(rows.where("hit"), "hit", up="value") == {"up": None}
 
 
-def test_unusual_periods_are_judged_against_each_series_own_level(spark):
+def test_unusual_periods_are_measured_against_each_series_own_level(spark):
     """Partition 0 is quiet, and its incident stays far below the everyday lag of the busy partition 1."""
     rng = random.Random(8)
     groups, topics = [], []

@@ -133,14 +133,10 @@ def _positions(rng, count):
 
 
 def _image(rng, customer):
+    own_emails = [f" {customer}@X.test", f"{customer}@x.test"]
     return {
         "id": _maybe(rng, customer, 0.05),
-        "email": rng.choice(
-            [None, "", " \t", "É@X.test", "é@x.test", "T1"] + [None] * 30 + [
-                f" {customer}@X.test",
-                f"{customer}@x.test",
-            ] * 9
-        ),
+        "email": rng.choice([None, "", " \t", "É@X.test", "é@x.test", "T1"] + [None] * 30 + own_emails * 9),
         "status": rng.choice([None, "", "ACTIVE", "ACTIVE", "active", "CLOSED"]),
         "credit_limit": rng.choice([None, 0.0, 5000.0, 5000.0, 12.35, -0.5]),
         "payload_padding": rng.choice([None] * 9 + ["", "xy", "p" * 1_100]),
@@ -397,12 +393,11 @@ def _load_runs(rng):
 
 def _send_attempts(rng, runs):
     paced = next(run["run_id"] for run in runs if run["rate_per_thread"] > 1)
+    run_ids = [paced] * 6 + [run["run_id"] for run in runs[:12]] + [999]
     return [
         {
             "attempt_id": attempt_id,
-            "run_id": rng.choice(
-                [paced] * 6 + [run["run_id"] for run in runs[:12]] + [999]
-            ) if attempt_id else runs[-1]["run_id"],
+            "run_id": rng.choice(run_ids) if attempt_id else runs[-1]["run_id"],
             "worker_no": rng.choice([0, 0, 1]),
             "attempted_at": at(rng.randrange(-5, 60) / 3 + rng.choice([0, 0.1, 0.100_001])),
             "answered_at": _maybe(rng, MIDNIGHT),

@@ -245,10 +245,9 @@ def stream_window_counts(folder, rows):
         return {"changes": len(group), **counts, "others": len(group) - sum(counts.values()), "max_delay_ms": delay}
 
     windowed = [
-        {
-            **row,
-            "window_start": EPOCH + timedelta(minutes=row["ts_ms"] // 300_000 * 5),
-        } for row in landings(folder) if row["event_ts"]
+        {**row, "window_start": EPOCH + timedelta(minutes=row["ts_ms"] // 300_000 * 5)}
+        for row in landings(folder)
+        if row["event_ts"]
     ]
     assert_same_rows(rows, summarise(windowed, ("window_start", "source_table"), measures))
 

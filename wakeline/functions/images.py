@@ -39,7 +39,7 @@ def with_image(rows: DataFrame, name: str, text: str, members: Sequence[str] = (
                     THEN try_cast(_members.{member} AS {ROW_IMAGE[member]}) END"""
         for member in members
     }
-    parsed = with_json(rows, "_members", text, struct_of(dict.fromkeys(members, "variant")), partial=True)
+    parsed = with_json(rows, "_members", text, struct_of(dict.fromkeys(members, "variant")))
     return parsed.selectExpr("* EXCEPT (_members)", f"if(_members IS NULL, NULL, {struct(typed)}) AS {name}")
 
 

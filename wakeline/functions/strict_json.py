@@ -5,18 +5,15 @@ from pyspark.sql import DataFrame
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
 
-def with_json(rows: DataFrame, name: str, text: str, data_type: str, partial: bool = False) -> DataFrame:
+def with_json(rows: DataFrame, name: str, text: str, data_type: str) -> DataFrame:
     """Add the text parsed as ``data_type``; null unless it is a single JSON value of that type.
 
     On its own, ``from_json`` stops reading after the first value and unwraps one-element arrays. So the text
     is parsed as the only element of a list, followed by a marker that shows that all of it was read.
-
-    Args:
-        partial: Let struct fields that do not fit their type be null, instead of the whole value.
     """
     enclosed = f"""concat('{{"found":[', {text}, '],"whole":true}}')"""
     parsed = f"from_json({enclosed}, 'found array<{data_type}>, whole boolean, fault string', {_OPTIONS})"
-    is_sound = "_json.whole AND size(_json.found) = 1" + ("" if partial else " AND _json.fault IS NULL")
+    is_sound = "_json.whole AND size(_json.found) = 1 AND _json.fault IS NULL"
     return rows.selectExpr("*", f"{parsed} AS _json").selectExpr(
         "* EXCEPT (_json)", f"CASE WHEN {is_sound} THEN get(_json.found, 0) END AS {name}"
     )

@@ -186,7 +186,7 @@ def paced_load_stream(spark: SparkSession, data_dir: str, seconds: int = 3, burs
     def session(number: int, session_runs: DataFrame | None) -> DataFrame:
         load = LiveLoad(log, f"{work.checkpoint}/{number}", workers, session_runs, seconds=seconds, burst=burst)
         load.wait()
-        return log.read(f"{load.name}-*").selectExpr("*", f"{number} AS session_no")
+        return log.read(f"{load.query.id}-*").selectExpr("*", f"{number} AS session_no")
 
     return (
         decode_records(session(1, runs).union(session(2, None)), paths=["source.commit_scn"])

@@ -128,7 +128,7 @@ def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each event day filled up over the following write days, to judge when a day is complete.
+    """How each event day filled up over the following write days, to tell when a day is complete.
 
     One row per event day and write day. ``complete_share`` is the part of the event day's changes that had landed
     by then.

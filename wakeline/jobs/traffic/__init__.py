@@ -1,4 +1,4 @@
-"""Jobs that size the pipeline from the log's real traffic."""
+"""Jobs that size the ingest from the log's real traffic."""
 
 from collections.abc import Sequence
 

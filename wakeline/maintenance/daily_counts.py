@@ -24,7 +24,8 @@ _SUMMARY = ddl({**_GROUP, "changes": "bigint", "last_written_at": "timestamp"})
 
 # Counted positions are remembered as one bit each, in words of 64 consecutive offsets.
 _WORD = {"kafka_topic": "string", "kafka_partition": "int", "word": "bigint"}
-_BIT = "shiftleft(1L, int(kafka_offset & 63))"
+_COUNTED = ddl({**_WORD, "bits": "bigint"})
+_WORD_AND_BIT = ("shiftright(kafka_offset, 6) AS word", "shiftleft(1L, int(kafka_offset & 63)) AS bit")
 
 
 class DailyCounts:
@@ -50,7 +51,12 @@ class DailyCounts:
         return read_paths(self.spark, _SUMMARY, paths)
 
     def update(self, landed: DataFrame, before: datetime | None = None) -> None:
-        """Count the rows written since the last update, and before ``before``. Late rows correct old days."""
+        """Count the rows written since the last update. Late rows correct old days.
+
+        Args:
+            before: Leave rows with this write time or a later one for the next update. While an ingest is
+                running, stay a few batches behind the present: a batch is stamped before it becomes visible.
+        """
         through = self.applied_through()
         if through is not None:
             landed = landed.where(f"iceberg_written_at > timestamp_micros({through}L)")
@@ -60,13 +66,10 @@ class DailyCounts:
         if newest is None:
             return
 
-        changes = first_written(landed).selectExpr(
-            "*", EVENT_DATE, "shiftright(kafka_offset, 6) AS word", f"{_BIT} AS bit"
-        )
+        changes = first_written(landed.where(f"iceberg_written_at <= timestamp_micros({newest}L)"))
+        changes = changes.selectExpr("*", EVENT_DATE, *_WORD_AND_BIT)
         if through is not None:
-            counted = self.spark.read.schema(ddl({**_WORD, "bits": "bigint"})).parquet(
-                self.folder / "through-*/counted"
-            )
+            counted = read_paths(self.spark, _COUNTED, [self.folder / "through-*/counted"])
             words = counted.groupBy(*_WORD).agg(*named(bits="bit_or(bits)"))
             changes = changes.join(words, list(_WORD), "left").where("coalesce(bits & bit, 0) = 0")
         fresh = materialize(changes.selectExpr(*_GROUP, "iceberg_written_at", *_WORD, "bit"), "increment")

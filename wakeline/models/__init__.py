@@ -1 +1 @@
-"""Models that learn from the log and its metrics. Each is fitted on earlier times and judged on later ones."""
+"""Models that learn from the log and its metrics. Each is fitted on earlier times and tested on later ones."""

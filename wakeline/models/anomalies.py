@@ -1,4 +1,4 @@
-"""Unusual periods of lag and throughput, judged against each series' own past instead of a fixed threshold."""
+"""Unusual periods of lag and throughput, measured against each series' own past instead of a fixed threshold."""
 
 from pyspark.sql import DataFrame
 

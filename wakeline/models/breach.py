@@ -66,9 +66,8 @@ def areas_under_roc(rows: DataFrame, label: str, **rankings: str) -> dict[str, f
         .groupBy("ranking", "value")
         .agg(*named(hits=f"count_if({label})", misses=f"count_if(NOT {label})"))
     )
-    ranked = Ordering(["ranking"], ["value"], number_chunk("value")).scan(
-        ties, below=Running("sum", "misses", inclusive=False)
-    )
+    by_value = Ordering(["ranking"], ["value"], number_chunk("value"))
+    ranked = by_value.scan(ties, below=Running("sum", "misses", inclusive=False))
     area = "try_divide(sum(hits * (below + misses / 2)), double(sum(hits)) * sum(misses))"
     return dict(ranked.groupBy("ranking").agg(*named(area=area)).collect())
 
@@ -77,9 +76,8 @@ def _cases(samples: DataFrame, threshold: int, horizon: int) -> DataFrame:
     sliding = Sliding(SERIES, "micros", back=_USUAL, ahead=horizon)
     recent, usual = sliding.between(-_RECENT, 0), sliding.between(-_USUAL, 0)
     level = f"least(greatest(consumer_lag, 0) / {max(threshold, 1)}, 2)"
-    windows = sliding.spread(
-        samples.selectExpr("*", "unix_micros(sample_ts) AS micros", f"{level} AS level")
-    ).selectExpr(
+    levels = samples.selectExpr("*", "unix_micros(sample_ts) AS micros", f"{level} AS level")
+    windows = sliding.spread(levels).selectExpr(
         "*",
         "double(consumer_lag > 0) AS has_lag",
         f"avg(level) OVER ({recent}) AS recent_level",

@@ -1,4 +1,4 @@
-"""How well the ingest is doing, judged from the change table: latency, batches, lateness, volume."""
+"""How well the ingest is doing, as seen in the change table: latency, batches, lateness, volume."""
 
 from pyspark.sql import DataFrame
 

@@ -19,9 +19,10 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, percents: Seq
         The keys, ``row_count``, and over the non-null values: ``value_count``, ``minimum``,
         ``maximum``, ``mean``, and ``p<percent>``, the value at rank ceil(percent / 100 * count).
     """
-    counts = rows.groupBy(*keys, value).agg(*named(row_count="count(*)", weight=f"count({value})"))
+    # With a single aggregate, both of the scan's reads of the counts need the same shuffle and share it.
+    counts = rows.groupBy(*keys, value).agg(*named(row_count="count(*)"))
     ranked = Ordering(keys, [value], number_chunk(value)).scan(
-        counts,
+        counts.selectExpr("*", f"if({value} IS NULL, 0, row_count) AS weight"),
         reached=Running("sum", "weight"),
         beyond=Running("sum", "weight", ahead=True, inclusive=False),
     )

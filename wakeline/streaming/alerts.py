@@ -44,9 +44,8 @@ def lag_notices(
         raise ValueError("an alert must resolve at a lower lag than it fires at")
 
     def switch(series: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        samples = pd.concat(chunk.drop(columns=list(SERIES)) for chunk in chunks).sort_values(
-            "micros", ignore_index=True
-        )
+        samples = pd.concat([chunk.drop(columns=list(SERIES)) for chunk in chunks], ignore_index=True)
+        samples = samples.sort_values("micros")
         was_firing, firing_since = False, 0
         if state.exists:
             seen_through, was_firing, firing_since = state.get
