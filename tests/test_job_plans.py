@@ -8,6 +8,9 @@ import pytest
 
 from tests.support.builders import plan_of
 from tests.support.jobs import JOBS, check_result
+from wakeline.functions.images import with_customer
+from wakeline.operators.audit import lag_history, tracked_partitions
+from wakeline.sources.tables import read_table
 
 # Jobs whose work is one plan, which they return without running it.
 RELATIONAL = (
@@ -44,6 +47,14 @@ def test_records_are_decoded_once_even_under_a_filter(spark, folders, name):
     assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1
 
 
+def test_json_is_parsed_once_even_under_a_filter(spark, folders):
+    snapshots = read_table(spark, folders["sample"], "offset_snapshots")
+    landed = read_table(spark, folders["sample"], "landed_changes")
+    assert plan_of(lag_history(snapshots).where("NOT is_consistent")).count("from_json(") == 1
+    assert plan_of(tracked_partitions(snapshots)).count("from_json(") == 2
+    assert plan_of(with_customer(landed).where("customer_id = '7'")).count("from_json(") == 2
+
+
 @pytest.mark.parametrize("name", ["transaction_summary", "producer_duplicates", "field_changes", "daily_state_totals"])
 def test_images_stay_out_of_shuffles_that_do_not_need_them(spark, folders, name):
     shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(JOBS[name](spark, folders["sample"])))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.functions.sql import is_blank, named, struct
+from wakeline.functions.sql import computed_once, is_blank, named, struct
 from wakeline.functions.strict_json import last_entries, with_json
 
 _NESTED_NUMBERS = "map<string, map<string, bigint>>"
@@ -99,9 +99,10 @@ def _with_entries(rows: DataFrame, nested: str) -> DataFrame:
     flat = f"flatten(transform({last_entries('_topics')}, t -> transform(map_entries(t.value), p -> {entry})))"
     unpacked = struct({"topic": "e.key.topic", "log_partition": "e.key.log_partition", "value": "e.value"})
     is_sound = "forall(_unique, e -> e.log_partition IS NOT NULL AND e.value IS NOT NULL)"
+    entries = computed_once(f"CASE WHEN {is_sound} THEN sort_array(_unique) END")
     return (
         rows.selectExpr("*", f"map_entries({nested}) AS _topics")
         .selectExpr("* EXCEPT (_topics)", f"{flat} AS _flat")
         .selectExpr("* EXCEPT (_flat)", f"transform({last_entries('_flat')}, e -> {unpacked}) AS _unique")
-        .selectExpr("* EXCEPT (_unique)", f"CASE WHEN {is_sound} THEN sort_array(_unique) END AS entries")
+        .selectExpr("* EXCEPT (_unique)", f"{entries} AS entries")
     )

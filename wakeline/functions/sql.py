@@ -26,6 +26,14 @@ def struct(fields: Mapping[str, str]) -> str:
     return f"named_struct({listed(f'{quoted(name)}, {value}' for name, value in fields.items())})"
 
 
+def computed_once(expression: str) -> str:
+    """A costly top-level select expression, shielded from being copied into later filters on its result.
+
+    The optimizer pushes filters through projections by inlining them, but not through a generator.
+    """
+    return f"explode(array({expression}))"
+
+
 def is_blank(text: str) -> str:
     """True if the text is null, empty or only white space; never null."""
     return rf"(NOT coalesce({text} RLIKE r'\P{{javaWhitespace}}', false))"

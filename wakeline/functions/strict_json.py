@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from wakeline.functions.sql import computed_once
+
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
 
@@ -14,9 +16,8 @@ def with_json(rows: DataFrame, name: str, text: str, data_type: str) -> DataFram
     enclosed = f"""concat('{{"found":[', {text}, '],"whole":true}}')"""
     parsed = f"from_json({enclosed}, 'found array<{data_type}>, whole boolean, fault string', {_OPTIONS})"
     is_sound = "_json.whole AND size(_json.found) = 1 AND _json.fault IS NULL"
-    return rows.selectExpr("*", f"{parsed} AS _json").selectExpr(
-        "* EXCEPT (_json)", f"CASE WHEN {is_sound} THEN get(_json.found, 0) END AS {name}"
-    )
+    value = computed_once(f"CASE WHEN {is_sound} THEN get(_json.found, 0) END")
+    return rows.selectExpr("*", f"{parsed} AS _json").selectExpr("* EXCEPT (_json)", f"{value} AS {name}")
 
 
 def last_entries(entries: str) -> str:

@@ -183,9 +183,8 @@ def altered_fields(landed: DataFrame) -> DataFrame:
 def rows_with_images_of(landed: DataFrame, customers: DataFrame) -> DataFrame:
     """Position and write time of the rows whose before or after image has one of the given ``customer_id``s."""
     texts = landed.selectExpr(*_ROW, "explode(array(before_json, after_json)) AS text")
-    # As a struct the key is never null, so the join adds no filter that would parse every image a second time.
-    owners = with_image(texts, "image", "text").selectExpr(*_ROW, "struct(image.id AS customer_id) AS owner")
-    return owners.join(customers.selectExpr("struct(customer_id) AS owner"), "owner", "semi").select(*_ROW).distinct()
+    owners = with_image(texts, "image", "text").selectExpr(*_ROW, "image.id AS customer_id")
+    return owners.join(customers, "customer_id", "semi").select(*_ROW).distinct()
 
 
 def erase_images(landed: DataFrame, customers: DataFrame) -> DataFrame:
@@ -205,9 +204,10 @@ def identity_clusters(landed: DataFrame) -> DataFrame:
     contacts = materialize(
         with_image(texts, "image", "text", ["id", "email", "tax_id"])
         .selectExpr("image.id AS customer_id", f"{email} AS email", "image.tax_id")
+        .where("customer_id IS NOT NULL")
         .distinct(),
         "contacts",
-    ).where("customer_id IS NOT NULL")
+    )
     links = contacts.selectExpr("customer_id", "stack(2, 'email', email, 'tax_id', tax_id) AS (kind, value)")
     linked = linked_groups(links.where(f"NOT {is_blank('value')}"), "customer_id", ["kind", "value"])
     members = (

@@ -130,10 +130,10 @@ def changing_customers(landed: DataFrame, trailing_days: int = 7, sketch_bits: i
     """
     days = (
         with_customer(landed)
-        .selectExpr("source_table", WRITE_DATE, "if(customer_id IS NULL, NULL, xxhash64(customer_id)) AS customer")
+        .where("customer_id IS NOT NULL")
+        .selectExpr("source_table", WRITE_DATE, "xxhash64(customer_id) AS customer")
         .groupBy("source_table", "write_date")
-        .agg(*named(rows="count(customer)", sketch=f"theta_sketch_agg(customer, {sketch_bits})"))
-        .where("rows > 0")
+        .agg(*named(rows="count(*)", sketch=f"theta_sketch_agg(customer, {sketch_bits})"))
     )
     union = f"theta_union_agg(sketch, {sketch_bits})"
     return (

@@ -22,7 +22,8 @@ class Folder:
 
     def create(self, name: str = "") -> None:
         """Make the folder, or one inside it, unless it exists."""
-        self._files.mkdirs(self._resolve(name))
+        if not self.exists(name):
+            self._files.mkdirs(self._resolve(name))
 
     def exists(self, name: str) -> bool:
         """Tell whether a file or folder exists."""
