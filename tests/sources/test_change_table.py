@@ -56,6 +56,13 @@ def test_existing_tables_and_files_are_kept(spark, table, namespace):
     assert (table.read().count(), adopted.read().count()) == (2, 2)
 
 
+def test_dropping_the_namespace_leaves_the_files(spark, table, namespace):
+    table.append(changes(spark, 0), "first")
+    spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+    table.ensure()
+    assert table.read().count() == 1
+
+
 def test_a_range_opens_only_its_days(spark, table, tmp_path):
     table.append(changes(spark, -1, 0, 10, DAY - 1, DAY, None), "first")
     # The other days' files are overwritten with made-up bytes, so opening one would fail.

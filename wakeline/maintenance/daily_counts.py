@@ -69,7 +69,8 @@ class DailyCounts:
         changes = first_written(landed.where(f"iceberg_written_at <= timestamp_micros({newest}L)"))
         changes = changes.selectExpr("*", EVENT_DATE, *_WORD_AND_BIT)
         if through is not None:
-            counted = read_paths(self.spark, _COUNTED, [self.folder / "through-*/counted"])
+            earlier = [self.folder / name for name in self.folder.glob("through-*/counted")]
+            counted = read_paths(self.spark, _COUNTED, earlier)
             words = counted.groupBy(*_WORD).agg(*named(bits="bit_or(bits)"))
             changes = changes.join(words, list(_WORD), "left").where("coalesce(bits & bit, 0) = 0")
         fresh = materialize(changes.selectExpr(*_GROUP, "iceberg_written_at", *_WORD, "bit"), "increment")

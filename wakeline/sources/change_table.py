@@ -38,7 +38,7 @@ class ParquetChangeTable:
 
     Args:
         name: ``namespace.table`` in the session's catalog.
-        location: Folder of the table. A new namespace is placed in the folder above.
+        location: Folder of the table.
         annotations: Further ``{name: type}`` columns, for rewritten tables that say what was done.
     """
 
@@ -49,8 +49,10 @@ class ParquetChangeTable:
 
     def ensure(self) -> None:
         """Create the namespace and the table if absent, taking in any files already at the location."""
-        parent = self.folder.path.rpartition("/")[0]
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_namespace(self.name)} LOCATION {quoted(parent)}")
+        # Dropping a namespace deletes its folder, so a new one gets an empty folder of its own beside the table.
+        namespace = _namespace(self.name)
+        home = f"{self.folder.path.rpartition('/')[0]}/_{namespace}.db"
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {quoted(home)}")
         if not self.spark.catalog.tableExists(self.name):
             self.folder.create()
             self.spark.sql(
@@ -70,7 +72,8 @@ class ParquetChangeTable:
         for name in self.folder.glob(f"event_date=*/load_id={load_id}"):
             day, load = (level.partition("=")[2] for level in name.split("/"))
             date = "NULL" if day == _NULL_PARTITION else quoted(day)
-            partitions.append(f"PARTITION (event_date = {date}, load_id = {quoted(load)})")
+            location = quoted(self.folder / name)
+            partitions.append(f"PARTITION (event_date = {date}, load_id = {quoted(load)}) LOCATION {location}")
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")
 
