@@ -400,7 +400,7 @@ def _send_attempts(rng, runs):
             "run_id": rng.choice(run_ids) if attempt_id else runs[-1]["run_id"],
             "worker_no": rng.choice([0, 0, 1]),
             "attempted_at": at(rng.randrange(-5, 60) / 3 + rng.choice([0, 0.1, 0.100_001])),
-            "answered_at": _maybe(rng, MIDNIGHT),
+            "answered_at": _maybe(rng, at(rng.randrange(-5, 90) / 3)),
             "error_text": rng.choice([None] * 6 + ["", "timed out"]),
         }
         for attempt_id in range(300)

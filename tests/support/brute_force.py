@@ -301,6 +301,17 @@ def decode_by_registry(folder, rows):
     assert_same_rows(rows, expected)
 
 
+def dropped_fields(folder, rows):
+    versions = known(read_rows(folder, "schema_versions"), "schema_id")
+    found = []
+    for record in read_rows(folder, "log_records"):
+        schema_id = frame_of(record["record_value"])
+        envelope = (schema_id in versions and read_value(record["record_value"], schema_id)) or {}
+        for name in {*envelope.get("before", ()), *envelope.get("after", ())} - wire.IMAGE_VERSIONS[1].keys():
+            found.append({"topic": record["topic"], "schema_id": schema_id, "field_name": name})
+    assert_same_rows(rows, summarise(found, ("topic", "schema_id", "field_name"), lambda own: {"records": len(own)}))
+
+
 def flatten_changes(folder, rows):
     assert_same_rows(rows, [{"envelope_id": row["envelope_id"], **flatten(row)} for row in outbox(folder)])
 

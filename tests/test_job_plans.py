@@ -19,6 +19,7 @@ RELATIONAL = (
     "stalled_consumers catch_up_estimate scrape_gaps partition_skew hot_keys_approx capped_backlog ingest_latency "
     "latency_percentiles_approx batch_metrics late_arrivals distinct_customers_approx producer_duplicates "
     "image_field_drift state_as_of daily_state_totals field_changes transaction_summary validate_load_jobs "
+    "send_latency key_partition_moves "
     "worker_fanout rate_schedule load_summary wire_format_census flatten_changes consume_delay backlog_age"
 ).split()
 

@@ -75,6 +75,15 @@ def pacing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def send_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each load test's sends waited for the log's answer, and how many were in flight at the worst moment.
+
+    A run can keep its pace while the brokers fall behind, because sending does not wait; this is where that
+    shows. One row per run with attempts. The percentiles are exact and cover the answered ones.
+    """
+    return workloads.answer_times(read_table(spark, data_dir, "send_attempts"))
+
+
 def generate_cyclic(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Publish the cyclic load of every throttled run to a new log, and decode the records from there.
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators.traffic import backlog_under_caps, hot_keys, partition_loads
+from wakeline.operators.traffic import backlog_under_caps, hot_keys, key_moves, key_placements, partition_loads
 from wakeline.sources.tables import read_table
 
 
@@ -25,6 +25,15 @@ def hot_keys_approx(spark: SparkSession, data_dir: str, share: float = 0.01) ->
     return hot_keys(read_table(spark, data_dir, "log_records"), share)
 
 
+def key_partition_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each topic's keys stay in one partition, without which the log does not keep them in order.
+
+    One row per topic; all but ``keys`` should be 0 or null. Keys that moved once point to added partitions.
+    Interleaved ones, written to two partitions over the same time, point to producers that disagree.
+    """
+    return key_moves(key_placements(read_table(spark, data_dir, "log_records")))
+
+
 def capped_backlog(spark: SparkSession, data_dir: str, caps: Sequence[int] = (50, 500, 5_000, 50_000)) -> DataFrame:
     """The backlog that the log's arrivals would leave after each 30-second trigger, under several batch caps.
 

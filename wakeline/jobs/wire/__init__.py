@@ -74,6 +74,17 @@ def decode_by_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.decode_by_version(read_table(spark, data_dir, "log_records"), schemas)
 
 
+def dropped_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row fields that producers already send but an ingest on schema version 1 silently drops.
+
+    Protobuf ignores what it does not know, so nothing fails when the ingest's descriptor falls behind. One row
+    per topic, schema version and field, with the records that have a value for it in either image.
+    """
+    versions = read_table(spark, data_dir, "schema_versions")
+    records = read_table(spark, data_dir, "log_records")
+    return landing.unread_fields(records, registered_schemas(versions), base_schema(versions))
+
+
 def wire_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which framings, schema ids and content types each topic carries, and whether the ids are registered.
 

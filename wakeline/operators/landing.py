@@ -1,4 +1,4 @@
-"""From log records to rows of the change table. Every step is row-wise, so it serves streams too."""
+"""From log records to rows of the change table. Landing is row-wise, so it serves streams too."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.codec import Codec
 from wakeline.functions.descriptors import MessageSchema
 from wakeline.functions.frames import frame_length, frame_schema_id, is_framed
-from wakeline.functions.sql import listed
+from wakeline.functions.sql import listed, named, quoted
 from wakeline.functions.times import event_time, instant
 from wakeline.schemas import CHANGE, RECORD
 
@@ -85,11 +85,7 @@ def envelope_paths(columns: Sequence[str] = ENVELOPE_COLUMNS) -> list[str]:
 
 def flatten_envelopes(rows: DataFrame, keep: Sequence[str], columns: Sequence[str] = ENVELOPE_COLUMNS) -> DataFrame:
     """Select ``keep`` and the change table's columns that come from the struct ``envelope``."""
-    lifted = []
-    for name in columns:
-        path, template = _FROM_ENVELOPE[name]
-        lifted.append(f"{template.format(f'envelope.{path}')} AS {name}")
-    return rows.selectExpr(*keep, *lifted)
+    return rows.selectExpr(*keep, *(f"{_lifted('envelope', name)} AS {name}" for name in columns))
 
 
 def lineage_columns() -> list[str]:
@@ -147,8 +143,24 @@ def decode_by_version(records: DataFrame, schemas: Mapping[int, MessageSchema],
         )
         for place, (schema_id, schema) in enumerate(schemas.items())
     }
-    lifted = []
-    for name in columns:
-        path, template = _FROM_ENVELOPE[name]
-        lifted.append(f"coalesce({listed(template.format(f'{envelope}.{path}') for envelope in envelopes)}) AS {name}")
+    lifted = [f"coalesce({listed(_lifted(envelope, name) for envelope in envelopes)}) AS {name}" for name in columns]
     return versioned.withColumns(envelopes).selectExpr(*RECORD, "frame_schema_id", "used_schema_id", *lifted)
+
+
+def unread_fields(records: DataFrame, schemas: Mapping[int, MessageSchema], reader: MessageSchema) -> DataFrame:
+    """How many records per topic and schema version carry each row field that the ``reader`` schema lacks."""
+    known = listed(map(quoted, reader.struct_type(["after"])["after"].dataType.names))
+    other_ids = [schema_id for schema_id, schema in schemas.items() if schema != reader]
+    written_with = f"CASE WHEN {frame_length('record_value')} > 0 THEN {frame_schema_id('record_value')} END"
+    fields = (f"json_object_keys(coalesce({image}, '{{}}'))" for image in ("before_json", "after_json"))
+    return (
+        decode_by_version(records.where(F.expr(written_with).isin(other_ids)), schemas)
+        .selectExpr("*", f"explode(array_except(array_union({listed(fields)}), array({known}))) AS field_name")
+        .groupBy("topic", *named(schema_id="used_schema_id"), "field_name")
+        .agg(*named(records="count(*)"))
+    )
+
+
+def _lifted(envelope: str, column: str) -> str:
+    path, template = _FROM_ENVELOPE[column]
+    return template.format(f"{envelope}.{path}")

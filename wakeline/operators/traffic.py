@@ -66,6 +66,33 @@ def hot_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+def key_placements(records: DataFrame) -> DataFrame:
+    """For each key of a topic: its ``partitions``, its ``strays`` outside the main one, and if they overlap in time."""
+    # The window holds one row per partition of a key.
+    earlier = "PARTITION BY topic, record_key ORDER BY first_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        records.where("record_key IS NOT NULL")
+        .groupBy(*PARTITION, "record_key")
+        .agg(*named(stayed="count(*)", first_ts="min(log_ts)", last_ts="max(log_ts)"))
+        .selectExpr("*", f"coalesce(first_ts <= max(last_ts) OVER ({earlier}), false) AS overlaps")
+        .groupBy("topic", "record_key")
+        .agg(*named(partitions="count(*)", strays="sum(stayed) - max(stayed)", is_interleaved="bool_or(overlaps)"))
+    )
+
+
+def key_moves(placements: DataFrame) -> DataFrame:
+    """Sum up ``key_placements`` per topic, naming the key with the most stray records."""
+    return placements.groupBy("topic").agg(
+        *named(
+            keys="count(*)",
+            moved_keys="count_if(partitions > 1)",
+            interleaved_keys="count_if(is_interleaved)",
+            stray_records="sum(strays)",
+            worst_key_hex="hex(min_by(record_key, struct(-strays, record_key)) FILTER (WHERE partitions > 1))",
+        )
+    )
+
+
 def backlog_under_caps(records: DataFrame, caps: Sequence[int], trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
     """What each trigger with arrivals takes and leaves waiting, for each cap on records per batch.
 
