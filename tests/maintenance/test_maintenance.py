@@ -6,13 +6,16 @@ from tests.support.awkward import DAY, HISTORY
 from tests.support.builders import change, frame
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.folders import at
+from wakeline.jobs.monitoring import lag_hourly_rollup
 from wakeline.jobs.workspace import Workspace
 from wakeline.maintenance import rewrites
 from wakeline.maintenance.daily_counts import DailyCounts
 from wakeline.maintenance.reconciliation import ReconciliationError
+from wakeline.operators.customers import states_from_table
 from wakeline.schemas import CHANGE
 from wakeline.sources.change_table import ParquetChangeTable
 from wakeline.sources.tables import read_table
+from wakeline.streaming.replica import customer_table
 
 
 @pytest.fixture
@@ -51,3 +54,16 @@ def test_an_erasure_that_leaves_an_image_fails(spark, monkeypatch):
     landed = frame(spark, "landed_changes", [change(1, op="d", before_json='{"id":"7"}')])
     with pytest.raises(ReconciliationError, match="images of deleted customers"):
         rewrites.erase_deleted(landed, *Workspace(spark, "test").table_address("changes"))
+
+
+def test_rolling_up_the_same_hours_again_changes_nothing(spark, folders, tmp_path):
+    first, second = (rows_of(lag_hourly_rollup(spark, folders["awkward"], str(tmp_path))) for _ in range(2))
+    assert_same_rows(second, first)
+
+
+def test_merging_the_same_changes_again_changes_nothing(spark, landed, tmp_path):
+    table = customer_table(spark, str(tmp_path))
+    table.merge(states_from_table(landed), "first")
+    once = rows_of(table.read())
+    table.merge(states_from_table(landed), "again")
+    assert_same_rows(rows_of(table.read()), once)

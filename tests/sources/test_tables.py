@@ -9,7 +9,7 @@ from tests.support.folders import at
 from wakeline.functions.sql import named
 from wakeline.operators.workloads import job_workers
 from wakeline.sources.files import Folder
-from wakeline.sources.merged_table import MergedTable, replace_periods
+from wakeline.sources.merged_table import MergedTable, PeriodTable
 from wakeline.sources.snapshots import read_snapshots
 from wakeline.sources.specs import read_job_spec
 from wakeline.sources.tables import append_once, collect_settings
@@ -69,9 +69,12 @@ def test_a_load_id_cannot_be_a_path_or_a_pattern(spark, tmp_path):
 
 
 def test_a_rerun_replaces_its_periods_and_keeps_the_others(spark, tmp_path):
+    schema = "hour timestamp, text string"
+
     def store(*rows):
-        hours = frame(spark, "hour timestamp, text string", [(at(hour * 3_600), text) for hour, text in rows])
-        return sorted(column(replace_periods(hours, str(tmp_path), "hour"), "text"))
+        table = PeriodTable(spark, str(tmp_path), schema, "hour")
+        table.replace(frame(spark, schema, [(at(hour * 3_600), text) for hour, text in rows]))
+        return sorted(column(table.read(), "text"))
 
     assert store((-1, "a"), (0, "b"), (1, "c"), (1, "d")) == ["a", "b", "c", "d"]
     for _ in range(2):

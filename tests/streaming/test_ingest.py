@@ -41,10 +41,10 @@ def assert_landed_once(ingest):
     assert column(audit_batches(ingest.table.read(), ingest.progress.snapshots()), "verdict") == ["ok", "ok"]
 
 
-@pytest.mark.parametrize("is_columnar", [True, False])
-def test_each_batch_is_stamped_appended_committed_and_audited(ingest, caplog, is_columnar):
+@pytest.mark.parametrize("needs_caching", [True, False])
+def test_each_batch_is_stamped_appended_committed_and_audited(ingest, caplog, needs_caching):
     caplog.set_level("INFO", "wakeline")
-    ingest.log.is_columnar = is_columnar
+    ingest.log.needs_caching = needs_caching
     assert ingest.start(DRAIN).wait() == 2
     assert column(ingest.table.read().sort("kafka_offset"), "iceberg_written_at") == [at(100)] * 2 + [at(102)] * 2
 

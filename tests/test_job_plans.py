@@ -12,15 +12,15 @@ from wakeline.functions.images import with_customer
 from wakeline.operators.audit import lag_history, tracked_partitions
 from wakeline.sources.tables import read_table
 
-# Jobs whose work is one plan, which they return without running it.
+# Jobs whose main work is one plan, which they return without running it.
 RELATIONAL = (
     "next_offsets log_end_offsets committed_offsets partition_lag lag_report offsets_to_json offset_gaps "
     "offsets_from_json snapshot_audit offset_samples lag_dashboard group_lag lag_check commit_rate lag_alerts "
     "stalled_consumers catch_up_estimate scrape_gaps partition_skew hot_keys_approx capped_backlog ingest_latency "
     "latency_percentiles_approx batch_metrics late_arrivals distinct_customers_approx producer_duplicates "
     "image_field_drift state_as_of daily_state_totals field_changes transaction_summary validate_load_jobs "
-    "send_latency key_partition_moves "
-    "worker_fanout rate_schedule load_summary wire_format_census flatten_changes consume_delay backlog_age"
+    "worker_fanout rate_schedule load_summary wire_format_census flatten_changes consume_delay backlog_age "
+    "send_latency key_partition_moves"
 ).split()
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import incidents, monitoring
 from wakeline.plans.scratch import scratch_path
-from wakeline.sources.merged_table import replace_periods
+from wakeline.schemas import HOURLY_LAG, ddl
+from wakeline.sources.merged_table import PeriodTable
 from wakeline.sources.tables import read_table
 
 
@@ -129,5 +130,6 @@ def lag_hourly_rollup(spark: SparkSession, data_dir: str, path: str | None = Non
     One row per series and UTC hour, with the range, mean and 95th percentile of its lag and its last values. It is
     about a hundredth of the samples, and cheap to keep for years.
     """
-    hours = monitoring.hourly_lag(read_table(spark, data_dir, "group_samples"))
-    return replace_periods(hours, path or scratch_path(spark, "hourly-lag"), "hour_start")
+    table = PeriodTable(spark, path or scratch_path(spark, "hourly-lag"), ddl(HOURLY_LAG), "hour_start")
+    table.replace(monitoring.hourly_lag(read_table(spark, data_dir, "group_samples")))
+    return table.read()

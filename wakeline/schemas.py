@@ -138,6 +138,20 @@ GROUP_SAMPLE = {
     "consumer_lag": "bigint",
 }
 
+HOURLY_LAG = {
+    "consumer_group": "string",
+    "topic": "string",
+    "log_partition": "int",
+    "hour_start": "timestamp",
+    "samples": "bigint",
+    "min_lag": "bigint",
+    "max_lag": "bigint",
+    "mean_lag": "double",
+    "p95_lag": "bigint",
+    "last_lag": "bigint",
+    "last_committed_offset": "bigint",
+}
+
 OUTBOX_ENVELOPE = {
     "envelope_id": "bigint",
     "topic": "string",

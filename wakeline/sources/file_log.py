@@ -34,7 +34,7 @@ class FileLog:
         new_topic_partitions: Partitions of a topic that is published to for the first time.
     """
 
-    is_columnar = True
+    needs_caching = False
 
     def __init__(
         self,

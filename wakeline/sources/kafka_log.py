@@ -21,7 +21,7 @@ class KafkaLog:
         client_settings: Further Kafka client settings, such as those for authentication.
     """
 
-    is_columnar = False
+    needs_caching = True
 
     def __init__(self, spark: SparkSession, bootstrap_servers: str, client_settings: Mapping[str, str] | None = None):
         self.spark = spark

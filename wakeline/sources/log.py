@@ -50,10 +50,10 @@ class Log(Protocol):
     """A log of keyed binary records, with the columns of ``schemas.LOG_RECORD``.
 
     Attributes:
-        is_columnar: Whether reading a batch's positions again skips its values. If not, callers cache it.
+        needs_caching: Whether a batch that is used twice should be cached instead of fetched again.
     """
 
-    is_columnar: bool
+    needs_caching: bool
 
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
         """The records as a stream, each partition in offset order."""

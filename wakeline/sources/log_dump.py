@@ -23,7 +23,7 @@ class LogDump:
         files_per_batch: Deliver so many files at a time instead, for jobs that take records in any order.
     """
 
-    is_columnar = True
+    needs_caching = False
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
         self.spark, self.path, self.files_per_batch = spark, path, files_per_batch

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.times import instant, utc_now
 from wakeline.plans.groups import with_group_totals
-from wakeline.schemas import ddl
 from wakeline.sources.files import Folder
 from wakeline.sources.tables import read_paths
 
@@ -84,16 +83,24 @@ class MergedTable:
         return versions[max(bases, default=0) :]
 
 
-def replace_periods(rows: DataFrame, path: str, period: str) -> DataFrame:
-    """Replace the stored rows that share a value of the column ``period`` with the new ones; return the table."""
+class PeriodTable:
+    """A table whose rows are replaced by whole periods, that is by the value of one column."""
 
-    def newest(stored: DataFrame) -> DataFrame:
-        return with_group_totals(stored, [period], last="max(stored_at)").where("stored_at = last").drop("last")
+    def __init__(self, spark: SparkSession, path: str, schema: str, period: str):
+        self.period = period
+        self._table = MergedTable(spark, path, f"{schema}, stored_at timestamp", self._newest)
 
-    stamped = rows.selectExpr("*", f"{instant(utc_now())} AS stored_at")
-    table = MergedTable(rows.sparkSession, path, ddl(dict(stamped.dtypes)), newest)
-    table.merge(stamped, uuid.uuid4().hex, is_combined=True)
-    return table.read().drop("stored_at")
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the whole content of their periods; other periods stay."""
+        stamped = rows.selectExpr("*", f"{instant(utc_now())} AS stored_at")
+        self._table.merge(stamped, uuid.uuid4().hex, is_combined=True)
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return self._table.read().drop("stored_at")
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        return with_group_totals(stored, [self.period], last="max(stored_at)").where("stored_at = last").drop("last")
 
 
 def _label(version: str) -> str:

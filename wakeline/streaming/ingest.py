@@ -1,6 +1,7 @@
 """The ingest job: from the change log into the change table, exactly once."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -13,6 +14,7 @@ from wakeline.sources.change_table import ChangeTable
 from wakeline.sources.log import Log, Subscription
 from wakeline.streaming.progress import ProgressStore
 from wakeline.streaming.runner import TRIGGER_SECONDS, Batch, BatchStream
+from wakeline.streaming.sinks import cached
 
 
 @dataclass(frozen=True)
@@ -43,13 +45,9 @@ class Ingest:
         return BatchStream(records, self.checkpoint, self._ingest, trigger_seconds)
 
     def _ingest(self, records: DataFrame, batch: Batch) -> None:
-        if not self.log.is_columnar:
-            records.persist()
-        try:
+        with cached(records) if self.log.needs_caching else nullcontext():
             if records.isEmpty():
                 return
             self.table.append(stamp_write_time(land(records, self.decoding), self.clock()), batch.label)
             if self.progress:
                 self.progress.record(records, self.log.end_offsets(batch.query), batch, self.clock())
-        finally:
-            records.unpersist()
