@@ -47,6 +47,30 @@ ORDER_FILE = """
     }
 """
 
+HOLDER_FILE = """
+    name: "holder.proto" syntax: "proto3"
+    message_type {
+        name: "Holder"
+        field { name: "single" number: 70000 type: TYPE_KIND }
+        field { name: "packed" number: 2 type: TYPE_KIND label: LABEL_REPEATED }
+        field { name: "loose" number: 16 type: TYPE_KIND label: LABEL_REPEATED options { packed: false } }
+        field { name: "chosen" number: 1 type: TYPE_KIND oneof_index: 0 }
+        oneof_decl { name: "choice" }
+    }
+"""
+FIELD_VALUES = {
+    **dict.fromkeys(["INT32", "SINT32", "SFIXED32"], SCALARS["int"]),
+    **dict.fromkeys(["INT64", "SINT64", "SFIXED64"], SCALARS["bigint"]),
+    **dict.fromkeys(["UINT32", "FIXED32"], st.integers(0, 2**32 - 1)),
+    **dict.fromkeys(["UINT64", "FIXED64"], st.integers(0, 2**64 - 1)),
+    # Adding zero avoids -0.0, which this codec leaves out like any other zero.
+    "DOUBLE": st.floats(allow_nan=False).map(lambda number: number + 0.0),
+    "FLOAT": st.floats(allow_nan=False, width=32).map(lambda number: number + 0.0),
+    "BOOL": st.booleans(),
+    "STRING": SCALARS["string"],
+    "BYTES": st.binary(max_size=200),
+}
+
 
 def messages(fields):
     values = {name: messages(kind) if isinstance(kind, dict) else SCALARS[kind] for name, kind in fields.items()}
@@ -138,6 +162,37 @@ def test_other_message_types_survive_encoding_and_decoding(spark, tmp_path):
     assert column(rows.withColumn("received", codec.decode(codec.encode("sent"))), "received") == orders
 
 
+@pytest.mark.parametrize("kind", FIELD_VALUES)
+@settings(deadline=None, database=None, derandomize=True, max_examples=30)
+@given(st.data())
+def test_every_field_type_is_written_and_read_as_protobuf_does(kind, data):
+    file = text_format.Parse(HOLDER_FILE.replace("KIND", kind), descriptor_pb2.FileDescriptorProto())
+    schema = MessageSchema(descriptor_pb2.FileDescriptorSet(file=[file]).SerializeToString(), "Holder")
+    holder, struct = message_class(schema.descriptor_set, "Holder"), to_arrow_type(schema.struct_type())
+    one, many = FIELD_VALUES[kind], st.lists(FIELD_VALUES[kind], max_size=4)
+    fields = {"single": one, "packed": many, "loose": many, "chosen": st.none() | one}
+    rows = data.draw(st.lists(st.none() | st.fixed_dictionaries(fields), max_size=5))
+
+    values = serialize_batch(pa.array([None, *rows], struct).slice(1), holder)
+    assert values.to_pylist() == [row and holder(**row).SerializeToString() for row in rows]
+    assert parse_batch(values, holder, struct, emit_defaults=True).to_pylist() == rows
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=50)
+@given(st.lists(st.lists(messages(wire.envelope_fields()), max_size=2), max_size=4))
+def test_messages_of_one_batch_do_not_affect_each_other(parts):
+    values = [b"".join(map(wire.encode, envelopes)) for envelopes in parts]
+    values[1:1] = BROKEN_VALUES
+    together = parse_batch(pa.array(values, pa.binary()), ENVELOPE, ENVELOPE_TYPE, False)
+    assert list(map(without_nulls, together.to_pylist())) == list(map(parse, values))
+
+
+def test_text_that_is_not_utf8_is_not_encoded():
+    envelopes = pa.StructArray.from_arrays([pa.array([b"\xff"]).view(pa.string())], ["op"])
+    with pytest.raises(pa.ArrowInvalid, match="UTF8"):
+        serialize_batch(envelopes, ENVELOPE)
+
+
 def test_a_stream_is_encoded_and_decoded_like_a_table(spark, folders, tmp_path):
     def there_and_back(outbox):
         return encode_envelopes(outbox_envelopes(outbox), Codec()).withColumn("read", Codec().decode("record_value"))

@@ -63,6 +63,8 @@ def _struct_type(descriptor, paths: Sequence[str] | None) -> T.StructType:
         wanted.setdefault(name, []).append(rest)
     struct = T.StructType()
     for field in descriptor.fields:
+        if field.type == field.TYPE_GROUP:
+            raise ValueError(f"{field.full_name} is a group; only the native codec reads those")
         if field.name in wanted:
             element = _element_type(field, wanted[field.name] if all(wanted[field.name]) else None)
             struct.add(field.name, T.ArrayType(element) if field.is_repeated else element)

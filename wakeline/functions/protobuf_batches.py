@@ -1,12 +1,12 @@
 """Conversion between Arrow batches and protobuf messages, run inside Spark tasks.
 
+A Python object per field would cost several times as much as parsing, so values move one column at a time.
 The module travels with the tasks that use it, so executors need ``protobuf`` but not this package.
 """
 
 import importlib
 import sys
-from itertools import accumulate, chain, compress
-from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,38 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# So many messages are converted at a time, which lets them stay in the processor's cache.
-_SLICE_ROWS = 2_500
+# Protobuf's wire types.
+_VARINT, _FIXED64, _DELIMITED, _FIXED32 = 0, 1, 2, 5
+
+# Wire type and NumPy type of each numeric field type. All other types are length-delimited.
+_NUMERIC = {
+    "DOUBLE": (_FIXED64, "<f8"),
+    "FLOAT": (_FIXED32, "<f4"),
+    "INT32": (_VARINT, "<i4"),
+    "INT64": (_VARINT, "<i8"),
+    "UINT32": (_VARINT, "<u4"),
+    "UINT64": (_VARINT, "<u8"),
+    "SINT32": (_VARINT, "<i4"),
+    "SINT64": (_VARINT, "<i8"),
+    "FIXED32": (_FIXED32, "<u4"),
+    "FIXED64": (_FIXED64, "<u8"),
+    "SFIXED32": (_FIXED32, "<i4"),
+    "SFIXED64": (_FIXED64, "<i8"),
+    "BOOL": (_VARINT, "?"),
+    "ENUM": (_VARINT, "<i4"),
+}
+
+# Put behind the last message, so that the widest number can be read at any place without a check.
+_SPARE_BYTES = bytes(8)
+
+
+class _Spans(NamedTuple):
+    """One value per row, as ascending ranges of the bytes in ``data``."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    is_null: np.ndarray
 
 
 def protobuf_module(name: str):
@@ -36,89 +66,202 @@ def message_class(descriptor_set: bytes, message_name: str) -> type:
 
 
 def parse_batch(values: pa.Array, message_type: type, struct: pa.StructType, emit_defaults: bool) -> pa.Array:
-    """Decode binary values to the fields that ``struct`` names; null and invalid values give null."""
+    """Decode binary values to the fields that ``struct`` names; null and invalid values give null.
+
+    ``protobuf`` validates each message and rewrites it with its known fields only, in the order of their
+    numbers. In that form a field can be cut out of all messages at once.
+    """
     invalid = protobuf_module("message").DecodeError
-    slices = [pa.array([], struct)]
-    for start in range(0, len(values), _SLICE_ROWS):
-        messages, places = [], []
-        for value in values.slice(start, _SLICE_ROWS).to_numpy(zero_copy_only=False):
-            places.append(None)
-            if value is not None:
-                try:
-                    messages.append(message_type.FromString(value))
-                except invalid:
-                    continue
-                places[-1] = len(messages) - 1
-        structs = _read_messages(messages, message_type.DESCRIPTOR, struct, emit_defaults)
-        slices.append(structs.take(pa.array(places, pa.int32())))
-    return pa.concat_arrays(slices)
+
+    def rewrite(value: bytes) -> bytes | None:
+        try:
+            message = message_type.FromString(value)
+        except invalid:
+            return None
+        message.DiscardUnknownFields()
+        return message.SerializePartialToString()
+
+    rewritten = [value and rewrite(value) for value in values.to_numpy(zero_copy_only=False)]
+    messages = pa.array([*rewritten, _SPARE_BYTES], pa.large_binary())
+    _, offsets, content = messages.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(messages))
+    spans = _Spans(np.frombuffer(content, np.uint8), bounds[:-1], bounds[1:], np.asarray(messages.is_null())[:-1])
+    return _read_messages(spans, message_type.DESCRIPTOR, struct, emit_defaults)
 
 
 def serialize_batch(structs: pa.StructArray, message_type: type) -> pa.Array:
     """Encode structs as messages; a null struct gives null."""
-    encoded = []
-    for start in range(0, len(structs), _SLICE_ROWS):
-        rows = structs.slice(start, _SLICE_ROWS)
-        messages = [message_type() for _ in range(len(rows))]
-        _fill_messages(messages, rows)
-        encoded += [message.SerializeToString() for message in messages]
-    return pa.array(encoded, pa.binary(), mask=np.asarray(structs.is_null()))
-
-
-def _read_messages(messages: list, descriptor, struct: pa.StructType, emit_defaults: bool) -> pa.Array:
-    fields = descriptor.fields_by_name
-    scalars = [slot for slot in struct if not (pa.types.is_nested(slot.type) or fields[slot.name].enum_type)]
-    ready = {}
-    if len(scalars) > 1:
-        # Fetching all scalars of a message in one call takes half as long as one pass for each field.
-        rows = pa.array(list(map(attrgetter(*(slot.name for slot in scalars)), messages)), pa.struct(scalars))
-        ready = dict(zip(rows.type.names, rows.flatten()))
-    columns = []
-    for slot in struct:
-        name, field = slot.name, fields[slot.name]
-        column = ready[name] if name in ready else _read_field(messages, field, slot.type, emit_defaults)
-        if field.has_presence:
-            is_set = pa.array([message.HasField(name) for message in messages], pa.bool_())
-            column = pc.if_else(is_set, column, pa.scalar(None, slot.type))
-        elif not (emit_defaults or field.is_repeated):
-            zero = _read_values([field.default_value], field, slot.type, emit_defaults)[0]
-            column = pc.if_else(pc.equal(column, zero), pa.scalar(None, slot.type), column)
-        columns.append(column)
-    return pa.StructArray.from_arrays(columns, fields=list(struct))
-
-
-def _read_field(messages: list, field, data_type: pa.DataType, emit_defaults: bool) -> pa.Array:
-    values = list(map(attrgetter(field.name), messages))
-    if not field.is_repeated:
-        return _read_values(values, field, data_type, emit_defaults)
-    elements = _read_values(list(chain(*values)), field, data_type.value_type, emit_defaults)
-    return pa.ListArray.from_arrays([0, *accumulate(map(len, values))], elements, data_type)
-
-
-def _read_values(values: list, field, data_type: pa.DataType, emit_defaults: bool) -> pa.Array:
+    return _write_messages(structs, message_type.DESCRIPTOR)
+
+
+def _read_messages(messages: _Spans, descriptor, struct: pa.StructType, emit_defaults: bool) -> pa.Array:
+    data, at, columns = messages.data, messages.starts.copy(), {}
+    for field in sorted(descriptor.fields, key=lambda field: field.number):
+        if len(columns) == struct.num_fields:
+            break
+        wire_type = _DELIMITED if field.is_packed else _layout(field)[0]
+        rows, first, last = _step_over(data, at, messages.ends, _tag(field, wire_type), wire_type, field.is_repeated)
+        if field.name not in struct.names:
+            continue
+        data_type = struct.field(field.name).type
+        if field.is_packed:
+            packs, first, last = _step_over(data, first, last, b"", _layout(field)[0], repeats=True)
+            rows = rows[packs]
+        if field.is_repeated:
+            elements = _Spans(data, first, last, np.zeros(len(rows), bool))
+            values = _read_values(elements, field, data_type.value_type, emit_defaults)
+            column = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(at) + 1)), values, data_type)
+        else:
+            values = _Spans(data, at.copy(), at, np.ones(len(at), bool))
+            values.starts[rows], values.is_null[rows] = first, False
+            column = _read_values(values, field, data_type, emit_defaults)
+            if emit_defaults and not field.has_presence:
+                column = column.fill_null(_zero(field))
+            elif pa.types.is_floating(data_type) and not field.has_presence:
+                # -0.0 is the one zero that protobuf writes out.
+                column = _null_if(column, pc.equal(column, 0))
+        columns[field.name] = column
+    children = [columns[name] for name in struct.names]
+    return pa.StructArray.from_arrays(children, fields=list(struct), mask=pa.array(messages.is_null))
+
+
+def _step_over(data, at, ends, tag: bytes, wire_type: int, repeats: bool) -> tuple[np.ndarray, ...]:
+    """Advance ``at`` past the values with that tag; return the message, start and end of each, in order."""
+    found, rows, last = [], np.arange(len(at)), at
+    while not found or repeats and len(rows):
+        upcoming = _read_fixed(data, last, "<u8") & (256 ** len(tag) - 1)
+        is_next = (last < ends) & (upcoming == int.from_bytes(tag, "little"))
+        rows, ends, first = rows[is_next], ends[is_next], last[is_next] + len(tag)
+        if wire_type == _DELIMITED:
+            lengths, first = _read_varints(data, first)
+            last = first + lengths.view(np.int64)
+        elif wire_type == _VARINT:
+            last = _read_varints(data, first)[1]
+        else:
+            last = first + (8 if wire_type == _FIXED64 else 4)
+        at[rows] = last
+        found.append((rows, first, last))
+    return tuple(np.sort(np.concatenate(part)) for part in zip(*found)) if repeats else found[0]
+
+
+def _read_values(values: _Spans, field, data_type: pa.DataType, emit_defaults: bool) -> pa.Array:
+    wire_type, dtype = _layout(field)
     if field.message_type:
         return _read_messages(values, field.message_type, data_type, emit_defaults)
+    if wire_type == _DELIMITED:
+        return _cut(values).cast(data_type)
+    data, starts, _, is_null = values
+    numbers = _read_varints(data, starts)[0] if wire_type == _VARINT else _read_fixed(data, starts, dtype)
+    if field.type in (field.TYPE_SINT32, field.TYPE_SINT64):
+        numbers = (numbers >> 1) ^ -(numbers & 1)
+    numbers = numbers.astype(dtype)
     if field.enum_type:
         labels = {label.number: label.name for label in field.enum_type.values}
-        values = [labels.get(number, str(number)) for number in values]
-    return pa.array(values, data_type)
-
-
-def _fill_messages(messages: list, structs: pa.StructArray) -> None:
-    for name, column in zip(structs.type.names, structs.flatten()):
-        targets = list(compress(messages, np.asarray(column.is_valid()))) if column.null_count else messages
-        values = column.drop_null()
-        if pa.types.is_struct(values.type):
-            nested = list(map(attrgetter(name), targets))
-            for message in nested:
-                message.SetInParent()
-            _fill_messages(nested, values)
-        elif pa.types.is_list(values.type):
-            for message, elements in zip(targets, values.to_pylist()):
-                message.MergeFrom(type(message)(**{name: elements}))
+        numbers = [labels.get(number, str(number)) for number in numbers.tolist()]
+    return pa.array(numbers, mask=is_null).cast(data_type)
+
+
+def _read_fixed(data: np.ndarray, at: np.ndarray, dtype: str) -> np.ndarray:
+    """The numbers of that type that start at the given bytes."""
+    return np.ndarray(len(data) - len(_SPARE_BYTES) + 1, dtype, data, strides=1)[at]
+
+
+def _read_varints(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The varints that start at the given bytes, and where each ends."""
+    numbers, ends = data[at].astype(np.uint64), at + 1
+    longer = np.flatnonzero(numbers > 0x7F)
+    if len(longer):
+        rest, ends[longer] = _read_varints(data, ends[longer])
+        numbers[longer] = numbers[longer] & 0x7F | rest << 7
+    return numbers, ends
+
+
+def _write_messages(structs: pa.StructArray, descriptor) -> pa.Array:
+    fields = [descriptor.fields_by_name[name] for name in structs.type.names]
+    pieces = []
+    for field, column in sorted(zip(fields, structs.flatten()), key=lambda pair: pair[0].number):
+        if field.is_repeated:
+            lengths = pc.list_value_length(column).fill_null(0).to_numpy()
+            elements = _joined(_write_values(column.flatten(), field, tagged=not field.is_packed))
+            lists = pc.binary_join(pa.ListArray.from_arrays(np.cumsum([0, *lengths]), elements), b"")
+            pieces += _delimited(_null_if(lists, pa.array(lengths == 0)), field) if field.is_packed else [lists]
+        elif field.has_presence:
+            pieces += _write_values(column, field)
         else:
-            if pa.types.is_floating(values.type):
-                # Adding zero turns -0.0 into 0.0, which is left out like every other zero.
-                values = pc.add(values, 0.0)
-            for message, value in zip(targets, values.to_numpy(zero_copy_only=False).tolist()):
-                setattr(message, name, value)
+            pieces += _write_values(_null_if(column, pc.equal(column, _zero(field))), field)
+    return _null_if(_joined(pieces), structs.is_null())
+
+
+def _write_values(values: pa.Array, field, tagged: bool = True) -> list[pa.Array]:
+    """The pieces of one field, which are null where its value is."""
+    wire_type, dtype = _layout(field)
+    if field.message_type:
+        return _delimited(_write_messages(values, field.message_type), field)
+    if wire_type == _DELIMITED:
+        # Spark's strings need not be UTF-8, but those of a message must.
+        values.validate(full=True)
+        return _delimited(values.cast(pa.binary()), field)
+    if field.enum_type:
+        labels = field.enum_type.values_by_name
+        values = pa.array([None if name is None else labels[name].number for name in values.to_pylist()], pa.int32())
+    typed = values.cast(pa.from_numpy_dtype(np.dtype(dtype)))
+    numbers = typed.fill_null(np.zeros((), dtype).item()).to_numpy(zero_copy_only=False)
+    tag = _tag(field, wire_type) if tagged else b""
+    if wire_type != _VARINT:
+        return [_behind_tag(tag, numbers.view(np.uint8).reshape(-1, numbers.itemsize), numbers.itemsize, values)]
+    numbers = numbers.astype(np.int64)
+    if field.type in (field.TYPE_SINT32, field.TYPE_SINT64):
+        numbers = (numbers << 1) ^ (numbers >> 63)
+    return [_behind_tag(tag, *_varints(numbers), values)]
+
+
+def _delimited(payloads: pa.Array, field) -> list[pa.Array]:
+    lengths = pc.binary_length(payloads).fill_null(0).to_numpy()
+    return [_behind_tag(_tag(field, _DELIMITED), *_varints(lengths), payloads), payloads]
+
+
+def _varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row of bytes for each number, and how many of them its varint takes."""
+    rest, digits, sizes = numbers.astype(np.uint64), [], 1
+    while not digits or rest.any():
+        goes_on = rest > 0x7F
+        digits.append(rest.astype(np.uint8) | goes_on.view(np.uint8) << 7)
+        rest, sizes = rest >> 7, sizes + goes_on
+    return np.column_stack(digits), sizes
+
+
+def _behind_tag(tag: bytes, rows: np.ndarray, sizes: np.ndarray | int, values: pa.Array) -> pa.Array:
+    """The tag and the first ``sizes`` bytes of each row; null where ``values`` is."""
+    table = np.column_stack([*(np.full(len(rows), byte, np.uint8) for byte in tag), rows])
+    starts = np.arange(len(table)) * table.shape[1]
+    return _cut(_Spans(table.ravel(), starts, starts + len(tag) + sizes, np.asarray(values.is_null())))
+
+
+def _cut(spans: _Spans) -> pa.Array:
+    """The spans' bytes, as every second value of an array that also holds what lies between them."""
+    bounds = np.zeros(2 * len(spans.starts) + 1, np.int32)
+    bounds[1::2], bounds[2::2] = spans.starts, spans.ends
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(spans.data)]
+    with_gaps = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    return with_gaps.take(pa.array(np.arange(1, len(bounds), 2), mask=spans.is_null))
+
+
+def _null_if(values: pa.Array, condition: pa.BooleanArray) -> pa.Array:
+    return pc.if_else(condition, None, values) if condition.true_count else values
+
+
+def _joined(pieces: list[pa.Array]) -> pa.Array:
+    return pc.binary_join_element_wise(*pieces, b"", null_handling="replace")
+
+
+def _layout(field) -> tuple[int, str | None]:
+    layouts = (layout for name, layout in _NUMERIC.items() if field.type == getattr(field, f"TYPE_{name}"))
+    return next(layouts, (_DELIMITED, None))
+
+
+def _tag(field, wire_type: int) -> bytes:
+    return _varints(np.array([field.number << 3 | wire_type]))[0].tobytes()
+
+
+def _zero(field) -> object:
+    return field.enum_type.values_by_number[0].name if field.enum_type else field.default_value
