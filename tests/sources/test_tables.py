@@ -21,13 +21,35 @@ def add_up(rows):
     return rows.groupBy("key").agg(*named(total="sum(total)"))
 
 
+def versions_read(table):
+    return {path.split("/")[-2] for path in table.read().inputFiles()}
+
+
 def test_each_label_is_merged_once_before_and_after_compaction(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), COUNTS, add_up, max_increments=2)
+    table = MergedTable(spark, str(tmp_path), COUNTS, add_up, fan_in=3)
     assert table.read().isEmpty()
     for label in ("a", "b", "a", "c", "b", "d"):
         table.merge(frame(spark, COUNTS, [("all", 1), ("all", 1), (label, 1)]), label)
     assert dict(table.read().collect()) == {"all": 8, "a": 1, "b": 1, "c": 1, "d": 1}
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"000000002-base-c", "000000003-increment-d"}
+    assert versions_read(table) == {"000000002-000000000-c", "000000003-000000003-d"}
+    assert [path.split("/")[-1] for path in table.superseded()] == ["000000000-000000000-a", "000000001-000000001-b"]
+
+
+def test_old_rows_are_rewritten_ever_more_rarely(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), COUNTS, add_up, fan_in=2)
+    for merges in range(1, 12):
+        table.merge(frame(spark, COUNTS, [(f"key {merges}", merges), ("all", 1)]), f"batch-{merges}")
+        assert len(versions_read(table)) == merges.bit_count()
+    assert dict(table.read().collect()) == {"all": 11, **{f"key {number}": number for number in range(1, 12)}}
+    assert spark.read.parquet(f"{tmp_path}/*").where("key = 'key 1'").count() == len([1, 2, 4, 8])
+
+
+def test_a_fold_does_not_bring_back_what_was_replaced(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), COUNTS, add_up, fan_in=2)
+    for label in "abcdefg":
+        write = table.replace if label == "e" else table.merge
+        write(frame(spark, COUNTS, [(label, 1)]), label)
+    assert dict(table.read().collect()) == dict.fromkeys("efg", 1)
 
 
 def test_a_failed_merge_leaves_no_trace_and_can_be_repeated(spark, tmp_path):

@@ -56,10 +56,10 @@ def test_a_late_change_neither_overwrites_a_newer_one_nor_undoes_a_delete(spark,
     assert statuses() == {"a": "new", "c": "first"}
 
 
-@pytest.mark.parametrize("max_increments", [32, 1], ids=["as an increment", "as a new base"])
-def test_a_late_change_corrects_its_old_window(spark, feed, max_increments):
+@pytest.mark.parametrize("fan_in", [16, 2], ids=["as a version of its own", "folded"])
+def test_a_late_change_corrects_its_old_window(spark, feed, fan_in):
     counts = activity.window_counts_table(spark, feed.table)
-    counts.max_increments = max_increments
+    counts.fan_in = fan_in
     start = partial(activity.start_window_counts, feed.stream(), counts)
     feed.send(start, [record(0, update(seconds=299)), record(1, update(seconds=WEEK), seconds=WEEK)])
     feed.send(start, [record(2, update(op="d"), seconds=WEEK + 1)])

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +12,29 @@ from wakeline.sources.files import Folder
 from wakeline.sources.tables import read_paths
 
 
+class _Version(NamedTuple):
+    """A folder that stands for all merges from the one numbered ``since`` to its own."""
+
+    number: int
+    since: int
+    label: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:09d}-{self.since:09d}-{self.label}"
+
+
 class MergedTable:
-    """A table kept as a base and the increments written since, which are combined on reading.
+    """A table kept as a few versions of falling size, which are combined on reading.
 
     Every version has a label and appears in one rename, so a repeated merge is recognised and
-    readers never see half of one. Versions before the newest base are not read and may be expired.
+    readers never see half of one.
 
     Args:
         combine: Reduces any mix of stored and new rows to one row per key. It must not matter how
             the rows are split between calls. Without it the table is append-only.
-        max_increments: So many increments are folded into a new base, which bounds the cost of reading.
+        fan_in: So many merges are folded into one version, so many of those into a larger one, and so on.
+            The versions to read, and the times that a row is rewritten, grow with the logarithm of the merges.
     """
 
     def __init__(
@@ -29,14 +43,16 @@ class MergedTable:
         path: str,
         schema: str,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        max_increments: int = 32,
+        fan_in: int = 16,
     ):
-        self.spark, self.schema, self.combine, self.max_increments = spark, schema, combine, max_increments
+        if fan_in < 2:
+            raise ValueError("a fold takes two versions at least")
+        self.spark, self.schema, self.combine, self.fan_in = spark, schema, combine, fan_in
         self.folder = Folder(spark, path)
 
     def has(self, label: str) -> bool:
         """Tell whether a merge or replacement with this label has finished."""
-        return any(_label(version) == label for version in self._versions())
+        return any(version.label == label for version in self._versions())
 
     def merge(self, rows: DataFrame, label: str, is_combined: bool = False) -> None:
         """Upsert the rows, unless that has been done under this label already.
@@ -46,15 +62,19 @@ class MergedTable:
         """
         if self.has(label):
             return
-        if len(self._live_versions()) >= self.max_increments:
-            self._write(self.combine(self.read_uncombined().unionByName(rows)), "base", label)
+        number, span = self._next_number(), 1
+        while (number + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        folded = [version for version in self._live_versions() if version.number > number - span]
+        if folded:
+            self._write(self.combine(self._read(folded).unionByName(rows)), _Version(number, folded[0].since, label))
         else:
-            self._write(rows if is_combined else self.combine(rows), "increment", label)
+            self._write(rows if is_combined else self.combine(rows), _Version(number, number, label))
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make the rows the table's whole content, unless that has been done under this label already."""
         if not self.has(label):
-            self._write(rows, "base", label)
+            self._write(rows, _Version(self._next_number(), 0, label))
 
     def read(self) -> DataFrame:
         """The table as it is now; later merges do not change the result."""
@@ -65,22 +85,31 @@ class MergedTable:
         """The stored rows, possibly several per key, for readers that filter before they combine."""
         return self._read(self._live_versions())
 
-    def _read(self, versions: list[str]) -> DataFrame:
-        return read_paths(self.spark, self.schema, [self.folder / version for version in versions])
+    def superseded(self) -> list[str]:
+        """Paths of the versions that new readers no longer open, which may be expired."""
+        versions, live = self._versions(), self._live_versions()
+        return [self.folder / version.name for version in versions if version not in live]
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        versions = self._versions()
-        number = int(versions[-1].split("-")[0]) + 1 if versions else 0
-        with self.folder.publishing(f"{number:09d}-{kind}-{label}") as draft:
+    def _read(self, versions: list[_Version]) -> DataFrame:
+        return read_paths(self.spark, self.schema, [self.folder / version.name for version in versions])
+
+    def _write(self, rows: DataFrame, version: _Version) -> None:
+        with self.folder.publishing(version.name) as draft:
             rows.write.parquet(self.folder / draft)
 
-    def _versions(self) -> list[str]:
-        return self.folder.glob("[0-9]*")
+    def _versions(self) -> list[_Version]:
+        parts = (name.split("-", 2) for name in self.folder.glob("[0-9]*"))
+        return [_Version(int(number), int(since), label) for number, since, label in parts]
+
+    def _next_number(self) -> int:
+        return max((version.number + 1 for version in self._versions()), default=0)
 
-    def _live_versions(self) -> list[str]:
-        versions = self._versions()
-        bases = [place for place, version in enumerate(versions) if version.split("-")[1] == "base"]
-        return versions[max(bases, default=0) :]
+    def _live_versions(self) -> list[_Version]:
+        live: list[_Version] = []
+        for version in reversed(self._versions()):
+            if not live or version.number < live[0].since:
+                live.insert(0, version)
+        return live
 
 
 class PeriodTable:
@@ -101,7 +130,3 @@ class PeriodTable:
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         return with_group_totals(stored, [self.period], last="max(stored_at)").where("stored_at = last").drop("last")
-
-
-def _label(version: str) -> str:
-    return version.split("-", 2)[2]
