@@ -6,11 +6,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.builders import plan_of
+from tests.support.builders import column, plan_of
 from tests.support.jobs import JOBS, check_result
 from wakeline.functions.images import with_customer
 from wakeline.operators.audit import lag_history, tracked_partitions
 from wakeline.sources.tables import read_table
+from wakeline.streaming.progress import ProgressStore
 
 # Jobs whose main work is one plan, which they return without running it.
 RELATIONAL = (
@@ -87,3 +88,15 @@ def test_tables_of_many_files_are_streamed_without_a_copy(spark, folders, tmp_pa
     check_result(name, folders["awkward"], JOBS[name](spark, str(tmp_path)).toArrow())
     written = {path.name for path in set(scratch.glob("*/*/*")) - before}
     assert "checkpoint" in written and not written & {"log", "log_records", "offset_commits"}
+
+
+@pytest.mark.parametrize("cap", [None, 150])
+def test_the_ingest_copies_the_log_only_to_keep_a_cap(spark, folders, cap):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/ingest-*"))
+    landed = JOBS["stream_ingest"](spark, folders["awkward"], cap=cap)
+    check_result("stream_ingest", folders["awkward"], landed.toArrow())
+    (workspace,) = set(scratch.glob("*/ingest-*")) - before
+    sizes = column(ProgressStore(spark, str(workspace / "progress")).batches(), "records")
+    assert (workspace / "log").exists() == bool(cap) == (len(sizes) > 1)
+    assert cap is None or max(sizes) <= cap

@@ -51,11 +51,11 @@ def with_image_fields(rows: DataFrame, name: str, text: str) -> DataFrame:
     """
     protected = f"""regexp_replace({text}, r'{_NUMBER_MEMBER}', '$1"$2"')"""
     as_written = f"if({text} RLIKE r'{_UNUSUAL_NUMBER}', {protected}, {text})"
-    return (
-        with_json(rows, "_fields", as_written, "map<string, string>")
-        .selectExpr("* EXCEPT (_fields)", "map_entries(_fields) AS _entries")
-        .selectExpr("* EXCEPT (_entries)", f"map_from_entries({last_entries('_entries')}) AS {name}")
-    )
+    parsed = with_json(rows, "_fields", as_written, "map<string, string>")
+    # Building a map costs as much as parsing it, so only those with a repeated key are built again.
+    has_repeats = "size(array_distinct(map_keys(_fields))) < size(_fields)"
+    rebuilt = f"map_from_entries({last_entries('map_entries(_fields)')})"
+    return parsed.selectExpr("* EXCEPT (_fields)", f"if({has_repeats}, {rebuilt}, _fields) AS {name}")
 
 
 def with_customer(changes: DataFrame, after_members: Sequence[str] = ()) -> DataFrame:

@@ -61,26 +61,29 @@ def log_scan_capped(spark: SparkSession, data_dir: str, cap: int | None = None)
     a partition in offset order, so a large backlog cannot swamp a small cluster.
     """
     work = Workspace(spark, "capped-scan")
-    records = read_table(spark, data_dir, "log_records")
-    cap = cap or max(1, math.ceil(records.count() / 4))
-    log, subscription = work.new_log(cap)
-    log.restore(records)
+    cap = cap or max(1, math.ceil(read_table(spark, data_dir, "log_records").count() / 4))
+    log, subscription = work.ordered_log(data_dir, cap=cap)
     stream = log.stream(subscription, work.checkpoint)
     delivered = _deliver(work, stream).select(*RECORD, "batch_no")
     return with_group_totals(delivered, ["batch_no"], batch_rows="count(*)").selectExpr("*", f"{cap}L AS batch_cap")
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def stream_ingest(spark: SparkSession, data_dir: str, strict: bool = False, cap: int | None = None) -> DataFrame:
     """Land the whole log in a new change table, committing offsets and writing a snapshot per batch; read it back.
 
     Every record gives one row, plain or framed, late or re-sent. A null or corrupt value gives nulls in the
-    envelope's columns, unless ``strict`` makes a corrupt one fail the job. To run the same ingest on a live log,
-    use the command ``ingest``.
+    envelope's columns, unless ``strict`` makes a corrupt one fail the job.
+
+    A dump of the log is in no particular order, so it is streamed where it lies, as one batch. A ``cap`` on records
+    per batch costs a sorted copy of it first. The command ``ingest`` runs the same ingest on a live log, by default
+    with 50,000 records per batch and a trigger every 30 seconds.
     """
-    codec = Codec(base_schema(read_table(spark, data_dir, "schema_versions")))
-    ingest = replace(_ingest(Workspace(spark, "ingest"), data_dir), decoding=Decoding(codec, strict=strict))
-    ingest.start(DRAIN).wait()
-    return ingest.table.read()
+    work = Workspace(spark, "ingest")
+    log, subscription = work.ordered_log(data_dir, cap=cap) if cap else (_log_in_place(spark, data_dir), Subscription())
+    table, progress = work.change_table(), ProgressStore(spark, work / "progress")
+    decoding = Decoding(Codec(base_schema(read_table(spark, data_dir, "schema_versions"))), strict=strict)
+    Ingest(log, table, work.checkpoint, progress, subscription, decoding).start(DRAIN).wait()
+    return table.read()
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:

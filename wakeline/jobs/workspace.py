@@ -52,13 +52,15 @@ class Workspace:
         log = FileLog(self.spark, self / "log", segment_size(self.spark, cap), new_topic_partitions)
         return log, Subscription(max_records_per_batch=cap)
 
-    def ordered_log(self, data_dir: str, columns: Iterable[str] = LOG_RECORD) -> tuple[FileLog, Subscription]:
-        """The data folder's log, restored so that it streams in offset order and in two batches or more.
+    def ordered_log(
+        self, data_dir: str, columns: Iterable[str] = LOG_RECORD, cap: int | None = None
+    ) -> tuple[FileLog, Subscription]:
+        """The data folder's log, restored to stream in offset order, under a ``cap`` or in two batches or more.
 
         That costs one shuffle of the log. A job that reads only some ``columns`` names them.
         """
         records = read_table(self.spark, data_dir, "log_records").selectExpr(*columns)
-        log, subscription = self.new_log(self.cap_for(records.count(), batches=2))
+        log, subscription = self.new_log(cap or self.cap_for(records.count(), batches=2))
         log.restore(records)
         return log, subscription
 

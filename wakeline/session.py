@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Call-site capture costs ten JVM calls per column operation, paid again by every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation, every stream gets a class loader of its own and compiles all generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Loopback TCP can stall for good when a task and its Python worker both send large batches at once.
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.ui.enabled": "false",
