@@ -18,8 +18,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a data folder with its fixed schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    """Read a table of a data folder with its fixed schema, whatever its folders are partitioned by."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name)).selectExpr(*TABLES[name])
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
