@@ -1,5 +1,6 @@
 """Properties of the jobs' plans that decide whether they scale."""
 
+import os
 import re
 from pathlib import Path
 
@@ -100,3 +101,29 @@ def test_the_ingest_copies_the_log_only_to_keep_a_cap(spark, folders, cap):
     sizes = column(ProgressStore(spark, str(workspace / "progress")).batches(), "records")
     assert (workspace / "log").exists() == bool(cap) == (len(sizes) > 1)
     assert cap is None or max(sizes) <= cap
+
+
+@pytest.mark.parametrize(
+    ("name", "file_times", "is_copied"),
+    [
+        ("log_scan_capped", "rising", False),
+        ("log_scan_capped", "falling", True),
+        ("log_scan_capped", "equal", True),
+        ("stream_resume", "rising", False),
+        ("stream_dedupe_resends", "rising", False),
+    ],
+)
+def test_an_archived_log_is_copied_only_if_out_of_order(spark, folders, tmp_path, name, file_times, is_copied):
+    records = pq.read_table(f"{folders['awkward']}/log_records.parquet").sort_by("log_offset")
+    size = len(records) // 7 + 1
+    pieces = [records.slice(0, 0), *(records.slice(start, size) for start in range(0, len(records), size))]
+    (tmp_path / "log_records.parquet").mkdir()
+    for number, piece in enumerate(pieces):
+        path = tmp_path / f"log_records.parquet/{number}.parquet"
+        pq.write_table(piece, path)
+        os.utime(path, (0, 1_000 + number * {"rising": 1, "falling": -1, "equal": 0}[file_times]))
+
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*/log"))
+    check_result(name, folders["awkward"], JOBS[name](spark, str(tmp_path)).toArrow())
+    assert (set(scratch.glob("*/*/log")) != before) == is_copied

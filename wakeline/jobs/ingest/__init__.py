@@ -18,14 +18,15 @@ from wakeline.maintenance.reconciliation import reconcile
 from wakeline.operators.audit import tracked_partitions
 from wakeline.operators.landing import Decoding
 from wakeline.operators.offsets import current_positions
-from wakeline.plans.groups import join_totals, with_group_totals
+from wakeline.plans.groups import join_totals
+from wakeline.plans.ordered import Ordering, Running, number_chunk
 from wakeline.schemas import PARTITION, POSITION, RECORD, ddl
 from wakeline.sources.files import Folder
-from wakeline.sources.log import Subscription
+from wakeline.sources.log import Log, Subscription
 from wakeline.sources.log_dump import LogDump
 from wakeline.sources.registry import base_schema
 from wakeline.sources.routed_tables import FALLBACK_ROUTE, RoutedChangeTables
-from wakeline.sources.tables import append_once, collect_settings, read_table, table_path
+from wakeline.sources.tables import append_once, collect_settings, read_table
 from wakeline.streaming.ingest import Ingest
 from wakeline.streaming.progress import DEFAULT_GROUP, ProgressStore, start_tracking
 from wakeline.streaming.runner import DRAIN, Batch, BatchStream
@@ -64,8 +65,14 @@ def log_scan_capped(spark: SparkSession, data_dir: str, cap: int | None = None)
     cap = cap or max(1, math.ceil(read_table(spark, data_dir, "log_records").count() / 4))
     log, subscription = work.ordered_log(data_dir, cap=cap)
     stream = log.stream(subscription, work.checkpoint)
-    delivered = _deliver(work, stream).select(*RECORD, "batch_no")
-    return with_group_totals(delivered, ["batch_no"], batch_rows="count(*)").selectExpr("*", f"{cap}L AS batch_cap")
+    delivered = _deliver(work, stream)
+    # A dump may hold files without records, and a batch of only those gets no number.
+    sizes = delivered.groupBy("batch_no").agg(*named(batch_rows="count(*)"))
+    by_number = Ordering([], ["batch_no"], number_chunk("batch_no"))
+    batches = by_number.scan(sizes, earlier=Running("sum", "1", inclusive=False))
+    return join_totals(delivered, batches, ["batch_no"]).selectExpr(
+        *RECORD, "earlier AS batch_no", "batch_rows", f"{cap}L AS batch_cap"
+    )
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, strict: bool = False, cap: int | None = None) -> DataFrame:
@@ -74,16 +81,14 @@ def stream_ingest(spark: SparkSession, data_dir: str, strict: bool = False, cap:
     Every record gives one row, plain or framed, late or re-sent. A null or corrupt value gives nulls in the
     envelope's columns, unless ``strict`` makes a corrupt one fail the job.
 
-    A dump of the log is in no particular order, so it is streamed where it lies, as one batch. A ``cap`` on records
-    per batch costs a sorted copy of it first. The command ``ingest`` runs the same ingest on a live log, by default
-    with 50,000 records per batch and a trigger every 30 seconds.
+    Without a ``cap`` on records per batch, batches are as large as suits the cluster. The command ``ingest`` runs
+    the same ingest on a live log, by default with 50,000 records per batch and a trigger every 30 seconds.
     """
+    codec = Codec(base_schema(read_table(spark, data_dir, "schema_versions")))
     work = Workspace(spark, "ingest")
-    log, subscription = work.ordered_log(data_dir, cap=cap) if cap else (_log_in_place(spark, data_dir), Subscription())
-    table, progress = work.change_table(), ProgressStore(spark, work / "progress")
-    decoding = Decoding(Codec(base_schema(read_table(spark, data_dir, "schema_versions"))), strict=strict)
-    Ingest(log, table, work.checkpoint, progress, subscription, decoding).start(DRAIN).wait()
-    return table.read()
+    ingest = _ingest(work, *work.ordered_log(data_dir, cap=cap, batches=1))
+    replace(ingest, decoding=Decoding(codec, strict=strict)).start(DRAIN).wait()
+    return ingest.table.read()
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +98,8 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     as it is, so a row that was lost or doubled would show. ``committed_offset`` is the last commit on the row's
     partition.
     """
-    ingest = _ingest(Workspace(spark, "recovery-drill"), data_dir)
+    work = Workspace(spark, "recovery-drill")
+    ingest = _ingest(work, *work.ordered_log(data_dir))
     with suppress(_DrillFailure):
         replace(ingest, progress=_UnreachableProgress(spark, ingest.progress.path)).start(DRAIN).wait()
     ingest.start(DRAIN).wait()
@@ -108,7 +114,8 @@ def stream_bounded(spark: SparkSession, data_dir: str, run_seconds: float = 0.5,
     This is how a scheduler runs the ingest in slots. A run ends at its limit even if records wait, and runs follow
     until all is committed. ``runs`` counts those that wrote to a partition.
     """
-    ingest = _ingest(Workspace(spark, "bounded-ingest"), data_dir)
+    work = Workspace(spark, "bounded-ingest")
+    ingest = _ingest(work, *work.ordered_log(data_dir))
     runs = 0
     while runs < min_runs or not ingest.progress.has_reached(ingest.log.end_offsets()):
         ingest.start().wait(run_seconds)
@@ -130,12 +137,13 @@ def stream_ingest_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     another's rows. Rows without event time are counted under a null day.
     """
     work = Workspace(spark, "ingest-per-topic")
-    log, table = _log_in_place(spark, data_dir), work.change_table()
+    log, subscription = work.ordered_log(data_dir, batches=1)
+    table = work.change_table()
 
     def land_topic(topic: str) -> None:
         progress = ProgressStore(spark, work / "progress", f"{DEFAULT_GROUP}-{topic}")
         checkpoint = f"{work.checkpoint}/{hashlib.sha256(topic.encode()).hexdigest()}"
-        Ingest(log, table, checkpoint, progress, Subscription([topic])).start(DRAIN).wait()
+        Ingest(log, table, checkpoint, progress, replace(subscription, topics=[topic])).start(DRAIN).wait()
 
     topics = [row.topic for row in collect_settings(log.end_offsets().select("topic").distinct(), "topics")]
     with ThreadPoolExecutor(_CONCURRENT_STREAMS) as pool:
@@ -164,11 +172,11 @@ def skip_empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     From the end, the log's files still make a batch, but an empty one, which leaves no rows, commit or snapshot.
     """
     work = Workspace(spark, "empty-batches")
-    log = _log_in_place(spark, data_dir)
+    log, subscription = work.ordered_log(data_dir, batches=1)
 
     def written_from(start: str) -> DataFrame:
         table, progress = work.change_table(start), ProgressStore(spark, work / f"progress-{start}")
-        from_start = Subscription(starting_offsets=start)
+        from_start = replace(subscription, starting_offsets=start)
         Ingest(log, table, f"{work.checkpoint}/{start}", progress, from_start).start(DRAIN).wait()
         outputs = {"landed_rows": table.read(), "commits": progress.commits(), "snapshots": progress.snapshots()}
         counts = {name: rows.selectExpr("count(*)").scalar() for name, rows in outputs.items()}
@@ -211,12 +219,7 @@ class _UnreachableProgress(ProgressStore):
         raise _DrillFailure(f"recovery drill: batch {batch.number} is appended but not committed")
 
 
-def _log_in_place(spark: SparkSession, data_dir: str) -> LogDump:
-    return LogDump(spark, table_path(data_dir, "log_records"))
-
-
-def _ingest(work: Workspace, data_dir: str) -> Ingest:
-    log, subscription = work.ordered_log(data_dir)
+def _ingest(work: Workspace, log: Log, subscription: Subscription) -> Ingest:
     return Ingest(log, work.change_table(), work.checkpoint, ProgressStore(work.spark, work / "progress"), subscription)
 
 
@@ -229,7 +232,7 @@ def _committed(progress: ProgressStore) -> DataFrame:
 
 def _scan(spark: SparkSession, data_dir: str, subscription: Subscription) -> DataFrame:
     work = Workspace(spark, "scan")
-    records = _log_in_place(spark, data_dir).stream(subscription, work.checkpoint)
+    records = work.unordered_log(data_dir).stream(subscription, work.checkpoint)
     described = ("log_ts", "hex(record_key) AS key_hex", "octet_length(record_value) AS value_bytes")
     return _deliver(work, records.selectExpr(*RECORD, *described)).drop("batch_no", "load_id")
 

@@ -8,7 +8,6 @@ from wakeline.jobs.workspace import Workspace, run_with_restart
 from wakeline.operators.customers import live_customers
 from wakeline.operators.traffic import bursts
 from wakeline.schemas import RECORD
-from wakeline.sources.file_log import FileLog
 from wakeline.streaming.activity import key_activity_table, start_key_activity, start_window_counts, window_counts_table
 from wakeline.streaming.alerts import MAX_BATCH_SAMPLES, lag_notices, notices_table, start_alerts
 from wakeline.streaming.lag import lag_table, start_lag_table
@@ -37,7 +36,7 @@ def stream_dedupe_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "resends")
     log, subscription = work.ordered_log(data_dir)
-    output = FileLog(spark, work / "output", log.segment_records)
+    output, _ = work.new_log(subscription.max_records_per_batch, name="output")
     records = log.stream(subscription, work.checkpoint)
     run_with_restart(
         partial(start_dropping_resends, records, output, seen_table(spark, work / "seen"), work.checkpoint)

@@ -10,7 +10,8 @@ from wakeline.plans.scratch import scratch_path
 from wakeline.schemas import LOG_RECORD, TABLES, ddl
 from wakeline.sources.change_table import ParquetChangeTable
 from wakeline.sources.file_log import FileLog
-from wakeline.sources.log import Subscription
+from wakeline.sources.log import Log, Subscription
+from wakeline.sources.log_dump import LogDump
 from wakeline.sources.segments import SegmentFolder, batch_cap, segment_size
 from wakeline.sources.tables import read_table, stream_files, table_path
 from wakeline.streaming.runner import DRAIN, TRIGGER_SECONDS, BatchStream
@@ -47,23 +48,32 @@ class Workspace:
         """A cap on rows that gives so many batches, or more where these would be too large for the cluster."""
         return min(batch_cap(rows, batches), _BATCH_ROWS_PER_CORE * self._cores)
 
-    def new_log(self, cap: int, new_topic_partitions: int = 1) -> tuple[FileLog, Subscription]:
+    def new_log(self, cap: int, new_topic_partitions: int = 1, name: str = "log") -> tuple[FileLog, Subscription]:
         """An empty log, and a subscription to it that takes at most ``cap`` records per micro-batch."""
-        log = FileLog(self.spark, self / "log", segment_size(self.spark, cap), new_topic_partitions)
+        log = FileLog(self.spark, self / name, segment_size(self.spark, cap), new_topic_partitions)
         return log, Subscription(max_records_per_batch=cap)
 
     def ordered_log(
-        self, data_dir: str, columns: Iterable[str] = LOG_RECORD, cap: int | None = None
-    ) -> tuple[FileLog, Subscription]:
-        """The data folder's log, restored to stream in offset order, under a ``cap`` or in two batches or more.
+        self, data_dir: str, columns: Iterable[str] = LOG_RECORD, cap: int | None = None, batches: int = 2
+    ) -> tuple[Log, Subscription]:
+        """The data folder's log, to be streamed in offset order, under a ``cap`` or in so many ``batches`` or more.
 
-        That costs one shuffle of the log. A job that reads only some ``columns`` names them.
+        It is read where it lies if its files allow that. Otherwise it is sorted into a copy, which costs one
+        shuffle of the ``columns`` that the job reads.
         """
         records = read_table(self.spark, data_dir, "log_records").selectExpr(*columns)
-        log, subscription = self.new_log(cap or self.cap_for(records.count(), batches=2))
+        cap = cap or self.cap_for(records.count(), batches)
+        in_place = LogDump(self.spark, table_path(data_dir, "log_records")).under_cap(cap)
+        if in_place:
+            return in_place, Subscription(max_records_per_batch=cap)
+        log, subscription = self.new_log(cap)
         log.restore(records)
         return log, subscription
 
+    def unordered_log(self, data_dir: str) -> LogDump:
+        """The data folder's log where it lies, in batches that suit the cluster, for jobs that need no order."""
+        return LogDump(self.spark, table_path(data_dir, "log_records"), _BATCH_FILES_PER_CORE * self._cores)
+
     def ordered_stream(self, data_dir: str, name: str, order: Sequence[str], max_rows: int) -> DataFrame:
         """A sorted copy of a table as a stream of two batches or more, none above ``max_rows``."""
         rows = read_table(self.spark, data_dir, name)

@@ -5,22 +5,30 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.functions.sql import named
+from wakeline.functions.sql import listed, named
 from wakeline.plans.scratch import materialize
 from wakeline.schemas import LOG_RECORD, PARTITION, ddl
 from wakeline.sources.log import Subscription
 from wakeline.sources.subscriptions import subscribe
 from wakeline.sources.tables import stream_files
 
+# What one file holds of one partition.
+_PIECE = {
+    "written_at": "max(_metadata.file_modification_time)",
+    "lowest": "min(log_offset)",
+    "highest": "max(log_offset)",
+    "records": "count(*)",
+}
+
 
 class LogDump:
-    """A read-only log that needs no copying, because nothing is assumed about the order of its files.
+    """A read-only log that needs no copying. It is delivered in whole files, the oldest first.
 
     By default all records come in one batch, which keeps every promise of order. A subscription's cap on
-    records is not applied; where that matters, restore the dump into a ``FileLog``.
+    records is not applied; ``under_cap`` finds a number of files that keeps to one.
 
     Args:
-        files_per_batch: Deliver so many files at a time instead, for jobs that take records in any order.
+        files_per_batch: Deliver so many files at a time instead, whether or not they are in offset order.
     """
 
     needs_caching = False
@@ -37,7 +45,33 @@ class LogDump:
         """The position after the last record of every partition, worked out once."""
         return self._ends
 
+    def under_cap(self, cap: int) -> "LogDump | None":
+        """The dump in batches of at most ``cap`` records and in offset order; None if its files do not allow that.
+
+        They do if all fit into one batch, or if none is above the cap and each goes on where the older ones
+        ended, as when a stream archived the log. Only positions are read to find out.
+        """
+        if self._records.count() <= cap:
+            return LogDump(self.spark, self.path)
+        if len(self._records.inputFiles()) == 1:
+            return None
+        # The window holds one row for each file with records of the partition.
+        older = f"OVER (PARTITION BY {listed(PARTITION)} ORDER BY written_at)"
+        follows = f"coalesce(lag(written_at) {older} < written_at AND lag(highest) {older} < lowest, true)"
+        files = (
+            self._records.groupBy(*PARTITION, *named(file="_metadata.file_path"))
+            .agg(*named(**_PIECE))
+            .selectExpr("file", "records", f"{follows} AS follows")
+            .groupBy("file")
+            .agg(*named(records="sum(records)", follows="bool_and(follows)"))
+        )
+        largest, is_ordered = files.selectExpr("max(records)", "bool_and(follows)").first()
+        return LogDump(self.spark, self.path, cap // largest) if is_ordered and largest <= cap else None
+
+    @cached_property
+    def _records(self) -> DataFrame:
+        return self.spark.read.schema(ddl(LOG_RECORD)).parquet(self.path)
+
     @cached_property
     def _ends(self) -> DataFrame:
-        records = self.spark.read.schema(ddl(LOG_RECORD)).parquet(self.path)
-        return materialize(records.groupBy(*PARTITION).agg(*named(end_offset="max(log_offset) + 1")), "log-ends")
+        return materialize(self._records.groupBy(*PARTITION).agg(*named(end_offset="max(log_offset) + 1")), "log-ends")
