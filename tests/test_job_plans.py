@@ -7,12 +7,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.builders import column, plan_of
+from tests.support.builders import column, plan_of, sample
+from tests.support.folders import write_folder
 from tests.support.jobs import JOBS, check_result
 from wakeline.functions.images import with_customer
+from wakeline.jobs.workspace import Workspace
 from wakeline.operators.audit import lag_history, tracked_partitions
+from wakeline.schemas import SERIES
 from wakeline.sources.tables import read_table
 from wakeline.streaming.progress import ProgressStore
+from wakeline.streaming.runner import DRAIN, BatchStream
 
 # Jobs whose main work is one plan, which they return without running it.
 RELATIONAL = (
@@ -127,3 +131,14 @@ def test_an_archived_log_is_copied_only_if_out_of_order(spark, folders, tmp_path
     before = set(scratch.glob("*/*/log"))
     check_result(name, folders["awkward"], JOBS[name](spark, str(tmp_path)).toArrow())
     assert (set(scratch.glob("*/*/log")) != before) == is_copied
+
+
+@pytest.mark.parametrize(("partitions", "is_capped"), [(1, True), (6, False)])
+def test_batches_of_samples_are_made_small_only_for_a_long_series(spark, tmp_path, partitions, is_capped):
+    folder = write_folder(tmp_path, group_samples=[sample(second, second % partitions) for second in range(60)])
+    work, batches = Workspace(spark, "test"), []
+    samples = work.ordered_stream(folder, "group_samples", ["sample_ts"], SERIES, max_key_rows=10)
+    BatchStream(samples, work.checkpoint, lambda rows, _: batches.append(column(rows, "log_partition")), DRAIN).wait()
+    assert sum(map(len, batches)) == 60
+    assert all(batch.count(partition) <= 10 for batch in batches for partition in batch)
+    assert (max(map(len, batches)) <= 10) == is_capped

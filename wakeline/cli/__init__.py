@@ -9,6 +9,7 @@ from wakeline.cli import jobs, load, streams, upkeep
 # Each command's function, and the function that declares its options.
 COMMANDS = {
     "ingest": (streams.ingest, streams.ingest_options),
+    "route": (streams.route, streams.route_options),
     "status": (streams.status, streams.status_options),
     "follow": (streams.follow, streams.follow_options),
     "show": (streams.show, streams.show_options),

@@ -2,13 +2,17 @@
 
 from argparse import ArgumentParser, Namespace
 
+from pyspark.sql import SparkSession
+
 from wakeline.cli import shared
 from wakeline.operators.audit import tracked_partitions
 from wakeline.operators.customers import live_customers
 from wakeline.operators.landing import FRAMINGS, Decoding
 from wakeline.operators.traffic import bursts
 from wakeline.schemas import SERIES
+from wakeline.sources.change_table import ChangeTable
 from wakeline.sources.log import Subscription
+from wakeline.sources.routed_tables import RoutedChangeTables
 from wakeline.streaming.activity import key_activity_table, start_key_activity, start_window_counts, window_counts_table
 from wakeline.streaming.ingest import Ingest
 from wakeline.streaming.progress import DEFAULT_GROUP, ProgressStore
@@ -26,24 +30,26 @@ _LIVE_TABLES = {
 def ingest(options: Namespace) -> None:
     """Stream change events from a log into the change table."""
     spark = shared.session_for(options)
-    job = Ingest(
-        shared.log_for(spark, options),
-        shared.table_for(spark, options),
-        options.checkpoint,
-        ProgressStore(spark, options.progress or f"{options.checkpoint}/progress", options.group),
-        _subscription(options),
-        Decoding(shared.codec_for(spark, options), options.framing, options.strict),
-    )
-    job.start(_trigger(options)).wait(options.run_seconds)
+    _land(spark, shared.table_for(spark, options), options)
 
 
 def ingest_options(parser: ArgumentParser) -> None:
     """Declare the options of ``ingest``."""
-    _stream_options(parser)
     shared.table_options(parser)
-    add = parser.add_argument
-    add("--progress", metavar="PATH", help="folder for commits and audit snapshots, if not inside the checkpoint")
-    add("--group", default=DEFAULT_GROUP, help="consumer group that progress is recorded for")
+    _landing_options(parser)
+
+
+def route(options: Namespace) -> None:
+    """Stream change events from a log into one change table per source table."""
+    spark = shared.session_for(options)
+    _land(spark, RoutedChangeTables(spark, options.namespace, options.location), options)
+
+
+def route_options(parser: ArgumentParser) -> None:
+    """Declare the options of ``route``."""
+    parser.add_argument("--namespace", required=True, help="namespace in which the tables are created")
+    parser.add_argument("--location", required=True, metavar="PATH", help="folder for their Parquet files")
+    _landing_options(parser)
 
 
 def status(options: Namespace) -> None:
@@ -68,7 +74,7 @@ def follow(options: Namespace) -> None:
         stream = start_key_activity(*arguments)
     else:
         start = start_replica if options.kind == "replica" else start_window_counts
-        stream = start(*arguments, decoding=Decoding(shared.codec_for(spark, options), options.framing, options.strict))
+        stream = start(*arguments, decoding=_decoding(spark, options))
     stream.wait(options.run_seconds)
 
 
@@ -90,6 +96,20 @@ def show_options(parser: ArgumentParser) -> None:
     shared.output_options(parser)
 
 
+def _land(spark: SparkSession, table: ChangeTable, options: Namespace) -> None:
+    log = shared.log_for(spark, options)
+    progress = ProgressStore(spark, options.progress or f"{options.checkpoint}/progress", options.group)
+    job = Ingest(log, table, options.checkpoint, progress, _subscription(options), _decoding(spark, options))
+    job.start(_trigger(options)).wait(options.run_seconds)
+
+
+def _landing_options(parser: ArgumentParser) -> None:
+    _stream_options(parser)
+    add = parser.add_argument
+    add("--progress", metavar="PATH", help="folder for commits and audit snapshots, if not inside the checkpoint")
+    add("--group", default=DEFAULT_GROUP, help="consumer group that progress is recorded for")
+
+
 def _live_table_options(parser: ArgumentParser) -> None:
     parser.add_argument("kind", choices=_LIVE_TABLES, help="which table")
     parser.add_argument("path", help="folder of the table")
@@ -109,6 +129,10 @@ def _stream_options(parser: ArgumentParser) -> None:
     add("--strict", action="store_true", help="fail on a corrupt value instead of giving it a null envelope")
 
 
+def _decoding(spark: SparkSession, options: Namespace) -> Decoding:
+    return Decoding(shared.codec_for(spark, options), options.framing, options.strict)
+
+
 def _subscription(options: Namespace) -> Subscription:
     return Subscription(options.topic, options.starting_offsets, options.max_records)
 

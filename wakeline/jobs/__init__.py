@@ -2,6 +2,7 @@
 
 Each job takes ``(spark, data_dir)``, reads the tables it needs from that folder and returns a DataFrame.
 Jobs that write do so in a new workspace under ``spark.checkpoint.dir`` and return what they read back.
+Those with a setting ``path`` write to that folder instead.
 """
 
 import importlib

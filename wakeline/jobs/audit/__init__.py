@@ -51,13 +51,13 @@ def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_batches(read_table(spark, data_dir, "landed_changes"), read_table(spark, data_dir, "offset_snapshots"))
 
 
-def restart_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def restart_from_snapshots(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """After a lost checkpoint: where each group restarts and what has expired. Also writes its offsets document.
 
     A partition's position comes from the newest readable snapshot that names it, and moves up to the first record
     that the log still has. The documents can be given to the ingest as its starting offsets.
     """
-    path = scratch_path(spark, "restart")
+    path = path or scratch_path(spark, "restart")
     snapshots, records = read_table(spark, data_dir, "offset_snapshots"), read_table(spark, data_dir, "log_records")
     positions = write_table(restart_positions(snapshots, records), f"{path}/positions")
     offsets_documents(positions, ["consumer_group"], "restart_offset").write.json(f"{path}/documents")

@@ -11,14 +11,14 @@ from wakeline.sources.tables import read_table, write_table
 from wakeline.streaming.replica import customer_table
 
 
-def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_state(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write a table of the customers as they are now.
 
     One row per customer whose last change in source order is no delete, with that change's image and its main
     members.
     """
     states = customers.newest_states(customers.states_from_table(read_table(spark, data_dir, "landed_changes")))
-    return write_table(customers.live_customers(states), scratch_path(spark, "current-state"))
+    return write_table(customers.live_customers(states), path or scratch_path(spark, "current-state"))
 
 
 def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +38,14 @@ def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.merge_outcomes(before, table.read(), incoming)
 
 
-def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write each customer's full version history with validity ranges, for audits and point-in-time reads.
 
     One row per version, valid from its own change to the next that altered or deleted the customer. The current
     version has no end.
     """
     history = customers.versions(read_table(spark, data_dir, "landed_changes"))
-    return write_table(history, scratch_path(spark, "customer-history"))
+    return write_table(history, path or scratch_path(spark, "customer-history"))
 
 
 def state_as_of(

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.jobs.workspace import Workspace, run_with_restart
 from wakeline.operators.customers import live_customers
 from wakeline.operators.traffic import bursts
-from wakeline.schemas import RECORD
+from wakeline.schemas import RECORD, SERIES
 from wakeline.streaming.activity import key_activity_table, start_key_activity, start_window_counts, window_counts_table
-from wakeline.streaming.alerts import MAX_BATCH_SAMPLES, lag_notices, notices_table, start_alerts
+from wakeline.streaming.alerts import MAX_SERIES_SAMPLES, lag_notices, notices_table, start_alerts
 from wakeline.streaming.lag import lag_table, start_lag_table
 from wakeline.streaming.replica import customer_table, start_replica
 from wakeline.streaming.resends import seen_table, start_dropping_resends
@@ -79,7 +79,7 @@ def stream_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "live-alerts")
     table = notices_table(spark, work / "notices")
-    notices = lag_notices(work.ordered_stream(data_dir, "group_samples", ["sample_ts"], MAX_BATCH_SAMPLES))
+    notices = lag_notices(work.ordered_stream(data_dir, "group_samples", ["sample_ts"], SERIES, MAX_SERIES_SAMPLES))
     run_with_restart(partial(start_alerts, notices, table, work.checkpoint))
     return table.read()
 

@@ -8,7 +8,7 @@ from wakeline.schemas import POSITION
 from wakeline.sources.tables import read_table, write_table
 
 
-def validate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_changes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write sound and offending changes to separate folders, and list each offender's broken rules.
 
     One row per change and rule. ``operators.quality.RULES`` states them: a known op, a plausible event time, a full
@@ -16,7 +16,7 @@ def validate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     checked = quality.with_broken_rules(read_table(spark, data_dir, "landed_changes"))
     judged = checked.selectExpr("*", "if(size(broken_rules) = 0, 'sound', 'quarantined') AS verdict")
-    stored = write_table(judged, scratch_path(spark, "validated"), partition_by=["verdict"])
+    stored = write_table(judged, path or scratch_path(spark, "validated"), partition_by=["verdict"])
     return stored.where("verdict = 'quarantined'").selectExpr(*POSITION, "explode(broken_rules) AS rule_name")
 
 

@@ -52,13 +52,13 @@ def stamp_write_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.stamp_write_time(landing.land(read_table(spark, data_dir, "log_records")), utc_now())
 
 
-def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_quarantine(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Land the sound records, skip tombstones, and store corrupt ones whole for repair; return those.
 
     ``reason`` is ``bad_frame`` if the registry frame is broken, and ``bad_payload`` if the envelope is. The job
     fails unless landed, skipped and quarantined records add up to the log.
     """
-    work = Workspace(spark, "quarantine")
+    work = Workspace(spark, "quarantine", path)
     records = read_table(spark, data_dir, "log_records")
     quarantine = backfill_with_quarantine(records, work.change_table(), "backfill", work / "quarantine")
     return quarantine.selectExpr(*RECORD, "log_ts", "reason", _VALUE_BYTES, _VALUE_HEX)
@@ -141,6 +141,7 @@ def frame_records(
     data_dir: str,
     schema_id: int = ENVELOPE_SCHEMA_ID,
     message_indexes: Sequence[int] = ENVELOPE_MESSAGE_INDEXES,
+    path: str | None = None,
 ) -> DataFrame:
     """Write a copy of the log in which plain values have a registry frame, and list its values.
 
@@ -148,7 +149,7 @@ def frame_records(
     stay as they are.
     """
     framed = frame_plain_values(read_table(spark, data_dir, "log_records"), schema_id, message_indexes)
-    stored = write_table(framed, scratch_path(spark, "framed-log"))
+    stored = write_table(framed, path or scratch_path(spark, "framed-log"))
     return stored.selectExpr(*RECORD, "was_changed", _VALUE_HEX, _VALUE_BYTES)
 
 

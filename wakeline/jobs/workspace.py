@@ -1,5 +1,6 @@
 """Where one run of a job keeps its logs, checkpoints and tables, and how it gets tables as streams."""
 
+import logging
 import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -20,16 +21,19 @@ from wakeline.streaming.runner import DRAIN, TRIGGER_SECONDS, BatchStream
 _BATCH_ROWS_PER_CORE = 2_000_000
 _BATCH_FILES_PER_CORE = 8
 
+logger = logging.getLogger(__name__)
+
 
 class Workspace:
-    """A new folder on shared storage, with a catalog namespace to match."""
+    """A new folder, in shared scratch space unless a ``path`` is given, with a catalog namespace to match."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, path: str | None = None):
         self.spark = spark
-        self.path = scratch_path(spark, purpose)
+        self.path = path or scratch_path(spark, purpose)
         self.namespace = f"wakeline_{uuid.uuid4().hex}"
         self.checkpoint = self / "checkpoint"
         self._cores = spark.sparkContext.defaultParallelism
+        logger.info("writing to %s", self.path)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -74,11 +78,18 @@ class Workspace:
         """The data folder's log where it lies, in batches that suit the cluster, for jobs that need no order."""
         return LogDump(self.spark, table_path(data_dir, "log_records"), _BATCH_FILES_PER_CORE * self._cores)
 
-    def ordered_stream(self, data_dir: str, name: str, order: Sequence[str], max_rows: int) -> DataFrame:
-        """A sorted copy of a table as a stream of two batches or more, none above ``max_rows``."""
+    def ordered_stream(
+        self, data_dir: str, name: str, order: Sequence[str], keys: Sequence[str], max_key_rows: int
+    ) -> DataFrame:
+        """A sorted copy of a table as a stream of two batches or more, none with over ``max_key_rows`` of one key.
+
+        Batches grow with the cluster, unless some key has enough rows to pass that limit.
+        """
         rows = read_table(self.spark, data_dir, name)
         count = rows.count()
-        cap = min(self.cap_for(count, batches=2), max_rows)
+        cap = self.cap_for(count, batches=2)
+        if cap > max_key_rows and not rows.groupBy(*keys).count().where(f"count > {max_key_rows}").isEmpty():
+            cap = max_key_rows
         segments = SegmentFolder(self.spark, self / name, ddl(TABLES[name]), segment_size(self.spark, cap))
         segments.append(rows, order, count)
         return segments.stream(cap)

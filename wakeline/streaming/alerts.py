@@ -19,9 +19,9 @@ from wakeline.streaming.sinks import merging_into
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# One task sorts a series' share of a micro-batch, so the source has to cap its batches. Should one series
-# fill a batch of this size by itself, that is still only some tens of megabytes.
-MAX_BATCH_SAMPLES = 2_000_000
+# One task sorts a series' share of a micro-batch, so the source has to keep that share below this. It is some
+# tens of megabytes, or two years of scrapes.
+MAX_SERIES_SAMPLES = 2_000_000
 
 _SERIES = "consumer_group string, topic string, log_partition int"
 
@@ -38,7 +38,7 @@ def lag_notices(
     """From a stream of samples in time order, a stream of ``firing`` and ``resolved`` notices.
 
     A lag between the two thresholds changes nothing, so such samples are dropped before the shuffle. The
-    state is a flag and two times per series. Batches should not exceed ``MAX_BATCH_SAMPLES``.
+    state is a flag and two times per series. A batch may hold up to ``MAX_SERIES_SAMPLES`` of each.
     """
     if resolve_at > fire_above:
         raise ValueError("an alert must resolve at a lower lag than it fires at")
