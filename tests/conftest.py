@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
             # The tests of lost executors watch each task end, and fail stages far more often than a cluster would.
             "spark.ui.liveUpdate.period": "0",
             "spark.stage.maxConsecutiveAttempts": "20",
+            # On some kernels, loopback TCP can stall when a task and its Python worker both send large batches.
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -49,6 +49,17 @@ def test_a_rewrite_that_loses_rows_fails(spark, monkeypatch):
             rewrite(landed, *Workspace(spark, "test").table_address("changes"))
 
 
+@pytest.mark.parametrize("rewrite", [rewrites.compact, rewrites.erase_deleted])
+def test_a_rewrite_refuses_its_inputs_name_and_folder(spark, rewrite):
+    work = Workspace(spark, "test")
+    table, (new_name, new_location) = work.change_table(), work.table_address("rewritten")
+    table.append(frame(spark, "landed_changes", [change(1), change(2)]), "history")
+    for target in ((table.name, new_location), (new_name, table.folder.path)):
+        with pytest.raises(FileExistsError, match="needs a new table"):
+            rewrite(table.read(), *target)
+    assert table.read().count() == 2
+
+
 def test_an_erasure_that_leaves_an_image_fails(spark, monkeypatch):
     monkeypatch.setattr(rewrites, "erase_images", lambda rows, gone: rows.selectExpr("*", "false AS is_erased"))
     landed = frame(spark, "landed_changes", [change(1, op="d", before_json='{"id":"7"}')])

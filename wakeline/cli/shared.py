@@ -9,6 +9,7 @@ from wakeline.functions.descriptors import ENVELOPE_MESSAGE_NAME
 from wakeline.session import build_session, iceberg_settings
 from wakeline.sources.change_table import ChangeTable, IcebergChangeTable, ParquetChangeTable
 from wakeline.sources.file_log import DEFAULT_SEGMENT_RECORDS, FileLog
+from wakeline.sources.files import Folder
 from wakeline.sources.kafka_log import KafkaLog
 from wakeline.sources.log import WritableLog
 from wakeline.sources.registry import schema_from_file
@@ -21,6 +22,13 @@ def session_for(options: Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session("wakeline", settings)
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """The path of something to read. A mistyped one ends the command instead of passing for an empty table."""
+    if not Folder(spark, path).exists(""):
+        raise SystemExit(f"there is no table at {path}")
+    return path
+
+
 def log_options(parser: ArgumentParser, required: bool = True) -> None:
     """Declare the options of ``log_for`` and ``codec_for``."""
     log = parser.add_mutually_exclusive_group(required=required)

@@ -54,7 +54,8 @@ def route_options(parser: ArgumentParser) -> None:
 
 def status(options: Namespace) -> None:
     """Tell from an ingest's audit snapshots where it stands on each partition, the furthest behind first."""
-    partitions = tracked_partitions(ProgressStore(shared.session_for(options), options.progress).snapshots())
+    spark = shared.session_for(options)
+    partitions = tracked_partitions(ProgressStore(spark, shared.existing(spark, options.progress)).snapshots())
     shared.present(partitions.sort(partitions.consumer_lag.desc(), *SERIES), options)
 
 
@@ -86,8 +87,9 @@ def follow_options(parser: ArgumentParser) -> None:
 
 def show(options: Namespace) -> None:
     """Read a table that `follow` keeps, also while it is running."""
+    spark = shared.session_for(options)
     open_table, view = _LIVE_TABLES[options.kind]
-    shared.present(view(open_table(shared.session_for(options), options.path).read()), options)
+    shared.present(view(open_table(spark, shared.existing(spark, options.path)).read()), options)
 
 
 def show_options(parser: ArgumentParser) -> None:

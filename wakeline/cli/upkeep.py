@@ -9,7 +9,6 @@ from wakeline.cli import shared
 from wakeline.functions.times import utc_now
 from wakeline.maintenance.daily_counts import DailyCounts
 from wakeline.maintenance.rewrites import compact, erase_deleted
-from wakeline.sources.files import Folder
 
 
 def compact_table(options: Namespace) -> None:
@@ -50,7 +49,6 @@ def _landed(options: Namespace) -> DataFrame:
     spark = shared.session_for(options)
     table = shared.table_for(spark, options)
     if options.location:
-        if not Folder(spark, options.location).exists(""):
-            raise SystemExit(f"there is no table at {options.location}")
+        shared.existing(spark, options.location)
         table.ensure()
     return table.read()

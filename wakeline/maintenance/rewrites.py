@@ -1,6 +1,8 @@
 """Rewrites of the change table. Each writes a new table, checks it, and leaves its input alone."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.sql import listed, named
 from wakeline.maintenance.reconciliation import reconcile
@@ -15,8 +17,7 @@ def compact(landed: DataFrame, name: str, location: str) -> ParquetChangeTable:
     earliest = landed.groupBy(*POSITION).agg(
         *named(row=f"min_by(struct({listed(CHANGE)}), iceberg_written_at)", copies="count(*)")
     )
-    table = ParquetChangeTable(landed.sparkSession, name, location, {"copies": "bigint"})
-    table.ensure()
+    table = _new_table(landed.sparkSession, name, location, {"copies": "bigint"})
     table.append(earliest.selectExpr("row.*", "copies"), "compacted")
 
     # Positions weighted by their copies must sum to the same; that needs no join and no shuffle.
@@ -31,10 +32,18 @@ def compact(landed: DataFrame, name: str, location: str) -> ParquetChangeTable:
 def erase_deleted(landed: DataFrame, name: str, location: str) -> ParquetChangeTable:
     """Write all rows, but without the images of customers whose last change is a delete."""
     gone = materialize(newest_states(states_from_table(landed)).where("NOT is_live").select("customer_id"), "gone")
-    table = ParquetChangeTable(landed.sparkSession, name, location, {"is_erased": "boolean"})
-    table.ensure()
+    table = _new_table(landed.sparkSession, name, location, {"is_erased": "boolean"})
     table.append(erase_images(landed, gone), "erased")
 
     reconcile("rows", landed.count(), table.read().count())
     reconcile("rows with images of deleted customers", 0, rows_with_images_of(table.read(), gone).count())
     return table
+
+
+def _new_table(spark: SparkSession, name: str, location: str, annotations: Mapping[str, str]) -> ParquetChangeTable:
+    """An empty table. One that exists might be the input, whose rows a rewrite into it would double."""
+    table = ParquetChangeTable(spark, name, location, annotations)
+    if spark.catalog.tableExists(name) or table.folder.glob("*"):
+        raise FileExistsError(f"a rewrite needs a new table and folder, but {name} or {location} is in use")
+    table.ensure()
+    return table

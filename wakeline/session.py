@@ -20,8 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With isolation, every stream gets a class loader of its own and compiles all generated code again.
     "spark.sql.artifact.isolation.enabled": "false",
-    # Loopback TCP can stall for good when a task and its Python worker both send large batches at once.
-    "spark.python.unix.domain.socket.enabled": "true",
+    # Keep compiled code from one micro-batch or job to the next; the default holds only 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
