@@ -82,9 +82,9 @@ def parse_batch(values: pa.Array, message_type: type, struct: pa.StructType, emi
         return message.SerializePartialToString()
 
     rewritten = [value and rewrite(value) for value in values.to_numpy(zero_copy_only=False)]
-    messages = pa.array([*rewritten, _SPARE_BYTES], pa.large_binary())
+    messages = pa.array([*rewritten, _SPARE_BYTES], pa.binary())
     _, offsets, content = messages.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(messages))
+    bounds = np.frombuffer(offsets, np.int32, len(messages)).astype(np.int64)
     spans = _Spans(np.frombuffer(content, np.uint8), bounds[:-1], bounds[1:], np.asarray(messages.is_null())[:-1])
     return _read_messages(spans, message_type.DESCRIPTOR, struct, emit_defaults)
 

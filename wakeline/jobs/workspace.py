@@ -65,13 +65,13 @@ class Workspace:
         It is read where it lies if its files allow that. Otherwise it is sorted into a copy, which costs one
         shuffle of the ``columns`` that the job reads.
         """
-        records = read_table(self.spark, data_dir, "log_records").selectExpr(*columns)
-        cap = cap or self.cap_for(records.count(), batches)
-        in_place = LogDump(self.spark, table_path(data_dir, "log_records")).under_cap(cap)
+        dump = LogDump(self.spark, table_path(data_dir, "log_records"))
+        cap = cap or self.cap_for(dump.record_count, batches)
+        in_place = dump.under_cap(cap)
         if in_place:
             return in_place, Subscription(max_records_per_batch=cap)
         log, subscription = self.new_log(cap)
-        log.restore(records)
+        log.restore(read_table(self.spark, data_dir, "log_records").selectExpr(*columns))
         return log, subscription
 
     def unordered_log(self, data_dir: str) -> LogDump:

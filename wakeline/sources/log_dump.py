@@ -51,7 +51,7 @@ class LogDump:
         They do if all fit into one batch, or if none is above the cap and each goes on where the older ones
         ended, as when a stream archived the log. Only positions are read to find out.
         """
-        if self._records.count() <= cap:
+        if self.record_count <= cap:
             return LogDump(self.spark, self.path)
         if len(self._records.inputFiles()) == 1:
             return None
@@ -68,6 +68,11 @@ class LogDump:
         largest, is_ordered = files.selectExpr("max(records)", "bool_and(follows)").first()
         return LogDump(self.spark, self.path, cap // largest) if is_ordered and largest <= cap else None
 
+    @cached_property
+    def record_count(self) -> int:
+        """How many records the dump holds."""
+        return self._records.count()
+
     @cached_property
     def _records(self) -> DataFrame:
         return self.spark.read.schema(ddl(LOG_RECORD)).parquet(self.path)
