@@ -34,16 +34,27 @@ def linked_groups(memberships: DataFrame, node: str, links: Sequence[str]) -> Da
         The string column ``node`` and ``component``, the lowest node of its group. Those lowest
         nodes themselves, and so all unlinked nodes, have no row.
     """
-    edges = (
-        with_group_totals(memberships, links, low=f"min({node})")
-        .selectExpr(f"{node} AS high", "low")
-        .where("high != low")
-    )
+    edges = with_group_totals(memberships, links, low=f"min({node})")
+    return connected_components(edges, node, "low").withColumnRenamed("node", node)
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Group the nodes that the edges between the columns ``left`` and ``right`` connect.
+
+    Returns:
+        ``node`` and ``component``, the lowest node of its group. Those lowest nodes have no row. Loops,
+        repeated edges and edges with a null end change nothing.
+    """
+    edges = edges.selectExpr(f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low")
+    edges = edges.where("high != low")
     while True:
-        edges = materialize(_shorten_within_tasks(edges.distinct()), "edges")
+        edges = materialize(edges, "edges")
+        # The fuller a task's block is, the more paths lie within it.
+        blocks = edges.coalesce(edges.count() // BLOCK_EDGES + 1)
+        edges = materialize(_shorten_within_tasks(blocks), "stars")
         if _only_stars(edges):
-            return edges.selectExpr(f"high AS {node}", "low AS component")
-        edges = _small_star(_large_star(edges))
+            return edges.selectExpr("high AS node", "low AS component")
+        edges = _small_star(_large_star(edges)).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
