@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, frame, plan_of, tuples, with_clashing_columns
-from wakeline.llm import jobs
+from wakeline.llm import jobs, prefix_tables
 from wakeline.llm.prefix_bpe import DEFAULT_RANKS
 from wakeline.llm.prefix_tables import SPLIT_PATTERN, PrefixEncoder, index_tokens
 
@@ -45,8 +45,10 @@ def test_encodings_equal_tiktoken_and_both_ways_give_the_same_tables(encoder, ex
     assert encoder.tables(pa.array(texts)).to_pylist() == [encoder.table(text.encode()) for text in texts]
 
 
-def test_runs_of_random_tokens_equal_tiktoken(encoder, expected, tokens):
-    chance = random.Random(1)
+@pytest.mark.parametrize("remembered_pairs", [7, 400_009])
+def test_runs_of_random_tokens_equal_tiktoken(expected, tokens, monkeypatch, remembered_pairs):
+    monkeypatch.setattr(prefix_tables, "_REMEMBERED_PAIRS", remembered_pairs)
+    chance, encoder = random.Random(1), PrefixEncoder(**index_tokens(tokens))
     texts = [b"".join(chance.choices(tokens, k=12)).replace(b" ", b"", 8).decode(errors="ignore") for _ in range(3_000)]
     assert encoder.encodings(pa.array(texts)).to_pylist() == list(map(expected, texts))
 

@@ -86,7 +86,7 @@ class PrefixEncoder:
         halves, merges = self.halves, self.merges
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._apart = lru_cache(_REMEMBERED_PAIRS)(
-            lambda pair: _stay_apart(*divmod(pair, 1 << _TOKEN_BITS), halves, merges)
+            lambda pair: pair >= 0 and _stay_apart(*divmod(pair, 1 << _TOKEN_BITS), halves, merges)
         )
         self._verdicts = np.full(_REMEMBERED_PAIRS, -1 << 1)
 
