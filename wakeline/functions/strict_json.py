@@ -1,9 +1,12 @@
 """JSON parsing that accepts one well-formed value and nothing else."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 
 from wakeline.functions.sql import computed_once
 
+_KEY = secrets.token_hex(8)
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
 
@@ -11,12 +14,14 @@ def with_json(rows: DataFrame, name: str, text: str, data_type: str) -> DataFram
     """Add the text parsed as ``data_type``; null unless it is a single JSON value of that type.
 
     On its own, ``from_json`` stops reading after the first value and unwraps one-element arrays. So the text
-    is parsed as the only element of a list, followed by a marker that shows that all of it was read.
+    is parsed as the only element of a list, in a map that must turn out to have just two members. Their keys cannot
+    be guessed, so a text that closes the list can neither end the map early nor add to it unnoticed.
     """
-    enclosed = f"""concat('{{"found":[', {text}, '],"whole":true}}')"""
-    parsed = f"from_json({enclosed}, 'found array<{data_type}>, whole boolean, fault string', {_OPTIONS})"
-    is_sound = "_json.whole AND size(_json.found) = 1 AND _json.fault IS NULL"
-    value = computed_once(f"CASE WHEN {is_sound} THEN get(_json.found, 0) END")
+    enclosed = f"""concat('{{"found":{{"{_KEY}<":[', {text}, '],"{_KEY}>":null}}}}')"""
+    parsed = f"from_json({enclosed}, 'found map<string, array<{data_type}>>, fault string', {_OPTIONS})"
+    values = f"_json.found['{_KEY}<']"
+    is_sound = f"map_keys(_json.found) = array('{_KEY}<', '{_KEY}>') AND size({values}) = 1 AND _json.fault IS NULL"
+    value = computed_once(f"CASE WHEN {is_sound} THEN get({values}, 0) END")
     return rows.selectExpr("*", f"{parsed} AS _json").selectExpr("* EXCEPT (_json)", f"{value} AS {name}")
 
 
