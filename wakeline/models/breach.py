@@ -1,5 +1,6 @@
 """Early warning that a partition's lag is about to cross the alert threshold."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -19,7 +20,8 @@ FEATURES = ("level", "has_lag", "recent_level", "usual_level", "usual_peak", "us
 
 _RECENT = 2 * MINUTE * MICROS
 _USUAL = 20 * MINUTE * MICROS
-_MIN_EXAMPLES_PER_LABEL = 5
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,8 @@ def _cases(samples: DataFrame, threshold: int, horizon: int) -> DataFrame:
 
 def _fit(training: DataFrame) -> str:
     """The probability as an expression. Without examples of both outcomes, it rises with the current lag."""
-    if min(training.selectExpr("count_if(breached)", "count_if(NOT breached)").first()) < _MIN_EXAMPLES_PER_LABEL:
+    if not training.selectExpr("min(breached) < max(breached)").first()[0]:
+        logger.warning("the training cases lack one of the two outcomes, so scores only rank by the current lag")
         return "1 / (1 + exp(3 - 4 * level))"
     vectors = with_features(training, FEATURES).selectExpr("features", "double(breached) AS label")
     # Newton steps need a handful of passes over the data where gradient steps would need dozens.

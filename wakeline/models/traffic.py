@@ -5,6 +5,7 @@ the whole log's recent counts: load tends to rise on all topics together, and th
 with far less noise than a small topic does.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression
@@ -22,11 +23,12 @@ BASELINE = "own_last"
 
 _RECENT_MINUTES = 4
 _USUAL_MINUTES = 30
-_MIN_EXAMPLES = 10 * len(FEATURES)
 
 # A minute with this many times the traffic of those around it is a bulk load, which says nothing about the next.
 _SPIKE_FACTOR = 20
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Forecast:
@@ -86,9 +88,9 @@ def _examples(counts: DataFrame, minutes: Timeline) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> str:
-    """The forecast as an expression; the baseline if there is too little to learn from, or nothing to gain."""
-    examples, varies = training.selectExpr("count(*)", "min(actual_records) < max(actual_records)").first()
-    if examples < _MIN_EXAMPLES or not varies:
+    """The forecast as an expression; with a warning, the baseline if there is nothing to learn or to gain."""
+    if not training.selectExpr("min(actual_records) < max(actual_records)").first()[0]:
+        logger.warning("no two training minutes differ in their traffic, so the forecast repeats the last count")
         return BASELINE
     vectors = with_features(training, FEATURES)
     regression = LinearRegression(
@@ -101,7 +103,10 @@ def _fit(training: DataFrame) -> str:
         formula = weighted_sum(regression.fit(vectors.selectExpr("*", f"{weight} AS weight")).coefficients, FEATURES)
         weight = f"1 / greatest(abs({formula} - actual_records), 1)"
     error, baseline_error = _errors(training, formula)
-    return formula if error < baseline_error else BASELINE
+    if error < baseline_error:
+        return formula
+    logger.warning("the fitted model does no better than repeating the last count, so the forecast does that")
+    return BASELINE
 
 
 def _errors(examples: DataFrame, forecast: str) -> tuple[float | None, float | None]:
