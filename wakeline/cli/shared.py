@@ -4,7 +4,7 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.functions.codec import Codec
+from wakeline.functions.codec import Codec, native_by_default
 from wakeline.functions.descriptors import ENVELOPE_MESSAGE_NAME
 from wakeline.session import build_session, iceberg_settings
 from wakeline.sources.change_table import ChangeTable, IcebergChangeTable, ParquetChangeTable
@@ -36,7 +36,7 @@ def log_options(parser: ArgumentParser, required: bool = True) -> None:
     log.add_argument("--log", metavar="PATH", help="folder of a file log, instead of Kafka")
     add = parser.add_argument
     add("--kafka", action="append", default=[], metavar="NAME=VALUE", help="Kafka client setting; repeatable")
-    add("--segment-records", type=int, default=DEFAULT_SEGMENT_RECORDS, help="file log: most records in one file")
+    add("--segment-records", type=int, default=DEFAULT_SEGMENT_RECORDS, help="new file log: most records in a file")
     add("--partitions", type=int, default=1, help="file log: partitions of a new topic")
     add("--descriptor", metavar="PATH", help="compiled descriptor set, instead of the built-in envelope")
     add("--message", default=ENVELOPE_MESSAGE_NAME, help="full name of the envelope in that descriptor set")
@@ -53,9 +53,10 @@ def log_for(spark: SparkSession, options: Namespace, default_servers: str | None
 
 def codec_for(spark: SparkSession, options: Namespace) -> Codec:
     """The codec of the named descriptor set, or of the built-in envelope."""
+    native = options.native_protobuf or native_by_default()
     if options.descriptor:
-        return Codec(schema_from_file(spark, options.descriptor, options.message), options.native_protobuf)
-    return Codec(native=options.native_protobuf)
+        return Codec(schema_from_file(spark, options.descriptor, options.message), native)
+    return Codec(native=native)
 
 
 def table_options(parser: ArgumentParser) -> None:

@@ -1,10 +1,12 @@
 """Protobuf encoding and decoding of columns, for tables and streams alike."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.errors import PySparkRuntimeError
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -13,6 +15,15 @@ from pyspark.sql.protobuf.functions import from_protobuf, to_protobuf
 from wakeline.functions.descriptors import MessageSchema, envelope_schema
 from wakeline.functions.protobuf_batches import message_class, parse_batch, serialize_batch
 
+NATIVE_SETTING = "spark.wakeline.protobuf.native"
+
+
+def native_by_default() -> bool:
+    """Tell whether the session's ``NATIVE_SETTING`` asks for the JVM codec."""
+    with suppress(PySparkRuntimeError):
+        return SparkSession.active().conf.get(NATIVE_SETTING, "false").lower() == "true"
+    return False
+
 
 @dataclass(frozen=True)
 class Codec:
@@ -21,12 +32,13 @@ class Codec:
     Attributes:
         schema: The message type.
         native: Use Spark's ``spark-protobuf`` package, which stays in the JVM but has to be on the
-            classpath. Otherwise Arrow batches go through the Python ``protobuf`` package.
+            classpath. Otherwise Arrow batches go through the Python ``protobuf`` package. The default
+            is the session's ``spark.wakeline.protobuf.native``, so that one setting reaches every job.
         emit_defaults: Decode absent scalars to ``""``, 0 and false instead of null.
     """
 
     schema: MessageSchema = field(default_factory=envelope_schema)
-    native: bool = False
+    native: bool = field(default_factory=native_by_default)
     emit_defaults: bool = False
 
     def decode(self, message: Column | str, paths: Sequence[str] | None = None) -> Column:

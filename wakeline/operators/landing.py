@@ -120,7 +120,7 @@ def corrupt_records(records: DataFrame, decoding: Decoding | None = None) -> Dat
     return checked.where("envelope IS NULL").selectExpr(*records.columns, reason)
 
 
-def decode_by_version(records: DataFrame, schemas: Mapping[int, MessageSchema], native: bool = False) -> DataFrame:
+def decode_by_version(records: DataFrame, schemas: Mapping[int, MessageSchema]) -> DataFrame:
     """Decode each record with the schema version in its frame, or else with the lowest version.
 
     The images leave as JSON, so a version that adds a row field changes neither code nor table. All
@@ -138,7 +138,7 @@ def decode_by_version(records: DataFrame, schemas: Mapping[int, MessageSchema],
     )
     columns = ("op", "before_json", "after_json")
     envelopes = {
-        f"envelope_{place}": Codec(schema, native).decode(
+        f"envelope_{place}": Codec(schema).decode(
             F.expr(f"CASE WHEN used_schema_id = {schema_id} THEN message END"), envelope_paths(columns)
         )
         for place, (schema_id, schema) in enumerate(schemas.items())

@@ -25,5 +25,6 @@ def registered_schemas(schema_versions: DataFrame) -> dict[int, MessageSchema]:
 
 def base_schema(schema_versions: DataFrame) -> MessageSchema:
     """Version 1, which every later one extends, or else the registry's lowest."""
-    schemas = registered_schemas(schema_versions)
-    return schemas.get(ENVELOPE_SCHEMA_ID) or schemas[min(schemas)]
+    first = schema_versions.sort(schema_versions.schema_id != ENVELOPE_SCHEMA_ID, "schema_id").limit(1)
+    (schema,) = registered_schemas(first).values()
+    return schema
