@@ -1,4 +1,7 @@
-"""Jobs on offset metrics over time: dashboard panels, incidents and upkeep of the metrics."""
+"""Jobs on offset metrics over time: dashboard panels, incidents and upkeep of the metrics.
+
+A panel covers every consumer group and topic, unless its setting ``group`` or ``topic`` names one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,67 +28,65 @@ def offset_samples(
     return monitoring.sample_offsets(records, commits, step_seconds, topic_pattern, group_pattern)
 
 
-def lag_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_dashboard(spark: SparkSession, data_dir: str, group: str | None = None, topic: str | None = None) -> DataFrame:
     """All six monitoring panels for every group, topic and scrape.
 
     These are reported lag, committed offset, commit rate per second and per minute, producer load, and lag worked
     out anew from the summed ends and commits. Rates cover a trailing two minutes.
     """
-    return monitoring.dashboard(
-        read_table(spark, data_dir, "group_samples"), read_table(spark, data_dir, "topic_samples")
-    )
+    samples = (read_table(spark, data_dir, name) for name in ("group_samples", "topic_samples"))
+    return _only(monitoring.dashboard(*samples), consumer_group=group, topic=topic)
 
 
-def group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_lag(spark: SparkSession, data_dir: str, group: str | None = None) -> DataFrame:
     """Each group's total lag and total committed offset over time.
 
     One row per group and scrape, over the partitions on which it has committed. Lags are summed as the exporter
     reported them, negative ones included.
     """
-    return monitoring.group_totals(read_table(spark, data_dir, "group_samples"))
+    return _only(monitoring.group_totals(read_table(spark, data_dir, "group_samples")), consumer_group=group)
 
 
-def committed_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def committed_total(spark: SparkSession, data_dir: str, group: str | None = None) -> DataFrame:
     """The single panel of each group's summed committed offsets."""
-    return group_lag(spark, data_dir).select("consumer_group", "sample_ts", "committed_total")
+    return group_lag(spark, data_dir, group).select("consumer_group", "sample_ts", "committed_total")
 
 
-def lag_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_check(spark: SparkSession, data_dir: str, group: str | None = None, topic: str | None = None) -> DataFrame:
     """Cross-check reported lag against a topic's summed ends minus a group's summed commits.
 
     One row per group, topic and scrape. They disagree when the exporter is wrong, but also when the group reads
     several topics or lacks a partition.
     """
-    return monitoring.check_lag(
-        read_table(spark, data_dir, "group_samples"), read_table(spark, data_dir, "topic_samples")
-    )
+    samples = (read_table(spark, data_dir, name) for name in ("group_samples", "topic_samples"))
+    return _only(monitoring.check_lag(*samples), consumer_group=group, topic=topic)
 
 
-def commit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def commit_rate(spark: SparkSession, data_dir: str, group: str | None = None) -> DataFrame:
     """Each group's commit throughput, per second and per minute, over a trailing two minutes.
 
     Rates are taken per partition and then summed. An offset that falls counts as a restart from zero, and a
     partition needs two samples to have a rate.
     """
-    return monitoring.commit_rates(read_table(spark, data_dir, "group_samples"))
+    return _only(monitoring.commit_rates(read_table(spark, data_dir, "group_samples")), consumer_group=group)
 
 
-def commit_rate_per_sec(spark: SparkSession, data_dir: str) -> DataFrame:
+def commit_rate_per_sec(spark: SparkSession, data_dir: str, group: str | None = None) -> DataFrame:
     """The single panel of each group's commit throughput in messages per second."""
-    return commit_rate(spark, data_dir).select("consumer_group", "sample_ts", "per_sec")
+    return commit_rate(spark, data_dir, group).select("consumer_group", "sample_ts", "per_sec")
 
 
-def commit_rate_per_min(spark: SparkSession, data_dir: str) -> DataFrame:
+def commit_rate_per_min(spark: SparkSession, data_dir: str, group: str | None = None) -> DataFrame:
     """The single panel of each group's commit throughput in messages per minute."""
-    return commit_rate(spark, data_dir).select("consumer_group", "sample_ts", "per_min")
+    return commit_rate(spark, data_dir, group).select("consumer_group", "sample_ts", "per_min")
 
 
-def produce_rate_per_min(spark: SparkSession, data_dir: str) -> DataFrame:
+def produce_rate_per_min(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """The producer load on each topic, in messages per minute over a trailing two minutes.
 
     It is the rate of ``commit_rate``, taken of the partitions' end offsets.
     """
-    return monitoring.produce_rates(read_table(spark, data_dir, "topic_samples")).drop("per_sec")
+    return _only(monitoring.produce_rates(read_table(spark, data_dir, "topic_samples")), topic=topic).drop("per_sec")
 
 
 def lag_alerts(spark: SparkSession, data_dir: str, threshold: int = incidents.ALERT_LAG) -> DataFrame:
@@ -133,3 +134,10 @@ def lag_hourly_rollup(spark: SparkSession, data_dir: str, path: str | None = Non
     table = PeriodTable(spark, path or scratch_path(spark, "hourly-lag"), ddl(HOURLY_LAG), "hour_start")
     table.replace(monitoring.hourly_lag(read_table(spark, data_dir, "group_samples")))
     return table.read()
+
+
+def _only(panel: DataFrame, **chosen: str | None) -> DataFrame:
+    for column, value in chosen.items():
+        if value is not None:
+            panel = panel.where(panel[column] == value)
+    return panel

@@ -201,15 +201,20 @@ def identity_clusters(landed: DataFrame) -> DataFrame:
     """Group the customer ids that are joined by any chain of emails or tax ids they ever shared."""
     texts = landed.selectExpr("explode(array(before_json, after_json)) AS text")
     email = f"translate(trim(image.email), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    # Only equality matters, so no personal data is written to scratch space.
+    hidden = (
+        f"CASE WHEN NOT {is_blank(value)} THEN {digest(value)} END AS {name}"
+        for name, value in {"email": email, "tax_id": "image.tax_id"}.items()
+    )
     contacts = materialize(
         with_image(texts, "image", "text", ["id", "email", "tax_id"])
-        .selectExpr("image.id AS customer_id", f"{email} AS email", "image.tax_id")
+        .selectExpr("image.id AS customer_id", *hidden)
         .where("customer_id IS NOT NULL")
         .distinct(),
         "contacts",
     )
     links = contacts.selectExpr("customer_id", "stack(2, 'email', email, 'tax_id', tax_id) AS (kind, value)")
-    linked = linked_groups(links.where(f"NOT {is_blank('value')}"), "customer_id", ["kind", "value"])
+    linked = linked_groups(links.where("value IS NOT NULL"), "customer_id", ["kind", "value"])
     members = (
         contacts.select("customer_id")
         .distinct()

@@ -52,8 +52,8 @@ def parallelism(spark: SparkSession) -> int:
 
 
 @contextmanager
-def few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in no more partitions than the cluster has cores.
+def few_state_partitions(spark: SparkSession, count: int | None = None) -> Iterator[None]:
+    """Streams started in this block keep their state in ``count`` partitions, by default at most one per core.
 
     A stream fixes that number from ``spark.sql.shuffle.partitions`` when it first starts, adaptive execution
     cannot lower it, and every partition writes files on every trigger, however little state it holds.
@@ -61,7 +61,7 @@ def few_state_partitions(spark: SparkSession) -> Iterator[None]:
     with _SETTINGS_LOCK:
         configured = spark.conf.get(_SHUFFLE_PARTITIONS)
         cores = max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), cores))
+        spark.conf.set(_SHUFFLE_PARTITIONS, count or min(int(configured), cores))
         try:
             yield
         finally:

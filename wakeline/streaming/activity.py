@@ -42,6 +42,7 @@ def start_window_counts(
     trigger_seconds: float | None = TRIGGER_SECONDS,
     window_seconds: int = 300,
     decoding: Decoding | None = None,
+    state_partitions: int | None = None,
 ) -> BatchStream:
     """Count changes per window of event time and source table, upserting the windows that each batch alters.
 
@@ -53,7 +54,7 @@ def start_window_counts(
         .groupBy(*named(window_start=period_start("event_ts", window_seconds)), "source_table")
         .agg(*named(**_WINDOW_MEASURES))
     )
-    with few_state_partitions(records.sparkSession):
+    with few_state_partitions(records.sparkSession, state_partitions):
         return BatchStream(totals, checkpoint, merging_into(counts), trigger_seconds, "update")
 
 

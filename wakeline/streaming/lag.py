@@ -26,6 +26,7 @@ def start_lag_table(
     lags: MergedTable,
     checkpoint: str,
     trigger_seconds: float | None = TRIGGER_SECONDS,
+    state_partitions: int | None = None,
 ) -> BatchStream:
     """Rewrite the lag table whenever either stream advances.
 
@@ -47,5 +48,5 @@ def start_lag_table(
             log_ends = rows.where("consumer_group IS NULL").withColumnRenamed("committed_offset", "end_offset")
             lags.replace(partition_lags(rows.where("consumer_group IS NOT NULL"), log_ends), batch.label)
 
-    with few_state_partitions(records.sparkSession):
+    with few_state_partitions(records.sparkSession, state_partitions):
         return BatchStream(positions, checkpoint, handle, trigger_seconds, "complete")
