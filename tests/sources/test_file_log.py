@@ -46,6 +46,14 @@ def test_a_cap_below_the_segment_size_is_refused(spark, tmp_path):
         FileLog(spark, str(tmp_path), 100).stream(Subscription(max_records_per_batch=99), str(tmp_path))
 
 
+def test_a_reader_goes_by_the_segment_size_that_the_log_was_written_with(spark, tmp_path):
+    file_log(spark, tmp_path / "log", map(record, range(60)), segment_records=20)
+    reader = FileLog(spark, str(tmp_path / "log"), segment_records=1)
+    assert max(map(len, drain(reader, tmp_path / "checkpoint", max_records_per_batch=30))) <= 30
+    with pytest.raises(ValueError, match="cannot hold a segment of 20"):
+        reader.stream(Subscription(max_records_per_batch=19), str(tmp_path))
+
+
 def test_a_stream_starts_where_it_is_told_and_then_follows_its_checkpoint(spark, tmp_path):
     log = file_log(spark, tmp_path / "log", [record(3), record(9), record(4, partition=1), record(0, topic="Main")])
     document = '{"main": {"0": 5, "7": 1}, "Main": {"0": 100}}'

@@ -99,7 +99,7 @@ def test_lag_moves_when_either_stream_does(spark, feed):
 
 def test_an_alert_fires_once_and_resolves_in_a_later_run(spark, feed):
     table = alerts.notices_table(spark, feed.table)
-    start = partial(alerts.start_alerts, alerts.lag_notices(feed.stream("group_samples")), table)
+    start = partial(alerts.start_alerts, alerts.decisive_samples(feed.stream("group_samples")), table)
     for lags in ({0: 10, 1: 11, 2: 3}, {1: 11, 3: 50, 4: None}, {5: 2, 6: 10, 7: 0, 8: 12, 9: -1}):
         feed.send(start, [sample(seconds, consumer_lag=value) for seconds, value in lags.items()] * 2, "group_samples")
     notices = [(row["sample_ts"], row["notice"], row["firing_since"]) for row in rows_of(table.read())]

@@ -2,6 +2,7 @@
 
 import json
 import re
+import shutil
 import time
 from dataclasses import replace
 from itertools import count
@@ -14,6 +15,7 @@ from tests.support.folders import at
 from wakeline.jobs.workspace import Workspace
 from wakeline.operators.audit import audit_batches
 from wakeline.operators.landing import Decoding
+from wakeline.sources.files import Folder
 from wakeline.sources.log import Subscription
 from wakeline.streaming import progress
 from wakeline.streaming.ingest import Ingest
@@ -74,6 +76,40 @@ def test_a_crash_within_a_batch_doubles_nothing(ingest, monkeypatch, step):
     assert_landed_once(ingest)
 
 
+def test_a_rename_of_progress_that_broke_off_halfway_is_finished(ingest, monkeypatch):
+    move = Folder.move
+
+    def break_off(folder, name, new_name):
+        if not folder.path.endswith("commits"):
+            return move(folder, name, new_name)
+        source, target = ((folder / path).removeprefix("file:") for path in (name, new_name))
+        shutil.copytree(source, target, ignore=shutil.ignore_patterns("*part-*"))
+        raise ConnectionError("made up for the test")
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(Folder, "move", break_off)
+        ingest.start(DRAIN).wait()
+    ingest.start(DRAIN).wait()
+    assert_landed_once(ingest)
+
+
+def test_commits_keep_their_order_under_a_clock_that_runs_backwards(ingest, tmp_path):
+    ticks = count(100, -1)
+    for checkpoint in ("first", "second"):
+        replace(ingest, checkpoint=str(tmp_path / checkpoint), clock=lambda: at(next(ticks))).start(DRAIN).wait()
+    assert column(ingest.progress.commits().sort("commit_seq"), "next_offset") == [2, 4, 2, 4]
+
+
+def test_an_unknown_lag_is_not_reported_as_none_at_all(ingest, monkeypatch):
+    no_ends = ingest.log.end_offsets().limit(0)
+    monkeypatch.setattr(ingest.log, "end_offsets", lambda query: no_ends)
+    stream = replace(ingest, name="watched").start()
+    stream.stop()
+    assert stream.query.lastProgress.name == "watched"
+    report = json.loads(ingest.progress.snapshots().first().commit_result_json)
+    assert report == {"consumerGroup": "g", "partitions": {"main": {"0": None}}}
+
+
 def test_a_crash_after_a_batch_doubles_nothing(ingest):
     ingest.start(DRAIN).wait()
     forget_last_batch(ingest.checkpoint)

@@ -493,28 +493,29 @@ def load_round_trip(folder, rows):
     assert_same_rows(rows, summarise(records, ["kafka_topic"], measures))
 
 
-def paced_load_stream(folder, rows, seconds=3, burst=100):
-    """Paced senders send exactly their rate, unthrottled ones whole bursts, and every session counts from the start."""
+def paced_load_stream(folder, rows, endless_seconds=5, speed_up=2):
+    """Paced senders send their rate for their whole duration and never early; every session counts from the start."""
     sent = {tuple(pick(row, "session_no", "job_id", "run_id", "worker_no").values()): row for row in rows}
     valid = {row["job_id"] for row in run_sql(folder, plain_sql(validate_load_jobs)).to_pylist() if row["is_valid"]}
+    assert all(0 <= row["min_delay_ms"] <= row["max_delay_ms"] for row in rows)
     for job in read_rows(folder, "load_jobs"):
         for worker_no, worker in enumerate(job["workers"] if job["job_id"] in valid else []):
-            rate = worker["messages_per_second"] or 1
-            count = rate * min(job["duration_seconds"] or seconds, seconds)
-            for session in (1, 2):
+            rate, seconds = worker["messages_per_second"] or 1, job["duration_seconds"]
+            counts = [rate * seconds] if seconds else [rate * endless_seconds, rate * endless_seconds * speed_up]
+            for session, count in enumerate(counts, start=1):
                 row = sent.pop((session, job["job_id"], None, worker_no))
                 assert (row["topic"], row["records"]) == (worker["topic"], count)
+                assert (row["planned"], row["ended_by"]) == ((count, "duration") if seconds else (None, "stop"))
                 assert (row["first_commit_scn"], row["last_commit_scn"]) == (1_000_000, 1_000_000 + count - 1)
-                assert millis(row["last_sent_at"]) - millis(row["first_sent_at"]) == (count - 1) * 1000 // rate
     for run in read_rows(folder, "load_runs"):
         for worker_no in range(run["thread_count"] if run["duration_seconds"] > 0 else 0):
             row = sent.pop((1, None, run["run_id"], worker_no))
             assert row["first_commit_scn"] == 20_000_001 + worker_no
             assert row["last_commit_scn"] == row["first_commit_scn"] + (row["records"] - 1) * run["thread_count"]
             if run["rate_per_thread"] > 0:
-                assert row["records"] == run["rate_per_thread"] * min(run["duration_seconds"], seconds)
+                assert row["records"] == row["planned"] == run["rate_per_thread"] * run["duration_seconds"]
             else:
-                assert row["records"] % burst == 0
+                assert row["records"] >= 1_000 and row["planned"] is None
     assert not sent
 
 

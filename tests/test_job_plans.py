@@ -1,22 +1,23 @@
 """Properties of the jobs' plans that decide whether they scale."""
 
-import os
+import random
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.builders import column, plan_of, sample
-from tests.support.folders import write_folder
+from tests.support.folders import read_rows, write_folder
 from tests.support.jobs import JOBS, check_result
+from wakeline.functions import codec
+from wakeline.functions.descriptors import MessageSchema, envelope_schema
 from wakeline.functions.images import with_customer
-from wakeline.jobs.workspace import Workspace
 from wakeline.operators.audit import lag_history, tracked_partitions
-from wakeline.schemas import SERIES
 from wakeline.sources.tables import read_table
 from wakeline.streaming.progress import ProgressStore
-from wakeline.streaming.runner import DRAIN, BatchStream
 
 # Jobs whose main work is one plan, which they return without running it.
 RELATIONAL = (
@@ -44,7 +45,7 @@ def test_jobs_on_positions_and_times_read_no_payload(spark, folders, name):
 
 
 def test_filters_on_a_panel_reach_the_scan(spark, folders):
-    plan = plan_of(JOBS["commit_rate"](spark, folders["sample"]).where("consumer_group = 'lake-ingest'"))
+    plan = plan_of(JOBS["commit_rate"](spark, folders["sample"], group="lake-ingest"))
     assert "EqualTo(scrape_job,kafka-exporter)" in plan and "EqualTo(consumer_group,lake-ingest)" in plan
 
 
@@ -95,50 +96,44 @@ def test_tables_of_many_files_are_streamed_without_a_copy(spark, folders, tmp_pa
     assert "checkpoint" in written and not written & {"log", "log_records", "offset_commits"}
 
 
-@pytest.mark.parametrize("cap", [None, 150])
-def test_the_ingest_copies_the_log_only_to_keep_a_cap(spark, folders, cap):
-    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(scratch.glob("*/ingest-*"))
-    landed = JOBS["stream_ingest"](spark, folders["awkward"], cap=cap)
-    check_result("stream_ingest", folders["awkward"], landed.toArrow())
-    (workspace,) = set(scratch.glob("*/ingest-*")) - before
-    sizes = column(ProgressStore(spark, str(workspace / "progress")).batches(), "records")
-    assert (workspace / "log").exists() == bool(cap) == (len(sizes) > 1)
-    assert cap is None or max(sizes) <= cap
-
-
-@pytest.mark.parametrize(
-    ("name", "file_times", "is_copied"),
-    [
-        ("log_scan_capped", "rising", False),
-        ("log_scan_capped", "falling", True),
-        ("log_scan_capped", "equal", True),
-        ("stream_resume", "rising", False),
-        ("stream_dedupe_resends", "rising", False),
-    ],
-)
-def test_an_archived_log_is_copied_only_if_out_of_order(spark, folders, tmp_path, name, file_times, is_copied):
-    records = pq.read_table(f"{folders['awkward']}/log_records.parquet").sort_by("log_offset")
-    size = len(records) // 7 + 1
-    pieces = [records.slice(0, 0), *(records.slice(start, size) for start in range(0, len(records), size))]
-    (tmp_path / "log_records.parquet").mkdir()
-    for number, piece in enumerate(pieces):
-        path = tmp_path / f"log_records.parquet/{number}.parquet"
-        pq.write_table(piece, path)
-        os.utime(path, (0, 1_000 + number * {"rising": 1, "falling": -1, "equal": 0}[file_times]))
-
+@pytest.mark.parametrize("name", ["stream_ingest", "stream_resume", "stream_bounded", "stream_ingest_per_topic"])
+def test_the_ingests_read_an_unordered_log_in_place_and_keep_their_cap(spark, folders, tmp_path, name):
+    data_dir = tmp_path / "data folder"
+    for table in ("log_records", "schema_versions"):
+        rows = pq.read_table(f"{folders['awkward']}/{table}.parquet")
+        mixed = rows.take(random.Random(1).sample(range(len(rows)), len(rows)))
+        pq.write_to_dataset(mixed, data_dir / f"{table}.parquet", max_rows_per_file=170, row_group_size=70)
+    cap = len(read_rows(folders["awkward"], "log_records")) * 2 // 5
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(scratch.glob("*/*/log"))
-    check_result(name, folders["awkward"], JOBS[name](spark, str(tmp_path)).toArrow())
-    assert (set(scratch.glob("*/*/log")) != before) == is_copied
-
-
-@pytest.mark.parametrize(("partitions", "is_capped"), [(1, True), (6, False)])
-def test_batches_of_samples_are_made_small_only_for_a_long_series(spark, tmp_path, partitions, is_capped):
-    folder = write_folder(tmp_path, group_samples=[sample(second, second % partitions) for second in range(60)])
-    work, batches = Workspace(spark, "test"), []
-    samples = work.ordered_stream(folder, "group_samples", ["sample_ts"], SERIES, max_key_rows=10)
-    BatchStream(samples, work.checkpoint, lambda rows, _: batches.append(column(rows, "log_partition")), DRAIN).wait()
-    assert sum(map(len, batches)) == 60
-    assert all(batch.count(partition) <= 10 for batch in batches for partition in batch)
-    assert (max(map(len, batches)) <= 10) == is_capped
+    before = set(scratch.glob("*/*"))
+    check_result(name, folders["awkward"], JOBS[name](spark, str(data_dir), cap=cap).toArrow())
+
+    written = set(scratch.glob("*/*")) - before
+    files = [file for folder in written for file in folder.rglob("part-*.parquet")]
+    assert files and not any("record_value" in pq.read_schema(file).names for file in files)
+    (progress,) = (folder / "progress" for folder in written if (folder / "progress").exists())
+    sizes = column(ProgressStore(spark, str(progress)).batches(), "records")
+    assert len(sizes) >= 3 and max(sizes) <= cap
+
+
+def test_alerts_hold_when_nearly_all_samples_are_of_one_series(spark, tmp_path, as_if_large):
+    chance = random.Random(1)
+    samples = [sample(30 * n, int(n % 20 == 0), consumer_lag=chance.randint(0, 14)) for n in range(5_000)]
+    folder = write_folder(tmp_path, group_samples=samples)
+    check_result("stream_lag_alerts", folder, JOBS["stream_lag_alerts"](spark, folder).toArrow())
+
+
+def test_one_setting_gives_jobs_the_jvm_codec(spark, folders, monkeypatch):
+    decode = Mock(return_value=F.lit(None).cast(envelope_schema().struct_type()))
+    encode = Mock(return_value=F.lit(b""))
+    monkeypatch.setattr(codec, "from_protobuf", decode)
+    monkeypatch.setattr(codec, "to_protobuf", encode)
+    spark.conf.set(codec.NATIVE_SETTING, "true")
+    try:
+        names = ("decode_changes", "decode_by_registry", "encode_changes", "pad_to_size", "stamp_write_time")
+        assert not any("Python" in plan_of(JOBS[name](spark, folders["awkward"])) for name in names)
+    finally:
+        spark.conf.unset(codec.NATIVE_SETTING)
+    assert decode.call_args.kwargs["options"] == {"mode": "PERMISSIVE", "emit.default.values": "false"}
+    for call in (decode.call_args, encode.call_args):
+        assert MessageSchema(call.kwargs["binaryDescriptorSet"], call.args[1]) == envelope_schema()

@@ -101,7 +101,8 @@ def show_options(parser: ArgumentParser) -> None:
 def _land(spark: SparkSession, table: ChangeTable, options: Namespace) -> None:
     log = shared.log_for(spark, options)
     progress = ProgressStore(spark, options.progress or f"{options.checkpoint}/progress", options.group)
-    job = Ingest(log, table, options.checkpoint, progress, _subscription(options), _decoding(spark, options))
+    subscription, decoding = _subscription(options), _decoding(spark, options)
+    job = Ingest(log, table, options.checkpoint, progress, subscription, decoding, name=options.group)
     job.start(_trigger(options)).wait(options.run_seconds)
 
 

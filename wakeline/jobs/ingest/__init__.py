@@ -13,20 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.functions.codec import Codec
 from wakeline.functions.documents import offsets_documents
 from wakeline.functions.sql import named, quoted
-from wakeline.jobs.workspace import Workspace, run_with_restart
+from wakeline.jobs.workspace import REPLAY_RECORDS, Workspace, restartable_cap, run_with_restart
 from wakeline.maintenance.reconciliation import reconcile
 from wakeline.operators.audit import tracked_partitions
 from wakeline.operators.landing import Decoding
 from wakeline.operators.offsets import current_positions
 from wakeline.plans.groups import join_totals
 from wakeline.plans.ordered import Ordering, Running, number_chunk
-from wakeline.schemas import PARTITION, POSITION, RECORD, ddl
+from wakeline.schemas import LOG_RECORD, PARTITION, POSITION, RECORD, ddl
 from wakeline.sources.files import Folder
-from wakeline.sources.log import Log, Subscription
-from wakeline.sources.log_dump import LogDump
+from wakeline.sources.log import BATCH_RECORDS, Log, Subscription
 from wakeline.sources.registry import base_schema
 from wakeline.sources.routed_tables import FALLBACK_ROUTE, RoutedChangeTables
-from wakeline.sources.tables import append_once, collect_settings, read_table
+from wakeline.sources.tables import append_once, collect_settings, read_paths, read_table
 from wakeline.streaming.ingest import Ingest
 from wakeline.streaming.progress import DEFAULT_GROUP, ProgressStore, start_tracking
 from wakeline.streaming.runner import DRAIN, Batch, BatchStream
@@ -41,7 +40,7 @@ def log_scan(spark: SparkSession, data_dir: str, topics: Sequence[str] = ()) ->
     One row per record, with its key in hex and the length of its value. Nothing is decoded, which makes this the
     first thing to try against an unfamiliar log.
     """
-    return _scan(spark, data_dir, Subscription(topics))
+    return _scan(spark, data_dir, topics=topics)
 
 
 def log_scan_from(spark: SparkSession, data_dir: str, consumer_group: str = "risk-scoring") -> DataFrame:
@@ -52,7 +51,7 @@ def log_scan_from(spark: SparkSession, data_dir: str, consumer_group: str = "ris
     """
     commits = read_table(spark, data_dir, "offset_commits").where(f"consumer_group = {quoted(consumer_group)}")
     start = offsets_documents(current_positions(commits), [], "committed_offset").first()
-    return _scan(spark, data_dir, Subscription(starting_offsets=start.offsets_json))
+    return _scan(spark, data_dir, starting_offsets=start.offsets_json)
 
 
 def log_scan_capped(spark: SparkSession, data_dir: str, cap: int | None = None) -> DataFrame:
@@ -63,10 +62,8 @@ def log_scan_capped(spark: SparkSession, data_dir: str, cap: int | None = None)
     """
     work = Workspace(spark, "capped-scan")
     cap = cap or max(1, math.ceil(read_table(spark, data_dir, "log_records").count() / 4))
-    log, subscription = work.ordered_log(data_dir, cap=cap)
-    stream = log.stream(subscription, work.checkpoint)
-    delivered = _deliver(work, stream)
-    # A dump may hold files without records, and a batch of only those gets no number.
+    delivered = _deliver(work, *work.ordered_log(data_dir, cap))
+    # A log may hold files without records, and a batch of only those gets no number.
     sizes = delivered.groupBy("batch_no").agg(*named(batch_rows="count(*)"))
     by_number = Ordering([], ["batch_no"], number_chunk("batch_no"))
     batches = by_number.scan(sizes, earlier=Running("sum", "1", inclusive=False))
@@ -75,23 +72,23 @@ def log_scan_capped(spark: SparkSession, data_dir: str, cap: int | None = None)
     )
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, strict: bool = False, cap: int | None = None) -> DataFrame:
+def stream_ingest(spark: SparkSession, data_dir: str, strict: bool = False, cap: int = BATCH_RECORDS) -> DataFrame:
     """Land the whole log in a new change table, committing offsets and writing a snapshot per batch; read it back.
 
     Every record gives one row, plain or framed, late or re-sent. A null or corrupt value gives nulls in the
     envelope's columns, unless ``strict`` makes a corrupt one fail the job.
 
-    Without a ``cap`` on records per batch, batches are as large as suits the cluster. The command ``ingest`` runs
-    the same ingest on a live log, by default with 50,000 records per batch and a trigger every 30 seconds.
+    The log is read where it lies, at most ``cap`` records per batch; raise that on a large cluster. The command
+    ``ingest`` runs the same ingest on a live log, by default with a trigger every 30 seconds.
     """
     codec = Codec(base_schema(read_table(spark, data_dir, "schema_versions")))
     work = Workspace(spark, "ingest")
-    ingest = _ingest(work, *work.ordered_log(data_dir, cap=cap, batches=1))
+    ingest = _ingest(work, *work.unordered_log(data_dir, cap))
     replace(ingest, decoding=Decoding(codec, strict=strict)).start(DRAIN).wait()
     return ingest.table.read()
 
 
-def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_resume(spark: SparkSession, data_dir: str, cap: int = REPLAY_RECORDS) -> DataFrame:
     """Recovery drill: crash the ingest between an append and its commit, restart it twice, and list what landed.
 
     The second run replays the broken batch from the checkpoint and the third finds nothing to do. The table is read
@@ -99,7 +96,7 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     partition.
     """
     work = Workspace(spark, "recovery-drill")
-    ingest = _ingest(work, *work.ordered_log(data_dir))
+    ingest = _ingest(work, *work.unordered_log(data_dir, restartable_cap(spark, data_dir, cap)))
     with suppress(_DrillFailure):
         replace(ingest, progress=_UnreachableProgress(spark, ingest.progress.path)).start(DRAIN).wait()
     ingest.start(DRAIN).wait()
@@ -108,18 +105,19 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_totals(landed, _committed(ingest.progress).drop("runs"), _LANDED_PARTITION, "left")
 
 
-def stream_bounded(spark: SparkSession, data_dir: str, run_seconds: float = 0.5, min_runs: int = 2) -> DataFrame:
+def stream_bounded(
+    spark: SparkSession, data_dir: str, run_seconds: float = 0.5, cap: int = REPLAY_RECORDS
+) -> DataFrame:
     """Land the log in successive time-limited runs that share a checkpoint; sum up each partition.
 
     This is how a scheduler runs the ingest in slots. A run ends at its limit even if records wait, and runs follow
-    until all is committed. ``runs`` counts those that wrote to a partition.
+    until one finds nothing new. ``runs`` counts those that wrote to a partition.
     """
     work = Workspace(spark, "bounded-ingest")
-    ingest = _ingest(work, *work.ordered_log(data_dir))
-    runs = 0
-    while runs < min_runs or not ingest.progress.has_reached(ingest.log.end_offsets()):
-        ingest.start().wait(run_seconds)
-        runs += 1
+    ingest = _ingest(work, *work.unordered_log(data_dir, restartable_cap(spark, data_dir, cap)))
+    ingest.start().wait(run_seconds)
+    while ingest.start().wait(run_seconds):
+        pass
     totals = named(
         landed_rows="count(*)",
         first_offset="min(kafka_offset)",
@@ -130,14 +128,14 @@ def stream_bounded(spark: SparkSession, data_dir: str, run_seconds: float = 0.5,
     return partitions.join(_committed(ingest.progress), _LANDED_PARTITION, "left")
 
 
-def stream_ingest_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_per_topic(spark: SparkSession, data_dir: str, cap: int = REPLAY_RECORDS) -> DataFrame:
     """Land each topic by a stream, checkpoint and group of its own, side by side, in one table; count it by day.
 
     A stuck topic then holds up no other. The streams' batch numbers and event days coincide, yet none touches
     another's rows. Rows without event time are counted under a null day.
     """
     work = Workspace(spark, "ingest-per-topic")
-    log, subscription = work.ordered_log(data_dir, batches=1)
+    log, subscription = work.unordered_log(data_dir, cap)
     table = work.change_table()
 
     def land_topic(topic: str) -> None:
@@ -154,7 +152,7 @@ def stream_ingest_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.stored().groupBy("kafka_topic", "event_date").agg(*totals)
 
 
-def stream_progress_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_progress_tracking(spark: SparkSession, data_dir: str, cap: int = REPLAY_RECORDS) -> DataFrame:
     """Follow the log as a monitoring group, and tell from its snapshots how each partition's lag went.
 
     Each batch commits its next offsets and reports lag for the partitions it touched. One row per partition: its
@@ -162,7 +160,8 @@ def stream_progress_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "progress-tracking")
     progress = ProgressStore(spark, work / "progress")
-    start_tracking(*work.ordered_log(data_dir, columns=RECORD), progress, work.checkpoint, DRAIN).wait()
+    log, subscription = work.ordered_log(data_dir, restartable_cap(spark, data_dir, cap), RECORD)
+    start_tracking(log, subscription, progress, work.checkpoint, DRAIN).wait()
     return tracked_partitions(progress.snapshots())
 
 
@@ -172,7 +171,7 @@ def skip_empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     From the end, the log's files still make a batch, but an empty one, which leaves no rows, commit or snapshot.
     """
     work = Workspace(spark, "empty-batches")
-    log, subscription = work.ordered_log(data_dir, batches=1)
+    log, subscription = work.unordered_log(data_dir, REPLAY_RECORDS)
 
     def written_from(start: str) -> DataFrame:
         table, progress = work.change_table(start), ProgressStore(spark, work / f"progress-{start}")
@@ -186,16 +185,16 @@ def skip_empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return written_from("earliest").union(written_from("latest"))
 
 
-def stream_route_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_route_by_source(spark: SparkSession, data_dir: str, cap: int = REPLAY_RECORDS) -> DataFrame:
     """Land the log in one table per source table, and sum up each table.
 
     Consumers of one source table then need not read the others. Names are told apart exactly, and records that lack
     a part of theirs share a fallback table, listed with a null source.
     """
     work = Workspace(spark, "routing")
-    log = LogDump(spark, *work.divisible_table(data_dir, "log_records"))
+    log, subscription = work.unordered_log(data_dir, restartable_cap(spark, data_dir, cap))
     tables = RoutedChangeTables(spark, work.namespace, work / "warehouse")
-    run_with_restart(Ingest(log, tables, work.checkpoint).start)
+    run_with_restart(Ingest(log, tables, work.checkpoint, subscription=subscription).start)
     source = {
         name: f"max({name}) FILTER (WHERE route != '{FALLBACK_ROUTE}')"
         for name in ("source_db", "source_schema", "source_table")
@@ -215,7 +214,7 @@ class _DrillFailure(Exception):
 
 
 class _UnreachableProgress(ProgressStore):
-    def record(self, records: DataFrame, ends: DataFrame, batch: Batch, at: datetime) -> None:
+    def record(self, records: DataFrame, log: Log, batch: Batch, at: datetime) -> None:
         raise _DrillFailure(f"recovery drill: batch {batch.number} is appended but not committed")
 
 
@@ -230,20 +229,22 @@ def _committed(progress: ProgressStore) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, data_dir: str, subscription: Subscription) -> DataFrame:
+def _scan(spark: SparkSession, data_dir: str, **choices: str | Sequence[str]) -> DataFrame:
     work = Workspace(spark, "scan")
-    records = work.unordered_log(data_dir).stream(subscription, work.checkpoint)
-    described = ("log_ts", "hex(record_key) AS key_hex", "octet_length(record_value) AS value_bytes")
-    return _deliver(work, records.selectExpr(*RECORD, *described)).drop("batch_no", "load_id")
+    log, subscription = work.unordered_log(data_dir, REPLAY_RECORDS)
+    described = (*RECORD, "log_ts", "hex(record_key) AS key_hex", "octet_length(record_value) AS value_bytes")
+    return _deliver(work, log, replace(subscription, **choices), described).drop("batch_no", "load_id")
 
 
-def _deliver(work: Workspace, records: DataFrame) -> DataFrame:
-    """Drain a stream into a folder, and read its rows back with the ``batch_no`` that brought each."""
+def _deliver(work: Workspace, log: Log, subscription: Subscription, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Drain some columns of a log into a folder, and read them back with the ``batch_no`` that brought each row."""
     folder = Folder(work.spark, work / "delivered")
     folder.create()
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        append_once(rows.selectExpr("*", f"{batch.number}L AS batch_no"), folder, batch.label)
+        records = log.records_of(rows, subscription, work.checkpoint)
+        append_once(records.selectExpr(*columns, f"{batch.number}L AS batch_no"), folder, batch.label)
 
-    BatchStream(records, work.checkpoint, store, DRAIN).wait()
-    return work.spark.read.schema(ddl({**dict(records.dtypes), "batch_no": "bigint"})).parquet(folder.path)
+    BatchStream(log.stream(subscription, work.checkpoint), work.checkpoint, store, DRAIN).wait()
+    schema = read_paths(work.spark, ddl(LOG_RECORD), []).selectExpr(*columns, "0L AS batch_no").schema
+    return work.spark.read.schema(schema).parquet(folder.path)

@@ -4,12 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.jobs.workspace import Workspace, run_with_restart
+from wakeline.jobs.workspace import REPLAY_RECORDS, Workspace, restartable_cap, run_with_restart
 from wakeline.operators.customers import live_customers
 from wakeline.operators.traffic import bursts
-from wakeline.schemas import RECORD, SERIES
+from wakeline.schemas import RECORD
+from wakeline.sources.tables import read_table
 from wakeline.streaming.activity import key_activity_table, start_key_activity, start_window_counts, window_counts_table
-from wakeline.streaming.alerts import MAX_SERIES_SAMPLES, lag_notices, notices_table, start_alerts
+from wakeline.streaming.alerts import decisive_samples, notices_table, start_alerts
 from wakeline.streaming.lag import lag_table, start_lag_table
 from wakeline.streaming.replica import customer_table, start_replica
 from wakeline.streaming.resends import seen_table, start_dropping_resends
@@ -28,14 +29,14 @@ def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_customers(customers.read()).drop("email", "credit_limit")
 
 
-def stream_dedupe_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_resends(spark: SparkSession, data_dir: str, cap: int = REPLAY_RECORDS) -> DataFrame:
     """Copy the log to another one without the values that a producer sent again, and list what is kept.
 
     A record is dropped if a lower offset of its partition had the same key and value, at most seven days of log
     time earlier. Null and empty values always pass.
     """
     work = Workspace(spark, "resends")
-    log, subscription = work.ordered_log(data_dir)
+    log, subscription = work.ordered_log(data_dir, restartable_cap(spark, data_dir, cap))
     output, _ = work.new_log(subscription.max_records_per_batch, name="output")
     records = log.stream(subscription, work.checkpoint)
     run_with_restart(
@@ -79,8 +80,8 @@ def stream_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "live-alerts")
     table = notices_table(spark, work / "notices")
-    notices = lag_notices(work.ordered_stream(data_dir, "group_samples", ["sample_ts"], SERIES, MAX_SERIES_SAMPLES))
-    run_with_restart(partial(start_alerts, notices, table, work.checkpoint))
+    samples = work.ordered_stream(decisive_samples(read_table(spark, data_dir, "group_samples")), ["sample_ts"])
+    run_with_restart(partial(start_alerts, samples, table, work.checkpoint))
     return table.read()
 
 

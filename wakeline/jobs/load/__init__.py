@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.functions.frames import header_text
 from wakeline.functions.images import with_image
 from wakeline.functions.sql import named
-from wakeline.jobs.workspace import Workspace
+from wakeline.jobs.workspace import REPLAY_RECORDS, Workspace
 from wakeline.operators import workloads
 from wakeline.operators.generators import JOB_HEADER, RUN_HEADER, WORKER_HEADER, Generator
 from wakeline.operators.landing import decode_records
 from wakeline.sources.file_log import FileLog
 from wakeline.sources.log import Subscription
+from wakeline.sources.segments import batch_cap
 from wakeline.sources.tables import read_table
 from wakeline.streaming.ingest import Ingest
 from wakeline.streaming.live_load import LiveLoad
@@ -182,24 +183,30 @@ def load_round_trip(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFr
     return published.join(landed.agg(*totals), "kafka_topic", "full")
 
 
-def paced_load_stream(spark: SparkSession, data_dir: str, seconds: int = 3, burst: int = 100) -> DataFrame:
-    """Feed a log live in two sessions of ``seconds`` each, and sum up what every sender published in each.
+def paced_load_stream(spark: SparkSession, data_dir: str, endless_seconds: int = 5, speed_up: int = 2) -> DataFrame:
+    """Feed a log in real time with all runs and valid jobs, then restart the endless jobs at a higher rate.
 
-    The first session runs all runs, unthrottled ones included, beside all valid jobs, endless ones
-    included. It is stopped, and the load is started again with the jobs alone, whose sequences begin anew.
+    Every workload with a duration runs to its end, so the job takes as long as the longest. Endless ones are stopped
+    after ``endless_seconds``. A second session starts these again, ``speed_up`` times as fast and from sequence 0.
+
+    One row per session and sender. ``ended_by`` is ``duration`` or ``stop``, and ``planned`` is null for endless and
+    unthrottled senders. The times are those of the actual sends, and ``max_delay_ms`` is how far one fell behind.
     """
+    if endless_seconds < 1:
+        raise ValueError("endless jobs need a time at which they stop")
     work = Workspace(spark, "live-load")
     log = FileLog(spark, work / "log", new_topic_partitions=_TOPIC_PARTITIONS)
     workers, runs = _workers(spark, data_dir), read_table(spark, data_dir, "load_runs")
+    faster = workers.where("duration_seconds = 0").withColumn("rate", workers.rate * speed_up)
 
-    def session(number: int, session_runs: DataFrame | None) -> DataFrame:
-        load = LiveLoad(log, f"{work.checkpoint}/{number}", workers, session_runs, seconds=seconds, burst=burst)
+    def session(number: int, *senders: DataFrame) -> DataFrame:
+        load = LiveLoad(log, f"{work.checkpoint}/{number}", *senders, endless_seconds=endless_seconds)
         load.wait()
         return log.read(f"{load.query.id}-*").selectExpr("*", f"{number} AS session_no")
 
-    return (
-        decode_records(session(1, runs).union(session(2, None)), paths=["source.commit_scn"])
-        .selectExpr("*", _JOB_ID, _RUN_ID, _WORKER_NO)
+    sent = (
+        decode_records(session(1, workers, runs).union(session(2, faster)), paths=["source.commit_scn", "ts_ms"])
+        .selectExpr("*", _JOB_ID, _RUN_ID, _WORKER_NO, "unix_millis(log_ts) - envelope.ts_ms AS delay_ms")
         .groupBy("session_no", "job_id", "run_id", "worker_no", "topic")
         .agg(
             *named(
@@ -208,9 +215,22 @@ def paced_load_stream(spark: SparkSession, data_dir: str, seconds: int = 3, burs
                 last_commit_scn="max(envelope.source.commit_scn)",
                 first_sent_at="min(log_ts)",
                 last_sent_at="max(log_ts)",
+                min_delay_ms="min(delay_ms)",
+                max_delay_ms="max(delay_ms)",
             )
         )
     )
+    of_workers = workers.selectExpr("job_id", "worker_no", "rate * duration_seconds AS of_worker")
+    of_threads = runs.selectExpr("run_id", "bigint(rate_per_thread) * duration_seconds AS of_thread")
+    return (
+        sent.join(of_workers, ["job_id", "worker_no"], "left")
+        .join(of_threads, "run_id", "left")
+        .selectExpr(
+            *sent.columns,
+            "nullif(greatest(of_worker, of_thread, 0), 0) AS planned",
+            "if(of_worker = 0, 'stop', 'duration') AS ended_by",
+        )
+    )
 
 
 def _workers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,4 +238,4 @@ def _workers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_log(work: Workspace, records: int) -> tuple[FileLog, Subscription]:
-    return work.new_log(work.cap_for(records, batches=1), _TOPIC_PARTITIONS)
+    return work.new_log(min(batch_cap(records, batches=1), REPLAY_RECORDS), _TOPIC_PARTITIONS)

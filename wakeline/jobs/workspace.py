@@ -17,8 +17,8 @@ from wakeline.sources.segments import SegmentFolder, batch_cap, segment_size
 from wakeline.sources.tables import read_table, stream_files, table_path
 from wakeline.streaming.runner import DRAIN, TRIGGER_SECONDS, BatchStream
 
-# A failed batch is done again from its start, so a replay gives each core only some minutes of work at a time.
-_BATCH_ROWS_PER_CORE = 2_000_000
+# A failed batch is done again from its start, so a replay takes only some minutes of a cluster's work at a time.
+REPLAY_RECORDS = 100_000_000
 _BATCH_FILES_PER_CORE = 8
 
 logger = logging.getLogger(__name__)
@@ -48,70 +48,52 @@ class Workspace:
         table.ensure()
         return table
 
-    def cap_for(self, rows: int, batches: int) -> int:
-        """A cap on rows that gives so many batches, or more where these would be too large for the cluster."""
-        return min(batch_cap(rows, batches), _BATCH_ROWS_PER_CORE * self._cores)
-
     def new_log(self, cap: int, new_topic_partitions: int = 1, name: str = "log") -> tuple[FileLog, Subscription]:
         """An empty log, and a subscription to it that takes at most ``cap`` records per micro-batch."""
         log = FileLog(self.spark, self / name, segment_size(self.spark, cap), new_topic_partitions)
         return log, Subscription(max_records_per_batch=cap)
 
-    def ordered_log(
-        self, data_dir: str, columns: Iterable[str] = LOG_RECORD, cap: int | None = None, batches: int = 2
-    ) -> tuple[Log, Subscription]:
-        """The data folder's log, to be streamed in offset order, under a ``cap`` or in so many ``batches`` or more.
+    def unordered_log(self, data_dir: str, cap: int) -> tuple[Log, Subscription]:
+        """The data folder's log where it lies, and a subscription that takes at most ``cap`` records at a time."""
+        return LogDump(self.spark, table_path(data_dir, "log_records")), Subscription(max_records_per_batch=cap)
 
-        It is read where it lies if its files allow that. Otherwise it is sorted into a copy, which costs one
-        shuffle of the ``columns`` that the job reads.
-        """
-        dump = LogDump(self.spark, table_path(data_dir, "log_records"))
-        cap = cap or self.cap_for(dump.record_count, batches)
-        in_place = dump.under_cap(cap)
-        if in_place:
-            return in_place, Subscription(max_records_per_batch=cap)
+    def ordered_log(self, data_dir: str, cap: int, columns: Iterable[str] = LOG_RECORD) -> tuple[Log, Subscription]:
+        """The same for jobs that need offset order: a sorted copy of the ``columns`` that the job reads."""
         log, subscription = self.new_log(cap)
         log.restore(read_table(self.spark, data_dir, "log_records").selectExpr(*columns))
         return log, subscription
 
-    def unordered_log(self, data_dir: str) -> LogDump:
-        """The data folder's log where it lies, in batches that suit the cluster, for jobs that need no order."""
-        return LogDump(self.spark, table_path(data_dir, "log_records"), _BATCH_FILES_PER_CORE * self._cores)
-
-    def ordered_stream(
-        self, data_dir: str, name: str, order: Sequence[str], keys: Sequence[str], max_key_rows: int
-    ) -> DataFrame:
-        """A sorted copy of a table as a stream of two batches or more, none with over ``max_key_rows`` of one key.
-
-        Batches grow with the cluster, unless some key has enough rows to pass that limit.
-        """
-        rows = read_table(self.spark, data_dir, name)
+    def ordered_stream(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """A sorted copy of the rows as a stream of two batches or more."""
         count = rows.count()
-        cap = self.cap_for(count, batches=2)
-        if cap > max_key_rows and not rows.groupBy(*keys).count().where(f"count > {max_key_rows}").isEmpty():
-            cap = max_key_rows
-        segments = SegmentFolder(self.spark, self / name, ddl(TABLES[name]), segment_size(self.spark, cap))
+        cap = min(batch_cap(count, batches=2), REPLAY_RECORDS)
+        segments = SegmentFolder(self.spark, self / "sorted", ddl(dict(rows.dtypes)), segment_size(self.spark, cap))
         segments.append(rows, order, count)
         return segments.stream(cap)
 
     def unordered_stream(self, data_dir: str, name: str, columns: Iterable[str] = ("*",)) -> DataFrame:
         """A table as a stream of two batches or more, for jobs that take its rows in any order."""
-        path, files_per_batch = self.divisible_table(data_dir, name, columns)
+        path, files_per_batch = self._divisible_table(data_dir, name, columns)
         return stream_files(self.spark, path, ddl(TABLES[name]), files_per_batch).selectExpr(*columns)
 
-    def divisible_table(self, data_dir: str, name: str, columns: Iterable[str] = ("*",)) -> tuple[str, int]:
+    def _divisible_table(self, data_dir: str, name: str, columns: Iterable[str] = ("*",)) -> tuple[str, int]:
         """A path with a table's rows, and how many of its files to take at a time to get two batches or more.
 
         A table of several files is used where it lies. A single file is split up first, without a shuffle.
         """
         path, rows = table_path(data_dir, name), read_table(self.spark, data_dir, name).selectExpr(*columns)
         if len(rows.inputFiles()) == 1:
-            path, file_rows = self / name, segment_size(self.spark, self.cap_for(rows.count(), batches=2))
+            path, file_rows = self / name, segment_size(self.spark, batch_cap(rows.count(), batches=2))
             rows.write.option("maxRecordsPerFile", file_rows).parquet(path)
             rows = self.spark.read.schema(rows.schema).parquet(path)
         return path, max(1, min(math.ceil(len(rows.inputFiles()) / 2), _BATCH_FILES_PER_CORE * self._cores))
 
 
+def restartable_cap(spark: SparkSession, data_dir: str, cap: int) -> int:
+    """The cap, lowered if need be to give the log the two batches that a restart in mid-stream needs."""
+    return min(cap, batch_cap(read_table(spark, data_dir, "log_records").count(), batches=2))
+
+
 def run_with_restart(start: Callable[[float | None], BatchStream]) -> None:
     """Run a stream's first batch, stop, and drain the rest in a second run that resumes from the checkpoint."""
     start(TRIGGER_SECONDS).stop()

@@ -22,10 +22,16 @@ _CALL = ("consumer_group", "committed_at")
 def snapshots_of(calls: DataFrame) -> DataFrame:
     """One audit record per commit call, from rows with its ``next_offset`` and ``end_offset`` per partition.
 
-    A call is the rows that share ``consumer_group`` and ``committed_at``. An unknown end counts as no lag.
+    A call is the rows that share ``consumer_group`` and ``committed_at``. An unknown end gives a null lag, and a
+    report without a total.
     """
-    lags = calls.selectExpr(*_CALL, *PARTITION, "next_offset", "greatest(end_offset - next_offset, 0) AS consumer_lag")
-    return nest_by_partition(lags, _CALL, "next_offset", "consumer_lag").selectExpr(
+    lag = at_least_zero("end_offset - next_offset")
+    lags = calls.selectExpr(*_CALL, *PARTITION, "next_offset", f"{lag} AS consumer_lag")
+    is_known = "forall(flatten(transform(map_values(consumer_lag_map), own -> map_values(own))), n -> n IS NOT NULL)"
+    nested = nest_by_partition(lags, _CALL, "next_offset", "consumer_lag").selectExpr(
+        "* EXCEPT (consumer_lag_total)", f"CASE WHEN {is_known} THEN consumer_lag_total END AS consumer_lag_total"
+    )
+    return nested.selectExpr(
         "consumer_group",
         "to_json(next_offset_map) AS offsets_json",
         f"{LAG_REPORT_JSON} AS commit_result_json",
@@ -38,9 +44,9 @@ def snapshots_in_hindsight(commits: DataFrame, records: DataFrame) -> DataFrame:
     calls = commits.groupBy(*SERIES, "committed_at").agg(*named(next_offset="max_by(next_offset, commit_seq)"))
     arrivals = records.groupBy(*PARTITION, *named(committed_at="log_ts")).agg(*named(reached="max(log_offset) + 1"))
     chunk = period_number("committed_at", MINUTE)
-    return snapshots_of(
-        look_up(calls, arrivals, PARTITION, "committed_at", chunk, end_offset=Running("max", "reached"))
-    )
+    ends = look_up(calls, arrivals, PARTITION, "committed_at", chunk, log_end=Running("max", "reached"))
+    # Where the log had no record yet, nothing was waiting.
+    return snapshots_of(ends.selectExpr("*", "coalesce(log_end, next_offset) AS end_offset"))
 
 
 def lag_history(snapshots: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from wakeline.functions.sql import listed, named
 from wakeline.plans.groups import join_totals
 from wakeline.plans.ordered import Ordering, Running
 from wakeline.schemas import LOG_RECORD, PARTITION, RECORD, ddl
-from wakeline.sources.log import Outgoing, Subscription
+from wakeline.sources.log import Outgoing, Subscription, WritableLog
 from wakeline.sources.segments import SegmentFolder
 from wakeline.sources.subscriptions import subscribe
 from wakeline.sources.tables import read_paths, write_table
@@ -26,16 +26,14 @@ _PRODUCER_TIME = 0
 _DENSE_SHARE = 0.8
 
 
-class FileLog:
+class FileLog(WritableLog):
     """A log in a folder. It takes one writer at a time and any number of readers.
 
     Args:
-        segment_records: Most records in one file; writers and readers must agree on it.
+        segment_records: Most records in one file of a new log. An existing log keeps its own.
         new_topic_partitions: Partitions of a topic that is published to for the first time.
     """
 
-    needs_caching = False
-
     def __init__(
         self,
         spark: SparkSession,
@@ -44,15 +42,18 @@ class FileLog:
         new_topic_partitions: int = 1,
     ):
         self.spark = spark
-        self.segment_records, self.new_topic_partitions = segment_records, new_topic_partitions
+        self.new_topic_partitions = new_topic_partitions
         self._segments = SegmentFolder(spark, path, ddl(LOG_RECORD), segment_records)
 
     def has(self, label: str) -> bool:
         """Tell whether an append with this label has finished."""
         return bool(self._segments.appends(label))
 
-    def restore(self, records: DataFrame, label: str = "restored") -> None:
-        """Append records that already have positions, all past the log's present ends."""
+    def restore(self, records: DataFrame, label: str = "restored", sort: bool = True) -> None:
+        """Append records that already have positions, all past the log's present ends.
+
+        Without ``sort`` they are copied as they lie, with no shuffle, and a stream gets them in no particular order.
+        """
         extents = (
             records.selectExpr(*RECORD, "log_offset + 1 AS end_offset")
             .unionByName(self.end_offsets(), allowMissingColumns=True)
@@ -61,7 +62,7 @@ class FileLog:
         )
         with self._segments.appending(label) as draft:
             extents = self._store_extents(draft, extents)
-            arranged = self._arrange(records.join(extents, list(PARTITION)), *_size(extents))
+            arranged = self._arrange(records.join(extents, list(PARTITION)), *_size(extents)) if sort else records
             self._segments.write(draft, arranged.selectExpr(*records.columns))
 
     def publish(self, outgoing: Outgoing, label: str) -> int:

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.documents import read_offsets
 from wakeline.schemas import PARTITION
-from wakeline.sources.log import Outgoing, Subscription
+from wakeline.sources.log import Outgoing, Subscription, WritableLog
 
 # Producer defaults: wait for all replicas, compress, and give a batch 20 ms to fill.
 PRODUCER_DEFAULTS = {"acks": "all", "compression.type": "lz4", "linger.ms": "20"}
 
 
-class KafkaLog:
+class KafkaLog(WritableLog):
     """Topics of one Kafka cluster.
 
     Args:
@@ -28,7 +28,10 @@ class KafkaLog:
         self._client_settings = {"bootstrap.servers": bootstrap_servers, **(client_settings or {})}
 
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
-        """The subscribed records as a stream. Offsets that have expired are skipped, not an error."""
+        """The subscribed records as a stream. Offsets that have expired are skipped, not an error.
+
+        The connector refuses a start document that lacks a partition; give such a one -2 to start at its earliest.
+        """
         topics = {"subscribe": ",".join(subscription.topics)} if subscription.topics else {"subscribePattern": ".*"}
         reader = self.spark.readStream.format("kafka").options(
             **_prefixed(self._client_settings),

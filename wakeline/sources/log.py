@@ -9,6 +9,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+BATCH_RECORDS = 50_000
+
 logger = logging.getLogger(__name__)
 
 
@@ -25,7 +27,11 @@ class Subscription:
 
     topics: Sequence[str] = ()
     starting_offsets: str = "earliest"
-    max_records_per_batch: int = 50_000
+    max_records_per_batch: int = BATCH_RECORDS
+
+    def __post_init__(self):
+        if self.max_records_per_batch < 1:
+            raise ValueError("a batch must be allowed one record at least")
 
 
 @dataclass(frozen=True)
@@ -51,12 +57,18 @@ class Log(Protocol):
 
     Attributes:
         needs_caching: Whether a batch that is used twice should be cached instead of fetched again.
+        is_ordered: Whether each partition is delivered in offset order.
     """
 
-    needs_caching: bool
+    needs_caching: bool = False
+    is_ordered: bool = True
 
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
-        """The records as a stream, each partition in offset order."""
+        """A stream whose batches keep to the subscription's cap. A cap that cannot be kept is refused."""
+
+    def records_of(self, batch: DataFrame, subscription: Subscription, checkpoint: str) -> DataFrame:
+        """The records that a batch of that stream stands for, which for most logs are its rows."""
+        return batch
 
     def end_offsets(self, query: StreamingQuery | None = None) -> DataFrame:
         """``topic``, ``log_partition`` and ``end_offset``, for at least the partitions ``query`` reads."""

@@ -1,77 +1,70 @@
 """A Parquet table of log records, streamed where it lies."""
 
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.functions.sql import listed, named
+from wakeline.functions.sql import named
 from wakeline.plans.scratch import materialize
 from wakeline.schemas import LOG_RECORD, PARTITION, ddl
-from wakeline.sources.log import Subscription
-from wakeline.sources.subscriptions import subscribe
-from wakeline.sources.tables import stream_files
+from wakeline.sources.files import Folder
+from wakeline.sources.log import Log, Subscription
+from wakeline.sources.subscriptions import fix_start, of_topics, subscribe
+from wakeline.sources.tables import read_paths
 
-# What one file holds of one partition.
-_PIECE = {
-    "written_at": "max(_metadata.file_modification_time)",
-    "lowest": "min(log_offset)",
-    "highest": "max(log_offset)",
-    "records": "count(*)",
-}
+# The rows of one file that one batch takes.
+_PIECE = "file string, first_row bigint, last_row bigint"
 
 
-class LogDump:
-    """A read-only log that needs no copying. It is delivered in whole files, the oldest first.
+class LogDump(Log):
+    """A finished, read-only log. Nothing of it is copied or sorted, so it comes in the order of its files and rows.
 
-    By default all records come in one batch, which keeps every promise of order. A subscription's cap on
-    records is not applied; ``under_cap`` finds a number of files that keeps to one.
-
-    Args:
-        files_per_batch: Deliver so many files at a time instead, whether or not they are in offset order.
+    Spark's file source can limit a batch only by whole files. So the stream does not carry the records but their
+    addresses: one small file per batch, kept with the checkpoint, lists the ranges of rows that make up that batch.
+    The cap thus holds for files of any size, and stays what it was when the checkpoint was new. A file is opened by
+    each batch that takes rows from it, so a cap far below the size of the files is wasteful.
     """
 
-    needs_caching = False
+    is_ordered = False
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
-        self.spark, self.path, self.files_per_batch = spark, path, files_per_batch
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
 
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
-        """The subscribed records as a stream."""
-        records = stream_files(self.spark, self.path, ddl(LOG_RECORD), self.files_per_batch)
+        """A stream of ranges of rows, which ``records_of`` reads."""
+        folder = Folder(self.spark, checkpoint)
+        fix_start(self.spark, self, subscription.starting_offsets, folder)
+        if not folder.exists("batches"):
+            with folder.publishing("batches") as draft:
+                self._pieces(subscription).write.partitionBy("batch").parquet(folder / draft)
+        reader = self.spark.readStream.schema(_PIECE)
+        return reader.options(maxFilesPerTrigger=1, recursiveFileLookup=True).parquet(folder / "batches")
+
+    def records_of(self, batch: DataFrame, subscription: Subscription, checkpoint: str) -> DataFrame:
+        """The subscribed records in one batch's ranges. Only its first and its last file can be cut."""
+        pieces = sorted(batch.collect())
+        records = read_paths(self.spark, ddl(LOG_RECORD), [unquote(piece.file) for piece in pieces])
+        for file, first_row, last_row in {*pieces[:1], *pieces[-1:]}:
+            row = records.metadataColumn("_metadata")
+            records = records.where((row.file_path != file) | row.row_index.between(first_row, last_row))
         return subscribe(records, self, subscription, checkpoint)
 
     def end_offsets(self, query: StreamingQuery | None = None) -> DataFrame:
         """The position after the last record of every partition, worked out once."""
         return self._ends
 
-    def under_cap(self, cap: int) -> "LogDump | None":
-        """The dump in batches of at most ``cap`` records and in offset order; None if its files do not allow that.
-
-        They do if all fit into one batch, or if none is above the cap and each goes on where the older ones
-        ended, as when a stream archived the log. Only positions are read to find out.
-        """
-        if self.record_count <= cap:
-            return LogDump(self.spark, self.path)
-        if len(self._records.inputFiles()) == 1:
-            return None
-        # The window holds one row for each file with records of the partition.
-        older = f"OVER (PARTITION BY {listed(PARTITION)} ORDER BY written_at)"
-        follows = f"coalesce(lag(written_at) {older} < written_at AND lag(highest) {older} < lowest, true)"
-        files = (
-            self._records.groupBy(*PARTITION, *named(file="_metadata.file_path"))
-            .agg(*named(**_PIECE))
-            .selectExpr("file", "records", f"{follows} AS follows")
-            .groupBy("file")
-            .agg(*named(records="sum(records)", follows="bool_and(follows)"))
+    def _pieces(self, subscription: Subscription) -> DataFrame:
+        cap = subscription.max_records_per_batch
+        files = of_topics(self._records, subscription).groupBy(*named(file="_metadata.file_path"))
+        spans = files.agg(*named(low="min(_metadata.row_index)", high="max(_metadata.row_index)"))
+        # Row `n` of a file is row `n + shift` of the stream. The window holds one row per file.
+        return (
+            spans.selectExpr("*", "sum(high - low + 1) OVER (ORDER BY file) - high - 1 AS shift")
+            .selectExpr("*", f"explode(sequence((low + shift) div {cap}, (high + shift) div {cap})) AS batch")
+            .selectExpr("file", f"batch * {cap} - shift AS first_row", f"first_row + {cap - 1} AS last_row", "batch")
         )
-        largest, is_ordered = files.selectExpr("max(records)", "bool_and(follows)").first()
-        return LogDump(self.spark, self.path, cap // largest) if is_ordered and largest <= cap else None
-
-    @cached_property
-    def record_count(self) -> int:
-        """How many records the dump holds."""
-        return self._records.count()
 
     @cached_property
     def _records(self) -> DataFrame:

@@ -25,6 +25,7 @@ _MAX_TASK_WAVES = 8
 SMALL_SEGMENT_ROWS = 4_000
 LARGE_SEGMENT_ROWS = 250_000
 
+_SIZE_MARK = "segment-rows-"
 _FILE_NUMBERS = re.compile(r"/part-(\d+)-.*[-.]c(\d+)\.")
 
 
@@ -40,14 +41,23 @@ def segment_size(spark: SparkSession, cap: int) -> int:
 
 
 class SegmentFolder:
-    """An append-only sequence of Parquet files of at most ``segment_rows`` rows, with one writer."""
+    """An append-only sequence of Parquet files of at most ``segment_rows`` rows, with one writer.
+
+    The first append stores that number, and from then on it binds all writers and readers.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, segment_rows: int):
         if segment_rows < 1:
             raise ValueError("a segment must hold at least one row")
-        self.spark, self.schema, self.segment_rows = spark, schema, segment_rows
+        self.spark, self.schema, self._new_segment_rows = spark, schema, segment_rows
         self.folder = Folder(spark, path)
 
+    @property
+    def segment_rows(self) -> int:
+        """The most rows in one file."""
+        stored = self.folder.glob(f"{_SIZE_MARK}*")
+        return int(stored[0].removeprefix(_SIZE_MARK)) if stored else self._new_segment_rows
+
     def appends(self, label: str = "*") -> list[str]:
         """Names of the finished appends whose label matches a glob pattern, oldest first."""
         return self.folder.glob(f"append-{'[0-9]' * 9}-{label}")
@@ -60,6 +70,7 @@ class SegmentFolder:
     @contextmanager
     def appending(self, label: str) -> Iterator[str]:
         """Yield the name of a draft to fill. Readers see all of it at once, after everything earlier."""
+        self.folder.create(f"{_SIZE_MARK}{self.segment_rows}")
         earlier = self.appends()
         number = int(earlier[-1].split("-")[1]) + 1 if earlier else 0
         with self.folder.publishing(f"append-{number:09d}-{label}") as draft:

@@ -10,11 +10,9 @@ from wakeline.sources.log import Log, Subscription
 
 
 def subscribe(records: DataFrame, log: Log, subscription: Subscription, checkpoint: str) -> DataFrame:
-    """Narrow a stream of all the log's records to a subscription. Start offsets that it lacks are no error."""
-    spark = records.sparkSession
-    if subscription.topics:
-        records = records.where(F.col("topic").isin(list(subscription.topics)))
-    document = _start_document(spark, log, subscription.starting_offsets, Folder(spark, checkpoint))
+    """Narrow a stream or batch of records to a subscription. Start offsets that it lacks are no error."""
+    spark, records = records.sparkSession, of_topics(records, subscription)
+    document = fix_start(spark, log, subscription.starting_offsets, Folder(spark, checkpoint))
     if document is None:
         return records
     # The start positions come from one setting, so they are as small as that.
@@ -25,8 +23,13 @@ def subscribe(records: DataFrame, log: Log, subscription: Subscription, checkpoi
     )
 
 
-def _start_document(spark: SparkSession, log: Log, starting_offsets: str, checkpoint: Folder) -> str | None:
-    """Fix the start in a new checkpoint, so that a restart goes on whatever the setting says then."""
+def of_topics(records: DataFrame, subscription: Subscription) -> DataFrame:
+    """The records of the subscribed topics."""
+    return records.where(F.col("topic").isin(list(subscription.topics))) if subscription.topics else records
+
+
+def fix_start(spark: SparkSession, log: Log, starting_offsets: str, checkpoint: Folder) -> str | None:
+    """The start as a document, if not the earliest. A new checkpoint stores it, whatever a restart may ask for."""
     is_new = not checkpoint.exists("metadata") and not checkpoint.exists("start")
     if is_new and starting_offsets != "earliest":
         document = starting_offsets

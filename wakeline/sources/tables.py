@@ -65,7 +65,17 @@ def append_once(
         writer.partitionBy(*levels).save(folder / attempt)
         folder.create(f"{attempt}/_complete")
     for partition in folder.glob("/".join([attempt, *(f"{level}=*" for level in levels)])):
-        folder.move(partition, partition.removeprefix(f"{attempt}/"))
+        _finish_move(folder, partition, partition.removeprefix(f"{attempt}/"))
+
+
+def _finish_move(folder: Folder, source: str, target: str) -> None:
+    """Rename a partition. An object store does that file by file, so an earlier try may have broken off halfway."""
+    if not folder.exists(target):
+        folder.move(source, target)
+        return
+    for file in folder.glob(f"{source}/part-*"):
+        if not folder.exists(moved := target + file.removeprefix(source)):
+            folder.move(file, moved)
 
 
 def collect_settings(rows: DataFrame, what: str, limit: int = 10_000) -> list[Row]:

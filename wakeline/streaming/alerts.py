@@ -1,29 +1,25 @@
-"""Live lag alerts with hysteresis. The module travels with the tasks that use it."""
+"""Live lag alerts with hysteresis.
 
-import sys
-from collections.abc import Iterator
+Each batch finds its switches by comparing neighbouring samples, in chunks of time, so a series of any length is spread
+over many tasks. All that has to be remembered of a series is its last sample's time and its last switch.
+"""
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from wakeline.functions.sql import named
+from wakeline.functions.times import HOUR, period_number
 from wakeline.operators.incidents import ALERT_LAG
 from wakeline.operators.monitoring import MAIN_EXPORTER, from_exporter
+from wakeline.plans.groups import join_totals
+from wakeline.plans.ordered import Ordering, Running
 from wakeline.schemas import SERIES
-from wakeline.session import few_state_partitions
 from wakeline.sources.merged_table import MergedTable
-from wakeline.streaming.runner import TRIGGER_SECONDS, BatchStream
-from wakeline.streaming.sinks import merging_into
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# One task sorts a series' share of a micro-batch, so the source has to keep that share below this. It is some
-# tens of megabytes, or two years of scrapes.
-MAX_SERIES_SAMPLES = 2_000_000
+from wakeline.streaming.runner import TRIGGER_SECONDS, Batch, BatchStream
+from wakeline.streaming.sinks import cached
 
 _SERIES = "consumer_group string, topic string, log_partition int"
+_STATE = f"{_SERIES}, seen_through timestamp, fired_at timestamp, resolved_at timestamp"
+_BY_TIME = Ordering(SERIES, ["sample_ts"], period_number("sample_ts", HOUR))
 
 
 def notices_table(spark: SparkSession, path: str) -> MergedTable:
@@ -32,60 +28,59 @@ def notices_table(spark: SparkSession, path: str) -> MergedTable:
     return MergedTable(spark, path, schema)
 
 
-def lag_notices(
+def decisive_samples(
     group_samples: DataFrame, fire_above: int = ALERT_LAG, resolve_at: int = 2, exporter: str = MAIN_EXPORTER
 ) -> DataFrame:
-    """From a stream of samples in time order, a stream of ``firing`` and ``resolved`` notices.
-
-    A lag between the two thresholds changes nothing, so such samples are dropped before the shuffle. The
-    state is a flag and two times per series. A batch may hold up to ``MAX_SERIES_SAMPLES`` of each.
-    """
+    """Of a table or stream of samples, those that can switch an alert, each with the state ``is_firing`` it leaves."""
     if resolve_at > fire_above:
         raise ValueError("an alert must resolve at a lower lag than it fires at")
-
-    def switch(series: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        samples = pd.concat([chunk.drop(columns=list(SERIES)) for chunk in chunks], ignore_index=True)
-        samples = samples.sort_values("micros")
-        was_firing, firing_since = False, 0
-        if state.exists:
-            seen_through, was_firing, firing_since = state.get
-            samples = samples[samples.micros > seen_through]
-        if samples.empty:
-            return
-        switches = samples[samples.is_firing != samples.is_firing.shift(fill_value=was_firing)]
-        # Switches alternate, so the one before a resolution is the firing that it ends.
-        since = np.where(switches.is_firing, switches.micros, switches.micros.shift(fill_value=firing_since))
-        last = samples.iloc[-1]
-        state.update((int(last.micros), bool(last.is_firing), int(since[-1]) if len(since) else firing_since))
-        yield switches.assign(since=since, **dict(zip(SERIES, series)))
-
     return (
         from_exporter(group_samples, exporter)
         .where(f"consumer_lag > {fire_above} OR consumer_lag <= {resolve_at}")
-        .selectExpr(
-            *SERIES, "unix_micros(sample_ts) AS micros", "consumer_lag", f"consumer_lag > {fire_above} AS is_firing"
-        )
-        .groupBy(*SERIES)
-        .applyInPandasWithState(
-            switch,
-            outputStructType=f"{_SERIES}, micros bigint, consumer_lag bigint, is_firing boolean, since bigint",
-            stateStructType="seen_through bigint, is_firing boolean, firing_since bigint",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-        .selectExpr(
-            *SERIES,
-            "timestamp_micros(micros) AS sample_ts",
-            "if(is_firing, 'firing', 'resolved') AS notice",
-            "consumer_lag",
-            "timestamp_micros(since) AS firing_since",
-        )
+        .selectExpr(*SERIES, "sample_ts", "consumer_lag", f"consumer_lag > {fire_above} AS is_firing")
     )
 
 
 def start_alerts(
-    notices: DataFrame, table: MergedTable, checkpoint: str, trigger_seconds: float | None = TRIGGER_SECONDS
+    samples: DataFrame, notices: MergedTable, checkpoint: str, trigger_seconds: float | None = TRIGGER_SECONDS
 ) -> BatchStream:
-    """Append each of a stream of ``lag_notices`` once to a ``notices_table``."""
-    with few_state_partitions(notices.sparkSession):
-        return BatchStream(notices, checkpoint, merging_into(table), trigger_seconds)
+    """From a stream of ``decisive_samples`` in time order, append each notice once to a ``notices_table``.
+
+    A sample that is no newer than one of an earlier batch changes nothing.
+    """
+    states = MergedTable(samples.sparkSession, f"{checkpoint}/alerts", _STATE, _latest)
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        with cached(_switches(rows, states.read())) as switches:
+            # The notices go first: once the states have a batch, none of its samples is new.
+            notices.merge(_notices(switches), batch.label)
+            seen = rows.selectExpr(*SERIES, "sample_ts AS seen_through")
+            times = "if(is_firing, sample_ts, NULL) AS fired_at", "if(is_firing, NULL, sample_ts) AS resolved_at"
+            states.merge(seen.unionByName(switches.selectExpr(*SERIES, *times), allowMissingColumns=True), batch.label)
+
+    return BatchStream(samples, checkpoint, handle, trigger_seconds)
+
+
+def _switches(samples: DataFrame, states: DataFrame) -> DataFrame:
+    """The new samples that differ from the one before. An open alert's firing is among them, without a lag."""
+    open_alerts = states.where("fired_at IS NOT NULL AND coalesce(fired_at > resolved_at, true)")
+    points = (
+        join_totals(samples, states, SERIES, "left")
+        .where("coalesce(sample_ts > seen_through, true)")
+        .select(*SERIES, "sample_ts", "consumer_lag", "is_firing")
+        .union(open_alerts.selectExpr(*SERIES, "fired_at", "NULL", "true"))
+    )
+    compared = _BY_TIME.scan(points, before=_BY_TIME.previous("is_firing"))
+    return compared.where("is_firing != coalesce(before.is_firing, false)").drop("before")
+
+
+def _notices(switches: DataFrame) -> DataFrame:
+    dated = _BY_TIME.scan(switches, firing_since=Running("max", "if(is_firing, sample_ts, NULL)"))
+    return dated.where("consumer_lag IS NOT NULL").selectExpr(
+        *SERIES, "sample_ts", "if(is_firing, 'firing', 'resolved') AS notice", "consumer_lag", "firing_since"
+    )
+
+
+def _latest(states: DataFrame) -> DataFrame:
+    times = ("seen_through", "fired_at", "resolved_at")
+    return states.groupBy(*SERIES).agg(*named(**{name: f"max({name})" for name in times}))

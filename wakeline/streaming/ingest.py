@@ -28,6 +28,7 @@ class Ingest:
     Attributes:
         progress: Where offsets, lag and audit snapshots go; nowhere if None.
         clock: Source of write and commit times.
+        name: The stream's name in Spark's progress reports and metrics.
     """
 
     log: Log
@@ -37,17 +38,20 @@ class Ingest:
     subscription: Subscription = field(default_factory=Subscription)
     decoding: Decoding = field(default_factory=Decoding)
     clock: Callable[[], datetime] = utc_now
+    name: str | None = None
 
     def start(self, trigger_seconds: float | None = TRIGGER_SECONDS) -> BatchStream:
         """Create the table if it is absent, and start or resume the stream."""
         self.table.ensure()
-        records = self.log.stream(self.subscription, self.checkpoint).select(*RECORD, "log_ts", "record_value")
-        return BatchStream(records, self.checkpoint, self._ingest, trigger_seconds)
+        stream = self.log.stream(self.subscription, self.checkpoint)
+        return BatchStream(stream, self.checkpoint, self._ingest, trigger_seconds, name=self.name)
 
-    def _ingest(self, records: DataFrame, batch: Batch) -> None:
+    def _ingest(self, rows: DataFrame, batch: Batch) -> None:
+        records = self.log.records_of(rows, self.subscription, self.checkpoint)
+        records = records.select(*RECORD, "log_ts", "record_value")
         with cached(records) if self.log.needs_caching else nullcontext():
             if records.isEmpty():
                 return
             self.table.append(stamp_write_time(land(records, self.decoding), self.clock()), batch.label)
             if self.progress:
-                self.progress.record(records, self.log.end_offsets(batch.query), batch, self.clock())
+                self.progress.record(records, self.log, batch, self.clock())

@@ -4,15 +4,16 @@ None of this is read back by the stream, which restarts from its checkpoint alon
 """
 
 import logging
+import threading
 import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.functions.sql import named, quoted
+from wakeline.functions.sql import at_least_zero, listed, named, quoted
 from wakeline.functions.times import epoch_micros, instant, utc_now
 from wakeline.operators.audit import snapshots_of
-from wakeline.operators.offsets import current_positions, next_offsets
+from wakeline.operators.offsets import next_offsets
 from wakeline.schemas import OFFSET_COMMIT, PARTITION, ddl
 from wakeline.sources.files import Folder
 from wakeline.sources.log import Log, Subscription
@@ -24,6 +25,10 @@ DEFAULT_GROUP = "lake-ingest"
 
 _COMMIT = ddl({**OFFSET_COMMIT, "records": "bigint", "run_id": "string"})
 
+# A commit's sequence number holds the numbers of its stream, its batch and its partition.
+_BATCH_BITS, _PARTITION_BITS = 28, 20
+_NUMBERING_STREAMS = threading.Lock()
+
 logger = logging.getLogger(__name__)
 
 
@@ -36,14 +41,21 @@ class ProgressStore:
         self._commits.create()
         self._snapshots.create()
 
-    def record(self, records: DataFrame, ends: DataFrame, batch: Batch, at: datetime) -> None:
-        """Commit a batch's next offsets, store a snapshot of them and their lag behind ``ends``, and log both.
+    def record(self, records: DataFrame, log: Log, batch: Batch, at: datetime) -> None:
+        """Commit a batch's next offsets, store a snapshot of them and their lag behind the log, and log both.
 
-        A replayed batch adds only what its earlier attempt did not get to.
+        Commits are ordered by stream, batch and partition, never by the clock. On a log that comes out of order, they
+        are high-water marks. A replayed batch adds only what its earlier attempt did not get to.
         """
-        commits = next_offsets(records).selectExpr(
+        offsets = next_offsets(records)
+        if not log.is_ordered and batch.number:
+            earlier = self.commits().where(f"contains(_metadata.file_path, '{batch.query.id}')")
+            offsets = offsets.union(earlier.selectExpr(*PARTITION, "next_offset", "0")).groupBy(*PARTITION)
+            offsets = offsets.agg(*named(next_offset="max(next_offset)", records="sum(records)")).where("records > 0")
+        first_seq = (self._stream_number(batch.query.id) << _BATCH_BITS | batch.number) << _PARTITION_BITS
+        commits = offsets.selectExpr(
             "*",
-            f"{epoch_micros(at)}L AS commit_seq",
+            f"{first_seq}L + row_number() OVER (ORDER BY {listed(PARTITION)}) AS commit_seq",
             f"{quoted(self.consumer_group)} AS consumer_group",
             f"{instant(at)} AS committed_at",
             f"{quoted(batch.query.runId)} AS run_id",
@@ -51,26 +63,21 @@ class ProgressStore:
         append_once(commits, self._commits, batch.label)
 
         stored = self.spark.read.schema(_COMMIT).parquet(self._commits / f"load_id={batch.label}")
-        with_ends = stored.join(ends, list(PARTITION), "left")
+        with_ends = stored.join(log.end_offsets(batch.query), list(PARTITION), "left")
         file_name = f"{epoch_micros(at) // 1000}-{uuid.uuid4().hex}.json"
         snapshot = snapshots_of(with_ends).selectExpr(f"'{file_name}' AS file_name", "*")
         append_snapshots(snapshot, self._snapshots.path, batch.label)
 
         if logger.isEnabledFor(logging.INFO):
-            totals = with_ends.selectExpr("sum(records)", "count(*)", "sum(greatest(end_offset - next_offset, 0))")
-            message = "%s committed batch %d: %d rows in %d partitions, lag %d"
+            lag = at_least_zero("end_offset - next_offset")
+            totals = with_ends.selectExpr("sum(records)", "count(*)", f"coalesce(string(sum({lag})), 'unknown')")
+            message = "%s committed batch %d: %d rows in %d partitions, lag %s"
             logger.info(message, self.consumer_group, batch.number, *totals.first())
 
     def commits(self) -> DataFrame:
         """All commits, with the ``records`` that each covers and the ``run_id`` of the run that made it."""
         return self.spark.read.schema(_COMMIT).option("recursiveFileLookup", True).parquet(self._commits.path)
 
-    def has_reached(self, ends: DataFrame) -> bool:
-        """Tell whether the group has committed up to the ``end_offset`` of every partition in ``ends``."""
-        positions = current_positions(self.commits().where(f"consumer_group = {quoted(self.consumer_group)}"))
-        compared = ends.join(positions, list(PARTITION), "left")
-        return compared.where("committed_offset IS NULL OR committed_offset < end_offset").isEmpty()
-
     def batches(self) -> DataFrame:
         """The rows and the number of partitions of every committed batch."""
         calls = self.commits().groupBy("consumer_group", "run_id", "committed_at")
@@ -80,6 +87,14 @@ class ProgressStore:
         """All audit snapshots."""
         return read_snapshots(self.spark, self._snapshots.path)
 
+    def _stream_number(self, stream_id: str) -> int:
+        """How many streams committed here before this one, so that a new checkpoint's commits follow an old one's."""
+        streams = Folder(self.spark, f"{self.path}/streams")
+        with _NUMBERING_STREAMS:
+            if not streams.glob(f"*_{stream_id}"):
+                streams.create(f"{len(streams.glob('*'))}_{stream_id}")
+        return int(streams.glob(f"*_{stream_id}")[0].partition("_")[0])
+
 
 def start_tracking(
     log: Log,
@@ -90,9 +105,9 @@ def start_tracking(
 ) -> BatchStream:
     """Follow a log and record the progress of each non-empty batch, without landing anything."""
 
-    def handle(records: DataFrame, batch: Batch) -> None:
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        records = log.records_of(rows, subscription, checkpoint)
         if not records.isEmpty():
-            progress.record(records, log.end_offsets(batch.query), batch, utc_now())
+            progress.record(records, log, batch, utc_now())
 
-    positions = log.stream(subscription, checkpoint).select(*PARTITION, "log_offset")
-    return BatchStream(positions, checkpoint, handle, trigger_seconds)
+    return BatchStream(log.stream(subscription, checkpoint), checkpoint, handle, trigger_seconds)

@@ -38,7 +38,8 @@ class _Stopping(Exception):
 class BatchStream:
     """A running stream that passes each micro-batch to ``handle``.
 
-    A batch can be passed again after a failure, so ``handle`` must write under ``Batch.label``.
+    A batch can be passed again after a failure, so ``handle`` must write under ``Batch.label``. The ``name``, which
+    no other running stream may have, appears in Spark's progress reports and metrics.
 
     Attributes:
         query: The Spark query, for its status and progress.
@@ -52,6 +53,7 @@ class BatchStream:
         handle: Callable[[DataFrame, Batch], None],
         trigger_seconds: float | None = TRIGGER_SECONDS,
         output_mode: str = "append",
+        name: str | None = None,
     ):
         self.batches = 0
         self._handle = handle
@@ -60,6 +62,8 @@ class BatchStream:
         self._error: Exception | None = None
         self._started: Future[StreamingQuery] = Future()
         writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+        if name:
+            writer = writer.queryName(name)
         if trigger_seconds is DRAIN:
             writer = writer.trigger(availableNow=True)
         else:
