@@ -19,6 +19,7 @@ from wakeline.sources.files import Folder
 from wakeline.sources.log import Subscription
 from wakeline.streaming import progress
 from wakeline.streaming.ingest import Ingest
+from wakeline.streaming.metrics import BatchMetrics
 from wakeline.streaming.runner import DRAIN, BatchStream
 
 
@@ -117,6 +118,17 @@ def test_a_crash_after_a_batch_doubles_nothing(ingest):
     assert_landed_once(ingest)
 
 
+def test_metrics_are_readable_in_mid_stream_and_count_a_replayed_batch_once(spark, ingest, tmp_path):
+    metrics = BatchMetrics(spark, str(tmp_path / "metrics"))
+    watched = replace(ingest, progress=None, metrics=metrics)
+    stream = watched.start(trigger_seconds=0)
+    stream.query.processAllAvailable()
+    assert stream.query.isActive and column(metrics.read(), "backlog") == [None, None]
+    stream.stop()
+    forget_last_batch(ingest.checkpoint)
+    assert watched.start(DRAIN).wait() == 1 and column(metrics.read(), "records") == [2, 2]
+
+
 def test_a_stream_with_a_new_checkpoint_leaves_earlier_rows_alone(ingest, tmp_path):
     for checkpoint in ("first", "second"):
         replace(ingest, checkpoint=str(tmp_path / checkpoint), progress=None).start(DRAIN).wait()

@@ -3,6 +3,7 @@
 Each function is named after its job and takes the data folder and the rows that the job returned.
 """
 
+import json
 import math
 import string
 import uuid
@@ -184,6 +185,47 @@ def stream_progress_tracking(folder, rows):
     assert not rows or max(known(rows, "snapshots")) >= 2
 
 
+def stream_batch_metrics(folder, rows):
+    def measures(group):
+        return {"records": len(group), "value_bytes": sum(map(len, known(group, "record_value"))), "last_backlog": 0}
+
+    totals = [pick(row, "topic", "records", "value_bytes", "last_backlog") for row in rows]
+    assert_same_rows(totals, summarise(read_rows(folder, "log_records"), ["topic"], measures))
+    for row in rows:
+        assert row["stream_name"] == "lake-ingest" and row["first_backlog"] == row["records"] - row["first_records"]
+        assert (row["batches"] > 1) == (row["first_backlog"] > 0)
+        assert math.isclose(row["records_per_sec"], row["records"] / row["busy_seconds"])
+
+
+def republish_changes(folder, rows):
+    fields = wire.envelope_fields(version=3)
+    accepted = {"string": [str], "boolean": [bool], "double": [int, float], "int": [int], "bigint": [int]}
+    limits = {"int": 2**31, "bigint": 2**63}
+
+    def fits(value, kind):
+        return type(value) in accepted.get(kind, []) and (kind not in limits or -limits[kind] <= value < limits[kind])
+
+    def image(text):
+        return text and {key: value for key, value in json.loads(text).items() if fits(value, fields["after"].get(key))}
+
+    changes = run_sql(folder, with_views("SELECT * EXCLUDE (event_ts, event_date) FROM unique_changes")).to_pylist()
+    expected = []
+    for (topic, partition), group in grouped(changes, *POSITION[:2]).items():
+        for offset, row in enumerate(sorted(group, key=lambda change: change["kafka_offset"])):
+            source = {name: row[f"source_{name}"] for name in SOURCE_METADATA if row.get(f"source_{name}") is not None}
+            images = {side: image(row[f"{side}_image"]) for side in ("before", "after")}
+            expected.append(
+                {
+                    **dict(zip(RECORD, (topic, partition, offset))),
+                    "original_offset": row["kafka_offset"],
+                    "log_ts": row["kafka_timestamp"],
+                    "record_key": row["customer_id"],
+                    "value_hex": wire.encode({**row, **images, "source": source or None}, fields).hex().upper(),
+                }
+            )
+    assert_same_rows(rows, expected)
+
+
 def skip_empty_batch(folder, rows):
     records = len(landings(folder))
     earliest, latest = sorted(rows, key=lambda row: row["starting_offsets"])

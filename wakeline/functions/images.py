@@ -3,7 +3,7 @@
 Text that is not one JSON object counts as no image, and a member of the wrong type as null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -32,11 +32,13 @@ _SKIPPED = rf'(?:\A\s*+\{{)?(?:{_STRING}|[^"\d\[{{-]++|{_NESTED})*+'
 _NUMBER_MEMBER = rf"\G((?>{_SKIPPED}))(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}}])"
 
 
-def with_image(rows: DataFrame, name: str, text: str, members: Sequence[str] = ("id",)) -> DataFrame:
+def with_image(
+    rows: DataFrame, name: str, text: str, members: Sequence[str] = ("id",), types: Mapping[str, str] = ROW_IMAGE
+) -> DataFrame:
     """Add the struct ``name`` with the given members of an image; it is null without an image."""
     typed = {
-        member: f"""CASE WHEN schema_of_variant(_members.{member}) {_ACCEPTED[ROW_IMAGE[member]]}
-                    THEN try_cast(_members.{member} AS {ROW_IMAGE[member]}) END"""
+        member: f"""CASE WHEN schema_of_variant(_members.{member}) {_ACCEPTED[types[member]]}
+                    THEN try_cast(_members.{member} AS {types[member]}) END"""
         for member in members
     }
     parsed = with_json(rows, "_members", text, struct_of(dict.fromkeys(members, "variant")))

@@ -48,6 +48,17 @@ def customer_history(spark: SparkSession, data_dir: str, path: str | None = None
     return write_table(history, path or scratch_path(spark, "customer-history"))
 
 
+def daily_net_changes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write each write day's net effect, one insert, update or delete per customer, in a folder per day.
+
+    A downstream copy that applies the days in order stays current without reading every change. Replays, stale changes
+    and changes that cancel out within a day give no row.
+    """
+    net = customers.net_changes_by_day(read_table(spark, data_dir, "landed_changes"))
+    path = path or scratch_path(spark, "net-changes")
+    return write_table(net.hint("rebalance", "write_date"), path, ["write_date"]).select(*net.columns)
+
+
 def state_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 3, 6, tzinfo=timezone.utc)
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from wakeline.operators.landing import Decoding
 from wakeline.operators.offsets import current_positions
 from wakeline.plans.groups import join_totals
 from wakeline.plans.ordered import Ordering, Running, number_chunk
+from wakeline.plans.scratch import materialize
 from wakeline.schemas import LOG_RECORD, PARTITION, POSITION, RECORD, ddl
 from wakeline.sources.files import Folder
 from wakeline.sources.log import BATCH_RECORDS, Log, Subscription
@@ -27,6 +28,7 @@ from wakeline.sources.registry import base_schema
 from wakeline.sources.routed_tables import FALLBACK_ROUTE, RoutedChangeTables
 from wakeline.sources.tables import append_once, collect_settings, read_paths, read_table
 from wakeline.streaming.ingest import Ingest
+from wakeline.streaming.metrics import BatchMetrics
 from wakeline.streaming.progress import DEFAULT_GROUP, ProgressStore, start_tracking
 from wakeline.streaming.runner import DRAIN, Batch, BatchStream
 
@@ -165,6 +167,23 @@ def stream_progress_tracking(spark: SparkSession, data_dir: str, cap: int = REPL
     return tracked_partitions(progress.snapshots())
 
 
+def stream_batch_metrics(
+    spark: SparkSession, data_dir: str, name: str = DEFAULT_GROUP, cap: int = REPLAY_RECORDS
+) -> DataFrame:
+    """Land the log as a named stream that stores figures after every batch, and sum those up per topic.
+
+    The figures can be read while the stream runs. A topic's backlog is the records of the log that have not landed yet,
+    and its throughput counts only the time of the batches that touched it.
+    """
+    work = Workspace(spark, "batch-metrics")
+    sizes = read_table(spark, data_dir, "log_records").groupBy("topic").agg(*named(size="count(*)"))
+    metrics = BatchMetrics(spark, work / "metrics", materialize(sizes, "topic-sizes"))
+    log, subscription = work.unordered_log(data_dir, restartable_cap(spark, data_dir, cap))
+    ingest = Ingest(log, work.change_table(), work.checkpoint, subscription=subscription, name=name, metrics=metrics)
+    run_with_restart(ingest.start)
+    return metrics.by_topic()
+
+
 def skip_empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the log once from its start and once from its end, and count what each run wrote.
 

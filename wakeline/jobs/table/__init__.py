@@ -9,7 +9,7 @@ from wakeline.functions.sql import named
 from wakeline.jobs.workspace import Workspace
 from wakeline.maintenance.backfill import backfill
 from wakeline.maintenance.daily_counts import DailyCounts
-from wakeline.maintenance.rewrites import compact, erase_deleted
+from wakeline.maintenance.rewrites import compact, erase_deleted, expire
 from wakeline.operators import ingest_health
 from wakeline.plans.scratch import scratch_path
 from wakeline.sources.change_table import ParquetChangeTable, write_by_event_day
@@ -83,6 +83,16 @@ def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return erase_deleted(landed, *Workspace(spark, "erasure").table_address("changes")).read()
 
 
+def expire_changes(spark: SparkSession, data_dir: str, retention_days: int = 7) -> DataFrame:
+    """Rewrite the change table without its old changes, but for each customer's last of them.
+
+    The table stops growing while every customer's current state stays derivable from it; the job fails otherwise.
+    ``is_baseline`` marks the old changes that stay.
+    """
+    landed = read_table(spark, data_dir, "landed_changes")
+    return expire(landed, *Workspace(spark, "expiry").table_address("changes"), retention_days)
+
+
 def daily_change_counts(
     spark: SparkSession,
     data_dir: str,

@@ -11,6 +11,7 @@ from wakeline.functions.frames import CONTENT_TYPE, header_text
 from wakeline.functions.times import utc_now
 from wakeline.jobs.workspace import Workspace
 from wakeline.maintenance.backfill import backfill_with_quarantine
+from wakeline.maintenance.republishing import ORIGINAL_OFFSET_HEADER, republish
 from wakeline.operators import landing
 from wakeline.operators.wire import (
     DEFAULT_TARGET_BYTES,
@@ -25,8 +26,8 @@ from wakeline.operators.wire import (
 from wakeline.plans.scratch import scratch_path
 from wakeline.schemas import RECORD
 from wakeline.sources.file_log import FileLog
-from wakeline.sources.registry import base_schema, registered_schemas
-from wakeline.sources.segments import LARGE_SEGMENT_ROWS
+from wakeline.sources.log import BATCH_RECORDS
+from wakeline.sources.registry import base_schema, latest_schema, registered_schemas
 from wakeline.sources.tables import read_table, write_table
 
 _VALUE_HEX = "hex(record_value) AS value_hex"
@@ -159,8 +160,8 @@ def log_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     Equal keys share one of the topic's partitions, and within a partition offsets follow ``envelope_id`` without
     gaps. A topic that is new gets a single partition.
     """
-    log = FileLog(spark, scratch_path(spark, "published-log"), LARGE_SEGMENT_ROWS)
-    log.restore(read_table(spark, data_dir, "log_records"))
+    log = FileLog(spark, scratch_path(spark, "published-log"), BATCH_RECORDS)
+    log.restore(read_table(spark, data_dir, "log_records"), sort=False)
     log.publish(outbox_records(read_table(spark, data_dir, "outbox_envelopes"), Codec()), "outbox")
     return log.read("outbox").selectExpr(
         f"bigint({header_text('headers', ENVELOPE_ID_HEADER)}) AS envelope_id",
@@ -171,5 +172,18 @@ def log_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def republish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the topics from the change table in the newest schema version, and list the new log.
+
+    New consumers can then read history that retention has dropped. Each position is published once, in its old
+    partition and order, under offsets that start from 0 and a key that names its customer.
+    """
+    codec = Codec(latest_schema(read_table(spark, data_dir, "schema_versions")))
+    log = FileLog(spark, scratch_path(spark, "republished-log"), BATCH_RECORDS)
+    republish(read_table(spark, data_dir, "landed_changes"), log, codec)
+    original_offset = f"bigint({header_text('headers', ORIGINAL_OFFSET_HEADER)}) AS original_offset"
+    return log.read().selectExpr(*RECORD, original_offset, "log_ts", "string(record_key) AS record_key", _VALUE_HEX)
+
+
 def _outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return outbox_envelopes(read_table(spark, data_dir, "outbox_envelopes"))

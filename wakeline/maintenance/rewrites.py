@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.sql import listed, named
+from wakeline.functions.times import DAY, period_number
 from wakeline.maintenance.reconciliation import reconcile
+from wakeline.operators.changes import effective_changes, first_written
 from wakeline.operators.customers import erase_images, newest_states, rows_with_images_of, states_from_table
 from wakeline.plans.scratch import materialize
 from wakeline.schemas import CHANGE, POSITION
@@ -40,6 +42,26 @@ def erase_deleted(landed: DataFrame, name: str, location: str) -> ParquetChangeT
     return table
 
 
+def expire(landed: DataFrame, name: str, location: str, retention_days: int) -> DataFrame:
+    """Write the changes of the last days, and of the older ones only each customer's last, as their baseline.
+
+    Days count back from the table's latest write day, by event time or else log time. A baseline stays even if it is a
+    delete, so that a late change cannot revive the customer. Returns the new table's rows with ``is_baseline``.
+    """
+    latest_day = landed.selectExpr(f"coalesce(max({period_number('iceberg_written_at', DAY)}), 0)").first()[0]
+    is_old = f"{period_number('coalesce(event_ts, kafka_timestamp)', DAY)} < {latest_day - retention_days}"
+    baselines = newest_states(effective_changes(landed).where(is_old)).select(*CHANGE)
+    table = _new_table(landed.sparkSession, name, location, {})
+    table.append(first_written(landed).where(f"NOT ({is_old})").unionByName(baselines), "retained")
+
+    def checksum(rows: DataFrame) -> tuple:
+        fingerprint = f"cast(xxhash64(customer_id, {listed(POSITION)}) AS decimal(19, 0))"
+        return tuple(newest_states(effective_changes(rows)).selectExpr("count(*)", f"sum({fingerprint})").first())
+
+    reconcile("customers and checksum of their last changes", checksum(landed), checksum(table.read()))
+    return table.read().selectExpr("*", f"{is_old} AS is_baseline")
+
+
 def _new_table(spark: SparkSession, name: str, location: str, annotations: Mapping[str, str]) -> ParquetChangeTable:
     """An empty table. One that exists might be the input, whose rows a rewrite into it would double."""
     table = ParquetChangeTable(spark, name, location, annotations)

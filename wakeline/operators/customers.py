@@ -64,6 +64,27 @@ def newest_with_count(states: DataFrame) -> DataFrame:
     return states.groupBy("customer_id").agg(*named(newest=newest, changes="count(*)")).select("newest.*", "changes")
 
 
+def net_changes_by_day(landed: DataFrame) -> DataFrame:
+    """One row for each customer and write day at whose end their state differs from that of the day before."""
+    states = effective_changes(landed).selectExpr(*_STATE_COLUMNS, f"{utc_date('iceberg_written_at')} AS write_date")
+    # However busy a customer is, the window holds one row of theirs per day.
+    daily = first_per_group(states, ["customer_id", "write_date"], _NEWEST_FIRST)
+    so_far = "OVER (PARTITION BY customer_id ORDER BY write_date)"
+    return (
+        daily.selectExpr("write_date", "customer_id", f"max(struct({_VERSION} AS version, image_json)) {so_far} AS new")
+        .selectExpr("*", f"lag(new.image_json) {so_far} AS old_json", "new.image_json AS new_json")
+        .where("NOT old_json <=> new_json")
+        .selectExpr(
+            "write_date",
+            "customer_id",
+            "CASE WHEN old_json IS NULL THEN 'insert' WHEN new_json IS NULL THEN 'delete' ELSE 'update' END AS action",
+            "old_json",
+            "new_json",
+            "new.version.source_commit_scn",
+        )
+    )
+
+
 def live_customers(states: DataFrame) -> DataFrame:
     """From one state per customer, those who exist, with the main members of their image."""
     return with_image(states.where("is_live"), "image", "image_json", ["status", "email", "credit_limit"]).selectExpr(

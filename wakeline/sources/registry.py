@@ -25,6 +25,14 @@ def registered_schemas(schema_versions: DataFrame) -> dict[int, MessageSchema]:
 
 def base_schema(schema_versions: DataFrame) -> MessageSchema:
     """Version 1, which every later one extends, or else the registry's lowest."""
-    first = schema_versions.sort(schema_versions.schema_id != ENVELOPE_SCHEMA_ID, "schema_id").limit(1)
-    (schema,) = registered_schemas(first).values()
+    return _first(schema_versions.sort(schema_versions.schema_id != ENVELOPE_SCHEMA_ID, "schema_id"))
+
+
+def latest_schema(schema_versions: DataFrame) -> MessageSchema:
+    """The registry's highest version."""
+    return _first(schema_versions.sort("schema_id", ascending=False))
+
+
+def _first(schema_versions: DataFrame) -> MessageSchema:
+    (schema,) = registered_schemas(schema_versions.limit(1)).values()
     return schema

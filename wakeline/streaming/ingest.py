@@ -1,5 +1,6 @@
 """The ingest job: from the change log into the change table, exactly once."""
 
+import time
 from collections.abc import Callable
 from contextlib import nullcontext
 from dataclasses import dataclass, field
@@ -12,6 +13,7 @@ from wakeline.operators.landing import Decoding, land, stamp_write_time
 from wakeline.schemas import RECORD
 from wakeline.sources.change_table import ChangeTable
 from wakeline.sources.log import Log, Subscription
+from wakeline.streaming.metrics import BatchMetrics
 from wakeline.streaming.progress import ProgressStore
 from wakeline.streaming.runner import TRIGGER_SECONDS, Batch, BatchStream
 from wakeline.streaming.sinks import cached
@@ -29,6 +31,7 @@ class Ingest:
         progress: Where offsets, lag and audit snapshots go; nowhere if None.
         clock: Source of write and commit times.
         name: The stream's name in Spark's progress reports and metrics.
+        metrics: Where each batch's volume, duration and backlog go; nowhere if None.
     """
 
     log: Log
@@ -39,6 +42,7 @@ class Ingest:
     decoding: Decoding = field(default_factory=Decoding)
     clock: Callable[[], datetime] = utc_now
     name: str | None = None
+    metrics: BatchMetrics | None = None
 
     def start(self, trigger_seconds: float | None = TRIGGER_SECONDS) -> BatchStream:
         """Create the table if it is absent, and start or resume the stream."""
@@ -47,6 +51,7 @@ class Ingest:
         return BatchStream(stream, self.checkpoint, self._ingest, trigger_seconds, name=self.name)
 
     def _ingest(self, rows: DataFrame, batch: Batch) -> None:
+        began = time.monotonic()
         records = self.log.records_of(rows, self.subscription, self.checkpoint)
         records = records.select(*RECORD, "log_ts", "record_value")
         with cached(records) if self.log.needs_caching else nullcontext():
@@ -55,3 +60,5 @@ class Ingest:
             self.table.append(stamp_write_time(land(records, self.decoding), self.clock()), batch.label)
             if self.progress:
                 self.progress.record(records, self.log, batch, self.clock())
+            if self.metrics:
+                self.metrics.record(records, batch, time.monotonic() - began)
