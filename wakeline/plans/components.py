@@ -46,12 +46,11 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         repeated edges and edges with a null end change nothing.
     """
     edges = edges.selectExpr(f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low")
-    edges = edges.where("high != low")
+    edges = materialize(edges.where("high != low"), "edges")
+    # The fuller a task's block is, the more paths lie within it.
+    blocks = edges.count() // BLOCK_EDGES + 1
     while True:
-        edges = materialize(edges, "edges")
-        # The fuller a task's block is, the more paths lie within it.
-        blocks = edges.coalesce(edges.count() // BLOCK_EDGES + 1)
-        edges = materialize(_shorten_within_tasks(blocks), "stars")
+        edges = materialize(_shorten_within_tasks(edges.coalesce(blocks)), "stars")
         if _only_stars(edges):
             return edges.selectExpr("high AS node", "low AS component")
         edges = _small_star(_large_star(edges)).distinct()
