@@ -9,6 +9,7 @@ from wakeline.functions.codec import Codec
 from wakeline.functions.descriptors import ENVELOPE_MESSAGE_INDEXES, ENVELOPE_SCHEMA_ID
 from wakeline.functions.frames import CONTENT_TYPE, header_text
 from wakeline.functions.times import utc_now
+from wakeline.functions.wire_size import encoded_size
 from wakeline.jobs.workspace import Workspace
 from wakeline.maintenance.backfill import backfill_with_quarantine
 from wakeline.maintenance.republishing import ORIGINAL_OFFSET_HEADER, republish
@@ -132,7 +133,7 @@ def pad_to_size(spark: SparkSession, data_dir: str, target_bytes: int = DEFAULT_
     """
     codec = Codec()
     padded = pad_envelopes(_outbox(spark, data_dir), codec, target_bytes)
-    return padded.withColumn("bytes_after", F.octet_length(codec.encode("envelope"))).selectExpr(
+    return padded.withColumn("bytes_after", F.expr(encoded_size("envelope", codec.schema))).selectExpr(
         "envelope_id", "bytes_before", "letters_added", "envelope.after.payload_padding", "bytes_after"
     )
 
