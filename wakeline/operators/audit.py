@@ -10,11 +10,12 @@ from wakeline.functions.documents import (
     with_report_entries,
 )
 from wakeline.functions.sql import at_least_zero, digest, named, struct
-from wakeline.functions.times import MINUTE, from_iso, period_number, to_iso
+from wakeline.functions.times import MICROS, MINUTE, from_iso, period_number, to_iso
 from wakeline.operators.offsets import log_extents, records_from
 from wakeline.plans.groups import join_totals
 from wakeline.plans.ordered import Running, look_up
-from wakeline.schemas import PARTITION, SERIES
+from wakeline.plans.scratch import materialize
+from wakeline.schemas import PARTITION, RECORD, SERIES
 
 _CALL = ("consumer_group", "committed_at")
 
@@ -42,13 +43,30 @@ def snapshots_of(calls: DataFrame) -> DataFrame:
 def snapshots_in_hindsight(commits: DataFrame, records: DataFrame) -> DataFrame:
     """The audit record of every past commit call, with lags against the log as it stood at that time."""
     calls = commits.groupBy(*SERIES, "committed_at").agg(*named(next_offset="max_by(next_offset, commit_seq)"))
-    arrivals = records.groupBy(*PARTITION, *named(committed_at="log_ts")).agg(*named(reached="max(log_offset) + 1"))
-    chunk = period_number("committed_at", MINUTE)
+    arrivals, chunk = arrivals_between_calls(records, commits), period_number("committed_at", MINUTE)
     ends = look_up(calls, arrivals, PARTITION, "committed_at", chunk, log_end=Running("max", "reached"))
     # Where the log had no record yet, nothing was waiting.
     return snapshots_of(ends.selectExpr("*", "coalesce(log_end, next_offset) AS end_offset"))
 
 
+def arrivals_between_calls(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """The end that each partition ``reached`` in each interval between the commit calls on its topic.
+
+    No call can tell the records of one interval apart, so they are reduced to a row before the shuffle. An interval
+    ends at ``committed_at``: the next call's time, or the last instant of the minute if that comes first.
+    """
+    minutes = commits.groupBy("topic", *named(minute=period_number("committed_at", MINUTE)))
+    call_times = materialize(minutes.agg(*named(times="collect_set(committed_at)")), "call-times")
+    last_instant = f"timestamp_micros((minute + 1) * {MINUTE * MICROS} - 1)"
+    until = f"least(array_min(filter(times, called -> called >= log_ts)), {last_instant})"
+    return (
+        records.selectExpr(*RECORD, "log_ts", f"{period_number('log_ts', MINUTE)} AS minute")
+        .join(call_times, ["topic", "minute"], "left")
+        .groupBy(*PARTITION, *named(committed_at=until))
+        .agg(*named(reached="max(log_offset) + 1"))
+    )
+
+
 def lag_history(snapshots: DataFrame) -> DataFrame:
     """Each snapshot's reported lag beside the sum of its parts, and its worst partition.
 
