@@ -80,7 +80,8 @@ def test_a_load_that_broke_off_between_two_partitions_is_finished_by_its_retry(s
         patched.setattr(Folder, "move", move_then_fail)
         append_once(frame(spark, COUNTS, [("a", 1), ("b", 1)]), folder, "load", ["key"])
     assert column(spark.read.parquet(str(tmp_path)), "key") == ["a"]
-    append_once(frame(spark, COUNTS, [("a", 2), ("b", 2)]), folder, "load", ["key"])
+    partitions = append_once(frame(spark, COUNTS, [("a", 2), ("b", 2)]), folder, "load", ["key"])
+    assert partitions == ["key=a/load_id=load", "key=b/load_id=load"]
     assert dict(spark.read.parquet(str(tmp_path)).select("key", "total").collect()) == {"a": 1, "b": 1}
 
 

@@ -1,6 +1,6 @@
 """The append-only change table, laid out by UTC day of event time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from typing import Protocol
 
@@ -59,17 +59,16 @@ class ParquetChangeTable:
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl({**self.columns, **LAYOUT})}) USING parquet "
                 f"PARTITIONED BY ({', '.join(LAYOUT)}) LOCATION {quoted(self.folder.path)}"
             )
-            self.register("*")
+            self.register(self.folder.glob("event_date=*/load_id=*"))
 
     def append(self, changes: DataFrame, load_id: str) -> None:
         """Append rows by column name. Repeating a load id leaves that load's rows there once."""
-        write_by_event_day(changes.selectExpr(*self.columns), self.folder, load_id)
-        self.register(load_id)
+        self.register(write_by_event_day(changes.selectExpr(*self.columns), self.folder, load_id))
 
-    def register(self, load_id: str) -> None:
-        """Tell the catalog about the partitions of one load, without going through those of others."""
+    def register(self, names: Iterable[str]) -> None:
+        """Tell the catalog about partitions, given by their folders' names below the table's."""
         partitions = []
-        for name in self.folder.glob(f"event_date=*/load_id={load_id}"):
+        for name in names:
             day, load = (level.partition("=")[2] for level in name.split("/"))
             date = "NULL" if day == _NULL_PARTITION else quoted(day)
             location = quoted(self.folder / name)
@@ -114,13 +113,16 @@ class IcebergChangeTable:
         return _event_range(self.spark.table(self.name), start, end)
 
 
-def write_by_event_day(changes: DataFrame, folder: Folder, load_id: str, tables_by: Sequence[str] = ()) -> None:
+def write_by_event_day(changes: DataFrame, folder: Folder, load_id: str, tables_by: Sequence[str] = ()) -> list[str]:
     """Write one load in the layout of ``ParquetChangeTable``, to one table for each value of ``tables_by``.
 
     The rebalance gives a quiet day one file and splits a busy day over as many tasks as it needs.
+
+    Returns:
+        The names of the load's partitions.
     """
     dated = changes.selectExpr("*", f"{utc_date('event_ts')} AS event_date")
-    append_once(dated.hint("rebalance", *tables_by, "event_date"), folder, load_id, [*tables_by, "event_date"])
+    return append_once(dated.hint("rebalance", *tables_by, "event_date"), folder, load_id, [*tables_by, "event_date"])
 
 
 def event_days(stored: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:

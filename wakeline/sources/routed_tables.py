@@ -1,5 +1,6 @@
 """One change table for each source table, created as sources appear."""
 
+from collections import defaultdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,10 +46,12 @@ class RoutedChangeTables:
 
     def append(self, changes: DataFrame, load_id: str) -> None:
         """Append each row to its source's table, in one pass however many tables there are."""
-        write_by_event_day(changes.selectExpr(*CHANGE, f"{_ROUTE} AS route"), self.folder, load_id, ["route"])
-        written = self.folder.glob(f"route=*/event_date=*/load_id={load_id}")
-        for route in {name.split("/")[0].removeprefix("route=") for name in written}:
-            self.table(route).register(load_id)
+        routed, by_route = changes.selectExpr(*CHANGE, f"{_ROUTE} AS route"), defaultdict(list)
+        for name in write_by_event_day(routed, self.folder, load_id, ["route"]):
+            route, _, partition = name.removeprefix("route=").partition("/")
+            by_route[route].append(partition)
+        for route, partitions in by_route.items():
+            self.table(route).register(partitions)
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows of all tables, or those with ``start <= event_ts < end``, each with its ``route``."""

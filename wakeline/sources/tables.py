@@ -48,24 +48,29 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def append_once(
     rows: DataFrame, folder: Folder, load_id: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
-) -> None:
+) -> list[str]:
     """Add rows to a folder, in partitions ``<partition_by>/load_id=<load_id>``, unless it has that load already.
 
     The rows are written to a hidden folder, marked complete, and then moved into place. A retry after any
     failure therefore either starts afresh or finishes the moves; no visible file is ever replaced. Different
     loads can be written at the same time.
+
+    Returns:
+        The names of the load's partitions. Only a retry goes through the whole folder to find them.
     """
     if not _LOAD_ID.fullmatch(load_id):
         raise ValueError(f"a load id may hold letters, digits, hyphens and underscores only: {load_id}")
-    levels = [*partition_by, "load_id"]
     finished = folder.glob(f"_loads/{load_id}/*/_complete")
     attempt = finished[0].removesuffix("/_complete") if finished else f"_loads/{load_id}/{uuid.uuid4().hex}"
     if not finished:
         writer = rows.selectExpr("*", f"'{load_id}' AS load_id").write.format(file_format)
-        writer.partitionBy(*levels).save(folder / attempt)
+        writer.partitionBy(*partition_by, "load_id").save(folder / attempt)
         folder.create(f"{attempt}/_complete")
-    for partition in folder.glob("/".join([attempt, *(f"{level}=*" for level in levels)])):
-        _finish_move(folder, partition, partition.removeprefix(f"{attempt}/"))
+    pattern = "/".join([*(f"{level}=*" for level in partition_by), f"load_id={load_id}"])
+    waiting = [name.removeprefix(f"{attempt}/") for name in folder.glob(f"{attempt}/{pattern}")]
+    for partition in waiting:
+        _finish_move(folder, f"{attempt}/{partition}", partition)
+    return folder.glob(pattern) if finished else waiting
 
 
 def _finish_move(folder: Folder, source: str, target: str) -> None:
