@@ -1,10 +1,12 @@
 """Working space is always on shared storage."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from wakeline.plans.scratch import materialize, scratch_path
+from wakeline.plans.scratch import materialize, scratch_path, scratch_scope
 
 
 def session_without_checkpoint_folder(master):
@@ -31,3 +33,28 @@ def test_a_local_session_gets_a_folder_of_its_own(monkeypatch, tmp_path):
     session = session_without_checkpoint_folder("local[2]")
     assert scratch_path(session, "numbers").startswith(str(tmp_path))
     session.sparkContext.setCheckpointDir.assert_called_once()
+
+
+def folder_of(stored):
+    return Path(stored.inputFiles()[0].removeprefix("file://")).parent
+
+
+def test_a_scope_removes_its_own_tables_and_hands_its_result_outwards(spark):
+    earlier, output = materialize(spark.range(1), "earlier"), scratch_path(spark, "output")
+    with scratch_scope(), ThreadPoolExecutor(1) as pool:
+        with scratch_scope():
+            step = materialize(spark.range(5), "step")
+            result = materialize(step.where("id > 1"), "result", is_result=True)
+            of_another_thread = pool.submit(materialize, step, "foreign").result()
+        assert not folder_of(step).exists()
+        result.write.parquet(output)
+    assert not folder_of(result).exists()
+    assert [rows.count() for rows in (earlier, of_another_thread, spark.read.parquet(output))] == [1, 5, 3]
+
+
+def test_a_scope_cleans_up_after_a_failure(spark):
+    with pytest.raises(KeyError), scratch_scope():
+        step = materialize(spark.range(5), "step")
+        raise KeyError
+    assert not folder_of(step).exists()
+    assert folder_of(materialize(spark.range(5), "later")).exists()

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from wakeline.cli import shared
 from wakeline.jobs import Job, all_jobs
+from wakeline.plans.scratch import scratch_scope
 
 
 def run(options: Namespace) -> None:
@@ -16,7 +17,8 @@ def run(options: Namespace) -> None:
     unknown = settings.keys() - _settings_of(job)
     if unknown:
         raise SystemExit(f"{options.job} has no setting {', '.join(sorted(unknown))}")
-    shared.present(job(shared.session_for(options), options.data_dir, **settings), options)
+    with scratch_scope():
+        shared.present(job(shared.session_for(options), options.data_dir, **settings), options)
 
 
 def run_options(parser: ArgumentParser) -> None:

@@ -9,7 +9,7 @@ from wakeline.functions.times import DAY, period_number
 from wakeline.maintenance.reconciliation import reconcile
 from wakeline.operators.changes import effective_changes, first_written
 from wakeline.operators.customers import erase_images, newest_states, rows_with_images_of, states_from_table
-from wakeline.plans.scratch import materialize
+from wakeline.plans.scratch import materialize, scratch_scope
 from wakeline.schemas import CHANGE, POSITION
 from wakeline.sources.change_table import ParquetChangeTable
 
@@ -31,8 +31,9 @@ def compact(landed: DataFrame, name: str, location: str) -> ParquetChangeTable:
     return table
 
 
+@scratch_scope()
 def erase_deleted(landed: DataFrame, name: str, location: str) -> ParquetChangeTable:
-    """Write all rows, but without the images of customers whose last change is a delete."""
+    """Write all rows, but without the images of customers whose last change is a delete. No list of them stays."""
     gone = materialize(newest_states(states_from_table(landed)).where("NOT is_live").select("customer_id"), "gone")
     table = _new_table(landed.sparkSession, name, location, {"is_erased": "boolean"})
     table.append(erase_images(landed, gone), "erased")

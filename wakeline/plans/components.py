@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from wakeline.functions.sql import named
 from wakeline.plans.groups import join_totals, with_group_totals
-from wakeline.plans.scratch import materialize
+from wakeline.plans.scratch import materialize, scratch_scope
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -38,12 +38,13 @@ def linked_groups(memberships: DataFrame, node: str, links: Sequence[str]) -> Da
     return connected_components(edges, node, "low").withColumnRenamed("node", node)
 
 
+@scratch_scope()
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Group the nodes that the edges between the columns ``left`` and ``right`` connect.
 
     Returns:
         ``node`` and ``component``, the lowest node of its group. Those lowest nodes have no row. Loops,
-        repeated edges and edges with a null end change nothing.
+        repeated edges and edges with a null end change nothing. Only this result stays in scratch space.
     """
     edges = edges.selectExpr(f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low")
     edges = materialize(edges.where("high != low"), "edges")
@@ -52,7 +53,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     while True:
         edges = materialize(_shorten_within_tasks(edges.coalesce(blocks)), "stars")
         if _only_stars(edges):
-            return edges.selectExpr("high AS node", "low AS component")
+            return materialize(edges.selectExpr("high AS node", "low AS component"), "components", is_result=True)
         edges = _small_star(_large_star(edges)).distinct()
 
 

@@ -2,9 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# This thread's open scopes, outermost first.
+_SCOPES: ContextVar[tuple[ExitStack, ...]] = ContextVar("scratch_scopes", default=())
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under ``spark.checkpoint.dir``.
@@ -22,14 +28,35 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/wakeline-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, is_result: bool = False) -> DataFrame:
     """Write the rows to shared scratch space and read them back.
 
     This computes them once, cuts their lineage in a way that survives lost executors, and tells
     the planner their true size. A join then broadcasts them only if that size is below
     ``spark.sql.autoBroadcastJoinThreshold``, and shuffles otherwise.
+
+    Args:
+        is_result: The rows outlive the innermost ``scratch_scope``, and belong to the one around it, if any.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
+    if scopes := _SCOPES.get()[: -1 if is_result else None]:
+        scopes[-1].callback(_remove, spark, path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that this thread materializes inside the block when the block ends, however it ends.
+
+    Nothing else is removed, so also no output or workspace. Write or fetch results before the block ends.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPES.reset, _SCOPES.set((*_SCOPES.get(), scope)))
+        yield
+
+
+def _remove(spark: SparkSession, own_table: str) -> None:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(own_table)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
