@@ -1,14 +1,19 @@
 """What the library asks of the Kafka and Iceberg connectors. Stand-ins record it; neither connector runs here."""
 
+import json
 from unittest.mock import MagicMock, Mock
 
-from tests.support.builders import frame
+import pytest
+
+from tests.support.builders import file_log, frame, record
 from wakeline.functions.codec import Codec
 from wakeline.operators.wire import outbox_records
 from wakeline.schemas import LOG_RECORD
 from wakeline.sources.change_table import IcebergChangeTable
 from wakeline.sources.kafka_log import KafkaLog
 from wakeline.sources.log import Subscription
+from wakeline.streaming.progress import ProgressStore, start_tracking
+from wakeline.streaming.runner import DRAIN
 
 KAFKA_ROW = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
@@ -16,6 +21,26 @@ KAFKA_ROW = (
 )
 
 
+def session_with_brokers(spark, ends):
+    """A session whose Kafka client knows the given ``{topic: [end of each partition]}``."""
+
+    def answer(method, value):
+        return Mock(**{f"{method}.return_value.get.return_value": value})
+
+    def describe(names):
+        return answer("allTopicNames", {name: Mock(partitions=ends[name].copy) for name in names})
+
+    def offsets(wanted):
+        return answer("all", {at: Mock(**{"offset.return_value": ends[at.topic()][at.partition()]}) for at in wanted})
+
+    session = Mock(sql=spark.sql)
+    kafka = session._jvm.org.apache.kafka
+    kafka.common.TopicPartition = lambda topic, partition: Mock(topic=lambda: topic, partition=lambda: partition)
+    admin = Mock(listTopics=lambda: answer("names", set(ends)), describeTopics=describe, listOffsets=offsets)
+    kafka.clients.admin.AdminClient.create.return_value = admin
+    return session
+
+
 def test_kafka_subscription_and_columns(spark):
     session = Mock()
     reader = session.readStream.format.return_value
@@ -51,11 +76,30 @@ def test_kafka_publishing_sends_keyed_values_with_the_producer_defaults(spark, m
     }
 
 
-def test_kafka_ends_come_from_the_querys_progress(spark):
-    log = KafkaLog(spark, "broker.test:9092")
-    query = Mock(lastProgress=Mock(sources=[Mock(latestOffset='{"a":{"1":7,"0":4294967296}}')]))
-    assert sorted(map(tuple, log.end_offsets(query).collect())) == [("a", 0, 2**32), ("a", 1, 7)]
-    assert log.end_offsets(Mock(lastProgress=None)).isEmpty()
+def test_kafka_ends_come_from_the_brokers(spark):
+    session = session_with_brokers(spark, {"a": [2**32, 7], "b": [1]})
+    log = KafkaLog(session, "broker.test:9092")
+    assert sorted(map(tuple, log.end_offsets(["a", "gone"]).collect())) == [("a", 0, 2**32), ("a", 1, 7)]
+    assert log.end_offsets().count() == 3
+    assert session._jvm.org.apache.kafka.clients.admin.AdminClient.create.return_value.close.call_count == 2
+
+
+def test_the_first_batch_from_kafka_reports_its_backlog(spark, tmp_path, monkeypatch):
+    log = KafkaLog(session_with_brokers(spark, {"main": [100]}), "broker.test:9092")
+    monkeypatch.setattr(log, "stream", file_log(spark, tmp_path / "log", map(record, range(3))).stream)
+    progress = ProgressStore(spark, str(tmp_path / "progress"))
+    start_tracking(log, Subscription(["main"]), progress, str(tmp_path / "checkpoint"), DRAIN).wait()
+    assert json.loads(progress.snapshots().first().commit_result_json)["totalLag"] == 97
+
+
+def test_a_partial_start_document_is_completed_for_kafka(spark):
+    session = session_with_brokers(spark, {"a": [9, 9], "b": [9], "c": [9]})
+    log = KafkaLog(session, "broker.test:9092")
+    log.stream(Subscription(["a", "b"], '{"a": {"1": 5, "7": 1}, "c": {"0": 3}}'), "unused")
+    start = session.readStream.format.return_value.options.call_args.kwargs["startingOffsets"]
+    assert json.loads(start) == {"a": {"0": -2, "1": 5}, "b": {"0": -2}}
+    with pytest.raises(ValueError, match="not earliest, latest or an offsets document"):
+        log.stream(Subscription(["a"], "newest"), "unused")
 
 
 def test_iceberg_table_is_partitioned_by_day_and_takes_each_load_once():

@@ -108,3 +108,20 @@ def test_a_repeated_delivery_adds_nothing(spark, tmp_path):
 
 def test_a_delivery_that_took_no_time_has_no_throughput():
     assert (Delivery(10, 0, 4.0).throughput, Delivery(1, 0, 0.0).throughput) == (2.5, 0.0)
+
+
+def test_published_records_stream_in_offset_order(spark, tmp_path, as_if_large):
+    log = FileLog(spark, str(tmp_path / "log"), segment_records=10, new_topic_partitions=2)
+    log.publish(outgoing(spark, 120), "load")
+    batches = drain(log, tmp_path / "checkpoint", max_records_per_batch=30)
+    for partition in (0, 1):
+        offsets = [offset for batch in batches for _, own, offset in sorted(batch) if own == partition]
+        assert offsets and offsets == list(range(len(offsets)))
+
+
+def test_readers_learn_that_records_were_restored_unsorted(spark, tmp_path):
+    log = file_log(spark, tmp_path, [record(0)])
+    assert log.is_ordered
+    log.restore(frame(spark, "log_records", [record(7), record(2)]), "more", sort=False)
+    assert not FileLog(spark, str(tmp_path)).is_ordered
+    assert column(log.end_offsets(), "end_offset") == [8]

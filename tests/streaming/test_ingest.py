@@ -103,7 +103,7 @@ def test_commits_keep_their_order_under_a_clock_that_runs_backwards(ingest, tmp_
 
 def test_an_unknown_lag_is_not_reported_as_none_at_all(ingest, monkeypatch):
     no_ends = ingest.log.end_offsets().limit(0)
-    monkeypatch.setattr(ingest.log, "end_offsets", lambda query: no_ends)
+    monkeypatch.setattr(ingest.log, "end_offsets", lambda topics: no_ends)
     stream = replace(ingest, name="watched").start()
     stream.stop()
     assert stream.query.lastProgress.name == "watched"

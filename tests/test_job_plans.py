@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.builders import column, plan_of, sample
+from tests.support.builders import column, commit, frame, plan_of, record, sample
 from tests.support.folders import read_rows, write_folder
 from tests.support.jobs import JOBS, check_result
 from wakeline.functions import codec
 from wakeline.functions.descriptors import MessageSchema, envelope_schema
 from wakeline.functions.images import with_customer
-from wakeline.operators.audit import lag_history, tracked_partitions
+from wakeline.operators.audit import arrivals_between_calls, lag_history, tracked_partitions
+from wakeline.sources.segments import SegmentFolder
 from wakeline.sources.tables import read_table
 from wakeline.streaming.progress import ProgressStore
 
@@ -27,7 +28,7 @@ RELATIONAL = (
     "latency_percentiles_approx batch_metrics late_arrivals distinct_customers_approx producer_duplicates "
     "image_field_drift state_as_of daily_state_totals field_changes transaction_summary validate_load_jobs "
     "worker_fanout rate_schedule load_summary wire_format_census flatten_changes consume_delay backlog_age "
-    "send_latency key_partition_moves"
+    "send_latency key_partition_moves pad_to_size"
 ).split()
 
 
@@ -137,3 +138,44 @@ def test_one_setting_gives_jobs_the_jvm_codec(spark, folders, monkeypatch):
     assert decode.call_args.kwargs["options"] == {"mode": "PERMISSIVE", "emit.default.values": "false"}
     for call in (decode.call_args, encode.call_args):
         assert MessageSchema(call.kwargs["binaryDescriptorSet"], call.args[1]) == envelope_schema()
+
+
+@pytest.fixture
+def log_writes(monkeypatch):
+    """The plans of the appends to file logs."""
+    plans, write = [], SegmentFolder.write
+
+    def noting(folder, draft, rows):
+        plans.append(plan_of(rows))
+        write(folder, draft, rows)
+
+    monkeypatch.setattr(SegmentFolder, "write", noting)
+    return plans
+
+
+def shuffles_of(name, plan):
+    return len(re.findall(rf"\) Exchange\nInput.*{name}#", plan))
+
+
+def test_generated_load_is_shuffled_once_and_then_encoded_once(spark, folders, log_writes):
+    JOBS["generate_cyclic"](spark, folders["awkward"])
+    (plan,) = log_writes
+    assert (shuffles_of("record_key", plan), shuffles_of("record_value", plan)) == (1, 0)
+    assert plan.count(") ArrowEvalPython") == 1
+
+
+def test_publishing_shuffles_no_existing_values(spark, folders, log_writes):
+    JOBS["log_publish"](spark, folders["awkward"])
+    assert [shuffles_of("record_value", plan) for plan in log_writes] == [0, 0]
+
+
+def test_records_that_are_no_resends_are_written_as_they_arrive(spark, folders, log_writes):
+    JOBS["stream_dedupe_resends"](spark, folders["awkward"])
+    _, *batches = log_writes
+    assert batches and not any(shuffles_of("record_value", plan) for plan in batches)
+
+
+def test_records_between_two_commit_calls_become_one_row(spark):
+    records = frame(spark, "log_records", [record(second, seconds=second) for second in range(90)])
+    commits = frame(spark, "offset_commits", [commit(1, 0, seconds=10), commit(2, 0, seconds=40)])
+    assert column(arrivals_between_calls(records, commits).sort("committed_at"), "reached") == [11, 41, 60, 90]

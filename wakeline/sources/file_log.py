@@ -1,12 +1,14 @@
 """A partitioned log kept as Parquet segments, for replays, backfills and load tests without a broker."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.sql import listed, named
 from wakeline.plans.groups import join_totals
-from wakeline.plans.ordered import Ordering, Running
+from wakeline.plans.ordered import number_chunk
+from wakeline.plans.scratch import materialize, scratch_scope
 from wakeline.schemas import LOG_RECORD, PARTITION, RECORD, ddl
 from wakeline.sources.log import Outgoing, Subscription, WritableLog
 from wakeline.sources.segments import SegmentFolder
@@ -20,10 +22,12 @@ DEFAULT_SEGMENT_RECORDS = 6_250
 # ends reads one small file and no records.
 _EXTENTS = "topic string, log_partition int, end_offset bigint, start_offset bigint, records bigint"
 
+_CHUNK = (*PARTITION, "_chunk")
+
 _PRODUCER_TIME = 0
 
-# Records that use this share of the offsets they span are evenly spread, and can be split without sampling.
-_DENSE_SHARE = 0.8
+# Marks a log with an append whose segments do not follow offset order.
+_UNORDERED = "unordered"
 
 
 class FileLog(WritableLog):
@@ -45,6 +49,11 @@ class FileLog(WritableLog):
         self.new_topic_partitions = new_topic_partitions
         self._segments = SegmentFolder(spark, path, ddl(LOG_RECORD), segment_records)
 
+    @property
+    def is_ordered(self) -> bool:
+        """False once records have been restored without sorting."""
+        return not self._segments.folder.exists(_UNORDERED)
+
     def has(self, label: str) -> bool:
         """Tell whether an append with this label has finished."""
         return bool(self._segments.appends(label))
@@ -54,45 +63,50 @@ class FileLog(WritableLog):
 
         Without ``sort`` they are copied as they lie, with no shuffle, and a stream gets them in no particular order.
         """
-        extents = (
-            records.selectExpr(*RECORD, "log_offset + 1 AS end_offset")
-            .unionByName(self.end_offsets(), allowMissingColumns=True)
-            .groupBy(*PARTITION)
-            .agg(*named(end_offset="max(end_offset)", start_offset="min(log_offset)", records="count(log_offset)"))
-        )
-        with self._segments.appending(label) as draft:
-            extents = self._store_extents(draft, extents)
-            arranged = self._arrange(records.join(extents, list(PARTITION)), *_size(extents)) if sort else records
-            self._segments.write(draft, arranged.selectExpr(*records.columns))
+        chunked = records.selectExpr("*", f"{number_chunk('log_offset')} AS _chunk")
+        chunks = _count_chunks(chunked, _first="min(log_offset)", _end="max(log_offset) + 1")
+        with scratch_scope(), self._segments.appending(label) as draft:
+            if not sort:
+                self._segments.folder.create(_UNORDERED)
+                self._store_extents(draft, self._extents_with(chunks))
+                self._segments.write(draft, records)
+                return
+            chunks = _lined_up(chunks)
+            count = _added(self._store_extents(draft, self._extents_with(chunks)))
+            dealt = self._deal(chunked, chunks, "(log_offset - _first) / (_end - _first)", count)
+            self._segments.write(draft, dealt.sortWithinPartitions(*RECORD).selectExpr(*records.columns))
 
     def publish(self, outgoing: Outgoing, label: str) -> int:
         """Append records at the ends of their topics' partitions, and return their number.
 
         Equal keys go to the same partition and null keys are spread. Publishing under a label that
         the log already has adds nothing, so a retried delivery is not doubled.
+
+        One count per chunk gives both the new ends and each chunk's first offset. The rows are then shuffled once,
+        in whole chunks, and numbered and encoded where they are written.
         """
         if self.has(label):
-            return _size(self._last_extents(label))[0]
-        assigned = self._assign_partitions(outgoing)
-        with self._segments.appending(label) as draft:
-            extents = self._store_extents(draft, self._extents_after(assigned))
-            placed = (
-                Ordering(PARTITION, outgoing.order, outgoing.chunk)
-                .scan(assigned, _earlier=Running("sum", "1", inclusive=False))
-                .join(extents, list(PARTITION))
-                .selectExpr("*", "start_offset + _earlier AS log_offset", f"{_PRODUCER_TIME} AS timestamp_type")
+            return _added(self._last_extents(label))
+        chunked = self._assign_partitions(outgoing).selectExpr("*", f"{outgoing.chunk} AS _chunk")
+        with scratch_scope(), self._segments.appending(label) as draft:
+            chunks = _lined_up(_count_chunks(chunked, _starts_topic="bool_or(_is_new)"))
+            extents = self._store_extents(draft, self._extents_after(chunks))
+            chunks, count = chunks.join(extents.select(*PARTITION, "start_offset"), list(PARTITION)), _added(extents)
+            # A chunk goes by a random point within it, or all partitions of a single chunk would meet in one task.
+            dealt = self._deal(chunked, chunks, f"pmod(xxhash64({listed(_CHUNK)}), 65536) / 65536", count)
+            place = f"row_number() OVER (PARTITION BY _task, {listed(_CHUNK)} ORDER BY {listed(outgoing.order)})"
+            placed = dealt.selectExpr(
+                "*", f"start_offset + _before + {place} - 1 AS log_offset", f"{_PRODUCER_TIME} AS timestamp_type"
             )
-            count, span = _size(extents)
-            encoded = outgoing.encode(self._arrange(placed, count, span))
             columns = [f"cast({name} AS {kind}) AS {name}" for name, kind in LOG_RECORD.items()]
-            self._segments.write(draft, encoded.selectExpr(*columns))
+            self._segments.write(draft, outgoing.encode(placed).selectExpr(*columns))
         return count
 
     def read(self, label: str = "*") -> DataFrame:
         """All records as a table, or those of the appends whose label matches a glob pattern."""
         return self._segments.read(label)
 
-    def end_offsets(self, query: StreamingQuery | None = None) -> DataFrame:
+    def end_offsets(self, topics: Sequence[str] = ()) -> DataFrame:
         """The position after the last record of every partition."""
         return self._last_extents().selectExpr(*PARTITION, "end_offset")
 
@@ -110,30 +124,32 @@ class FileLog(WritableLog):
             f"{partitions}[int(pmod({spread}, size({partitions})))] AS log_partition",
         )
 
-    def _extents_after(self, assigned: DataFrame) -> DataFrame:
+    def _extents_with(self, chunks: DataFrame) -> DataFrame:
+        return (
+            chunks.withColumnRenamed("_end", "end_offset")
+            .unionByName(self.end_offsets(), allowMissingColumns=True)
+            .groupBy(*PARTITION)
+            .agg(*named(end_offset="max(end_offset)", start_offset="min(_first)", records="coalesce(sum(_records), 0)"))
+        )
+
+    def _extents_after(self, chunks: DataFrame) -> DataFrame:
         # A new topic gets all its partitions at once, also empty ones, so that its keys never move.
-        touched = f"if(_is_new, sequence(0, {self.new_topic_partitions - 1}), array(filled))"
+        touched = f"if(_starts_topic, sequence(0, {self.new_topic_partitions - 1}), array(filled))"
+        added = "sum(if(filled = log_partition, _records, 0))"
         return (
-            assigned.groupBy("topic", "_is_new", *named(filled="log_partition"))
-            .agg(*named(added="count(*)"))
+            chunks.withColumnRenamed("log_partition", "filled")
             .selectExpr("*", f"explode({touched}) AS log_partition")
             .unionByName(self.end_offsets(), allowMissingColumns=True)
             .groupBy(*PARTITION)
-            .agg(
-                *named(start_offset="coalesce(max(end_offset), 0)", records="sum(if(filled = log_partition, added, 0))")
-            )
+            .agg(*named(start_offset="coalesce(max(end_offset), 0)", records=added))
             .selectExpr("*", "start_offset + records AS end_offset")
         )
 
-    def _arrange(self, rows: DataFrame, count: int, span: float) -> DataFrame:
+    def _deal(self, rows: DataFrame, chunks: DataFrame, within_chunk: str, count: int) -> DataFrame:
         """Deal records out by relative position, so that each batch takes a like share of every partition."""
         tasks = self._segments.tasks_for(count)
-        progress = "(double(log_offset) - start_offset) / greatest(double(end_offset) - start_offset, 1)"
-        if count >= _DENSE_SHARE * span:
-            dealt = rows.repartitionById(tasks, F.expr(f"least(int({progress} * {tasks}), {tasks - 1})"))
-        else:
-            dealt = rows.repartitionByRange(tasks, F.expr(progress), *RECORD)
-        return dealt.sortWithinPartitions(*RECORD)
+        task = f"least(int((_before + _records * ({within_chunk})) / _total * {tasks}), {tasks - 1}) AS _task"
+        return join_totals(rows, chunks, _CHUNK).selectExpr("*", task).repartitionById(tasks, F.col("_task"))
 
     def _store_extents(self, draft: str, extents: DataFrame) -> DataFrame:
         return write_table(extents, self._segments.folder / f"{draft}/extents")
@@ -143,7 +159,16 @@ class FileLog(WritableLog):
         return read_paths(self.spark, _EXTENTS, paths)
 
 
-def _size(extents: DataFrame) -> tuple[int, float]:
-    """How many records an append added, and how many offsets they span."""
-    totals = extents.selectExpr("coalesce(sum(records), 0)", "coalesce(sum(double(end_offset) - start_offset), 0)")
-    return tuple(totals.first())
+def _count_chunks(chunked: DataFrame, **measures: str) -> DataFrame:
+    return chunked.groupBy(*_CHUNK).agg(*named(_records="count(*)", **measures))
+
+
+def _lined_up(chunks: DataFrame) -> DataFrame:
+    """The chunks, stored, with how many of their partition's ``_total`` records come ``_before`` each."""
+    own = f"PARTITION BY {listed(PARTITION)}"
+    sums = named(_before=f"sum(_records) OVER ({own} ORDER BY _chunk) - _records", _total=f"sum(_records) OVER ({own})")
+    return materialize(chunks.select("*", *sums), "chunks")
+
+
+def _added(extents: DataFrame) -> int:
+    return extents.selectExpr("coalesce(sum(records), 0)").first()[0]

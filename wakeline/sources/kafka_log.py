@@ -1,18 +1,23 @@
 """The log in Kafka, through Spark's connector (``spark-sql-kafka-0-10`` must be on the classpath)."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.documents import read_offsets
 from wakeline.schemas import PARTITION
 from wakeline.sources.log import Outgoing, Subscription, WritableLog
+from wakeline.sources.subscriptions import start_offsets
 
 # Producer defaults: wait for all replicas, compress, and give a batch 20 ms to fill.
 PRODUCER_DEFAULTS = {"acks": "all", "compression.type": "lz4", "linger.ms": "20"}
 
+# How the connector spells "earliest" in a start document.
+_EARLIEST = -2
+
 
 class KafkaLog(WritableLog):
     """Topics of one Kafka cluster.
@@ -30,13 +35,13 @@ class KafkaLog(WritableLog):
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
         """The subscribed records as a stream. Offsets that have expired are skipped, not an error.
 
-        The connector refuses a start document that lacks a partition; give such a one -2 to start at its earliest.
+        As on a log in files, a partition that a start document lacks is read from its earliest offset.
         """
         topics = {"subscribe": ",".join(subscription.topics)} if subscription.topics else {"subscribePattern": ".*"}
         reader = self.spark.readStream.format("kafka").options(
             **_prefixed(self._client_settings),
             **topics,
-            startingOffsets=subscription.starting_offsets,
+            startingOffsets=self._whole_start(subscription),
             maxOffsetsPerTrigger=subscription.max_records_per_batch,
             failOnDataLoss=False,
             includeHeaders=True,
@@ -52,12 +57,10 @@ class KafkaLog(WritableLog):
             "headers",
         )
 
-    def end_offsets(self, query: StreamingQuery | None = None) -> DataFrame:
-        """The log ends that the query saw at its last finished trigger; none before the first."""
-        progress = query.lastProgress if query else None
-        document = progress.sources[0].latestOffset if progress else "{}"
-        ends = read_offsets(self.spark, document).where("is_valid")
-        return ends.selectExpr(*PARTITION, "next_offset AS end_offset")
+    def end_offsets(self, topics: Sequence[str] = ()) -> DataFrame:
+        """Where the brokers say that the topics' partitions end at this moment."""
+        ends = read_offsets(self.spark, json.dumps(self._broker_ends(topics)))
+        return ends.where("is_valid").selectExpr(*PARTITION, "next_offset AS end_offset")
 
     def publish(self, outgoing: Outgoing, label: str) -> int:
         """Send the records at least once and return their number. The brokers assign the positions.
@@ -71,6 +74,34 @@ class KafkaLog(WritableLog):
         records.write.format("kafka").options(**settings).mode("append").save()
         return outgoing.rows.count()
 
+    def _whole_start(self, subscription: Subscription) -> str:
+        """The start in the connector's terms, by which a document names all subscribed partitions and no others."""
+        start = subscription.starting_offsets
+        if start in ("earliest", "latest"):
+            return start
+        given = {(row.topic, row.log_partition): row.next_offset for row in start_offsets(self.spark, start).collect()}
+        return json.dumps(
+            {
+                topic: {partition: given.get((topic, partition), _EARLIEST) for partition in ends}
+                for topic, ends in self._broker_ends(subscription.topics).items()
+            }
+        )
+
+    def _broker_ends(self, topics: Sequence[str]) -> dict[str, dict[int, int]]:
+        """One number per partition, fetched with the Kafka client that comes with the connector."""
+        kafka, ends = self.spark._jvm.org.apache.kafka, {}
+        with closing(kafka.clients.admin.AdminClient.create(self._client_settings)) as admin:
+            names = [name for name in admin.listTopics().names().get() if not topics or name in topics]
+            latest, address = kafka.clients.admin.OffsetSpec.latest(), kafka.common.TopicPartition
+            wanted = {
+                address(name, partition): latest
+                for name, topic in admin.describeTopics(names).allTopicNames().get().items()
+                for partition in range(len(topic.partitions()))
+            }
+            for place, answer in admin.listOffsets(wanted).all().get().items():
+                ends.setdefault(place.topic(), {})[place.partition()] = answer.offset()
+        return ends
+
 
 def _prefixed(settings: Mapping[str, str]) -> dict[str, str]:
     return {f"kafka.{name}": value for name, value in settings.items()}

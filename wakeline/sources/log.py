@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 BATCH_RECORDS = 50_000
 
@@ -70,8 +69,8 @@ class Log(Protocol):
         """The records that a batch of that stream stands for, which for most logs are its rows."""
         return batch
 
-    def end_offsets(self, query: StreamingQuery | None = None) -> DataFrame:
-        """``topic``, ``log_partition`` and ``end_offset``, for at least the partitions ``query`` reads."""
+    def end_offsets(self, topics: Sequence[str] = ()) -> DataFrame:
+        """``topic``, ``log_partition`` and ``end_offset``, for at least the given topics; for all if none are given."""
 
 
 class WritableLog(Log, Protocol):

@@ -1,10 +1,10 @@
 """A Parquet table of log records, streamed where it lies."""
 
+from collections.abc import Sequence
 from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.sql import named
 from wakeline.plans.scratch import materialize
@@ -51,7 +51,7 @@ class LogDump(Log):
             records = records.where((row.file_path != file) | row.row_index.between(first_row, last_row))
         return subscribe(records, self, subscription, checkpoint)
 
-    def end_offsets(self, query: StreamingQuery | None = None) -> DataFrame:
+    def end_offsets(self, topics: Sequence[str] = ()) -> DataFrame:
         """The position after the last record of every partition, worked out once."""
         return self._ends
 

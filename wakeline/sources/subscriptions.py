@@ -28,6 +28,14 @@ def of_topics(records: DataFrame, subscription: Subscription) -> DataFrame:
     return records.where(F.col("topic").isin(list(subscription.topics))) if subscription.topics else records
 
 
+def start_offsets(spark: SparkSession, document: str) -> DataFrame:
+    """The ``next_offset`` that a start document gives each partition. An invalid document is refused."""
+    offsets = read_offsets(spark, document)
+    if not offsets.where("NOT is_valid").isEmpty():
+        raise ValueError(f"not earliest, latest or an offsets document: {document}")
+    return offsets
+
+
 def fix_start(spark: SparkSession, log: Log, starting_offsets: str, checkpoint: Folder) -> str | None:
     """The start as a document, if not the earliest. A new checkpoint stores it, whatever a restart may ask for."""
     is_new = not checkpoint.exists("metadata") and not checkpoint.exists("start")
@@ -35,8 +43,8 @@ def fix_start(spark: SparkSession, log: Log, starting_offsets: str, checkpoint:
         document = starting_offsets
         if starting_offsets == "latest":
             document = offsets_documents(log.end_offsets(), [], "end_offset").first().offsets_json
-        elif not read_offsets(spark, document).where("NOT is_valid").isEmpty():
-            raise ValueError(f"not earliest, latest or an offsets document: {starting_offsets}")
+        else:
+            start_offsets(spark, document)
         with checkpoint.publishing("start") as draft:
             checkpoint.write_bytes(f"{draft}/offsets.json", document.encode())
     return checkpoint.read_bytes("start/offsets.json").decode() if checkpoint.exists("start") else None

@@ -59,6 +59,6 @@ class Ingest:
                 return
             self.table.append(stamp_write_time(land(records, self.decoding), self.clock()), batch.label)
             if self.progress:
-                self.progress.record(records, self.log, batch, self.clock())
+                self.progress.record(records, self.log, self.subscription.topics, batch, self.clock())
             if self.metrics:
                 self.metrics.record(records, batch, time.monotonic() - began)

@@ -6,6 +6,7 @@ None of this is read back by the stream, which restarts from its checkpoint alon
 import logging
 import threading
 import uuid
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,7 @@ class ProgressStore:
         self._commits.create()
         self._snapshots.create()
 
-    def record(self, records: DataFrame, log: Log, batch: Batch, at: datetime) -> None:
+    def record(self, records: DataFrame, log: Log, topics: Sequence[str], batch: Batch, at: datetime) -> None:
         """Commit a batch's next offsets, store a snapshot of them and their lag behind the log, and log both.
 
         Commits are ordered by stream, batch and partition, never by the clock. On a log that comes out of order, they
@@ -63,7 +64,7 @@ class ProgressStore:
         append_once(commits, self._commits, batch.label)
 
         stored = self.spark.read.schema(_COMMIT).parquet(self._commits / f"load_id={batch.label}")
-        with_ends = stored.join(log.end_offsets(batch.query), list(PARTITION), "left")
+        with_ends = stored.join(log.end_offsets(topics), list(PARTITION), "left")
         file_name = f"{epoch_micros(at) // 1000}-{uuid.uuid4().hex}.json"
         snapshot = snapshots_of(with_ends).selectExpr(f"'{file_name}' AS file_name", "*")
         append_snapshots(snapshot, self._snapshots.path, batch.label)
@@ -108,6 +109,6 @@ def start_tracking(
     def handle(rows: DataFrame, batch: Batch) -> None:
         records = log.records_of(rows, subscription, checkpoint)
         if not records.isEmpty():
-            progress.record(records, log, batch, utc_now())
+            progress.record(records, log, subscription.topics, batch, utc_now())
 
     return BatchStream(log.stream(subscription, checkpoint), checkpoint, handle, trigger_seconds)

@@ -59,7 +59,10 @@ def start_dropping_resends(
     trigger_seconds: float | None = TRIGGER_SECONDS,
     retention_seconds: int = RETENTION_SECONDS,
 ) -> BatchStream:
-    """Copy a stream, which has each partition in offset order, to another log without its re-sends."""
+    """Copy a stream, which has each partition in offset order, to another log without its re-sends.
+
+    The kept records are written as they arrive, so the output has offset order between batches but not within one.
+    """
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with cached(fingerprints(rows)) as prints:
@@ -68,7 +71,7 @@ def start_dropping_resends(
                 with cached(resent_positions(prints, seen.read_uncombined(), retention_seconds)) as resent:
                     # Once computed, their size is known, and the join broadcasts them if they are few.
                     evaluate(resent)
-                    output.restore(rows.join(resent, list(RECORD), "anti"), batch.label)
+                    output.restore(rows.join(resent, list(RECORD), "anti"), batch.label, sort=False)
             seen.merge(prints.drop("log_offset"), batch.label)
 
     return BatchStream(records, checkpoint, handle, trigger_seconds)
