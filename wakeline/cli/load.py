@@ -25,7 +25,8 @@ def cyclic(options: Namespace) -> None:
     generator = Generator(options.seed, shared.codec_for(spark, options), cyclic_source=source)
     log, runs = shared.log_for(spark, options), spark.createDataFrame([run], ddl(LOAD_RUN))
     if options.live:
-        print(LiveLoad(log, scratch_path(spark, "live-load"), runs=runs, generator=generator).wait())
+        checkpoint = scratch_path(spark, "live-load")
+        print(LiveLoad(log, checkpoint, runs=runs, generator=generator, keep_going=options.keep_going).wait())
     else:
         print(generator.publish_runs(log, runs, uuid.uuid4().hex))
 
@@ -57,7 +58,8 @@ def sequential(options: Namespace) -> None:
     generator = Generator(options.seed, shared.codec_for(spark, options), schema_id=options.schema_id)
     log = shared.log_for(spark, options, job.first().bootstrap_servers)
     if options.live:
-        print(LiveLoad(log, scratch_path(spark, "live-load"), job_workers(job), generator=generator).wait())
+        checkpoint = scratch_path(spark, "live-load")
+        print(LiveLoad(log, checkpoint, job_workers(job), generator=generator, keep_going=options.keep_going).wait())
     else:
         print(generator.publish_workers(log, job_workers(job), uuid.uuid4().hex))
 
@@ -73,3 +75,4 @@ def sequential_options(parser: ArgumentParser) -> None:
 def _load_options(parser: ArgumentParser) -> None:
     parser.add_argument("--seed", type=int, default=0, help="decides the random values")
     parser.add_argument("--live", action="store_true", help="send in real time instead of all at once")
+    parser.add_argument("--keep-going", action="store_true", help="with --live, count failed sends and go on")
