@@ -14,7 +14,7 @@ from wakeline.llm.near_duplicates import drop_near_duplicates
 from wakeline.llm.prefix_bpe import Tokenizer
 from wakeline.llm.secret_scan import RandomnessModel, bootstrap_samples, redact_secrets
 from wakeline.llm.toxicity import ToxicityModel
-from wakeline.plans.scratch import materialize
+from wakeline.plans.scratch import materialize, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, storing each one's result, and return the plan of batches."""
+    """Take the folder's documents through all stages, storing each one's result, and return the plan of batches.
+
+    The masked documents, to which the plan refers, stay in scratch space with it. The results of the stages before
+    them still hold secrets, and are removed.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *cleaning, (packing, pack) = STAGES
+    with scratch_scope():
+        for number, (name, stage) in enumerate(cleaning, 1):
+            docs = materialize(stage(spark, docs, sf_dir), name, is_result=number == len(cleaning))
+    with scratch_scope():
+        return materialize(pack(spark, docs, sf_dir), packing, is_result=True)
