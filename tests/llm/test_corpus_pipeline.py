@@ -1,6 +1,7 @@
 """The insult and the token here are made up for the tests."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -52,3 +53,13 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark, tmp_path, texts, toke
 def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
     batches = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
     assert "batch_id" in batches.columns and batches.isEmpty()
+
+
+def test_a_run_leaves_only_the_masked_documents_and_their_plan(spark, tmp_path, texts):
+    folder = write_corpus(spark, tmp_path, [(1, texts[253]), (2, f"{texts[253]} again"), (3, texts[1])], [])
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*"))
+    assert tuples(corpus_pipeline.run(spark, folder), "doc_id") == [(1,), (3,)]
+    plan, masked = sorted(set(scratch.glob("*/*")) - before)
+    assert plan.name.startswith("packing-")
+    assert tuples(spark.read.parquet(str(masked)).where("contains(text, '[SECRET]')"), "doc_id") == [(1,)]

@@ -28,7 +28,7 @@ from wakeline.llm.superminhash import band_rows_for, shingle_sets, sketch
 from wakeline.llm.texts import bounds_of, ranges, segment_sums, slices, sound_text
 from wakeline.plans.components import connected_components
 from wakeline.plans.groups import first_per_group, join_totals, with_group_totals
-from wakeline.plans.scratch import materialize
+from wakeline.plans.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -52,11 +52,13 @@ class Nearness:
             raise ValueError("shingles and blocks need a positive size, and the threshold must lie in (0, 1]")
 
 
+@scratch_scope()
 def duplicate_groups(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """Put every document into its group of near duplicates, which chains of links connect.
 
     A null text, a text without words and a row without ``doc_id`` are linked with nothing. Rows that share a ``doc_id``
-    are one document, linked through any of its texts, and each gets a row. Other columns are ignored.
+    are one document, linked through any of its texts, and each gets a row. Other columns are ignored. The result is
+    stored; the signatures and the copies of the candidates' texts are removed.
 
     Returns:
         ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id) and ``kept`` (the document has that id).
@@ -72,9 +74,10 @@ def duplicate_groups(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFr
         distinct_sets.selectExpr("digest", "doc_id AS other"), "digest"
     )
     links = copies.drop("digest").union(_links_between_sets(docs, distinct_sets, nearness))
-    return _with_components(sketches.select("doc_id", "n_shingles"), links).selectExpr(
+    groups = _with_components(sketches.select("doc_id", "n_shingles"), links).selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
     )
+    return materialize(groups, "groups", is_result=True)
 
 
 def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:

@@ -34,7 +34,7 @@ from wakeline.llm.texts import (
     sound_text,
 )
 from wakeline.plans.groups import first_per_group, join_totals
-from wakeline.plans.scratch import materialize
+from wakeline.plans.scratch import materialize, scratch_scope
 
 _CLASSES = ["toxic", "ordinary"]
 
@@ -77,11 +77,13 @@ class ToxicityModel:
     intercept: float = -np.inf
 
     @classmethod
+    @scratch_scope()
     def fit(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> "ToxicityModel":
         """Learn from the whole texts of the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
         Labels with a null are ignored. A ``doc_id`` with both labels is toxic, and one with several texts counts once,
-        by the first of them. Without examples of both classes nothing can be learnt, and every score is 0.
+        by the first of them. Without examples of both classes nothing can be learnt, and every score is 0. No copy of
+        the examples outlives the training.
         """
         labels = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
         labels = materialize(labels.groupBy("doc_id").agg(*named(is_toxic="max(toxic) = 1")), "labels")
