@@ -1,6 +1,10 @@
 """What jobs store beside the rows that they return."""
 
 import json
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 
 from tests.support.compare import rows_of, without
 from tests.support.folders import read_rows
@@ -42,3 +46,21 @@ def test_the_restart_documents_hold_the_restart_positions(spark, folders, tmp_pa
         for partition, offset in offsets.items()
     }
     assert stored and stored == {(p.consumer_group, p.topic, p.log_partition, p.restart_offset) for p in positions}
+
+
+@pytest.mark.parametrize(
+    ("name", "fewest_batches"),
+    [
+        ("stream_current_state", 2),
+        ("stream_change_bursts", 2),
+        ("stream_partition_lag", 2),
+        ("stream_window_counts", 1),
+    ],
+)
+def test_a_live_table_is_fed_without_a_copy_of_the_values(spark, folders, name, fewest_batches):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*"))
+    JOBS[name](spark, folders["awkward"])
+    (workspace,) = (folder for folder in set(scratch.glob("*/*")) - before if (folder / "checkpoint").exists())
+    assert len(list(workspace.glob("checkpoint/commits/[0-9]*"))) >= fewest_batches
+    assert not any("record_value" in pq.read_schema(file).names for file in workspace.rglob("*.parquet"))

@@ -16,7 +16,7 @@ from wakeline.streaming.replica import customer_table, start_replica
 from wakeline.streaming.resends import seen_table, start_dropping_resends
 
 
-def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_state(spark: SparkSession, data_dir: str, cap: int = REPLAY_RECORDS) -> DataFrame:
     """Replicate the customer table from the log by upserts and deletes, and return the customers who exist.
 
     The change that is last in source order wins whenever it arrives, so a late one can neither overwrite a newer
@@ -24,8 +24,8 @@ def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "replica")
     customers = customer_table(spark, work / "customers")
-    records = work.unordered_stream(data_dir, "log_records")
-    run_with_restart(partial(start_replica, records, customers, work.checkpoint))
+    batches, records_of = work.replayed_log(data_dir, cap)
+    run_with_restart(partial(start_replica, batches, customers, work.checkpoint, records_of=records_of))
     return live_customers(customers.read()).drop("email", "credit_limit")
 
 
@@ -53,7 +53,7 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "window-counts")
     counts = window_counts_table(spark, work / "counts")
-    records = work.unordered_stream(data_dir, "log_records")
+    records = work.file_stream(data_dir, "log_records")
     run_with_restart(partial(start_window_counts, records, counts, work.checkpoint))
     return counts.read()
 
@@ -66,8 +66,8 @@ def stream_partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "live-lag")
     lags = lag_table(spark, work / "lags")
-    commits = work.unordered_stream(data_dir, "offset_commits")
-    records = work.unordered_stream(data_dir, "log_records", RECORD)
+    commits = work.divided_stream(data_dir, "offset_commits")
+    records = work.divided_stream(data_dir, "log_records", RECORD)
     run_with_restart(partial(start_lag_table, records, commits, lags, work.checkpoint))
     return lags.read()
 
@@ -85,7 +85,7 @@ def stream_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def stream_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_bursts(spark: SparkSession, data_dir: str, cap: int = REPLAY_RECORDS) -> DataFrame:
     """Find keys with three or more records that each came less than a minute after the one before.
 
     Such bursts point to update loops or bulk jobs. One row per burst, over all partitions of the key's topic,
@@ -93,6 +93,6 @@ def stream_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "bursts")
     activity = key_activity_table(spark, work / "activity")
-    records = work.unordered_stream(data_dir, "log_records")
-    run_with_restart(partial(start_key_activity, records, activity, work.checkpoint))
+    batches, records_of = work.replayed_log(data_dir, cap)
+    run_with_restart(partial(start_key_activity, batches, activity, work.checkpoint, records_of=records_of))
     return bursts(activity.read())

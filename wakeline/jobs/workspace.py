@@ -4,6 +4,7 @@ import logging
 import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from wakeline.sources.log_dump import LogDump
 from wakeline.sources.segments import SegmentFolder, batch_cap, segment_size
 from wakeline.sources.tables import read_table, stream_files, table_path
 from wakeline.streaming.runner import DRAIN, TRIGGER_SECONDS, BatchStream
+from wakeline.streaming.sinks import Step
 
 # A failed batch is done again from its start, so a replay takes only some minutes of a cluster's work at a time.
 REPLAY_RECORDS = 100_000_000
@@ -71,22 +73,28 @@ class Workspace:
         segments.append(rows, order, count)
         return segments.stream(cap)
 
-    def unordered_stream(self, data_dir: str, name: str, columns: Iterable[str] = ("*",)) -> DataFrame:
-        """A table as a stream of two batches or more, for jobs that take its rows in any order."""
-        path, files_per_batch = self._divisible_table(data_dir, name, columns)
-        return stream_files(self.spark, path, ddl(TABLES[name]), files_per_batch).selectExpr(*columns)
-
-    def _divisible_table(self, data_dir: str, name: str, columns: Iterable[str] = ("*",)) -> tuple[str, int]:
-        """A path with a table's rows, and how many of its files to take at a time to get two batches or more.
-
-        A table of several files is used where it lies. A single file is split up first, without a shuffle.
-        """
-        path, rows = table_path(data_dir, name), read_table(self.spark, data_dir, name).selectExpr(*columns)
-        if len(rows.inputFiles()) == 1:
-            path, file_rows = self / name, segment_size(self.spark, batch_cap(rows.count(), batches=2))
-            rows.write.option("maxRecordsPerFile", file_rows).parquet(path)
-            rows = self.spark.read.schema(rows.schema).parquet(path)
-        return path, max(1, min(math.ceil(len(rows.inputFiles()) / 2), _BATCH_FILES_PER_CORE * self._cores))
+    def replayed_log(self, data_dir: str, cap: int) -> tuple[DataFrame, Step]:
+        """The data folder's log where it lies, in two batches or more: a stream, and how to read a batch's records."""
+        log, subscription = self.unordered_log(data_dir, restartable_cap(self.spark, data_dir, cap))
+        records_of = partial(log.records_of, subscription=subscription, checkpoint=self.checkpoint)
+        return log.stream(subscription, self.checkpoint), records_of
+
+    def file_stream(self, data_dir: str, name: str) -> DataFrame:
+        """A table where it lies as a stream of whole files, which can feed a stateful aggregation."""
+        return self._stream_files(table_path(data_dir, name), ddl(TABLES[name]))
+
+    def divided_stream(self, data_dir: str, name: str, columns: Iterable[str] = ("*",)) -> DataFrame:
+        """The same in two batches or more, for which the ``columns`` of a single file have to be written as several."""
+        rows = read_table(self.spark, data_dir, name).selectExpr(*columns)
+        if len(rows.inputFiles()) != 1:
+            return self.file_stream(data_dir, name).selectExpr(*columns)
+        file_rows = segment_size(self.spark, batch_cap(rows.count(), batches=2))
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(self / name)
+        return self._stream_files(self / name, ddl(dict(rows.dtypes)))
+
+    def _stream_files(self, path: str, schema: str) -> DataFrame:
+        half = math.ceil(len(self.spark.read.schema(schema).parquet(path).inputFiles()) / 2)
+        return stream_files(self.spark, path, schema, max(1, min(half, _BATCH_FILES_PER_CORE * self._cores)))
 
 
 def restartable_cap(spark: SparkSession, data_dir: str, cap: int) -> int:

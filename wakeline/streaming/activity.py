@@ -13,7 +13,7 @@ from wakeline.schemas import ddl
 from wakeline.session import few_state_partitions
 from wakeline.sources.merged_table import MergedTable
 from wakeline.streaming.runner import TRIGGER_SECONDS, BatchStream
-from wakeline.streaming.sinks import merging_into
+from wakeline.streaming.sinks import Step, merging_into, unchanged
 
 _WINDOW = {"window_start": "timestamp", "source_table": "string"}
 _WINDOW_MEASURES = {
@@ -69,11 +69,12 @@ def start_key_activity(
     checkpoint: str,
     trigger_seconds: float | None = TRIGGER_SECONDS,
     pause_seconds: int = BURST_PAUSE_SECONDS,
+    records_of: Step = unchanged,
 ) -> BatchStream:
-    """Add each batch to a ``key_activity_table``.
+    """Add each batch, or the records that ``records_of`` reads for it, to a ``key_activity_table``.
 
     Session windows without a watermark would keep and emit every burst ever seen on each trigger. Activity
     simply adds up, so a batch costs only its own size, and a late record still joins two bursts into one.
     """
-    periods = key_activity(records, pause_seconds)
-    return BatchStream(periods, checkpoint, merging_into(activity), trigger_seconds)
+    handle = merging_into(activity, lambda rows: key_activity(records_of(rows), pause_seconds))
+    return BatchStream(records, checkpoint, handle, trigger_seconds)

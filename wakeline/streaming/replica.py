@@ -7,7 +7,7 @@ from wakeline.operators.landing import Decoding
 from wakeline.schemas import ddl
 from wakeline.sources.merged_table import MergedTable
 from wakeline.streaming.runner import TRIGGER_SECONDS, BatchStream
-from wakeline.streaming.sinks import merging_into
+from wakeline.streaming.sinks import Step, merging_into, unchanged
 
 
 def customer_table(spark: SparkSession, path: str) -> MergedTable:
@@ -24,7 +24,12 @@ def start_replica(
     checkpoint: str,
     trigger_seconds: float | None = TRIGGER_SECONDS,
     decoding: Decoding | None = None,
+    records_of: Step = unchanged,
 ) -> BatchStream:
-    """Apply the upserts and deletes in a stream of log records to a ``customer_table``."""
-    states = states_from_log(records, decoding)
-    return BatchStream(states, checkpoint, merging_into(customers), trigger_seconds)
+    """Apply the upserts and deletes in a stream of log records to a ``customer_table``.
+
+    For a stream that carries only the addresses of its records, ``records_of`` reads those of a batch.
+    """
+    decoding = decoding or Decoding()
+    handle = merging_into(customers, lambda rows: states_from_log(records_of(rows), decoding))
+    return BatchStream(records, checkpoint, handle, trigger_seconds)

@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame
 from wakeline.sources.merged_table import MergedTable
 from wakeline.streaming.runner import Batch
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The step that does nothing."""
+    return rows
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -23,13 +30,13 @@ def evaluate(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def merging_into(table: MergedTable) -> Callable[[DataFrame, Batch], None]:
-    """A handler that merges each batch into the table exactly once."""
+def merging_into(table: MergedTable, prepare: Step = unchanged) -> Callable[[DataFrame, Batch], None]:
+    """A handler that merges what ``prepare`` makes of each batch into the table exactly once."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         if table.has(batch.label):
             evaluate(rows)
         else:
-            table.merge(rows, batch.label)
+            table.merge(prepare(rows), batch.label)
 
     return handle
