@@ -4,6 +4,7 @@ import pytest
 
 from tests.support.builders import column, file_log, frame, record
 from wakeline.sources.file_log import FileLog
+from wakeline.sources.files import Folder
 from wakeline.sources.log import Delivery, Outgoing, Subscription, deliver
 from wakeline.streaming.runner import DRAIN, BatchStream
 
@@ -125,3 +126,10 @@ def test_readers_learn_that_records_were_restored_unsorted(spark, tmp_path):
     log.restore(frame(spark, "log_records", [record(7), record(2)]), "more", sort=False)
     assert not FileLog(spark, str(tmp_path)).is_ordered
     assert column(log.end_offsets(), "end_offset") == [8]
+
+
+def test_storage_that_ignores_file_times_is_refused_before_anything_is_published(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "set_modified_millis", lambda folder, name, millis: None)
+    with pytest.raises(OSError, match="cannot keep rows in order"):
+        file_log(spark, tmp_path, [record(0), record(1)], segment_records=1)
+    assert FileLog(spark, str(tmp_path)).read().isEmpty()

@@ -9,6 +9,7 @@ import math
 import re
 import time
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ _MAX_TASK_WAVES = 8
 SMALL_SEGMENT_ROWS = 4_000
 LARGE_SEGMENT_ROWS = 250_000
 
+# Setting a file's time is one round trip to the file system, so several are kept under way.
+_STAMPING_THREADS = 16
+
 _SIZE_MARK = "segment-rows-"
 _FILE_NUMBERS = re.compile(r"/part-(\d+)-.*[-.]c(\d+)\.")
 
@@ -77,9 +81,7 @@ class SegmentFolder:
             yield draft
             stamp = max(int(time.time() * 1000), self.folder.modified_millis(earlier[-1]) if earlier else 0)
             files = self.folder.glob(f"{draft}/segments/part-*")
-            for name in [*sorted(files, key=_write_order), draft]:
-                stamp += 1
-                self.folder.set_modified_millis(name, stamp)
+            self._stamp([*sorted(files, key=_write_order), draft], after=stamp)
 
     def tasks_for(self, row_count: int) -> int:
         """How many tasks should write so many rows: one per segment, within what the cluster has use for."""
@@ -102,6 +104,14 @@ class SegmentFolder:
         reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", max_rows // self.segment_rows)
         return reader.parquet(self.folder / "append-*/segments")
 
+    def _stamp(self, names: Sequence[str], after: int) -> None:
+        """Give the files rising times. Object stores ignore that silently, and would stream them out of order."""
+        stamps = range(after + 1, after + 1 + len(names))
+        with ThreadPoolExecutor(_STAMPING_THREADS) as pool:
+            list(pool.map(self.folder.set_modified_millis, names, stamps))
+        if any(self.folder.modified_millis(names[end]) != stamps[end] for end in (0, -1)):
+            raise OSError(f"{self.folder.path} cannot keep rows in order: its file times cannot be set exactly")
+
 
 def _write_order(name: str) -> tuple[int, ...]:
     """Task number and file counter in the name that Spark gave an output file."""
