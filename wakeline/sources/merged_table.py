@@ -52,7 +52,7 @@ class MergedTable:
 
     def has(self, label: str) -> bool:
         """Tell whether a merge or replacement with this label has finished."""
-        return any(version.label == label for version in self._versions())
+        return _has(self._versions(), label)
 
     def merge(self, rows: DataFrame, label: str, is_combined: bool = False) -> None:
         """Upsert the rows, unless that has been done under this label already.
@@ -60,12 +60,13 @@ class MergedTable:
         Args:
             is_combined: The rows are already one per key, which saves a shuffle.
         """
-        if self.has(label):
+        versions = self._versions()
+        if _has(versions, label):
             return
-        number, span = self._next_number(), 1
+        number, span = _next_number(versions), 1
         while (number + 1) % (span * self.fan_in) == 0:
             span *= self.fan_in
-        folded = [version for version in self._live_versions() if version.number > number - span]
+        folded = [version for version in _live(versions) if version.number > number - span]
         if folded:
             self._write(self.combine(self._read(folded).unionByName(rows)), _Version(number, folded[0].since, label))
         else:
@@ -73,21 +74,23 @@ class MergedTable:
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make the rows the table's whole content, unless that has been done under this label already."""
-        if not self.has(label):
-            self._write(rows, _Version(self._next_number(), 0, label))
+        versions = self._versions()
+        if not _has(versions, label):
+            self._write(rows, _Version(_next_number(versions), 0, label))
 
     def read(self) -> DataFrame:
         """The table as it is now; later merges do not change the result."""
-        versions = self._live_versions()
+        versions = _live(self._versions())
         return self.combine(self._read(versions)) if len(versions) > 1 else self._read(versions)
 
     def read_uncombined(self) -> DataFrame:
         """The stored rows, possibly several per key, for readers that filter before they combine."""
-        return self._read(self._live_versions())
+        return self._read(_live(self._versions()))
 
     def superseded(self) -> list[str]:
         """Paths of the versions that new readers no longer open, which may be expired."""
-        versions, live = self._versions(), self._live_versions()
+        versions = self._versions()
+        live = _live(versions)
         return [self.folder / version.name for version in versions if version not in live]
 
     def _read(self, versions: list[_Version]) -> DataFrame:
@@ -101,16 +104,6 @@ class MergedTable:
         parts = (name.split("-", 2) for name in self.folder.glob("[0-9]*"))
         return [_Version(int(number), int(since), label) for number, since, label in parts]
 
-    def _next_number(self) -> int:
-        return max((version.number + 1 for version in self._versions()), default=0)
-
-    def _live_versions(self) -> list[_Version]:
-        live: list[_Version] = []
-        for version in reversed(self._versions()):
-            if not live or version.number < live[0].since:
-                live.insert(0, version)
-        return live
-
 
 class PeriodTable:
     """A table whose rows are replaced by whole periods, that is by the value of one column."""
@@ -130,3 +123,19 @@ class PeriodTable:
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         return with_group_totals(stored, [self.period], last="max(stored_at)").where("stored_at = last").drop("last")
+
+
+def _has(versions: list[_Version], label: str) -> bool:
+    return any(version.label == label for version in versions)
+
+
+def _next_number(versions: list[_Version]) -> int:
+    return versions[-1].number + 1 if versions else 0
+
+
+def _live(versions: list[_Version]) -> list[_Version]:
+    live: list[_Version] = []
+    for version in reversed(versions):
+        if not live or version.number < live[0].since:
+            live.insert(0, version)
+    return live
