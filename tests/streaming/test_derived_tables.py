@@ -85,6 +85,14 @@ def test_resends_are_remembered_for_the_retention(spark, feed, tmp_path):
     assert sorted(column(output.read(), "log_offset")) == [0, 1, 3, 5, 6, 7, 8]
 
 
+def test_remembered_digests_are_stored_in_the_order_of_their_times(spark, feed):
+    seen = resends.seen_table(spark, feed.table)
+    records = frame(spark, "log_records", [record(n, bytes([n]), seconds=n * 37 % 101) for n in range(100)])
+    seen.merge(resends.fingerprints(records).drop("log_offset"), "first")
+    times = [column(spark.read.parquet(file), "micros") for file in seen.read().inputFiles()]
+    assert sum(map(len, times)) == 100 and times == [sorted(own) for own in times]
+
+
 def test_lag_moves_when_either_stream_does(spark, feed):
     lags = lag.lag_table(spark, feed.table)
     start = partial(lag.start_lag_table, feed.stream(), feed.stream("offset_commits"), lags)

@@ -21,9 +21,12 @@ _CONTENT = (*PARTITION, "content")
 
 
 def seen_table(spark: SparkSession, path: str) -> MergedTable:
-    """The latest log time, in microseconds, at which each partition carried each key and value."""
+    """The latest log time, in microseconds, at which each partition carried each key and value.
+
+    Its files are sorted by that time, so a batch skips the row groups and pages that are older than the retention.
+    """
     schema = "topic string, log_partition int, content binary, micros bigint"
-    return MergedTable(spark, path, schema, _latest)
+    return MergedTable(spark, path, schema, lambda seen: _latest(seen).sortWithinPartitions("micros"))
 
 
 def fingerprints(records: DataFrame) -> DataFrame:
