@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from wakeline.cli import jobs, load, streams, upkeep
 
@@ -19,23 +19,25 @@ COMMANDS = {
     "cyclic-load": (load.cyclic, load.cyclic_options),
     "sequential-load": (load.sequential, load.sequential_options),
     "run": (jobs.run, jobs.run_options),
-    "jobs": (jobs.list_jobs, lambda parser: None),
+    "jobs": (jobs.list_jobs, jobs.list_options),
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command in the active Spark session, or in a new one."""
-    options = build_parser().parse_args(arguments)
+    options = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wakeline").setLevel(logging.INFO)
     options.command(options)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    program: str = "wakeline", description: str = __doc__, offered: Mapping[str, tuple[Callable, Callable]] = COMMANDS
+) -> argparse.ArgumentParser:
     """The commands with their settings and defaults."""
-    parser = argparse.ArgumentParser(prog="wakeline", description=__doc__)
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (command, add_options) in COMMANDS.items():
+    for name, (command, add_options) in offered.items():
         subparser = commands.add_parser(
             name,
             help=command.__doc__,

@@ -3,6 +3,7 @@
 import inspect
 import json
 from argparse import ArgumentParser, Namespace
+from collections.abc import Mapping
 from contextlib import suppress
 from datetime import datetime
 
@@ -13,7 +14,7 @@ from wakeline.plans.scratch import scratch_scope
 
 def run(options: Namespace) -> None:
     """Run a ready-made job over a data folder."""
-    job, settings = all_jobs()[options.job], dict(options.set)
+    job, settings = options.jobs[options.job], dict(options.set)
     unknown = settings.keys() - _settings_of(job)
     if unknown:
         raise SystemExit(f"{options.job} has no setting {', '.join(sorted(unknown))}")
@@ -21,10 +22,11 @@ def run(options: Namespace) -> None:
         shared.present(job(shared.session_for(options), options.data_dir, **settings), options)
 
 
-def run_options(parser: ArgumentParser) -> None:
+def run_options(parser: ArgumentParser, jobs: Mapping[str, Job] | None = None) -> None:
     """Declare the options of ``run``."""
+    list_options(parser, jobs)
     add = parser.add_argument
-    add("job", choices=all_jobs(), metavar="job", help="a name that the command `jobs` lists")
+    add("job", choices=parser.get_default("jobs"), metavar="job", help="a name that the command `jobs` lists")
     add("data_dir", help="folder with the Parquet tables")
     add("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="job setting; repeatable")
     shared.output_options(parser)
@@ -32,11 +34,16 @@ def run_options(parser: ArgumentParser) -> None:
 
 def list_jobs(options: Namespace) -> None:
     """List the ready-made jobs and their settings."""
-    for name, job in all_jobs().items():
+    for name, job in options.jobs.items():
         settings = "".join(f" [{setting}]" for setting in _settings_of(job))
         print(f"{name}{settings}\n    {inspect.getdoc(job).splitlines()[0]}")
 
 
+def list_options(parser: ArgumentParser, jobs: Mapping[str, Job] | None = None) -> None:
+    """Say which jobs a command offers: the given ones, or else the change-data jobs."""
+    parser.set_defaults(jobs=jobs or all_jobs())
+
+
 def _settings_of(job: Job) -> list[str]:
     return list(inspect.signature(job).parameters)[2:]
 

@@ -8,6 +8,7 @@ Those with a setting ``path`` write to that folder instead.
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,11 @@ AREAS = (
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name: the public functions of the area packages."""
-    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return jobs_of(*(importlib.import_module(f"{__name__}.{area}") for area in AREAS))
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
     return {
         name: member
         for module in modules
