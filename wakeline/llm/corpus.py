@@ -1,5 +1,6 @@
-"""Reading a corpus, and picking and numbering its rows without moving their texts."""
+"""Reading a corpus, storing its models, and picking and numbering its rows without moving their texts."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.functions.sql import listed
 from wakeline.plans.ordered import Ordering, Running
 from wakeline.plans.scratch import materialize
+from wakeline.sources.files import Folder
 from wakeline.sources.tables import table_path
 
 # The most ids that are sent to every executor: 32 MB of them.
@@ -15,12 +17,26 @@ BROADCAST_IDS = 4_000_000
 # Numbering cuts each group into 2 ** 12 chunks.
 _CHUNK_BITS = 12
 
+_MODEL_FILE = "model.json"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of a data folder's tables ``documents``, ``labels``, ``embeddings`` and ``pages``, with all its columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def save_model(spark: SparkSession, path: str, parameters: dict) -> None:
+    """Publish a model's parameters in a folder, in one step. This fails if the folder has a model already."""
+    folder = Folder(spark, path)
+    with folder.publishing(_MODEL_FILE) as draft:
+        folder.write_bytes(draft, json.dumps(parameters).encode())
+
+
+def load_model(spark: SparkSession, path: str) -> dict:
+    """The parameters that ``save_model`` stored."""
+    return json.loads(Folder(spark, path).read_bytes(_MODEL_FILE))
+
+
 def id_list(rows: DataFrame) -> DataFrame:
     """The rows' ``doc_id``, stored, for a semi or anti join with documents.
 

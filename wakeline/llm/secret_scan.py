@@ -13,9 +13,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.llm.corpus import load_model, save_model
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -76,6 +78,15 @@ class RandomnessModel:
             return cls((0.0,) * _STATES**2)
         return cls(tuple(math.log(p / q) for p, q in zip(_smoothed(counts[True]), _smoothed(counts[False]))))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "RandomnessModel":
+        """The model that was saved in a folder."""
+        return cls(tuple(load_model(spark, path)["log_ratios"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a folder that has none yet. It holds no sample, only figures per pair of characters."""
+        save_model(spark, path, {"log_ratios": self.log_ratios})
+
     def score(self, token: Column) -> Column:
         """The token's log-likelihood ratio per transition, in nats. Above 0, random is the likelier origin."""
         table = F.split(F.lit(",".join(f"{ratio:.5f}" for ratio in self.log_ratios)), ",").cast("array<double>")

@@ -17,11 +17,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.sql import named
-from wakeline.llm.corpus import id_list
+from wakeline.llm.corpus import id_list, load_model, save_model
 from wakeline.llm.texts import (
     GOLDEN,
     LETTERS_ONLY,
@@ -99,6 +99,23 @@ class ToxicityModel:
         toxic_share = labels.selectExpr("avg(int(is_toxic))").first()[0]
         return cls(raw.tables, *_calibration(gaps["gap"].to_numpy(), is_toxic, toxic_share))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that was saved in a folder. It gives exactly the same scores."""
+        stored = load_model(spark, path)
+        frames = {
+            name: pd.DataFrame(frame["data"], pd.Index(frame["index"], np.int64), frame["columns"], np.float64)
+            for name, frame in stored["frames"].items()
+        }
+        return cls(spark.sparkContext.broadcast(frames | stored["constants"]), *stored["curve"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a folder that has none yet, so that later crawls are judged alike without the labels."""
+        tables = self.tables.value
+        frames = {name: table.to_dict("split") for name, table in tables.items() if isinstance(table, pd.DataFrame)}
+        constants = {name: np.asarray(value).tolist() for name, value in tables.items() if name not in frames}
+        save_model(spark, path, {"frames": frames, "constants": constants, "curve": [self.slope, self.intercept]})
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``toxic_loglik`` and ``ordinary_loglik``, in nats per word, and ``toxicity``, from 0 to 1.
 
