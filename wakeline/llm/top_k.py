@@ -23,7 +23,7 @@ from wakeline.functions.sql import named
 from wakeline.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch, greedy_net, score_range
 from wakeline.llm.texts import ranges
 from wakeline.plans.groups import first_per_group
-from wakeline.plans.scratch import materialize
+from wakeline.plans.scratch import materialize, scratch_scope
 
 # The table of cell pairs, which is broadcast, has at most the square of this many rows.
 MAX_CELLS = 512
@@ -46,20 +46,22 @@ def quantized(embedding: Column | str, scale: int = 256) -> Column:
     return F.transform(embedding, lambda x: F.when(F.abs(x) < math.inf, F.floor(scale * x.cast("double"))))
 
 
+@scratch_scope()
 def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_rows: int = 16_384) -> DataFrame:
     """For each query, the ``k`` data rows of another id with the greatest inner products, ties to the smaller id.
 
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers; other columns are ignored. A row with a null
     id, vector or component takes no part. Of rows that share an id, only that with the least vector does. Shorter
     vectors are filled up with zeros, and a score beyond 64 bits is held at that limit. A query gets fewer than ``k``
-    rows only if there are no more. A task holds about ``block_rows`` rows of each table.
+    rows only if there are no more. A task holds about ``block_rows`` rows of each table. The result is stored; the
+    working copies of the vectors are removed.
 
     Returns:
         ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
     if k < 1 or block_rows < 1:
         raise ValueError("k and the block size must be positive")
-    queries, data = _usable(queries), materialize(_usable(data), "vectors")
+    queries, data = _usable(queries), _usable(data)
     centres = data.sparkSession.sparkContext.broadcast(_centres(data, block_rows))
     asking, answering = _in_cells(queries, centres), _in_cells(data, centres)
 
@@ -77,13 +79,13 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_rows:
     for cell, worst in floored.groupBy("cell").min("floor").collect():
         best = score_range(centres.value[cell], asking.radii[cell], centres.value, answering.radii)[1]
         may_improve[cell] = best >= worst
-    return _ranked(near.drop("rank").unionByName(search(floored, may_improve & ~own_cell)), k)
+    found = near.drop("rank").unionByName(search(floored, may_improve & ~own_cell))
+    return materialize(_ranked(found, k), "top-products", is_result=True)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
-    whole = rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return first_per_group(whole, ["vec_id"], ["vector"])
+    return rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
 def _matrix(vectors: pa.ListArray | pa.ChunkedArray, min_width: int = 1) -> np.ndarray:
@@ -105,6 +107,8 @@ def _centres(data: DataFrame, block_rows: int) -> np.ndarray:
 
 
 def _in_cells(rows: DataFrame, centres: Broadcast) -> _Cells:
+    """Store one row of each id with the cell of its nearest centre."""
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = centres.value
         for batch in batches:
@@ -116,7 +120,7 @@ def _in_cells(rows: DataFrame, centres: Broadcast) -> _Cells:
             yield pa.record_batch(columns, [*batch.column_names, "cell", "distance"])
 
     schema = "vec_id bigint, vector array<bigint>, cell bigint, distance double"
-    placed = materialize(rows.mapInArrow(place, schema), "cells")
+    placed = materialize(first_per_group(rows, ["vec_id"], ["vector"]).mapInArrow(place, schema), "cells")
     sizes, radii = np.zeros(len(centres.value), np.int64), np.zeros(len(centres.value))
     for cell, size, radius in placed.groupBy("cell").agg(*named(size="count(*)", radius="max(distance)")).collect():
         sizes[cell], radii[cell] = size, radius
