@@ -18,7 +18,7 @@ from wakeline.functions.sql import named
 from wakeline.llm.texts import sound_text
 from wakeline.plans.components import connected_components
 from wakeline.plans.groups import join_totals
-from wakeline.plans.scratch import materialize
+from wakeline.plans.scratch import materialize, scratch_scope
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -72,6 +72,7 @@ def implied_links(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("url").alias("source"), target.alias("target")).where("source != target")
 
 
+@scratch_scope()
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
     """Allow or block the ``url`` of each page.
 
@@ -81,7 +82,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     no pages. URLs that differ only in scheme, fragment or the case of the host are the same.
 
     A URL that is null or lacks ``://`` has an empty host and path, is nobody's alias, and is allowed. Repeated rows
-    stay repeated, and other columns are ignored.
+    stay repeated, and other columns are ignored. The result is stored; the tables of links and groups are removed.
 
     Returns:
         ``page_id``, ``host``, ``path``, ``rule`` (host and path of the deciding one, if any), ``verdict``, and
@@ -99,7 +100,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     blocked = groups.join(ruled, "address").groupBy("component").agg(*named(blocked_alias="min(address)"))
     aliases = join_totals(groups, blocked, ["component"])
 
-    return (
+    verdicts = (
         pages.join(ruled, "address", "left")
         .join(aliases, "address", "left")
         .select(
@@ -112,6 +113,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
             ),
         )
     )
+    return materialize(verdicts, "verdicts", is_result=True)
 
 
 def _absolute(base: str, target: str) -> str | None:
