@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -21,9 +22,9 @@ def fold(text):
     return int(Words.of(pa.array([" ".join(tokens(text))]), BETWEEN_SPACES).hashes().sum()) % 2
 
 
-def brute_force_losses(target, corpus, texts, min_share, discount=0.7):
+def brute_force_losses(target, corpus, texts, min_count, discount=0.7):
     counts = Counter(token for text in target for token in tokens(text))
-    vocabulary = {word for word, count in counts.items() if count >= max(2, min_share * counts.total())}
+    vocabulary = {word for word, count in counts.items() if count >= min_count}
 
     def pairs_of(text):
         words = ["<edge>", *(token if token in vocabulary else "<unknown>" for token in tokens(text)), "<edge>"]
@@ -53,22 +54,43 @@ def texts_about(words, count, seed):
     return [" ".join(prose(chance, words, chance.randint(5, 60))).capitalize() + "?!" for _ in range(count)]
 
 
-@pytest.mark.parametrize("frequent_share", [0.0, 0.001, 2.0], ids=["all-broadcast", "mixed", "all-joined"])
-def test_losses_equal_brute_force(spark, as_if_large, monkeypatch, frequent_share):
+@pytest.mark.parametrize(
+    "frequent_share, frequent_words",
+    [(0.0, 1_000), (0.001, 30), (2.0, 0)],
+    ids=["all-broadcast", "mixed", "all-joined"],
+)
+def test_losses_equal_brute_force(spark, as_if_large, monkeypatch, frequent_share, frequent_words):
     monkeypatch.setattr(cross_entropy, "FREQUENT_PAIR_SHARE", frequent_share)
+    monkeypatch.setattr(cross_entropy, "FREQUENT_WORDS", frequent_words)
+    # So small a filter takes many unknown words for rare ones.
+    monkeypatch.setattr(cross_entropy, "_FILTER_BITS", 128)
     words = lexicon(150)
     target, others = texts_about(words, 60, seed=1), texts_about(words[::-1], 120, seed=2)
     background = [*target[:20], *others, *[others[0]] * 70, None]
     texts = [*texts_about(words, 20, seed=3), *others[:20], None, "", " \n", "never seen", " ".join(words) * 300]
+    min_count = math.ceil(0.002 * sum(len(tokens(text)) for text in target))
 
-    models = MatchedModels.fit(documents(spark, target), documents(spark, background), min_word_share=0.002)
+    models = MatchedModels.fit(documents(spark, target), documents(spark, background), min_count)
+    assert len(models.vocabulary.lookup.value["frequent"]) <= frequent_words
     _, lengths, target_losses, background_losses, differences = zip(*tuples(models.score(documents(spark, texts))))
     assert list(lengths) == [len(tokens(text)) + 1 for text in texts]
-    assert target_losses == pytest.approx(brute_force_losses(target, target, texts, 0.002), abs=2e-6)
-    assert background_losses == pytest.approx(brute_force_losses(target, background, texts, 0.002), abs=2e-6)
+    assert target_losses == pytest.approx(brute_force_losses(target, target, texts, min_count), abs=2e-6)
+    assert background_losses == pytest.approx(brute_force_losses(target, background, texts, min_count), abs=2e-6)
     assert max(differences[:20]) < 0 < min(differences[20:40])
 
 
+def test_words_seen_twice_stay_known_in_a_large_target(spark):
+    target = [*(f"common filler {number} " * 10_000 for number in range(10)), "seldom seen", "seen seldom once"]
+    background = [*target, *(f"junk{number} trash{number}" for number in range(50))]
+    texts = ["seldom seen", "junk1 trash2", "once common"]
+
+    models = MatchedModels.fit(documents(spark, target), documents(spark, background))
+    _, _, target_losses, background_losses, differences = zip(*tuples(models.score(documents(spark, texts))))
+    assert target_losses == pytest.approx(brute_force_losses(target, target, texts, 2), abs=2e-6)
+    assert background_losses == pytest.approx(brute_force_losses(target, background, texts, 2), abs=2e-6)
+    assert differences[0] < differences[1]
+
+
 def test_rows_that_share_an_id_are_one_document(spark):
     docs = with_clashing_columns(frame(spark, [(1, "a b a"), (1, "a b a"), (2, "a b a"), (None, "b"), (None, None)]))
     scores = tuples(MatchedModels.fit(docs, docs).score(docs))
@@ -84,6 +106,14 @@ def test_empty_corpora_give_uniform_models(spark):
     assert models.score(empty).collect() == []
 
 
+def test_only_the_models_and_scores_stay_in_scratch_space(spark):
+    scratch, docs = Path(spark.conf.get("spark.checkpoint.dir")), documents(spark, ["a b a", "b c"])
+    before = set(scratch.glob("*/*"))
+    MatchedModels.fit(docs, docs).score(docs)
+    left = sorted(path.name.rpartition("-")[0] for path in set(scratch.glob("*/*")) - before)
+    assert left == ["gains", "rare-words", "scores", "word-losses"]
+
+
 def test_the_job_ranks_good_documents_before_bad_ones(spark, corpus_dir):
     labels = read_corpus_table(spark, corpus_dir, "labels")
     rows = jobs.target_likeness(spark, corpus_dir).join(labels, "doc_id", "left").collect()

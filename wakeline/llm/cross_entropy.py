@@ -7,20 +7,25 @@ the same tokens, order, smoothing and vocabulary, so their losses differ only th
 A model favours the texts that it was trained on, which would swamp the difference. So both are cross-fitted: a hash of
 a text's tokens puts it, with all its copies, into one of two folds, and it is scored by the counts of the other fold.
 
-The table of word pairs covers both corpora in full, grows with them and stays distributed. A token's loss is split
-into what backing off to its word would cost, which needs only figures per word, less a *gain* if its pair was seen.
-Gains of frequent pairs are looked up inside the tasks; all others are joined, so that join has no hot key.
+The vocabulary, the figures per word and the table of word pairs grow with the corpora and stay distributed. A token's
+loss is split into what backing off to its word would cost, which needs only figures per word, less a *gain* if its pair
+was seen. Frequent words and pairs are looked up inside the tasks; all others are joined, so those joins have no hot
+key. Which way a word or pair takes does not change any score.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.functions.sql import named
+from wakeline.llm.corpus import with_shuffled_rank
 from wakeline.llm.texts import (
     LETTERS_OR_PUNCTUATION,
     Words,
@@ -32,86 +37,151 @@ from wakeline.llm.texts import (
     slices,
     sound_text,
 )
-from wakeline.plans.scratch import materialize
+from wakeline.plans.scratch import materialize, scratch_scope
+from wakeline.session import releasing_shuffles
 
 _MODELS = ("target", "background")
 _FOLDS = 2
 
-# The first two word numbers: the start and end of a text, and any word outside the vocabulary.
-_BOUNDARY, _UNKNOWN = 0, 1
+# A word has one number per fold, side by side. The first two words are the start and end of a text, and any word
+# outside the vocabulary.
+_BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, _FOLDS, 2 * _FOLDS
 
 # Losses are whole millionths of a nat, so that sums do not depend on the order of their terms.
 _NAT = 1_000_000
 
+# The most words that are broadcast. The rest of the vocabulary is joined.
+FREQUENT_WORDS = 250_000
+
 # Pairs with at least this share of all tokens are broadcast. There cannot be more than 4,000,000 of them.
 FREQUENT_PAIR_SHARE = 2.5e-7
 
-# How many tokens a task gathers before it counts them.
+# Each rare word sets one of so many bits, by its hash. A token whose bit is clear is unknown, and needs no join.
+_FILTER_BITS = 1 << 26
+
+# How many tokens a task gathers before it counts them, and how often a word must be among them to make a hot key.
 _COUNTED_TOKENS = 4_000_000
+_HOT_COUNT = 16
+
+# Pairs are shuffled in so many parts, one after the other, so that only one part's shuffle is on disk at a time.
+_PASSES = 3
+
+# A pair is *open* while one of its words may be a rare one. That word is numbered as unknown and carries its hash.
+_OPEN_PAIR = "key bigint, context_hash bigint, word_hash bigint"
+_LOSSES = "n_tokens bigint, target bigint, background bigint, rare_pairs array<bigint>"
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The numbers of all words. A pair's number is ``context * size + word``.
+
+    Attributes:
+        lookup: What a task needs to number the frequent words, and to tell which tokens may be rare ones.
+        rare: ``hash`` and first ``number`` of each other word.
+        first_rare: Numbers below this one are of frequent words.
+        size: How many numbers there are.
+    """
+
+    lookup: Broadcast
+    rare: DataFrame
+    first_rare: int
+    size: int
+
+    @classmethod
+    def of(cls, target: DataFrame, background: DataFrame, min_count: int) -> "Vocabulary":
+        """Every word that the target has ``min_count`` times. The background only helps to choose what is broadcast."""
+        own, other = (_partial_counts(docs, lambda texts: (_tokens(texts)[0], None)) for docs in (target, background))
+        both = own.selectExpr("key AS hash", "count AS target", "count AS seen").union(
+            other.where(f"count >= {_HOT_COUNT}").selectExpr("key", "0", "count")
+        )
+        counts = both.groupBy("hash").agg(*named(is_known=f"sum(target) >= {min_count}", seen="sum(seen)"))
+        with scratch_scope():
+            counts = _stored(counts.where(f"is_known OR seen >= {_HOT_COUNT}"), "word-counts")
+            is_frequent = counts["seen"] > _greatest_rare_count(counts)
+            frequent = counts.where(is_frequent).toArrow().sort_by([("seen", "descending"), ("hash", "ascending")])
+            is_known = frequent["is_known"].to_numpy()
+            first_rare = _FIRST_WORD + _FOLDS * int(is_known.sum())
+            ranked = with_shuffled_rank(counts.where(~is_frequent).where("is_known"), "is_known", ["hash"], "place")
+            rare = ranked.selectExpr("hash", f"{first_rare} + {_FOLDS} * place AS number")
+            rare = _stored(rare, "rare-words", is_result=True)
+
+        size = first_rare + _FOLDS * rare.count()
+        if size**2 > np.iinfo(np.int64).max:
+            raise OverflowError(f"the pairs of {size // _FOLDS} words cannot be numbered in 64 bits")
+        numbers = np.where(is_known, _UNKNOWN + _FOLDS * np.cumsum(is_known), _UNKNOWN)
+        lookup = {
+            "frequent": pd.Index(frequent["hash"].to_numpy()),
+            "numbers": np.append(numbers, _UNKNOWN),
+            "rare_filter": _filter_of(rare),
+            "size": size,
+        }
+        return cls(target.sparkSession.sparkContext.broadcast(lookup), rare, first_rare, size)
+
+    def settle(self, pairs: DataFrame) -> DataFrame:
+        """Turn ``key``, ``context_hash`` and ``word_hash`` of stored rows into the final number, ``pair``."""
+        for column, weight in (("context_hash", self.size), ("word_hash", 1)):
+            is_open = F.col(column).isNotNull()
+            found = pairs.where(is_open).join(self.rare.withColumnRenamed("hash", column), column, "left")
+            found = found.withColumn("key", F.expr(f"key + {weight} * coalesce(number - {_UNKNOWN}, 0)"))
+            pairs = pairs.where(~is_open).unionByName(found.drop("number")).drop(column)
+        return pairs.withColumnRenamed("key", "pair")
+
+    def attach(self, rows: DataFrame, figures: DataFrame, number: str) -> DataFrame:
+        """Join stored rows with figures per word. Only the rows of rare words are shuffled."""
+        is_rare = F.col(number) >= self.first_rare
+        frequent = rows.where(~is_rare).join(figures.where(~is_rare).hint("broadcast"), number)
+        return frequent.union(rows.where(is_rare).join(figures.where(is_rare), number))
 
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """Two bigram models over one vocabulary. Arrays have a row per fold and word, and a column per model.
+    """Two bigram models over one vocabulary.
 
     Attributes:
-        vocabulary: Hashes of the words, which are numbered from 2 in each fold.
-        word_loss: The loss of a word without context.
-        backoff_loss: The further loss of falling back on that after a word.
+        vocabulary: The numbers of words and pairs.
+        word_losses: ``number``, ``target_loss`` and ``background_loss``: the loss of a word without context, plus the
+            further loss of falling back on such a figure after it.
         gains: ``pair``, ``share`` (of all tokens), ``target_gain`` and ``background_gain``.
     """
 
-    vocabulary: pd.Index
-    word_loss: np.ndarray
-    backoff_loss: np.ndarray
+    vocabulary: Vocabulary
+    word_losses: DataFrame
     gains: DataFrame
 
     @classmethod
     def fit(
-        cls, target: DataFrame, background: DataFrame, min_word_share: float = 1e-5, discount: float = 0.7
+        cls, target: DataFrame, background: DataFrame, min_word_count: int = 2, discount: float = 0.7
     ) -> "MatchedModels":
         """Count every whole ``text`` of both corpora; a repeated row counts again, and a null text is empty.
 
-        Tokens are lower-cased runs of letters and digits, or of ASCII punctuation. The vocabulary has those that occur
-        twice or more in the target and make up ``min_word_share`` of it, so it is no larger than the inverse of that
-        share. All other tokens count as one unknown word in both models. An empty corpus gives a uniform model.
+        Tokens are lower-cased runs of letters and digits, or of ASCII punctuation. The vocabulary has all that occur
+        ``min_word_count`` times or more in the target, however large that is. All other tokens count as one unknown
+        word in both models. An empty corpus gives a uniform model.
         """
-        spark = target.sparkSession
-        vocabulary = _vocabulary(target, min_word_share)
-        shared, size = spark.sparkContext.broadcast(vocabulary), _FOLDS * (len(vocabulary) + 2)
-
-        def pairs_of(texts: pa.Array) -> np.ndarray:
-            contexts, words, _ = _bigrams(texts, shared.value, fold_shift=0)
-            return contexts * size + words
-
-        both = (
-            _partial_counts(target, pairs_of)
-            .selectExpr("key AS pair", "count AS target", "0 AS background")
-            .union(_partial_counts(background, pairs_of).selectExpr("key", "0", "count"))
-        )
-        counts = materialize(both.groupBy("pair").agg(*named(**{m: f"sum({m})" for m in _MODELS})), "pair-counts")
-        counts = counts.selectExpr("*", f"pair DIV {size} AS context", f"pair % {size} AS word")
-
-        # Each token is the context of one other, so the totals per context are also the counts of single words.
-        totals, followers = _per_context(counts, size)
-        alone = np.vstack([fold / fold.sum(axis=0) for fold in np.split(totals + 0.5, _FOLDS)])
-        withheld = np.where(totals > 0, discount * followers, 1.0)
-
-        def by_number(key: str, values: np.ndarray) -> DataFrame:
-            columns = {key: np.arange(size), **{f"{m}_{key}": own for m, own in zip(_MODELS, values.T)}}
-            return spark.createDataFrame(pa.table(columns)).hint("broadcast")
-
-        gain = f"bigint(round({_NAT} * log1p(greatest({{0}} - {discount}D, 0) / ({{0}}_context * {{0}}_word))))"
-        gains = (
-            counts.join(by_number("context", withheld), "context")
-            .join(by_number("word", alone), "word")
-            .selectExpr(
+        if min_word_count < 1:
+            raise ValueError("a word of the vocabulary must occur in the target at least once")
+        vocabulary = Vocabulary.of(target, background, min_word_count)
+        size = vocabulary.size
+
+        def in_both(name: str, nats: str) -> list[str]:
+            return [f"bigint(rint({_NAT} * {nats.format(model)})) AS {model}_{name}" for model in _MODELS]
+
+        with scratch_scope():
+            counts = _pair_counts(target, background, vocabulary)
+            counts = counts.selectExpr("*", f"pair DIV {size} AS context", f"pair % {size} AS word")
+            words, n_tokens = _per_word(counts, size, discount)
+            for key, figure in (("context", "withheld"), ("word", "alone")):
+                figures = words.selectExpr(f"number AS {key}", *(f"{model}_{figure}" for model in _MODELS))
+                counts = vocabulary.attach(counts, figures, key)
+
+            losses = words.selectExpr("number", *in_both("loss", "-ln({0}_alone * {0}_withheld / greatest({0}, 1))"))
+            gains = counts.selectExpr(
                 "pair",
-                f"(target + background) / {max(totals.sum(), 1)} AS share",
-                *(f"{gain.format(model)} AS {model}_gain" for model in _MODELS),
+                f"(target + background) / {max(n_tokens, 1)} AS share",
+                *in_both("gain", f"log1p(greatest({{0}} - {discount}D, 0) / ({{0}}_withheld * {{0}}_alone))"),
             )
-        )
-        return cls(vocabulary, _as_loss(alone), _as_loss(withheld / np.maximum(totals, 1)), gains)
+            losses, gains = _stored(losses, "word-losses", is_result=True), _stored(gains, "gains", is_result=True)
+        return cls(vocabulary, losses, gains)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each document's loss per token under both models, in nats. The lower the difference, the nearer the target.
@@ -122,77 +192,169 @@ class MatchedModels:
         Returns:
             ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``loss_difference``.
         """
-        is_frequent = self.gains["share"] >= FREQUENT_PAIR_SHARE
-        frequent = self.gains.where(is_frequent).drop("share").toArrow()
-        frequent_gains = np.stack([frequent[f"{model}_gain"].to_numpy() for model in _MODELS], axis=1)
+        lookup, size = self.vocabulary.lookup, self.vocabulary.size
+        is_rare_word, is_rare_pair = F.col("number") >= self.vocabulary.first_rare, F.col("share") < FREQUENT_PAIR_SHARE
+        words = self.word_losses.where(~is_rare_word).toArrow().sort_by("number")
+        frequent = self.gains.where(~is_rare_pair).drop("share").toArrow()
         tables = docs.sparkSession.sparkContext.broadcast(
             {
-                "vocabulary": self.vocabulary,
-                "word_loss": self.word_loss,
-                "backoff_loss": self.backoff_loss,
-                "pairs": pd.Index(frequent["pair"].to_numpy()),
-                "gains": np.vstack([frequent_gains, [0, 0]]),
+                "size": size,
+                "word_losses": _by_model(words, "loss"),
+                "frequent": pd.Index(frequent["pair"].to_numpy()),
+                "gains": _by_model(frequent, "gain"),
             }
         )
-        partial = map_texts(
-            "text",
-            lambda texts: _losses_without_rare_gains(texts, **tables.value),
-            "n_tokens bigint, target bigint, background bigint, rare_pairs array<bigint>",
-        )
-        partial = materialize(docs.select("doc_id", partial.alias("partial")).select("doc_id", "partial.*"), "losses")
 
-        rare_gains = (
-            partial.selectExpr("doc_id", "explode(rare_pairs) AS pair")
-            .join(self.gains.where(~is_frequent), "pair")
-            .selectExpr("doc_id", "0", "-target_gain", "-background_gain")
-        )
-        means = {f"{model}_loss": f"sum({model}) / sum(n_tokens) / {_NAT}" for model in _MODELS}
-        scores = partial.drop("rare_pairs").union(rare_gains).groupBy("doc_id")
-        return scores.agg(*named(n_tokens="sum(n_tokens)", **means)).selectExpr(
-            "*", "target_loss - background_loss AS loss_difference"
-        )
+        def of_texts(texts: pa.Array) -> pa.Array:
+            pairs, bounds, open_pairs = _bigrams(texts, fold_shift=1, **lookup.value)
+            columns = _frequent_losses(pairs, bounds, **tables.value) | {"open_pairs": open_pairs}
+            return pa.record_batch(columns).to_struct_array()
+
+        def of_pairs(pairs: pa.Array) -> pa.Array:
+            columns = _frequent_losses(pairs.to_numpy(), np.arange(len(pairs) + 1), **tables.value)
+            return pa.record_batch(columns).to_struct_array()
+
+        with scratch_scope():
+            early = map_texts("text", of_texts, f"{_LOSSES}, open_pairs array<struct<{_OPEN_PAIR}>>")
+            early = _stored(docs.select("doc_id", early.alias("partial")).select("doc_id", "partial.*"), "losses")
+            late = self.vocabulary.settle(early.selectExpr("doc_id", "inline(open_pairs)"))
+            late = late.withColumn("partial", F.arrow_udf(of_pairs, _LOSSES)("pair"))
+            late = _stored(late.selectExpr("doc_id", "partial.*", f"pair % {size} AS number"), "late-losses")
+            partial = early.drop("open_pairs").union(late.drop("number"))
+
+            rare_words = late.where(is_rare_word).join(self.word_losses, "number")
+            terms = (
+                partial.drop("rare_pairs")
+                .union(rare_words.selectExpr("doc_id", "0", "target_loss", "background_loss"))
+                .union(_rare_gains(partial, self.gains.where(is_rare_pair)))
+            )
+            means = {f"{model}_loss": f"sum({model}) / sum(n_tokens) / {_NAT}" for model in _MODELS}
+            scores = terms.groupBy("doc_id").agg(*named(n_tokens="sum(n_tokens)", **means))
+            scores = scores.selectExpr("*", "target_loss - background_loss AS loss_difference")
+            return _stored(scores, "scores", is_result=True)
+
+
+def _stored(rows: DataFrame, purpose: str, is_result: bool = False) -> DataFrame:
+    """Materialize the rows and free their shuffles, which together would take several times the corpus on disk."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows, purpose, is_result)
+
 
+def _in_passes(purpose: str, rows_of: Callable[[str], DataFrame], is_result: bool = False) -> DataFrame:
+    """Store what ``rows_of`` makes of each part of the pairs, which it gets as a condition on ``pair``."""
+    parts = [_stored(rows_of(f"pair % {_PASSES} = {part}"), purpose, is_result) for part in range(_PASSES)]
+    return reduce(lambda rows, more: rows.union(more), parts)
 
-def _vocabulary(target: DataFrame, min_share: float) -> pd.Index:
-    partial = _partial_counts(target, lambda texts: _tokens(texts)[0])
-    counts = materialize(partial.groupBy("key").agg(*named(count="sum(count)")), "word-counts")
-    total = counts.selectExpr("coalesce(sum(count), 0)").first()[0]
-    words = counts.where(counts["count"] >= max(2.0, min_share * total)).toArrow()["key"]
-    return pd.Index(np.sort(words.to_numpy()))
 
+def _rare_gains(partial: DataFrame, gains: DataFrame) -> DataFrame:
+    """The gains of each document's ``rare_pairs``, as a few rows of negative losses."""
+    n_tokens = partial.selectExpr("coalesce(sum(n_tokens), 0)").first()[0]
+    # A task that joins millions of pairs meets each document many times, and so has few sums to shuffle.
+    tasks = max(partial.sparkSession.sparkContext.defaultParallelism, n_tokens // (_PASSES * _COUNTED_TOKENS))
+    pairs = partial.selectExpr("doc_id", "explode(rare_pairs) AS pair")
+    sums = named(n_tokens="0", **{model: f"-sum({model}_gain)" for model in _MODELS})
 
-def _partial_counts(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """Rows of ``key`` and ``count``, already added up over millions of tokens at a time."""
+    def summed(part: str) -> DataFrame:
+        return pairs.where(part).join(gains.where(part), "pair").coalesce(tasks).groupBy("doc_id").agg(*sums)
 
-    def counted(gathered: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch(list(np.unique(np.concatenate(gathered), return_counts=True)), ["key", "count"])
+    return _in_passes("rare-gains", summed)
+
+
+def _greatest_rare_count(counts: DataFrame) -> int:
+    """The least value of ``seen`` that no more than ``FREQUENT_WORDS`` words exceed."""
+    room = FREQUENT_WORDS
+    for seen, words in sorted(counts.groupBy("seen").count().collect(), reverse=True):
+        room -= words
+        if room < 0:
+            return seen
+    return 0
+
+
+def _filter_of(words: DataFrame) -> np.ndarray:
+    """``_FILTER_BITS`` bits in blocks of 64, with one set for each ``hash``."""
+    places = words.selectExpr(f"int(hash & {_FILTER_BITS - 1}) AS place")
+    blocks = places.groupBy(*named(block="place DIV 64")).agg(*named(bits="bit_or(shiftleft(1L, place % 64))"))
+    filled, bits = blocks.toArrow().columns
+    all_bits = np.zeros(_FILTER_BITS // 64, np.int64)
+    all_bits[filled.to_numpy()] = bits.to_numpy()
+    return all_bits
+
+
+def _pair_counts(target: DataFrame, background: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """How often each ``pair`` occurs in ``target`` and in ``background``, stored."""
+    lookup = vocabulary.lookup
+
+    def pairs_of(texts: pa.Array) -> tuple[np.ndarray, pa.StructArray]:
+        pairs, _, open_pairs = _bigrams(texts, fold_shift=0, **lookup.value)
+        return pairs, open_pairs.flatten()
+
+    both = (
+        _partial_counts(target, pairs_of)
+        .selectExpr("*", "count AS target", "0 AS background")
+        .union(_partial_counts(background, pairs_of).selectExpr("*", "0", "count AS background"))
+    )
+    sums = named(**{model: f"sum({model})" for model in _MODELS})
+    is_open = F.expr("context_hash IS NOT NULL OR word_hash IS NOT NULL")
+    with scratch_scope():
+        partial = _stored(both.drop("count"), "partial-counts")
+        late = _stored(vocabulary.settle(partial.where(is_open)).groupBy("pair").agg(*sums), "late-counts")
+        pairs = late.union(partial.where(~is_open).select("key", *_MODELS))
+
+        def summed(part: str) -> DataFrame:
+            # Each task's pairs are added up already, so they are shuffled as they are.
+            return pairs.where(part).repartition("pair").groupBy("pair").agg(*sums)
+
+        return _in_passes("pair-counts", summed, is_result=True)
+
+
+def _partial_counts(docs: DataFrame, keys_of: Callable[[pa.Array], tuple[np.ndarray, pa.Array | None]]) -> DataFrame:
+    """Rows of ``key`` and ``count``, already added up over millions of tokens at a time.
+
+    Besides the keys, ``keys_of`` may give open pairs. Each gets a row of its own, and only those rows have hashes.
+    """
+    names = ["key", "context_hash", "word_hash", "count"]
+
+    def counted(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.unique(np.concatenate(gathered), return_counts=True)
+        no_hashes = pa.nulls(len(keys), pa.int64())
+        yield from pa.table([keys, no_hashes, no_hashes, counts], names).to_batches(max_chunksize=1 << 16)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered = []
         for texts in (batch["text"] for batch in batches):
             for rows in slices(texts):
-                gathered.append(keys_of(texts[rows]))
+                keys, open_pairs = keys_of(texts[rows])
+                gathered.append(keys)
+                if open_pairs:
+                    yield pa.record_batch([*open_pairs.flatten(), np.ones(len(open_pairs), np.int64)], names)
                 if sum(map(len, gathered)) >= _COUNTED_TOKENS:
-                    yield counted(gathered)
+                    yield from counted(gathered)
                     gathered = []
         if gathered:
-            yield counted(gathered)
+            yield from counted(gathered)
+
+    return docs.select(sound_text("text").alias("text")).mapInArrow(count, f"{_OPEN_PAIR}, count bigint")
 
-    return docs.select(sound_text("text").alias("text")).mapInArrow(count, "key bigint, count bigint")
 
+def _per_word(counts: DataFrame, size: int, discount: float) -> tuple[DataFrame, int]:
+    """For every ``number`` and model its count, its chance alone and what its followers withhold; and all tokens."""
+    # Each token is the context of one other, so the totals per context are also the counts of single words.
+    unseen = counts.sparkSession.range(size).selectExpr("id", "0", "0")
+    sums = {model: f"sum({model})" for model in _MODELS}
+    withheld = {f"{m}_withheld": f"if(sum({m}) > 0, {discount}D * count_if({m} > 0), 1D)" for m in _MODELS}
+    words = counts.selectExpr("context AS number", *_MODELS).union(unseen).groupBy("number")
+    words = _stored(words.agg(*named(**withheld, **sums)), "words")
+    folds = sorted(words.groupBy(*named(fold=f"number % {_FOLDS}")).agg(*named(**sums)).collect())
 
-def _per_context(counts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many tokens, and how many different words, follow each word in each corpus."""
-    sums = {f"{model}_total": f"sum({model})" for model in _MODELS}
-    kinds = {f"{model}_followers": f"count_if({model} > 0)" for model in _MODELS}
-    contexts, *columns = counts.groupBy("context").agg(*named(**sums, **kinds)).toArrow().columns
-    figures = np.zeros((size, len(columns)), np.int64)
-    figures[contexts.to_numpy()] = np.stack([column.to_numpy() for column in columns], axis=1)
-    return figures[:, : len(_MODELS)], figures[:, len(_MODELS) :]
+    for model in _MODELS:
+        smoothed = F.lit([fold[model] + 0.5 * size / _FOLDS for fold in folds])[F.expr(f"int(number % {_FOLDS})")]
+        words = words.withColumn(f"{model}_alone", (F.col(model) + 0.5) / smoothed)
+    return words, sum(fold[model] for fold in folds for model in _MODELS)
 
 
-def _as_loss(probabilities: np.ndarray) -> np.ndarray:
-    return np.rint(-_NAT * np.log(probabilities)).astype(np.int64)
+def _by_model(table: pa.Table, figure: str) -> np.ndarray:
+    """A column per model, with a last row of 0 for whatever the table lacks."""
+    return np.stack([np.append(table[f"{model}_{figure}"].to_numpy(), 0) for model in _MODELS], axis=1)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -200,33 +362,43 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes().view(np.int64), words.bounds
 
 
-def _bigrams(texts: pa.Array, vocabulary: pd.Index, fold_shift: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The numbers of each token's context and word, in its text's own fold or the next, and the texts' bounds."""
+def _bigrams(
+    texts: pa.Array, fold_shift: int, frequent: pd.Index, numbers: np.ndarray, rare_filter: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """In each text's own fold or the next: the settled pairs, the texts' bounds in them, and the open pairs."""
     hashes, bounds = _tokens(texts)
-    folds = (segment_sums(hashes, bounds) + fold_shift) % _FOLDS
-    words = np.insert(vocabulary.get_indexer(hashes) + _UNKNOWN + 1, bounds[1:], _BOUNDARY)
+    found = frequent.get_indexer(hashes)
+    is_open = found < 0
+    places = hashes[is_open] & (64 * len(rare_filter) - 1)
+    is_open[is_open] = (rare_filter[places // 64] >> places % 64) & 1
+
+    folds = np.repeat((segment_sums(hashes, bounds) + fold_shift) % _FOLDS, np.diff(bounds) + 1)
+    words = np.insert(numbers[found], bounds[1:], _BOUNDARY)
+    hashes, is_open = np.insert(hashes, bounds[1:], 0), np.insert(is_open, bounds[1:], False)
     bounds = bounds + np.arange(len(bounds))
-    firsts = np.repeat(folds * (len(vocabulary) + 2), np.diff(bounds))
-    return firsts + preceding(words, bounds), firsts + words, bounds
-
-
-def _losses_without_rare_gains(
-    texts: pa.Array,
-    vocabulary: pd.Index,
-    word_loss: np.ndarray,
-    backoff_loss: np.ndarray,
-    pairs: pd.Index,
-    gains: np.ndarray,
-) -> pa.StructArray:
-    """Per text: its losses given the ``gains`` of frequent ``pairs``, whose last row is 0, and its other pairs."""
-    contexts, words, bounds = _bigrams(texts, vocabulary, fold_shift=1)
-    own_pairs = contexts * len(word_loss) + words
-    found = pairs.get_indexer(own_pairs)
-    losses = backoff_loss.take(contexts, axis=0) + word_loss.take(words, axis=0) - gains.take(found, axis=0)
-    rare = np.flatnonzero(found < 0)
+    pairs = (preceding(words, bounds) + folds) * size + words + folds
+
+    follows_open = preceding(is_open, bounds)
+    opened = np.flatnonzero(is_open | follows_open)
     columns = {
+        "key": pairs[opened],
+        "context_hash": pa.array(hashes[opened - 1], mask=~follows_open[opened]),
+        "word_hash": pa.array(hashes[opened], mask=~is_open[opened]),
+    }
+    open_bounds = np.searchsorted(opened, bounds)
+    open_pairs = list_array(pa.record_batch(columns).to_struct_array(), open_bounds)
+    return np.delete(pairs, opened), bounds - open_bounds, open_pairs
+
+
+def _frequent_losses(
+    pairs: np.ndarray, bounds: np.ndarray, size: int, word_losses: np.ndarray, frequent: pd.Index, gains: np.ndarray
+) -> dict[str, np.ndarray | pa.Array]:
+    """Per run of pairs: its losses as far as frequent words and ``frequent`` pairs tell, and its other pairs."""
+    found = frequent.get_indexer(pairs)
+    losses = word_losses.take(pairs % size, axis=0, mode="clip") - gains.take(found, axis=0)
+    rare = np.flatnonzero(found < 0)
+    return {
         "n_tokens": np.diff(bounds),
         **dict(zip(_MODELS, segment_sums(losses, bounds).T)),
-        "rare_pairs": list_array(own_pairs[rare], np.searchsorted(rare, bounds)),
+        "rare_pairs": list_array(pairs[rare], np.searchsorted(rare, bounds)),
     }
-    return pa.StructArray.from_arrays(columns.values(), list(columns))

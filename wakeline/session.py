@@ -26,8 +26,10 @@ DEFAULT_SETTINGS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FEWEST_STATE_PARTITIONS = 8
 _SETTINGS_LOCK = threading.Lock()
+_CLEANUP_LOCK = threading.RLock()
 
 
 def iceberg_settings(catalog: str, warehouse: str) -> dict[str, str]:
@@ -66,3 +68,15 @@ def few_state_partitions(spark: SparkSession, count: int | None = None) -> Itera
             yield
         finally:
             spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark frees the shuffle output of each query in this block when it ends, not at a later garbage collection."""
+    with _CLEANUP_LOCK:
+        configured = spark.conf.get(_SHUFFLE_CLEANUP)
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, configured)
