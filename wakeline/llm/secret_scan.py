@@ -143,7 +143,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_score: float = 0.5
 
     Spans count code points from 0, exclude their end, may overlap, and are sorted by start and then by kind in the
     order of ``PATTERNS``, with ``random`` last. Those of the patterns stay whatever their score; those of kind
-    ``random`` are the tokens that reach ``min_score``.
+    ``random`` are the tokens that reach ``min_score``. A further field, ``match_start``, is where the whole match
+    begins: for an assignment at its name, for all other kinds at ``start``.
 
     Every row is scanned on its own, also a repeated one. A null or empty text has no spans. Other columns are kept,
     but one named ``spans`` is replaced.
@@ -205,15 +206,23 @@ def _matches(text: Column, detector: Detector, rank: int, model: RandomnessModel
     """A detector's spans. Spark does not tell where matches are, so the lengths before them are added up."""
     pattern = F.lit(detector.pattern)
 
-    def span(secret: Column, end: Column) -> Column:
-        fields = {"start": end - F.length(secret), "rank": F.lit(rank), "end": end, "kind": F.lit(detector.kind)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()), model.score(secret).alias("score"))
+    def span(found: Column, end: Column) -> Column:
+        fields = {
+            "start": end - F.length(found["secret"]),
+            "rank": F.lit(rank),
+            "end": end,
+            "kind": F.lit(detector.kind),
+            "score": model.score(found["secret"]),
+            "match_start": end - F.length(found["match"]),
+        }
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, detector.pattern), 1, F.size(matches))
         ends = _running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), add)
         secrets = F.regexp_extract_all(text, pattern, detector.group) if detector.group else matches
-        return F.when(F.size(matches) > 0, F.zip_with(secrets, ends, span))
+        found = F.zip_with(matches, secrets, lambda match, part: F.struct(match.alias("match"), part.alias("secret")))
+        return F.when(F.size(matches) > 0, F.zip_with(found, ends, span))
 
     has_clue = F.exists(F.lit(list(detector.clues)), lambda clue: text.contains(clue))
     spans = F.coalesce(F.when(has_clue, _let(F.regexp_extract_all(text, pattern, 0), located)), F.array())
