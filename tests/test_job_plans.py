@@ -164,6 +164,21 @@ def test_generated_load_is_shuffled_once_and_then_encoded_once(spark, folders, l
     assert plan.count(") ArrowEvalPython") == 1
 
 
+def broadcasts_of(name, plan):
+    return len(re.findall(rf"\) BroadcastExchange\nInput.*{name}#", plan))
+
+
+@pytest.mark.parametrize("name", ["generate_sequential"])
+@pytest.mark.parametrize("has_many_chunks", [False, True], ids=["few chunks", "many chunks"])
+def test_generated_records_are_never_broadcast(spark, folders, log_writes, monkeypatch, name, has_many_chunks):
+    if has_many_chunks:
+        monkeypatch.setattr("wakeline.sources.file_log.BROADCAST_CHUNKS", 1)
+    check_result(name, folders["sample"], JOBS[name](spark, folders["sample"]).toArrow())
+    (plan,) = log_writes
+    assert broadcasts_of("record_key", plan) == 0
+    assert ("SortMergeJoin" in plan) == has_many_chunks
+
+
 def test_publishing_shuffles_no_existing_values(spark, folders, log_writes):
     JOBS["log_publish"](spark, folders["awkward"])
     assert [shuffles_of("record_value", plan) for plan in log_writes] == [0, 0]

@@ -24,6 +24,9 @@ _EXTENTS = "topic string, log_partition int, end_offset bigint, start_offset big
 
 _CHUNK = (*PARTITION, "_chunk")
 
+# The most chunks whose counts are sent to every executor. More of them are joined by shuffle.
+BROADCAST_CHUNKS = 100_000
+
 _PRODUCER_TIME = 0
 
 # Marks a log with an append whose segments do not follow offset order.
@@ -146,7 +149,13 @@ class FileLog(WritableLog):
         )
 
     def _deal(self, rows: DataFrame, chunks: DataFrame, within_chunk: str, count: int) -> DataFrame:
-        """Deal records out by relative position, so that each batch takes a like share of every partition."""
+        """Deal records out by relative position, so that each batch takes a like share of every partition.
+
+        The kind of join is not left to the planner. That takes generated records to be as small as the few settings
+        they are expanded from, and would send them all through the driver to every task.
+        """
+        are_few = count <= BROADCAST_CHUNKS or chunks.count() <= BROADCAST_CHUNKS
+        chunks = chunks.hint("broadcast" if are_few else "merge")
         tasks = self._segments.tasks_for(count)
         task = f"least(int((_before + _records * ({within_chunk})) / _total * {tasks}), {tasks - 1}) AS _task"
         return join_totals(rows, chunks, _CHUNK).selectExpr("*", task).repartitionById(tasks, F.col("_task"))
