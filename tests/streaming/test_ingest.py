@@ -1,22 +1,26 @@
 """The ingest under crashes, restarts and time limits."""
 
 import json
+import os
 import re
 import shutil
+import threading
 import time
 from dataclasses import replace
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support.builders import column, file_log, forget_last_batch, frame, record, update
-from tests.support.folders import at
+from tests.support.builders import column, file_log, forget_last_batch, frame, plan_of, record, update
+from tests.support.folders import at, write_folder
 from wakeline.jobs.workspace import Workspace
 from wakeline.operators.audit import audit_batches
 from wakeline.operators.landing import Decoding
 from wakeline.sources.files import Folder
 from wakeline.sources.log import Subscription
+from wakeline.sources.log_dump import LogDump
 from wakeline.streaming import progress
 from wakeline.streaming.ingest import Ingest
 from wakeline.streaming.metrics import BatchMetrics
@@ -156,3 +160,71 @@ def test_a_time_limit_ends_a_run_between_batches_and_the_next_run_goes_on(spark,
     runs = [BatchStream(records, checkpoint, handle, trigger_seconds=0).wait(run_seconds=0.1) for _ in range(5)]
     assert runs == [1, 1, 1, 1, 0]
     assert events == [(moment, number) for number in range(4) for moment in ("begin", "end")]
+
+
+@pytest.fixture
+def backlog(spark, tmp_path):
+    """A finished log of four batches of two records, of which the third has the lowest offsets."""
+    folder = write_folder(tmp_path, log_records=[record(offset, update()) for offset in (2, 3, 4, 5, 0, 1, 6, 7)])
+    return Ingest(
+        LogDump(spark, f"{folder}/log_records.parquet"),
+        Workspace(spark, "test").change_table(),
+        str(tmp_path / "checkpoint"),
+        progress.ProgressStore(spark, str(tmp_path / "progress")),
+        Subscription(max_records_per_batch=2),
+    )
+
+
+def assert_backlog_landed(backlog, offsets=(2, 3, 4, 5, 0, 1, 6, 7), marks=(4, 6, 6, 8)):
+    landed = backlog.table.read()
+    assert column(landed.sort("iceberg_written_at", "kafka_offset"), "kafka_offset") == list(offsets)
+    assert column(backlog.progress.commits().sort("commit_seq"), "next_offset") == list(marks)
+    assert len(set(column(landed, "iceberg_written_at"))) == backlog.progress.snapshots().count() == 4
+
+
+def test_a_backlog_is_written_side_by_side_without_reading_old_commits(backlog, monkeypatch):
+    write, all_under_way = backlog.table.write_draft, threading.Barrier(3, timeout=120)
+
+    def together(changes, load_id):
+        all_under_way.wait()
+        return write(changes, load_id)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(backlog.table, "write_draft", Mock(side_effect=together))
+        patched.setattr(backlog.progress, "commits", Mock())
+        assert backlog.start(DRAIN).wait() == 4
+        assert (backlog.table.write_draft.call_count, backlog.progress.commits.call_count) == (3, 0)
+    assert_backlog_landed(backlog)
+
+
+def test_batches_written_ahead_of_a_crash_stay_hidden_and_land_once(backlog, monkeypatch):
+    append = progress.append_once
+
+    def crash_in_second_batch(commits, folder, label):
+        if label.endswith("1"):
+            raise ConnectionError("made up for the test")
+        append(commits, folder, label)
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(progress, "append_once", crash_in_second_batch)
+        backlog.start(DRAIN).wait()
+    assert sorted(column(backlog.table.read(), "kafka_offset")) == [2, 3, 4, 5]
+    assert backlog.start(DRAIN).wait() == 3
+    assert_backlog_landed(backlog)
+
+
+def test_batches_that_come_in_another_order_than_planned_land_once(backlog, tmp_path):
+    backlog.log.stream(backlog.subscription, backlog.checkpoint)
+    for age, number in enumerate([3, 1, 2, 0]):
+        (file,) = tmp_path.glob(f"checkpoint/batches/batch={number}/part-*")
+        os.utime(file, (time.time() - 10 * age,) * 2)
+    assert backlog.start(DRAIN).wait() == 4
+    assert_backlog_landed(backlog, offsets=(2, 3, 0, 1, 4, 5, 6, 7), marks=(4, 4, 6, 8))
+
+
+def test_a_batch_tells_the_scan_which_offsets_it_can_skip(backlog):
+    log, subscription, checkpoint = backlog.log, backlog.subscription, backlog.checkpoint
+    log.stream(subscription, checkpoint)
+    records = log.records_of(log.planned_batch(1, checkpoint), subscription, checkpoint)
+    assert column(records, "log_offset") == [4, 5]
+    assert "GreaterThanOrEqual(log_offset,4),LessThanOrEqual(log_offset,5)" in plan_of(records)

@@ -233,7 +233,7 @@ class _DrillFailure(Exception):
 
 
 class _UnreachableProgress(ProgressStore):
-    def record(self, records: DataFrame, log: Log, topics: Sequence[str], batch: Batch, at: datetime) -> None:
+    def record(self, offsets: DataFrame, log: Log, topics: Sequence[str], batch: Batch, at: datetime) -> None:
         raise _DrillFailure(f"recovery drill: batch {batch.number} is appended but not committed")
 
 

@@ -10,7 +10,7 @@ from wakeline.functions.sql import quoted
 from wakeline.functions.times import instant, utc_date
 from wakeline.schemas import CHANGE, ddl
 from wakeline.sources.files import Folder
-from wakeline.sources.tables import append_once
+from wakeline.sources.tables import append_draft, append_once, write_draft
 
 LAYOUT = {"event_date": "date", "load_id": "string"}
 
@@ -65,6 +65,14 @@ class ParquetChangeTable:
         """Append rows by column name. Repeating a load id leaves that load's rows there once."""
         self.register(write_by_event_day(changes.selectExpr(*self.columns), self.folder, load_id))
 
+    def write_draft(self, changes: DataFrame, load_id: str) -> str:
+        """Write the files of a load without appending them yet, and return the name of that draft."""
+        return write_draft(_by_event_day(changes.selectExpr(*self.columns)), self.folder, load_id, ["event_date"])
+
+    def append_draft(self, draft: str, load_id: str) -> None:
+        """Append the rows of a draft. Repeating a load id leaves that load's rows there once."""
+        self.register(append_draft(draft, self.folder, load_id, ["event_date"]))
+
     def register(self, names: Iterable[str]) -> None:
         """Tell the catalog about partitions, given by their folders' names below the table's."""
         partitions = []
@@ -121,8 +129,7 @@ def write_by_event_day(changes: DataFrame, folder: Folder, load_id: str, tables_
     Returns:
         The names of the load's partitions.
     """
-    dated = changes.selectExpr("*", f"{utc_date('event_ts')} AS event_date")
-    return append_once(dated.hint("rebalance", *tables_by, "event_date"), folder, load_id, [*tables_by, "event_date"])
+    return append_once(_by_event_day(changes, tables_by), folder, load_id, [*tables_by, "event_date"])
 
 
 def event_days(stored: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
@@ -135,6 +142,10 @@ def event_days(stored: DataFrame, start: datetime | None, end: datetime | None)
     return rows.drop(*LAYOUT)
 
 
+def _by_event_day(changes: DataFrame, tables_by: Sequence[str] = ()) -> DataFrame:
+    return changes.selectExpr("*", f"{utc_date('event_ts')} AS event_date").hint("rebalance", *tables_by, "event_date")
+
+
 def _namespace(table: str) -> str:
     namespace = table.rpartition(".")[0]
     if not namespace:

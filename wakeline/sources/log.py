@@ -69,6 +69,14 @@ class Log(Protocol):
         """The records that a batch of that stream stands for, which for most logs are its rows."""
         return batch
 
+    def planned_batch(self, number: int, checkpoint: str) -> DataFrame | None:
+        """The batch that the stream is expected to deliver under a number, if that is known beforehand."""
+        return None
+
+    def is_as_planned(self, batch: DataFrame, number: int) -> bool:
+        """Tell whether a delivered batch is the one that was planned under that number."""
+        return False
+
     def end_offsets(self, topics: Sequence[str] = ()) -> DataFrame:
         """``topic``, ``log_partition`` and ``end_offset``, for at least the given topics; for all if none are given."""
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from wakeline.functions.sql import named
 from wakeline.plans.scratch import materialize
@@ -14,8 +14,11 @@ from wakeline.sources.log import Log, Subscription
 from wakeline.sources.subscriptions import fix_start, of_topics, subscribe
 from wakeline.sources.tables import read_paths
 
-# The rows of one file that one batch takes.
-_PIECE = "file string, first_row bigint, last_row bigint"
+# The rows of one file that the batch of that number takes, and the range of their offsets and times.
+_PIECE = (
+    "file string, first_row bigint, last_row bigint, number bigint, "
+    "min_offset bigint, max_offset bigint, min_micros bigint, max_micros bigint"
+)
 
 
 class LogDump(Log):
@@ -23,8 +26,8 @@ class LogDump(Log):
 
     Spark's file source can limit a batch only by whole files. So the stream does not carry the records but their
     addresses: one small file per batch, kept with the checkpoint, lists the ranges of rows that make up that batch.
-    The cap thus holds for files of any size, and stays what it was when the checkpoint was new. A file is opened by
-    each batch that takes rows from it, so a cap far below the size of the files is wasteful.
+    The cap thus holds for files of any size, and stays what it was when the checkpoint was new. A batch skips the
+    parts of a file that lie outside its offsets and times; only a file in no order at all is read whole by each.
     """
 
     is_ordered = False
@@ -46,10 +49,19 @@ class LogDump(Log):
         """The subscribed records in one batch's ranges. Only its first and its last file can be cut."""
         pieces = sorted(batch.collect())
         records = read_paths(self.spark, ddl(LOG_RECORD), [unquote(piece.file) for piece in pieces])
-        for file, first_row, last_row in {*pieces[:1], *pieces[-1:]}:
+        for file, first_row, last_row, *_ in {*pieces[:1], *pieces[-1:]}:
             row = records.metadataColumn("_metadata")
             records = records.where((row.file_path != file) | row.row_index.between(first_row, last_row))
-        return subscribe(records, self, subscription, checkpoint)
+        return subscribe(_within_ranges(records, pieces), self, subscription, checkpoint)
+
+    def planned_batch(self, number: int, checkpoint: str) -> DataFrame | None:
+        """The ranges of rows that make up a batch; None past the last one."""
+        folder, name = Folder(self.spark, checkpoint), f"batches/batch={number}"
+        return read_paths(self.spark, _PIECE, [folder / name]) if folder.exists(name) else None
+
+    def is_as_planned(self, batch: DataFrame, number: int) -> bool:
+        """False only if the storage's file times are too coarse to keep the batches in order."""
+        return {piece.number for piece in batch.collect()} == {number}
 
     def end_offsets(self, topics: Sequence[str] = ()) -> DataFrame:
         """The position after the last record of every partition, worked out once."""
@@ -57,13 +69,27 @@ class LogDump(Log):
 
     def _pieces(self, subscription: Subscription) -> DataFrame:
         cap = subscription.max_records_per_batch
-        files = of_topics(self._records, subscription).groupBy(*named(file="_metadata.file_path"))
-        spans = files.agg(*named(low="min(_metadata.row_index)", high="max(_metadata.row_index)"))
+        rows = of_topics(self._records, subscription).selectExpr(
+            "_metadata.file_path AS file", "_metadata.row_index", "log_offset", "unix_micros(log_ts) AS micros"
+        )
+        spans = rows.groupBy("file").agg(*named(low="min(row_index)", high="max(row_index)"))
         # Row `n` of a file is row `n + shift` of the stream. The window holds one row per file.
+        shifts = spans.selectExpr("*", "sum(high - low + 1) OVER (ORDER BY file) - high - 1 AS shift")
+        ranges = (
+            rows.join(shifts.hint("broadcast"), "file")
+            .groupBy("file", *named(batch=f"(row_index + shift) div {cap}"))
+            .agg(
+                *named(min_offset="min(log_offset)", max_offset="max(log_offset)"),
+                *named(min_micros="min(micros)", max_micros="max(micros)"),
+            )
+        )
         return (
-            spans.selectExpr("*", "sum(high - low + 1) OVER (ORDER BY file) - high - 1 AS shift")
-            .selectExpr("*", f"explode(sequence((low + shift) div {cap}, (high + shift) div {cap})) AS batch")
+            shifts.selectExpr("*", f"explode(sequence((low + shift) div {cap}, (high + shift) div {cap})) AS batch")
             .selectExpr("file", f"batch * {cap} - shift AS first_row", f"first_row + {cap - 1} AS last_row", "batch")
+            .join(ranges, ["file", "batch"], "left")
+            .selectExpr("*", "batch AS number")
+            # One task writes these few rows, so that the times of their files follow the batches' numbers.
+            .repartition(1)
         )
 
     @cached_property
@@ -73,3 +99,12 @@ class LogDump(Log):
     @cached_property
     def _ends(self) -> DataFrame:
         return materialize(self._records.groupBy(*PARTITION).agg(*named(end_offset="max(log_offset) + 1")), "log-ends")
+
+
+def _within_ranges(records: DataFrame, pieces: Sequence[Row]) -> DataFrame:
+    """Add filters that all rows of the pieces pass. Unlike one on row numbers, they let Parquet skip other rows."""
+    for column, figure, convert in (("log_offset", "offset", "bigint"), ("log_ts", "micros", "timestamp_micros")):
+        if ends := {piece[f"{end}_{figure}"] for piece in pieces for end in ("min", "max")} - {None}:
+            is_within = f"{column} >= {convert}({min(ends)}) AND {column} <= {convert}({max(ends)})"
+            records = records.where(f"{column} IS NULL OR {is_within}")
+    return records

@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -58,13 +59,35 @@ def append_once(
     Returns:
         The names of the load's partitions. Only a retry goes through the whole folder to find them.
     """
+    write = partial(write_draft, rows, folder, load_id, partition_by, file_format)
+    return _publish(write, folder, load_id, partition_by)
+
+
+def write_draft(
+    rows: DataFrame, folder: Folder, load_id: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> str:
+    """The first half of ``append_once``: write the rows where neither readers nor retries look, and name that place."""
+    draft = f"{_drafts_of(load_id)}/{uuid.uuid4().hex}"
+    writer = rows.selectExpr("*", f"'{load_id}' AS load_id").write.format(file_format)
+    writer.partitionBy(*partition_by, "load_id").save(folder / draft)
+    return draft
+
+
+def append_draft(draft: str, folder: Folder, load_id: str, partition_by: Sequence[str] = ()) -> list[str]:
+    """The second half of ``append_once``: move a draft into place, unless the folder has that load already."""
+    return _publish(lambda: draft, folder, load_id, partition_by)
+
+
+def _drafts_of(load_id: str) -> str:
     if not _LOAD_ID.fullmatch(load_id):
         raise ValueError(f"a load id may hold letters, digits, hyphens and underscores only: {load_id}")
-    finished = folder.glob(f"_loads/{load_id}/*/_complete")
-    attempt = finished[0].removesuffix("/_complete") if finished else f"_loads/{load_id}/{uuid.uuid4().hex}"
+    return f"_loads/{load_id}"
+
+
+def _publish(new_draft: Callable[[], str], folder: Folder, load_id: str, partition_by: Sequence[str]) -> list[str]:
+    finished = folder.glob(f"{_drafts_of(load_id)}/*/_complete")
+    attempt = finished[0].removesuffix("/_complete") if finished else new_draft()
     if not finished:
-        writer = rows.selectExpr("*", f"'{load_id}' AS load_id").write.format(file_format)
-        writer.partitionBy(*partition_by, "load_id").save(folder / attempt)
         folder.create(f"{attempt}/_complete")
     pattern = "/".join([*(f"{level}=*" for level in partition_by), f"load_id={load_id}"])
     waiting = [name.removeprefix(f"{attempt}/") for name in folder.glob(f"{attempt}/{pattern}")]
@@ -83,6 +106,11 @@ def _finish_move(folder: Folder, source: str, target: str) -> None:
             folder.move(file, moved)
 
 
+def held(rows: DataFrame) -> DataFrame:
+    """Compute a few rows now, such as one per log partition, and keep them on the driver as a table."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
+
 def collect_settings(rows: DataFrame, what: str, limit: int = 10_000) -> list[Row]:
     """Fetch a short list that shapes a job, such as topics or schema versions, or fail if it is long."""
     found = rows.take(limit + 1)

@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import nullcontext
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -10,12 +11,14 @@ from pyspark.sql import DataFrame
 
 from wakeline.functions.times import utc_now
 from wakeline.operators.landing import Decoding, land, stamp_write_time
+from wakeline.operators.offsets import next_offsets
 from wakeline.schemas import RECORD
-from wakeline.sources.change_table import ChangeTable
+from wakeline.sources.change_table import ChangeTable, ParquetChangeTable
 from wakeline.sources.log import Log, Subscription
+from wakeline.sources.tables import held
 from wakeline.streaming.metrics import BatchMetrics
 from wakeline.streaming.progress import ProgressStore
-from wakeline.streaming.runner import TRIGGER_SECONDS, Batch, BatchStream
+from wakeline.streaming.runner import DRAIN, TRIGGER_SECONDS, Batch, BatchStream
 from wakeline.streaming.sinks import cached
 
 
@@ -32,6 +35,8 @@ class Ingest:
         clock: Source of write and commit times.
         name: The stream's name in Spark's progress reports and metrics.
         metrics: Where each batch's volume, duration and backlog go; nowhere if None.
+        batches_ahead: How many coming batches are written aside while one is committed, when a log that knows its
+            batches is drained into a Parquet table. With ``metrics`` none are, so that each is timed on its own.
     """
 
     log: Log
@@ -43,22 +48,83 @@ class Ingest:
     clock: Callable[[], datetime] = utc_now
     name: str | None = None
     metrics: BatchMetrics | None = None
+    batches_ahead: int = 6
 
     def start(self, trigger_seconds: float | None = TRIGGER_SECONDS) -> BatchStream:
         """Create the table if it is absent, and start or resume the stream."""
         self.table.ensure()
         stream = self.log.stream(self.subscription, self.checkpoint)
+        can_draft = isinstance(self.table, ParquetChangeTable) and not self.metrics
+        if trigger_seconds is DRAIN and self.batches_ahead and can_draft:
+            backlog = _Backlog(self)
+            return BatchStream(stream, self.checkpoint, backlog.land, DRAIN, name=self.name, on_stop=backlog.close)
         return BatchStream(stream, self.checkpoint, self._ingest, trigger_seconds, name=self.name)
 
     def _ingest(self, rows: DataFrame, batch: Batch) -> None:
         began = time.monotonic()
-        records = self.log.records_of(rows, self.subscription, self.checkpoint)
-        records = records.select(*RECORD, "log_ts", "record_value")
+        records = self._records(rows)
         with cached(records) if self.log.needs_caching else nullcontext():
             if records.isEmpty():
                 return
             self.table.append(stamp_write_time(land(records, self.decoding), self.clock()), batch.label)
-            if self.progress:
-                self.progress.record(records, self.log, self.subscription.topics, batch, self.clock())
+            self._commit(next_offsets(records), batch)
             if self.metrics:
                 self.metrics.record(records, batch, time.monotonic() - began)
+
+    def _records(self, rows: DataFrame) -> DataFrame:
+        return self.log.records_of(rows, self.subscription, self.checkpoint).select(*RECORD, "log_ts", "record_value")
+
+    def _commit(self, offsets: DataFrame, batch: Batch) -> None:
+        if self.progress:
+            self.progress.record(offsets, self.log, self.subscription.topics, batch, self.clock())
+
+
+class _Backlog:
+    """Works off a log whose batches are known beforehand.
+
+    One capped batch keeps only a core or two busy. So the next few are decoded and written to hidden drafts side by
+    side, and each is appended and committed when the stream delivers it. A draft whose turn never comes stays hidden.
+    """
+
+    def __init__(self, ingest: Ingest):
+        self._ingest = ingest
+        self._writers = ThreadPoolExecutor(ingest.batches_ahead)
+        self._drafts: dict[int, Future[tuple[str, DataFrame] | None]] = {}
+
+    def land(self, rows: DataFrame, batch: Batch) -> None:
+        """Append and commit a batch, from its draft if it has one, and begin the drafts of those to come."""
+        ingest, drafting = self._ingest, self._drafts.pop(batch.number, None)
+        is_as_planned = ingest.log.is_as_planned(rows, batch.number)
+        if not (drafting and is_as_planned):
+            ingest._ingest(rows, batch)
+        elif written := drafting.result():
+            draft, offsets = written
+            ingest.table.append_draft(draft, batch.label)
+            ingest._commit(offsets, batch)
+        if is_as_planned:
+            self._begin_drafts_after(batch)
+        else:
+            # These drafts are older than the batch just written, and write times must rise as rows become visible.
+            self._drafts.clear()
+
+    def close(self) -> None:
+        """Wait for the drafts that are being written, and begin no other."""
+        self._writers.shutdown(cancel_futures=True)
+
+    def _begin_drafts_after(self, batch: Batch) -> None:
+        ingest = self._ingest
+        for number in range(max(self._drafts, default=batch.number) + 1, batch.number + ingest.batches_ahead + 1):
+            rows = ingest.log.planned_batch(number, ingest.checkpoint)
+            if rows is None:
+                return
+            self._drafts[number] = self._writers.submit(self._write, rows, Batch(batch.query, number), ingest.clock())
+
+    def _write(self, rows: DataFrame, batch: Batch, written_at: datetime) -> tuple[str, DataFrame] | None:
+        """A batch's draft and its next offsets; None if it is empty."""
+        ingest = self._ingest
+        records = ingest._records(rows)
+        offsets = held(next_offsets(records))
+        if offsets.isEmpty():
+            return None
+        changes = stamp_write_time(land(records, ingest.decoding), written_at)
+        return ingest.table.write_draft(changes, batch.label), offsets

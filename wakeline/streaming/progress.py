@@ -19,7 +19,7 @@ from wakeline.schemas import OFFSET_COMMIT, PARTITION, ddl
 from wakeline.sources.files import Folder
 from wakeline.sources.log import Log, Subscription
 from wakeline.sources.snapshots import append_snapshots, read_snapshots
-from wakeline.sources.tables import append_once
+from wakeline.sources.tables import append_once, held
 from wakeline.streaming.runner import TRIGGER_SECONDS, Batch, BatchStream
 
 DEFAULT_GROUP = "lake-ingest"
@@ -41,18 +41,16 @@ class ProgressStore:
         self._commits, self._snapshots = Folder(spark, f"{path}/commits"), Folder(spark, f"{path}/snapshots")
         self._commits.create()
         self._snapshots.create()
+        self._marks: dict[str, tuple[str, DataFrame]] = {}
 
-    def record(self, records: DataFrame, log: Log, topics: Sequence[str], batch: Batch, at: datetime) -> None:
-        """Commit a batch's next offsets, store a snapshot of them and their lag behind the log, and log both.
+    def record(self, offsets: DataFrame, log: Log, topics: Sequence[str], batch: Batch, at: datetime) -> None:
+        """Commit a batch's ``next_offsets``, store a snapshot of them and their lag behind the log, and log both.
 
         Commits are ordered by stream, batch and partition, never by the clock. On a log that comes out of order, they
         are high-water marks. A replayed batch adds only what its earlier attempt did not get to.
         """
-        offsets = next_offsets(records)
-        if not log.is_ordered and batch.number:
-            earlier = self.commits().where(f"contains(_metadata.file_path, '{batch.query.id}')")
-            offsets = offsets.union(earlier.selectExpr(*PARTITION, "next_offset", "0")).groupBy(*PARTITION)
-            offsets = offsets.agg(*named(next_offset="max(next_offset)", records="sum(records)")).where("records > 0")
+        if not log.is_ordered:
+            offsets = self._high_water_marks(offsets, batch).where("records > 0")
         first_seq = (self._stream_number(batch.query.id) << _BATCH_BITS | batch.number) << _PARTITION_BITS
         commits = offsets.selectExpr(
             "*",
@@ -88,6 +86,18 @@ class ProgressStore:
         """All audit snapshots."""
         return read_snapshots(self.spark, self._snapshots.path)
 
+    def _high_water_marks(self, offsets: DataFrame, batch: Batch) -> DataFrame:
+        """The stream's highest offset per partition. Only a run's first batch reads them from the stored commits."""
+        run_id, earlier = self._marks.get(batch.query.id, (None, None))
+        if batch.number:
+            if run_id != batch.query.runId:
+                earlier = self.commits().where(f"contains(_metadata.file_path, '{batch.query.id}')")
+            offsets = offsets.union(earlier.selectExpr(*PARTITION, "next_offset", "0"))
+        highest = named(next_offset="max(next_offset)", records="sum(records)")
+        marks = held(offsets.coalesce(1).groupBy(*PARTITION).agg(*highest))
+        self._marks[batch.query.id] = batch.query.runId, marks
+        return marks.coalesce(1)
+
     def _stream_number(self, stream_id: str) -> int:
         """How many streams committed here before this one, so that a new checkpoint's commits follow an old one's."""
         streams = Folder(self.spark, f"{self.path}/streams")
@@ -109,6 +119,6 @@ def start_tracking(
     def handle(rows: DataFrame, batch: Batch) -> None:
         records = log.records_of(rows, subscription, checkpoint)
         if not records.isEmpty():
-            progress.record(records, log, subscription.topics, batch, utc_now())
+            progress.record(next_offsets(records), log, subscription.topics, batch, utc_now())
 
     return BatchStream(log.stream(subscription, checkpoint), checkpoint, handle, trigger_seconds)

@@ -39,7 +39,8 @@ class BatchStream:
     """A running stream that passes each micro-batch to ``handle``.
 
     A batch can be passed again after a failure, so ``handle`` must write under ``Batch.label``. The ``name``, which
-    no other running stream may have, appears in Spark's progress reports and metrics.
+    no other running stream may have, appears in Spark's progress reports and metrics. ``on_stop`` is called once the
+    stream has been stopped, to end whatever ``handle`` left running.
 
     Attributes:
         query: The Spark query, for its status and progress.
@@ -54,9 +55,10 @@ class BatchStream:
         trigger_seconds: float | None = TRIGGER_SECONDS,
         output_mode: str = "append",
         name: str | None = None,
+        on_stop: Callable[[], None] | None = None,
     ):
         self.batches = 0
-        self._handle = handle
+        self._handle, self._on_stop = handle, on_stop
         self._is_stopping = False
         self._last_offered: int | None = None
         self._error: Exception | None = None
@@ -88,6 +90,8 @@ class BatchStream:
             time.sleep(_POLL_SECONDS)
         failure = self._error or self.query.exception()
         self.query.stop()
+        if self._on_stop:
+            self._on_stop()
         if failure and not isinstance(self._error, _Stopping):
             raise failure
         return self.batches
