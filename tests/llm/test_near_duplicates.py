@@ -100,6 +100,34 @@ def test_a_large_family_is_settled_in_bounded_tiles_and_linear_work(spark, monke
     assert max(tiles) < 150 and sum(tiles) < 1.1 * len(texts)
 
 
+def test_the_outsiders_of_a_large_family_do_not_meet_all_its_members(spark, monkeypatch):
+    chance, confirm, seats_taken = random.Random(5), near_duplicates._confirmed_links, []
+
+    def counting(seats, *others):
+        seats_taken.append(seats.count())
+        return confirm(seats, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", counting)
+    original = chance.choices(WORDS, k=100)
+    # Copies with four changes mostly just miss the threshold, yet share many bands with the others.
+    texts = [" ".join(changed(chance, original, 4 if n % 2 else min(n, 1))) for n in range(2_000)]
+    groups = duplicate_groups(documents(spark, texts), Nearness(3, 0.85, block_documents=50))
+    assert groups.where("doc_id % 2 = 0 AND component_id != 0").isEmpty() and groups.where("kept").count() > 800
+    assert sum(seats_taken) < 2 * len(texts)
+
+
+def test_the_buckets_of_rare_shingles_lose_no_link(spark):
+    chance = random.Random(6)
+    original = chance.choices(WORDS, k=90)
+    cuts = (original[chance.randint(0, 12) : chance.randint(78, 90)] for _ in range(300))
+    texts = [" ".join(changed(chance, words, chance.randint(1, 3))) for words in cuts]
+    # These have 100, 85 and 84 shingles, so that the first two are linked right at the threshold.
+    other = chance.sample(WORDS, 102)
+    texts += map(" ".join, [other, other[:87], other[16:]])
+    groups = duplicate_groups(documents(spark, texts), Nearness(3, 0.85, block_documents=1))
+    assert tuples(groups) == brute_force(texts, 3, 0.85)
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(None, "a"), (None, "a"), (1, "b"), (1, "b"), (2, "b"), (2, "c"), (3, "c")]
     rows += [(4, None), (4, "d"), (5, ""), (6, "")]

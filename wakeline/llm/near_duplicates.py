@@ -6,10 +6,14 @@ has not connected yet:
 1. Documents with equal shingle sets are linked at once, and one of them stands for all.
 2. Each candidate goes to the *hub* of its largest bucket, the member that shares the most buckets with others. A hub's
    followers are cut into blocks, and each block meets the hub. That settles a family of copies in linear time.
-3. In a bucket that still holds several groups, the *strays* outside the hub's group meet every block of the bucket.
-   So no two documents of a bucket go uncompared unless they are connected anyway, and no bucket is capped.
-
-The last step costs strays times blocks. It grows large only for a huge family whose members just miss the threshold.
+3. The documents of buckets that still hold several groups get new buckets, one for each of their rarest shingles. Two
+   sets can only reach the threshold if they share one of those (the prefix and position filters of Xiao et al.,
+   "Efficient Similarity Joins for Near Duplicate Detection", 2008). So a family's outsiders are told from it without
+   meeting its members.
+4. In a new bucket with several groups, the *strays* outside the hub's group meet every block of the bucket that has
+   sets of a fitting size. No link between two documents that share a band is lost, and no bucket is capped.
+
+The last step costs strays times blocks. It grows large only if many unlinked texts share even their rarest shingles.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,6 +24,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wakeline.functions.sql import named
@@ -51,6 +56,11 @@ class Nearness:
         if self.shingle_words < 1 or self.block_documents < 1 or not 0 < self.threshold <= 1:
             raise ValueError("shingles and blocks need a positive size, and the threshold must lie in (0, 1]")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of whole numbers."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
 
 @scratch_scope()
 def duplicate_groups(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
@@ -105,7 +115,14 @@ def _links_between_sets(docs: DataFrame, distinct_sets: DataFrame, nearness: Nea
     first_links = materialize(_confirmed_links(seats, texts, nearness), "links")
 
     placed = _with_components(followers.drop("n_shingles"), first_links)
-    seats = _seats_of_unsettled_buckets(members.join(placed, "doc_id"), nearness)
+    unsettled = _in_unsettled_buckets(members.join(placed, "doc_id")).select(*placed.columns, "reach")
+    unsettled = materialize(unsettled.distinct(), "unsettled")
+    if unsettled.isEmpty():
+        return first_links
+
+    blocks = unsettled.join(texts, "doc_id").select("block", "doc_id", sound_text("text").alias("text"))
+    prefixes = materialize(_rarest_shingles(blocks, nearness).join(unsettled, "doc_id"), "prefixes")
+    seats = _seats_of_strays(materialize(_in_unsettled_buckets(prefixes), "rivals"), nearness)
     return first_links.union(_confirmed_links(seats, texts, nearness))
 
 
@@ -128,23 +145,69 @@ def _in_blocks(followers: DataFrame, name: str, nearness: Nearness) -> DataFrame
     return weighed.selectExpr(*followers.columns, f"xxhash64(hub, pmod(xxhash64(doc_id), {blocks})) AS {name}")
 
 
-def _seats_of_unsettled_buckets(members: DataFrame, nearness: Nearness) -> DataFrame:
-    """Who goes to which tile so that each stray meets all members of its buckets. Those of one block have met."""
+def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several groups and blocks, with the ``main`` group. Those of one block have met."""
     unsettled = members.groupBy("bucket").agg(
         *named(
             main="max(struct(reach, doc_id, component)).component",
             is_unsettled="min(component) != max(component) AND min(block) != max(block)",
         )
     )
-    members = materialize(join_totals(members, unsettled.where("is_unsettled"), ["bucket"]), "unsettled")
+    return join_totals(members, unsettled.where("is_unsettled"), ["bucket"])
+
+
+def _rarest_shingles(blocks: DataFrame, nearness: Nearness) -> DataFrame:
+    """A ``bucket`` for each shingle that can be the rarest which a text has in common with a near duplicate.
+
+    The rarer ones are then not in common. That bounds the overlap, and so the size of the other set, ``max_partner``.
+    """
+    shingle_words, threshold = nearness.shingle_words, nearness.exact_threshold
+
+    def sets_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        texts = block["text"].combine_chunks()
+        shingles, bounds = zip(*(shingle_sets(texts[rows], shingle_words) for rows in slices(texts)))
+        return np.concatenate(shingles).view(np.int64), np.concatenate([np.diff(own) for own in bounds])
+
+    def count(block: pa.Table) -> pa.Table:
+        shingles, counts = np.unique(sets_of(block)[0], return_counts=True)
+        return pa.table({"block": pa.repeat(block["block"][0], len(counts)), "shingle": shingles, "count": counts})
+
+    def pick(block: pa.Table, shared: pa.Table) -> pa.Table:
+        shingles, sizes = sets_of(block)
+        totals = shared["total"].take(pc.index_in(shingles, shared["shingle"])).fill_null(1).to_numpy()
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((shingles, totals, owners))
+        overlaps = sizes[owners] - ranges(0, sizes)
+        max_partners = overlaps * threshold.denominator // max(threshold.numerator, 1) + overlaps - sizes[owners]
+        columns = {
+            "doc_id": block["doc_id"].take(owners),
+            "n_shingles": sizes[owners],
+            "bucket": shingles[order],
+            "max_partner": max_partners,
+        }
+        return pa.table(columns).filter((max_partners >= overlaps) & (totals[order] > 1))
+
+    counts = blocks.groupBy("block").applyInArrow(count, "block bigint, shingle bigint, count bigint")
+    counts = materialize(counts, "shingle-counts")
+    totals = counts.groupBy("shingle").agg(*named(total="sum(count)")).where("total > 1")
+    both = blocks.groupBy("block").cogroup(join_totals(counts, totals, ["shingle"]).groupBy("block"))
+    return both.applyInArrow(pick, "doc_id bigint, n_shingles bigint, bucket bigint, max_partner bigint")
+
+
+def _seats_of_strays(members: DataFrame, nearness: Nearness) -> DataFrame:
+    """Who goes to which tile so that each stray meets all members of its buckets whose size allows a link."""
     strays = members.where("component != main").groupBy("doc_id", "component", "hub")
-    strays = strays.agg(*named(n_shingles="max(n_shingles)", buckets="collect_set(bucket)"))
+    buckets = "collect_set(struct(bucket, n_shingles, max_partner))"
+    strays = strays.agg(*named(n_shingles="max(n_shingles)", buckets=buckets))
     strays = materialize(_in_blocks(strays, "stray_block", nearness), "strays")
-    strays = strays.selectExpr("doc_id", "component", "stray_block", "explode(buckets) AS bucket")
+    strays = strays.selectExpr("doc_id", "component", "stray_block", "inline(buckets)")
+
+    def meeting(rows: DataFrame, others: DataFrame, block: str) -> DataFrame:
+        blocks = others.groupBy("bucket", block).agg(*named(smallest="min(n_shingles)", room="max(max_partner)"))
+        return join_totals(rows, blocks, ["bucket"]).where("smallest <= max_partner AND n_shingles <= room")
 
     seat = "xxhash64(stray_block, block) AS tile", "doc_id", "component"
-    probes = join_totals(strays, members.select("bucket", "block").distinct(), ["bucket"])
-    partners = join_totals(members, strays.select("bucket", "stray_block").distinct(), ["bucket"])
+    probes, partners = meeting(strays, members, "block"), meeting(members, strays, "stray_block")
     seats = probes.selectExpr(*seat, "true AS is_probe").union(partners.selectExpr(*seat, "false"))
     return seats.groupBy("tile", "doc_id", "component").agg(*named(is_probe="bool_or(is_probe)"))
 
@@ -156,7 +219,7 @@ def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 def _confirmed_links(seats: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
     """Links between the components that meet in each tile. Texts travel, since they are smaller than their sets."""
-    shingle_words, threshold = nearness.shingle_words, Fraction(nearness.threshold).limit_denominator(1_000_000)
+    shingle_words, threshold = nearness.shingle_words, nearness.exact_threshold
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
