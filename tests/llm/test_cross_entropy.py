@@ -1,9 +1,11 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -91,6 +93,36 @@ def test_words_seen_twice_stay_known_in_a_large_target(spark):
     assert differences[0] < differences[1]
 
 
+def test_counting_takes_little_memory_beyond_its_buffer():
+    chance, texts, tokens = np.random.default_rng(1), [pa.array(["text"])] * 50, 0
+    batches = cross_entropy._count(texts, lambda _: (chance.integers(0, 2**40, 100_000), None), 2**32)
+    tracemalloc.start()
+    try:
+        for runs in batches:
+            tokens += runs["counts"].flatten().to_numpy().sum()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert tokens == 5_000_000 and peak < 1.5 * 8 * cross_entropy._COUNTED_TOKENS
+
+
+def test_python_gets_long_texts_a_few_at_a_time(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat('word ', 20000) || id AS text")
+    (largest,) = max(cross_entropy._stored(texts.mapInArrow(sizes, "size bigint"), "sizes").collect())
+    assert largest < 2_000_000
+
+
+def test_scores_do_not_depend_on_how_the_counting_is_split(spark, monkeypatch):
+    target, background = (documents(spark, texts_about(lexicon(150), 80, seed)) for seed in (4, 5))
+    whole = tuples(MatchedModels.fit(target, background).score(background))
+    for name, size in {"_COUNTED_TOKENS": 500, "_SENT_TOKENS": 70, "_RUN_KEYS": 5, "_BUCKET_BYTES": 3_000}.items():
+        monkeypatch.setattr(cross_entropy, name, size)
+    assert tuples(MatchedModels.fit(target, background).score(background)) == whole
+
+
 def test_rows_that_share_an_id_are_one_document(spark):
     docs = with_clashing_columns(frame(spark, [(1, "a b a"), (1, "a b a"), (2, "a b a"), (None, "b"), (None, None)]))
     scores = tuples(MatchedModels.fit(docs, docs).score(docs))

@@ -13,13 +13,15 @@ was seen. Frequent words and pairs are looked up inside the tasks; all others ar
 key. Which way a word or pair takes does not change any score.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from wakeline.functions.sql import named
 from wakeline.llm.corpus import with_shuffled_rank
 from wakeline.llm.texts import (
     LETTERS_OR_PUNCTUATION,
+    SLICE_BYTES,
     Words,
     folded,
     list_array,
@@ -38,7 +41,7 @@ from wakeline.llm.texts import (
     sound_text,
 )
 from wakeline.plans.scratch import materialize, scratch_scope
-from wakeline.session import releasing_shuffles
+from wakeline.session import limiting_arrow_batches, releasing_shuffles
 
 _MODELS = ("target", "background")
 _FOLDS = 2
@@ -63,13 +66,25 @@ _FILTER_BITS = 1 << 26
 _COUNTED_TOKENS = 4_000_000
 _HOT_COUNT = 16
 
+# Counts of pairs leave a task packed in *runs* of at most so many keys to a row, made from so many tokens at a time.
+_RUN_KEYS = 256
+_SENT_TOKENS = 1 << 17
+_RUN_ENTRY = np.dtype([("key", "<i8"), ("count", "<i4")])
+
+# Pairs are added up in one *bucket* for so many bytes of text, which cannot hold more tokens than that.
+_BUCKET_BYTES = 2_000_000
+
 # Pairs are shuffled in so many parts, one after the other, so that only one part's shuffle is on disk at a time.
 _PASSES = 3
 
 # A pair is *open* while one of its words may be a rare one. That word is numbered as unknown and carries its hash.
 _OPEN_PAIR = "key bigint, context_hash bigint, word_hash bigint"
+_COUNTS = f"key bigint, count bigint, bucket bigint, run binary, open_pairs array<struct<{_OPEN_PAIR}>>"
 _LOSSES = "n_tokens bigint, target bigint, background bigint, rare_pairs array<bigint>"
 
+# Gives the keys to count in some texts, and perhaps each text's open pairs.
+_KeysOf = Callable[[pa.Array], tuple[np.ndarray, pa.ListArray | None]]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -235,14 +250,17 @@ class MatchedModels:
 
 
 def _stored(rows: DataFrame, purpose: str, is_result: bool = False) -> DataFrame:
-    """Materialize the rows and free their shuffles, which together would take several times the corpus on disk."""
-    with releasing_shuffles(rows.sparkSession):
+    """Materialize the rows and free their shuffles, which together would take several times the corpus on disk.
+
+    Python gets one slice of text at a time, instead of thousands of documents however long they are.
+    """
+    with releasing_shuffles(rows.sparkSession), limiting_arrow_batches(rows.sparkSession, SLICE_BYTES):
         return materialize(rows, purpose, is_result)
 
 
-def _in_passes(purpose: str, rows_of: Callable[[str], DataFrame], is_result: bool = False) -> DataFrame:
-    """Store what ``rows_of`` makes of each part of the pairs, which it gets as a condition on ``pair``."""
-    parts = [_stored(rows_of(f"pair % {_PASSES} = {part}"), purpose, is_result) for part in range(_PASSES)]
+def _in_passes(purpose: str, by: str, rows_of: Callable[[str], DataFrame], is_result: bool = False) -> DataFrame:
+    """Store what ``rows_of`` makes of each part of the pairs, which it gets as a condition on the column ``by``."""
+    parts = [_stored(rows_of(f"{by} % {_PASSES} = {part}"), purpose, is_result) for part in range(_PASSES)]
     return reduce(lambda rows, more: rows.union(more), parts)
 
 
@@ -257,7 +275,7 @@ def _rare_gains(partial: DataFrame, gains: DataFrame) -> DataFrame:
     def summed(part: str) -> DataFrame:
         return pairs.where(part).join(gains.where(part), "pair").coalesce(tasks).groupBy("doc_id").agg(*sums)
 
-    return _in_passes("rare-gains", summed)
+    return _in_passes("rare-gains", "pair", summed)
 
 
 def _greatest_rare_count(counts: DataFrame) -> int:
@@ -282,58 +300,98 @@ def _filter_of(words: DataFrame) -> np.ndarray:
 
 def _pair_counts(target: DataFrame, background: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """How often each ``pair`` occurs in ``target`` and in ``background``, stored."""
-    lookup = vocabulary.lookup
-
-    def pairs_of(texts: pa.Array) -> tuple[np.ndarray, pa.StructArray]:
+    lookup, corpora = vocabulary.lookup, (target, background)
+    n_bytes = sum(docs.selectExpr("count(*) + coalesce(sum(octet_length(text)), 0)").first()[0] for docs in corpora)
+    buckets = n_bytes // _BUCKET_BYTES + 1
+    # Without a common divisor, the pairs of any one word spread over all buckets.
+    while math.gcd(buckets, vocabulary.size) > 1:
+        buckets += 1
+    # Pairs are renumbered so that each bucket has a span of consecutive keys, which sorting brings together.
+    span = vocabulary.size**2 // buckets + 1
+
+    def keys_of(texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
         pairs, _, open_pairs = _bigrams(texts, fold_shift=0, **lookup.value)
-        return pairs, open_pairs.flatten()
-
-    both = (
-        _partial_counts(target, pairs_of)
-        .selectExpr("*", "count AS target", "0 AS background")
-        .union(_partial_counts(background, pairs_of).selectExpr("*", "0", "count AS background"))
-    )
-    sums = named(**{model: f"sum({model})" for model in _MODELS})
-    is_open = F.expr("context_hash IS NOT NULL OR word_hash IS NOT NULL")
+        return pairs % buckets * span + pairs // buckets, open_pairs
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        of_models = (rows.filter(pc.equal(rows["model"], model)) for model in range(len(_MODELS)))
+        (own_keys, other_keys), counts = zip(*map(_unpacked, of_models))
+        keys, places = np.unique(np.concatenate([own_keys, other_keys]), return_inverse=True)
+        places[len(own_keys) :] += len(keys)
+        sums = np.zeros((len(_MODELS), len(keys)), np.int64)
+        np.add.at(sums.ravel(), places, np.concatenate(counts))
+        totals = pa.table({"pair": keys % span * buckets + keys // span, **dict(zip(_MODELS, sums))})
+        return pa.Table.from_batches(totals.to_batches(max_chunksize=1 << 16))
+
+    own, other = (_partial_counts(docs, keys_of, span) for docs in corpora)
     with scratch_scope():
-        partial = _stored(both.drop("count"), "partial-counts")
-        late = _stored(vocabulary.settle(partial.where(is_open)).groupBy("pair").agg(*sums), "late-counts")
-        pairs = late.union(partial.where(~is_open).select("key", *_MODELS))
+        partial = _stored(own.selectExpr("0 AS model", "*").union(other.selectExpr("1", "*")), "partial-counts")
+        late = vocabulary.settle(_stored(partial.selectExpr("model", "inline(open_pairs)"), "open-pairs"))
+        late = _stored(late.groupBy("model", "pair").count(), "late-counts")
+        key, bucket = f"pair % {buckets} * {span} + pair DIV {buckets} AS key", f"pair % {buckets} AS bucket"
+        counts = partial.drop("open_pairs").union(late.selectExpr("model", key, "count", bucket, "NULL AS run"))
 
         def summed(part: str) -> DataFrame:
-            # Each task's pairs are added up already, so they are shuffled as they are.
-            return pairs.where(part).repartition("pair").groupBy("pair").agg(*sums)
+            by_bucket = counts.where(part).groupBy("bucket")
+            return by_bucket.applyInArrow(add_up, "pair bigint, target bigint, background bigint")
 
-        return _in_passes("pair-counts", summed, is_result=True)
+        return _in_passes("pair-counts", "bucket", summed, is_result=True)
 
 
-def _partial_counts(docs: DataFrame, keys_of: Callable[[pa.Array], tuple[np.ndarray, pa.Array | None]]) -> DataFrame:
+def _partial_counts(docs: DataFrame, keys_of: _KeysOf, span: int | None = None) -> DataFrame:
     """Rows of ``key`` and ``count``, already added up over millions of tokens at a time.
 
-    Besides the keys, ``keys_of`` may give open pairs. Each gets a row of its own, and only those rows have hashes.
+    Given the ``span`` of a bucket's keys, rows hold a ``bucket`` and a ``run`` of its keys and counts instead. A text's
+    ``open_pairs`` get a row of their own.
     """
-    names = ["key", "context_hash", "word_hash", "count"]
-
-    def counted(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.unique(np.concatenate(gathered), return_counts=True)
-        no_hashes = pa.nulls(len(keys), pa.int64())
-        yield from pa.table([keys, no_hashes, no_hashes, counts], names).to_batches(max_chunksize=1 << 16)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered = []
-        for texts in (batch["text"] for batch in batches):
-            for rows in slices(texts):
-                keys, open_pairs = keys_of(texts[rows])
-                gathered.append(keys)
-                if open_pairs:
-                    yield pa.record_batch([*open_pairs.flatten(), np.ones(len(open_pairs), np.int64)], names)
-                if sum(map(len, gathered)) >= _COUNTED_TOKENS:
-                    yield from counted(gathered)
-                    gathered = []
-        if gathered:
-            yield from counted(gathered)
-
-    return docs.select(sound_text("text").alias("text")).mapInArrow(count, f"{_OPEN_PAIR}, count bigint")
+    texts = docs.select(sound_text("text").alias("text"))
+    return texts.mapInArrow(lambda batches: _count((batch["text"] for batch in batches), keys_of, span), _COUNTS)
+
+
+def _count(batches: Iterable[pa.Array], keys_of: _KeysOf, span: int | None) -> Iterator[pa.RecordBatch]:
+    """One task's rows of ``_partial_counts``. It sorts the keys where they are gathered, in a buffer of fixed size."""
+    pairs = pa.list_(pa.struct([(name, pa.int64()) for name in ("key", "context_hash", "word_hash")]))
+    types = {"key": pa.int64(), "count": pa.int64(), "bucket": pa.int64(), "run": pa.binary(), "open_pairs": pairs}
+
+    def rows_of(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+        length = max(map(len, columns.values()))
+        return pa.record_batch({name: pa.nulls(length, kind) for name, kind in types.items()} | columns)
+
+    def counted(gathered: np.ndarray) -> Iterator[pa.RecordBatch]:
+        gathered.sort()
+        for start in range(0, len(gathered), _SENT_TOKENS):
+            keys, counts = np.unique(gathered[start : start + _SENT_TOKENS], return_counts=True)
+            yield rows_of(**_packed(keys, counts, span)) if span else rows_of(key=keys, count=counts)
+
+    buffer, filled = np.empty(_COUNTED_TOKENS, np.int64), 0
+    for texts in batches:
+        for rows in slices(texts):
+            keys, open_pairs = keys_of(texts[rows])
+            if open_pairs:
+                yield rows_of(open_pairs=open_pairs)
+            while len(keys) >= (room := len(buffer) - filled):
+                buffer[filled:] = keys[:room]
+                yield from counted(buffer)
+                keys, filled = keys[room:], 0
+            buffer[filled : filled + len(keys)] = keys
+            filled += len(keys)
+    yield from counted(buffer[:filled])
+
+
+def _packed(keys: np.ndarray, counts: np.ndarray, span: int) -> dict[str, np.ndarray | pa.Array]:
+    """Sorted keys and their counts as runs, each within one bucket. Spark moves bytes far faster than numbers."""
+    is_first = np.diff(keys // span, prepend=-1) != 0
+    is_first[::_RUN_KEYS] = True
+    firsts = np.flatnonzero(is_first)
+    entries = np.empty(len(keys), _RUN_ENTRY)
+    entries["key"], entries["count"] = keys, counts
+    return {"bucket": keys[firsts] // span, "run": pa.array([run.tobytes() for run in np.split(entries, firsts[1:])])}
+
+
+def _unpacked(rows: pa.Table) -> list[np.ndarray]:
+    """All keys and all counts in the rows, whether in runs or on their own."""
+    entries = np.frombuffer(b"".join(rows["run"].drop_null().to_pylist()), _RUN_ENTRY)
+    return [np.concatenate([entries[name], rows[name].drop_null().to_numpy()]) for name in _RUN_ENTRY.names]
 
 
 def _per_word(counts: DataFrame, size: int, discount: float) -> tuple[DataFrame, int]:

@@ -6,7 +6,7 @@ the session's time zone. ``build_session`` is what the command line uses.
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,9 +27,10 @@ DEFAULT_SETTINGS = {
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FEWEST_STATE_PARTITIONS = 8
 _SETTINGS_LOCK = threading.Lock()
-_CLEANUP_LOCK = threading.RLock()
+_OVERRIDE_LOCK = threading.RLock()
 
 
 def iceberg_settings(catalog: str, warehouse: str) -> dict[str, str]:
@@ -70,13 +71,22 @@ def few_state_partitions(spark: SparkSession, count: int | None = None) -> Itera
             spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Spark frees the shuffle output of each query in this block when it ends, not at a later garbage collection."""
-    with _CLEANUP_LOCK:
-        configured = spark.conf.get(_SHUFFLE_CLEANUP)
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    return _overriding(spark, _SHUFFLE_CLEANUP, "true")
+
+
+def limiting_arrow_batches(spark: SparkSession, max_bytes: int) -> AbstractContextManager[None]:
+    """Queries in this block hand Python about so many bytes at a time. Both sides hold those outside the JVM's heap."""
+    return _overriding(spark, _ARROW_BATCH_BYTES, str(max_bytes))
+
+
+@contextmanager
+def _overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    with _OVERRIDE_LOCK:
+        configured = spark.conf.get(setting)
+        spark.conf.set(setting, value)
         try:
             yield
         finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, configured)
+            spark.conf.set(setting, configured)
