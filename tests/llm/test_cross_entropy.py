@@ -99,7 +99,7 @@ def test_counting_takes_little_memory_beyond_its_buffer():
     tracemalloc.start()
     try:
         for runs in batches:
-            tokens += runs["counts"].flatten().to_numpy().sum()
+            tokens += cross_entropy._unpacked(pa.table(runs))[1].sum()
         _, peak = tracemalloc.get_traced_memory()
     finally:
         tracemalloc.stop()

@@ -168,7 +168,7 @@ def broadcasts_of(name, plan):
     return len(re.findall(rf"\) BroadcastExchange\nInput.*{name}#", plan))
 
 
-@pytest.mark.parametrize("name", ["generate_sequential"])
+@pytest.mark.parametrize("name", ["generate_sequential", "generate_cyclic"])
 @pytest.mark.parametrize("has_many_chunks", [False, True], ids=["few chunks", "many chunks"])
 def test_generated_records_are_never_broadcast(spark, folders, log_writes, monkeypatch, name, has_many_chunks):
     if has_many_chunks:
