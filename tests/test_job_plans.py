@@ -179,6 +179,18 @@ def test_generated_records_are_never_broadcast(spark, folders, log_writes, monke
     assert ("SortMergeJoin" in plan) == has_many_chunks
 
 
+def test_a_large_load_is_joined_and_written_by_one_task_per_segment(spark, folders, log_writes, monkeypatch):
+    segment_rows = 35
+    monkeypatch.setattr("wakeline.sources.segments.LARGE_SEGMENT_ROWS", segment_rows)
+    monkeypatch.setattr("wakeline.sources.file_log.BROADCAST_CHUNKS", 1)
+    records = JOBS["generate_cyclic"](spark, folders["sample"]).toArrow()
+    check_result("generate_cyclic", folders["sample"], records)
+    (plan,) = log_writes
+    joining, writing = re.findall(r"\) Exchange\nInput.*record_key#.*\nArguments: .*, (\d+)\), [A-Z_]+,", plan)
+    assert len(records) / int(joining) <= segment_rows
+    assert len(records) / int(writing) <= segment_rows
+
+
 def test_publishing_shuffles_no_existing_values(spark, folders, log_writes):
     JOBS["log_publish"](spark, folders["awkward"])
     assert [shuffles_of("record_value", plan) for plan in log_writes] == [0, 0]

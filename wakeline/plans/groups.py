@@ -16,16 +16,28 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_totals(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner", tasks: int | None = None
+) -> DataFrame:
     """Join rows to a table with one row per key, usually an aggregate. Null keys match each other.
 
     Adaptive execution splits a hot join key only if both inputs come straight from a shuffle,
     which an aggregate on the join key does not. Joining on a struct of the keys gives the aggregate
     that shuffle.
+
+    Args:
+        tasks: Shuffle both sides to exactly so many tasks, which adaptive execution neither merges nor splits.
     """
     key = f"struct({listed(keys)}) AS _group"
-    right = totals.selectExpr(key, f"* EXCEPT ({listed(keys)})")
-    return rows.selectExpr("*", key).join(right, "_group", how).drop("_group")
+    left, right = rows.selectExpr("*", key), totals.selectExpr(key, f"* EXCEPT ({listed(keys)})")
+    if tasks:
+        # If the keys' types differed, even in nullability, the join would cast one and shuffle that side again.
+        (common,) = left.select("_group").union(right.select("_group")).schema
+        left, right = (
+            side.withColumn("_group", side["_group"].cast(common.dataType)).repartition(tasks, "_group")
+            for side in (left, right)
+        )
+    return left.join(right, "_group", how).drop("_group")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:

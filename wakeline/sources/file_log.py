@@ -10,8 +10,9 @@ from wakeline.plans.groups import join_totals
 from wakeline.plans.ordered import number_chunk
 from wakeline.plans.scratch import materialize, scratch_scope
 from wakeline.schemas import LOG_RECORD, PARTITION, RECORD, ddl
+from wakeline.session import parallelism
 from wakeline.sources.log import Outgoing, Subscription, WritableLog
-from wakeline.sources.segments import SegmentFolder
+from wakeline.sources.segments import SegmentFolder, fewest_tasks
 from wakeline.sources.subscriptions import subscribe
 from wakeline.sources.tables import read_paths, write_table
 
@@ -152,13 +153,17 @@ class FileLog(WritableLog):
         """Deal records out by relative position, so that each batch takes a like share of every partition.
 
         The kind of join is not left to the planner. That takes generated records to be as small as the few settings
-        they are expanded from, and would send them all through the driver to every task.
+        they are expanded from, and would send them all through the driver to every task. Nor is the number of tasks
+        that sort them for a join: it follows the records, so that more of them do not make each task larger.
         """
-        are_few = count <= BROADCAST_CHUNKS or chunks.count() <= BROADCAST_CHUNKS
-        chunks = chunks.hint("broadcast" if are_few else "merge")
+        if count <= BROADCAST_CHUNKS or chunks.count() <= BROADCAST_CHUNKS:
+            joined = join_totals(rows, chunks.hint("broadcast"), _CHUNK)
+        else:
+            sorting_tasks = max(parallelism(self.spark), fewest_tasks(count))
+            joined = join_totals(rows, chunks.hint("merge"), _CHUNK, tasks=sorting_tasks)
         tasks = self._segments.tasks_for(count)
         task = f"least(int((_before + _records * ({within_chunk})) / _total * {tasks}), {tasks - 1}) AS _task"
-        return join_totals(rows, chunks, _CHUNK).selectExpr("*", task).repartitionById(tasks, F.col("_task"))
+        return joined.selectExpr("*", task).repartitionById(tasks, F.col("_task"))
 
     def _store_extents(self, draft: str, extents: DataFrame) -> DataFrame:
         return write_table(extents, self._segments.folder / f"{draft}/extents")

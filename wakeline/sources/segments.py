@@ -44,6 +44,11 @@ def segment_size(spark: SparkSession, cap: int) -> int:
     return min(cap // files, LARGE_SEGMENT_ROWS)
 
 
+def fewest_tasks(rows: int) -> int:
+    """How many tasks it takes for each to sort no more than about one large segment of so many rows."""
+    return max(1, round(rows / (LARGE_SEGMENT_ROWS * _PLANNED_FILL)))
+
+
 class SegmentFolder:
     """An append-only sequence of Parquet files of at most ``segment_rows`` rows, with one writer.
 
@@ -84,10 +89,11 @@ class SegmentFolder:
             self._stamp([*sorted(files, key=_write_order), draft], after=stamp)
 
     def tasks_for(self, row_count: int) -> int:
-        """How many tasks should write so many rows: one per segment, within what the cluster has use for."""
+        """How many tasks should write so many rows: one per segment, but many small segments share a task."""
         segments = round(row_count / (self.segment_rows * _PLANNED_FILL))
         busy_cores = min(row_count // SMALL_SEGMENT_ROWS, self.spark.sparkContext.defaultParallelism)
-        return max(1, busy_cores, min(segments, _MAX_TASK_WAVES * parallelism(self.spark)))
+        most = max(_MAX_TASK_WAVES * parallelism(self.spark), fewest_tasks(row_count))
+        return max(1, busy_cores, min(segments, most))
 
     def write(self, draft: str, rows: DataFrame) -> None:
         """Write a draft's segments, which will be streamed in the order of the rows' partitions."""
