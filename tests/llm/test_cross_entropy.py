@@ -123,6 +123,43 @@ def test_scores_do_not_depend_on_how_the_counting_is_split(spark, monkeypatch):
     assert tuples(MatchedModels.fit(target, background).score(background)) == whole
 
 
+def shuffled_rows(plan):
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(place)) for place in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_rare_pairs_are_neither_stored_nor_shuffled_one_by_one(spark, settings, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "FREQUENT_PAIR_SHARE", 2.0)
+    chance, words = random.Random(6), lexicon(300)
+    texts = [" ".join(chance.choices(words, k=2_000)) for _ in range(30)]
+    docs = documents(spark, texts)
+    models = MatchedModels.fit(documents(spark, texts[:10]), docs)
+
+    # With nothing stored, one plan holds all shuffles of the scoring.
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(cross_entropy, "_stored", lambda rows, *_, **__: rows)
+    scores = models.score(docs)
+    _, _, target_losses, background_losses, _ = zip(*tuples(scores))
+    assert target_losses == pytest.approx(brute_force_losses(texts[:10], texts[:10], texts, 2), abs=2e-6)
+    assert background_losses == pytest.approx(brute_force_losses(texts[:10], texts, texts, 2), abs=2e-6)
+    assert 0 < shuffled_rows(scores._jdf.queryExecution().executedPlan()) < 6_000
+    assert models.gains.count() < 6_000
+
+
+def test_every_repeat_of_a_rare_pair_gains_whatever_the_id(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    repeats, known, buckets = cross_entropy._GATHERED_PAIRS + 1, np.arange(0, 40, 2), 31
+    wanted = {"copied": [4] * repeats, None: range(300), "unseen": [1, 999], "empty": []}
+    rows = [(doc_id, len(pairs), np.array(pairs, np.int64).tobytes()) for doc_id, pairs in wanted.items()]
+    partial = frame(spark, rows, "doc_id string, n_tokens bigint, rare_pairs binary")
+    columns = {"pair": known, "target_gain": np.ones_like(known), "background_gain": known}
+    gains = spark.createDataFrame(cross_entropy._rows_and_runs(columns, known < 0, cross_entropy._GAIN_ENTRY, buckets))
+
+    sums = cross_entropy._rare_gains(partial, gains, buckets).groupBy("doc_id").sum("target", "background")
+    assert tuples(sums) == [(None, -20, -380), ("copied", -repeats, -4 * repeats)]
+
+
 def test_rows_that_share_an_id_are_one_document(spark):
     docs = with_clashing_columns(frame(spark, [(1, "a b a"), (1, "a b a"), (2, "a b a"), (None, "b"), (None, None)]))
     scores = tuples(MatchedModels.fit(docs, docs).score(docs))

@@ -10,13 +10,17 @@ a text's tokens puts it, with all its copies, into one of two folds, and it is s
 The vocabulary, the figures per word and the table of word pairs grow with the corpora and stay distributed. A token's
 loss is split into what backing off to its word would cost, which needs only figures per word, less a *gain* if its pair
 was seen. Frequent words and pairs are looked up inside the tasks; all others are joined, so those joins have no hot
-key. Which way a word or pair takes does not change any score.
+key. Which way a word or pair takes does not change any score beyond rounding.
+
+Most pairs are rare pairs of two frequent words. A row for each would cost more than all other work, so they are stored,
+shuffled and joined in packed runs. Pairs with a rare word have rows of their own, to be joined with that word.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,6 +29,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from wakeline.functions.sql import named
 from wakeline.llm.corpus import with_shuffled_rank
@@ -41,9 +46,10 @@ from wakeline.llm.texts import (
     sound_text,
 )
 from wakeline.plans.scratch import materialize, scratch_scope
-from wakeline.session import limiting_arrow_batches, releasing_shuffles
+from wakeline.session import limiting_arrow_batches, parallelism, releasing_shuffles
 
 _MODELS = ("target", "background")
+_GAINS = ("target_gain", "background_gain")
 _FOLDS = 2
 
 # A word has one number per fold, side by side. The first two words are the start and end of a text, and any word
@@ -71,6 +77,13 @@ _RUN_KEYS = 256
 _SENT_TOKENS = 1 << 17
 _RUN_ENTRY = np.dtype([("key", "<i8"), ("count", "<i4")])
 
+# What a run holds once the counts are added up, and once they are turned into gains.
+_TOTAL_ENTRY = np.dtype([(name, "<i8") for name in ("pair", *_MODELS)])
+_GAIN_ENTRY = np.dtype([("pair", "<i8"), *((name, "<i4") for name in _GAINS)])
+
+# How many rare pairs of its documents a task gathers before it sends them to their gains.
+_GATHERED_PAIRS = 500_000
+
 # Pairs are added up in one *bucket* for so many bytes of text, which cannot hold more tokens than that.
 _BUCKET_BYTES = 2_000_000
 
@@ -79,8 +92,9 @@ _PASSES = 3
 
 # A pair is *open* while one of its words may be a rare one. That word is numbered as unknown and carries its hash.
 _OPEN_PAIR = "key bigint, context_hash bigint, word_hash bigint"
-_COUNTS = f"key bigint, count bigint, bucket bigint, run binary, open_pairs array<struct<{_OPEN_PAIR}>>"
-_LOSSES = "n_tokens bigint, target bigint, background bigint, rare_pairs array<bigint>"
+_RUN = "bucket bigint, run binary"
+_COUNTS = f"key bigint, count bigint, {_RUN}, open_pairs array<struct<{_OPEN_PAIR}>>"
+_LOSSES = "n_tokens bigint, target bigint, background bigint, rare_pairs binary"
 
 # Gives the keys to count in some texts, and perhaps each text's open pairs.
 _KeysOf = Callable[[pa.Array], tuple[np.ndarray, pa.ListArray | None]]
@@ -156,12 +170,15 @@ class MatchedModels:
         vocabulary: The numbers of words and pairs.
         word_losses: ``number``, ``target_loss`` and ``background_loss``: the loss of a word without context, plus the
             further loss of falling back on such a figure after it.
-        gains: ``pair``, ``share`` (of all tokens), ``target_gain`` and ``background_gain``.
+        gains: ``pair``, ``share`` (of all tokens), ``target_gain`` and ``background_gain``. Rare pairs of two frequent
+            words share rows instead, which hold a ``bucket`` and a ``run`` of its pairs and their gains.
+        buckets: How many buckets there are. A pair's bucket is the remainder of its number.
     """
 
     vocabulary: Vocabulary
     word_losses: DataFrame
     gains: DataFrame
+    buckets: int
 
     @classmethod
     def fit(
@@ -176,15 +193,17 @@ class MatchedModels:
         if min_word_count < 1:
             raise ValueError("a word of the vocabulary must occur in the target at least once")
         vocabulary = Vocabulary.of(target, background, min_word_count)
-        size = vocabulary.size
+        size, buckets = vocabulary.size, _bucket_count(target, background, vocabulary.size)
 
         def in_both(name: str, nats: str) -> list[str]:
             return [f"bigint(rint({_NAT} * {nats.format(model)})) AS {model}_{name}" for model in _MODELS]
 
         with scratch_scope():
-            counts = _pair_counts(target, background, vocabulary)
+            totals = _pair_counts(target, background, vocabulary, buckets)
+            runs = totals.where("bucket IS NOT NULL").select("run")
+            counts = totals.where("pair IS NOT NULL").select(*_TOTAL_ENTRY.names)
+            words, n_tokens = _per_word(counts.union(runs.mapInArrow(_total_rows, counts.schema)), size, discount)
             counts = counts.selectExpr("*", f"pair DIV {size} AS context", f"pair % {size} AS word")
-            words, n_tokens = _per_word(counts, size, discount)
             for key, figure in (("context", "withheld"), ("word", "alone")):
                 figures = words.selectExpr(f"number AS {key}", *(f"{model}_{figure}" for model in _MODELS))
                 counts = vocabulary.attach(counts, figures, key)
@@ -195,8 +214,10 @@ class MatchedModels:
                 f"(target + background) / {max(n_tokens, 1)} AS share",
                 *in_both("gain", f"log1p(greatest({{0}} - {discount}D, 0) / ({{0}}_withheld * {{0}}_alone))"),
             )
+            of_runs = _gains_of_runs(runs, words, vocabulary, buckets, n_tokens, discount)
+            gains = gains.unionByName(of_runs, allowMissingColumns=True)
             losses, gains = _stored(losses, "word-losses", is_result=True), _stored(gains, "gains", is_result=True)
-        return cls(vocabulary, losses, gains)
+        return cls(vocabulary, losses, gains, buckets)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each document's loss per token under both models, in nats. The lower the difference, the nearer the target.
@@ -210,7 +231,7 @@ class MatchedModels:
         lookup, size = self.vocabulary.lookup, self.vocabulary.size
         is_rare_word, is_rare_pair = F.col("number") >= self.vocabulary.first_rare, F.col("share") < FREQUENT_PAIR_SHARE
         words = self.word_losses.where(~is_rare_word).toArrow().sort_by("number")
-        frequent = self.gains.where(~is_rare_pair).drop("share").toArrow()
+        frequent = self.gains.where(~is_rare_pair).select("pair", *_GAINS).toArrow()
         tables = docs.sparkSession.sparkContext.broadcast(
             {
                 "size": size,
@@ -234,14 +255,20 @@ class MatchedModels:
             early = _stored(docs.select("doc_id", early.alias("partial")).select("doc_id", "partial.*"), "losses")
             late = self.vocabulary.settle(early.selectExpr("doc_id", "inline(open_pairs)"))
             late = late.withColumn("partial", F.arrow_udf(of_pairs, _LOSSES)("pair"))
-            late = _stored(late.selectExpr("doc_id", "partial.*", f"pair % {size} AS number"), "late-losses")
-            partial = early.drop("open_pairs").union(late.drop("number"))
-
-            rare_words = late.where(is_rare_word).join(self.word_losses, "number")
+            late = _stored(late.select("doc_id", "partial.*", "pair"), "late-losses")
+            has_rare_word = F.expr(f"greatest(pair DIV {size}, pair % {size}) >= {self.vocabulary.first_rare}")
+            wanted = early.drop("open_pairs").union(late.where(~has_rare_word).drop("pair"))
+
+            numbered = late.selectExpr("doc_id", f"pair % {size} AS number")
+            rare_words = numbered.where(is_rare_word).join(self.word_losses, "number")
+            single = late.where(has_rare_word).where("length(rare_pairs) > 0")
+            single = single.join(self.gains.where(is_rare_pair), "pair")
             terms = (
-                partial.drop("rare_pairs")
+                early.drop("rare_pairs", "open_pairs")
+                .union(late.drop("rare_pairs", "pair"))
                 .union(rare_words.selectExpr("doc_id", "0", "target_loss", "background_loss"))
-                .union(_rare_gains(partial, self.gains.where(is_rare_pair)))
+                .union(single.selectExpr("doc_id", "0", "-target_gain", "-background_gain"))
+                .union(_rare_gains(wanted, self.gains, self.buckets))
             )
             means = {f"{model}_loss": f"sum({model}) / sum(n_tokens) / {_NAT}" for model in _MODELS}
             scores = terms.groupBy("doc_id").agg(*named(n_tokens="sum(n_tokens)", **means))
@@ -258,24 +285,82 @@ def _stored(rows: DataFrame, purpose: str, is_result: bool = False) -> DataFrame
         return materialize(rows, purpose, is_result)
 
 
-def _in_passes(purpose: str, by: str, rows_of: Callable[[str], DataFrame], is_result: bool = False) -> DataFrame:
-    """Store what ``rows_of`` makes of each part of the pairs, which it gets as a condition on the column ``by``."""
-    parts = [_stored(rows_of(f"{by} % {_PASSES} = {part}"), purpose, is_result) for part in range(_PASSES)]
+def _in_passes(purpose: str, rows_of: Callable[[int], DataFrame], is_result: bool = False) -> DataFrame:
+    """Store what ``rows_of`` makes of each part of the buckets, which it gets as their remainder by ``_PASSES``."""
+    parts = [_stored(rows_of(part), purpose, is_result) for part in range(_PASSES)]
     return reduce(lambda rows, more: rows.union(more), parts)
 
 
-def _rare_gains(partial: DataFrame, gains: DataFrame) -> DataFrame:
-    """The gains of each document's ``rare_pairs``, as a few rows of negative losses."""
+def _rare_gains(partial: DataFrame, gains: DataFrame, buckets: int) -> DataFrame:
+    """The gains that runs hold for each document's ``rare_pairs``, as a few rows of negative losses."""
     n_tokens = partial.selectExpr("coalesce(sum(n_tokens), 0)").first()[0]
     # A task that joins millions of pairs meets each document many times, and so has few sums to shuffle.
     tasks = max(partial.sparkSession.sparkContext.defaultParallelism, n_tokens // (_PASSES * _COUNTED_TOKENS))
-    pairs = partial.selectExpr("doc_id", "explode(rare_pairs) AS pair")
+    pairs, id_type = partial.select("doc_id", "rare_pairs").coalesce(tasks), partial.schema["doc_id"].dataType
+    requests = StructType().add("bucket", "long").add("run", "binary").add("doc_ids", ArrayType(id_type))
+    matches = StructType().add("doc_id", id_type).add("target_gain", "integer").add("background_gain", "integer")
     sums = named(n_tokens="0", **{model: f"-sum({model}_gain)" for model in _MODELS})
 
-    def summed(part: str) -> DataFrame:
-        return pairs.where(part).join(gains.where(part), "pair").coalesce(tasks).groupBy("doc_id").agg(*sums)
+    def summed(part: int) -> DataFrame:
+        known = gains.where(f"bucket % {_PASSES} = {part}").selectExpr("bucket", "run", "NULL")
+        wanted = pairs.mapInArrow(lambda batches: _wanted_runs(batches, buckets, part), requests)
+        runs = wanted.union(known).selectExpr("*", "doc_ids IS NOT NULL AS is_wanted")
+        runs = runs.repartition("bucket").sortWithinPartitions("bucket", "is_wanted")
+        return runs.mapInArrow(_look_up, matches).coalesce(tasks).groupBy("doc_id").agg(*sums)
+
+    return _in_passes("rare-gains", summed)
+
+
+def _wanted_runs(batches: Iterable[pa.RecordBatch], buckets: int, part: int) -> Iterator[pa.RecordBatch]:
+    """One part of the documents' ``rare_pairs`` as rows of a ``bucket``, a ``run`` of pairs and their ``doc_ids``."""
+
+    def sent(gathered: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, pairs = (column.combine_chunks() for column in pa.Table.from_batches(gathered).columns)
+        # NumPy sorts narrow numbers in linear time.
+        order = np.argsort((pairs.to_numpy() % buckets).astype(np.min_scalar_type(buckets)), kind="stable")
+        for start in range(0, len(order), _SENT_TOKENS):
+            places = order[start : start + _SENT_TOKENS]
+            chosen = pairs.to_numpy()[places]
+            runs, bounds = _in_runs(chosen, chosen % buckets)
+            yield pa.record_batch(runs | {"doc_ids": list_array(ids.take(places), bounds)})
+
+    gathered, filled = [], 0
+    for batch in batches:
+        pairs = _entries(batch["rare_pairs"], np.int64)
+        owners = np.repeat(np.arange(len(batch)), pc.binary_length(batch["rare_pairs"]).to_numpy() // pairs.itemsize)
+        own = np.flatnonzero(pairs % buckets % _PASSES == part)
+        gathered.append(pa.record_batch({"doc_id": batch["doc_id"].take(owners[own]), "pair": pairs[own]}))
+        filled += len(own)
+        if filled >= _GATHERED_PAIRS:
+            yield from sent(gathered)
+            gathered, filled = [], 0
+    if filled:
+        yield from sent(gathered)
+
+
+def _look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and gains of each wanted pair that has any, from runs sorted by ``bucket`` and ``is_wanted``.
+
+    Only one bucket's gains are held. Its wanted pairs pass by in batches, as copies of a text can make any number.
+    """
 
-    return _in_passes("rare-gains", "pair", summed)
+    def stretches() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = 2 * batch["bucket"].to_numpy() + batch["is_wanted"].to_numpy(zero_copy_only=False)
+            edges = np.flatnonzero(np.diff(places, prepend=-1, append=-1))
+            yield from (batch[start:end] for start, end in pairwise(edges))
+
+    gains, known = np.empty(0, _GAIN_ENTRY), pd.Index([], np.int64)
+    for (_, is_wanted), parts in groupby(stretches(), lambda rows: (rows["bucket"][0], rows["is_wanted"][0].as_py())):
+        if not is_wanted:
+            gains = np.concatenate([_entries(rows["run"], _GAIN_ENTRY) for rows in parts])
+            known = pd.Index(gains["pair"])
+            continue
+        for rows in parts:
+            found = known.get_indexer(_entries(rows["run"], np.int64))
+            hits = np.flatnonzero(found >= 0)
+            columns = {name: gains[name][found[hits]] for name in _GAINS}
+            yield pa.record_batch({"doc_id": rows["doc_ids"].flatten().take(hits)} | columns)
 
 
 def _greatest_rare_count(counts: DataFrame) -> int:
@@ -298,16 +383,25 @@ def _filter_of(words: DataFrame) -> np.ndarray:
     return all_bits
 
 
-def _pair_counts(target: DataFrame, background: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """How often each ``pair`` occurs in ``target`` and in ``background``, stored."""
-    lookup, corpora = vocabulary.lookup, (target, background)
+def _bucket_count(target: DataFrame, background: DataFrame, size: int) -> int:
+    """Enough buckets for each to fit in a task, and for all tasks to have work when small models score many texts."""
+    corpora = (target, background)
     n_bytes = sum(docs.selectExpr("count(*) + coalesce(sum(octet_length(text)), 0)").first()[0] for docs in corpora)
-    buckets = n_bytes // _BUCKET_BYTES + 1
+    buckets = max(n_bytes // _BUCKET_BYTES + 1, _PASSES * parallelism(target.sparkSession))
     # Without a common divisor, the pairs of any one word spread over all buckets.
-    while math.gcd(buckets, vocabulary.size) > 1:
+    while math.gcd(buckets, size) > 1:
         buckets += 1
+    return buckets
+
+
+def _pair_counts(target: DataFrame, background: DataFrame, vocabulary: Vocabulary, buckets: int) -> DataFrame:
+    """How often each ``pair`` occurs in ``target`` and in ``background``, stored.
+
+    Pairs of two frequent words share rows instead, which hold a ``bucket`` and a ``run`` of its pairs and their counts.
+    """
+    lookup, size, first_rare, corpora = vocabulary.lookup, vocabulary.size, vocabulary.first_rare, (target, background)
     # Pairs are renumbered so that each bucket has a span of consecutive keys, which sorting brings together.
-    span = vocabulary.size**2 // buckets + 1
+    span = size**2 // buckets + 1
 
     def keys_of(texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
         pairs, _, open_pairs = _bigrams(texts, fold_shift=0, **lookup.value)
@@ -320,8 +414,9 @@ def _pair_counts(target: DataFrame, background: DataFrame, vocabulary: Vocabular
         places[len(own_keys) :] += len(keys)
         sums = np.zeros((len(_MODELS), len(keys)), np.int64)
         np.add.at(sums.ravel(), places, np.concatenate(counts))
-        totals = pa.table({"pair": keys % span * buckets + keys // span, **dict(zip(_MODELS, sums))})
-        return pa.Table.from_batches(totals.to_batches(max_chunksize=1 << 16))
+        pairs = keys % span * buckets + keys // span
+        has_rare_word = np.maximum(*np.divmod(pairs, size)) >= first_rare
+        return _rows_and_runs({"pair": pairs, **dict(zip(_MODELS, sums))}, has_rare_word, _TOTAL_ENTRY, buckets)
 
     own, other = (_partial_counts(docs, keys_of, span) for docs in corpora)
     with scratch_scope():
@@ -331,11 +426,11 @@ def _pair_counts(target: DataFrame, background: DataFrame, vocabulary: Vocabular
         key, bucket = f"pair % {buckets} * {span} + pair DIV {buckets} AS key", f"pair % {buckets} AS bucket"
         counts = partial.drop("open_pairs").union(late.selectExpr("model", key, "count", bucket, "NULL AS run"))
 
-        def summed(part: str) -> DataFrame:
-            by_bucket = counts.where(part).groupBy("bucket")
-            return by_bucket.applyInArrow(add_up, "pair bigint, target bigint, background bigint")
+        def summed(part: int) -> DataFrame:
+            by_bucket = counts.where(f"bucket % {_PASSES} = {part}").groupBy("bucket")
+            return by_bucket.applyInArrow(add_up, f"pair bigint, target bigint, background bigint, {_RUN}")
 
-        return _in_passes("pair-counts", "bucket", summed, is_result=True)
+        return _in_passes("pair-counts", summed, is_result=True)
 
 
 def _partial_counts(docs: DataFrame, keys_of: _KeysOf, span: int | None = None) -> DataFrame:
@@ -379,28 +474,83 @@ def _count(batches: Iterable[pa.Array], keys_of: _KeysOf, span: int | None) -> I
 
 
 def _packed(keys: np.ndarray, counts: np.ndarray, span: int) -> dict[str, np.ndarray | pa.Array]:
-    """Sorted keys and their counts as runs, each within one bucket. Spark moves bytes far faster than numbers."""
-    is_first = np.diff(keys // span, prepend=-1) != 0
-    is_first[::_RUN_KEYS] = True
-    firsts = np.flatnonzero(is_first)
-    entries = np.empty(len(keys), _RUN_ENTRY)
-    entries["key"], entries["count"] = keys, counts
-    return {"bucket": keys[firsts] // span, "run": pa.array([run.tobytes() for run in np.split(entries, firsts[1:])])}
+    """Sorted keys and their counts as runs."""
+    return _in_runs(np.rec.fromarrays([keys, counts], _RUN_ENTRY), keys // span)[0]
 
 
 def _unpacked(rows: pa.Table) -> list[np.ndarray]:
     """All keys and all counts in the rows, whether in runs or on their own."""
-    entries = np.frombuffer(b"".join(rows["run"].drop_null().to_pylist()), _RUN_ENTRY)
+    entries = _entries(rows["run"], _RUN_ENTRY)
     return [np.concatenate([entries[name], rows[name].drop_null().to_numpy()]) for name in _RUN_ENTRY.names]
 
 
+def _in_runs(entries: np.ndarray, buckets: np.ndarray) -> tuple[dict[str, np.ndarray | pa.Array], np.ndarray]:
+    """Entries that come bucket by bucket as columns ``bucket`` and ``run``, and the bounds of the runs."""
+    is_first = np.diff(buckets, prepend=-1) != 0
+    is_first[::_RUN_KEYS] = True
+    bounds = np.append(np.flatnonzero(is_first), len(entries))
+    return {"bucket": buckets[is_first], "run": _as_bytes(entries, bounds)}, bounds
+
+
+def _rows_and_runs(columns: dict[str, np.ndarray], is_row: np.ndarray, entry: np.dtype, buckets: int) -> pa.Table:
+    """Some pairs as rows of their own, followed by the others in runs."""
+    rows = pa.table({name: values[is_row] for name, values in columns.items()})
+    entries = np.rec.fromarrays([columns[name][~is_row] for name in entry.names], entry)
+    runs, _ = _in_runs(entries, entries["pair"] % buckets)
+    return pa.concat_tables([rows, pa.table(runs)], promote_options="default")
+
+
+def _as_bytes(entries: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each segment of the entries. Spark moves bytes far faster than numbers."""
+    _, offsets = pa.array(bounds * entries.itemsize, pa.int32()).buffers()
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(entries.tobytes())])
+
+
+def _entries(runs: pa.Array | pa.ChunkedArray, entry: np.dtype | type) -> np.ndarray:
+    return np.frombuffer(b"".join(runs.drop_null().to_pylist()), entry)
+
+
+def _total_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each pair in runs of added-up counts."""
+    for batch in batches:
+        entries = _entries(batch["run"], _TOTAL_ENTRY)
+        yield pa.record_batch({name: entries[name] for name in _TOTAL_ENTRY.names})
+
+
+def _gains_of_runs(
+    runs: DataFrame, words: DataFrame, vocabulary: Vocabulary, buckets: int, n_tokens: int, discount: float
+) -> DataFrame:
+    """Turn runs of counts into rows of ``MatchedModels.gains``, by the broadcast figures of their frequent words."""
+
+    def broadcast(figure: str) -> Broadcast:
+        frequent = words.where(f"number < {vocabulary.first_rare}")
+        table = frequent.select("number", *(f"{model}_{figure}" for model in _MODELS)).toArrow()
+        return words.sparkSession.sparkContext.broadcast(_by_model(table.sort_by("number"), figure))
+
+    withheld, alone, size = broadcast("withheld"), broadcast("alone"), vocabulary.size
+
+    def gains_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = _entries(batch["run"], _TOTAL_ENTRY)
+            context, word = np.divmod(entries["pair"], size)
+            kept = np.maximum(np.stack([entries[model] for model in _MODELS], axis=1) - discount, 0)
+            with np.errstate(divide="raise", invalid="raise"):
+                nats = np.log1p(kept / (withheld.value.take(context, axis=0) * alone.value.take(word, axis=0)))
+            gains = dict(zip(_GAINS, np.rint(_NAT * nats).astype(np.int64).T))
+            share = (entries["target"] + entries["background"]) / n_tokens
+            columns = {"pair": entries["pair"], "share": share} | gains
+            yield from _rows_and_runs(columns, share >= FREQUENT_PAIR_SHARE, _GAIN_ENTRY, buckets).to_batches()
+
+    return runs.mapInArrow(gains_of, f"pair bigint, share double, target_gain bigint, background_gain bigint, {_RUN}")
+
+
 def _per_word(counts: DataFrame, size: int, discount: float) -> tuple[DataFrame, int]:
     """For every ``number`` and model its count, its chance alone and what its followers withhold; and all tokens."""
     # Each token is the context of one other, so the totals per context are also the counts of single words.
     unseen = counts.sparkSession.range(size).selectExpr("id", "0", "0")
     sums = {model: f"sum({model})" for model in _MODELS}
     withheld = {f"{m}_withheld": f"if(sum({m}) > 0, {discount}D * count_if({m} > 0), 1D)" for m in _MODELS}
-    words = counts.selectExpr("context AS number", *_MODELS).union(unseen).groupBy("number")
+    words = counts.selectExpr(f"pair DIV {size} AS number", *_MODELS).union(unseen).groupBy("number")
     words = _stored(words.agg(*named(**withheld, **sums)), "words")
     folds = sorted(words.groupBy(*named(fold=f"number % {_FOLDS}")).agg(*named(**sums)).collect())
 
@@ -458,5 +608,5 @@ def _frequent_losses(
     return {
         "n_tokens": np.diff(bounds),
         **dict(zip(_MODELS, segment_sums(losses, bounds).T)),
-        "rare_pairs": list_array(pairs[rare], np.searchsorted(rare, bounds)),
+        "rare_pairs": _as_bytes(pairs[rare], np.searchsorted(rare, bounds)),
     }
